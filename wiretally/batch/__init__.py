@@ -2,7 +2,7 @@
 
 The cleaned table is kept current in one of three ways, and the reports can read any of them:
 `reload` replaces it whole, `append` adds each delivery of files, and `merge` keeps the latest
-record of each flow. All three partition it by day.
+record of each flow. It is always partitioned by date, so monthly reports read only their month.
 """
 
 CLEANED_TABLE = "cleaned_data"

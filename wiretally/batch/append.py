@@ -18,6 +18,9 @@ from wiretally.sources.flow_csv import parse_flows
 from wiretally.workspace import scratch_table
 
 DAILY_REPORTS = ("query4", "query7")
+
+# Logs of what has been added, by the folder watcher and by refreshes.
+LOADED_FILES = "loaded_files"
 REFRESHED_DAYS = "refreshed_days"
 REFRESHED_FILES = "refreshed_files"
 
@@ -26,7 +29,7 @@ _PARTITIONS = (*DAY_PARTS, "delivery")
 
 def start_growing_table(flows: DataFrame, store: Store) -> None:
     """Create the cleaned table from a history of raw flows."""
-    if store.exists(REFRESHED_DAYS):
+    if store.exists(REFRESHED_DAYS) or store.exists(LOADED_FILES):
         raise ValueError("The store already has deliveries, which a new start would lose")
     history = clean_flows(flows).withColumn("file_name", F.lit(None).cast("string"))
     store.replace(CLEANED_TABLE, _as_delivery(history, "history"), _PARTITIONS)
@@ -71,7 +74,10 @@ def refresh_daily_reports(lines: DataFrame, store: Store, results: Store) -> int
     def listed(*columns: str) -> DataFrame:
         return added.select(*columns).distinct().withColumn("refresh", F.lit(number))
 
-    run_together(store.spark, replace_days, DAILY_REPORTS)
+    if all(results.is_partitioned(table, DAY_PARTS) for table in DAILY_REPORTS):
+        run_together(store.spark, replace_days, DAILY_REPORTS)
+    else:
+        rebuild_daily_reports(store, results)
     store.replace_partitions(REFRESHED_FILES, listed("file_name"), ["refresh"])
     store.replace_partitions(REFRESHED_DAYS, listed(*DAY_PARTS), ["refresh"])
     return len(days)

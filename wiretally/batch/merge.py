@@ -12,7 +12,7 @@ from wiretally.functions.epochs import utc_date
 from wiretally.functions.nulls import all_present
 from wiretally.operators.ranking import greatest_version
 from wiretally.plans.cleaning import clean_flows
-from wiretally.schemas import DAY_PARTS, FLOW_IDENTITY, FLOW_PROGRESS
+from wiretally.schemas import DAY_PARTS, FLOW_IDENTITY, FLOW_PROGRESS, FLOW_TYPES
 from wiretally.session import run_together
 from wiretally.sinks import Store
 from wiretally.sinks.store import gathered
@@ -32,13 +32,12 @@ def start_merged_table(flows: DataFrame, store: Store) -> None:
 
     Records without key or start cannot be merged and replace the side table.
     """
-    rows = clean_flows(flows).withColumns(
-        {name: F.lit(None).cast(kind) for name, kind in _ORIGIN.items()}
-    )
-    unique = _latest_records(_identified(rows, "kept"))
+    no_origin = (F.lit(None).cast(kind).alias(name) for name, kind in _ORIGIN.items())
+    rows = flows.select(*FLOW_TYPES, *no_origin)
+    unique = clean_flows(_latest_records(_identified(rows, "kept")))
     tables = (
         (CLEANED_TABLE, gathered(unique, DAY_PARTS), DAY_PARTS),
-        (UNIDENTIFIED_TABLE, gathered(_unidentified(rows), _DELIVERY_DAY), _DELIVERY_DAY),
+        (UNIDENTIFIED_TABLE, _unidentified(clean_flows(rows)), _DELIVERY_DAY),
     )
     run_together(store.spark, lambda table: store.replace(*table), tables)
 

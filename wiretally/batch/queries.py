@@ -22,7 +22,7 @@ def prepare_flows(spark: SparkSession, data_dir: str, show: bool = False) -> Dat
 
 
 def build_cleaned_flow_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the typed flow history as the cleaned table, partitioned by date."""
+    """Store the typed flow history as the cleaned table, partitioned by month."""
     return reload.store_cleaned_flows(flow_records(spark, data_dir), _catalog(spark))
 
 

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from wiretally.batch import CLEANED_TABLE
 from wiretally.plans.cleaning import clean_flows
 from wiretally.plans.reports.standing import REPORTS
-from wiretally.schemas import DAY_PARTS
+from wiretally.schemas import MONTH_PARTS
 from wiretally.session import run_together
 from wiretally.sinks import CatalogStore, Store
-from wiretally.sinks.store import gathered, row_counts
+from wiretally.sinks.store import row_counts
 from wiretally.sources.flow_csv import read_flows_csv
 
 # The name under which ad hoc SQL finds the cleaned flows.
@@ -19,9 +19,12 @@ SQL_VIEW = "ndf"
 
 
 def store_cleaned_flows(flows: DataFrame, catalog: CatalogStore, show: bool = False) -> DataFrame:
-    """Replace the cleaned table with these raw flows and return it as stored."""
+    """Replace the cleaned table with these raw flows and return it as stored.
+
+    It is partitioned by month. A task meets only a few months, so nothing has to be shuffled.
+    """
     cleaned = clean_flows(flows)
-    catalog.replace(CLEANED_TABLE, gathered(cleaned, DAY_PARTS), DAY_PARTS)
+    catalog.replace(CLEANED_TABLE, cleaned, MONTH_PARTS)
     stored = catalog.read(CLEANED_TABLE).select(*cleaned.columns)
     if show:
         stored.printSchema()

@@ -18,12 +18,12 @@ def is_blank(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Return the fields of a line, still quoted. A quote left open takes the rest of the line."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    """Return the texts of a line's fields. A quote that is left open takes the rest of the line."""
+    raw_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    with_quotes = F.transform(raw_fields, _unquote)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
-def unquote(field: Column) -> Column:
-    """Return the text of a field: outer quotes removed, doubled inner quotes made single."""
+def _unquote(field: Column) -> Column:
     text = F.replace(F.regexp_replace(field, _OUTER_QUOTES, "$1"), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), text).otherwise(field)

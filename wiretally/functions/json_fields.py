@@ -1,5 +1,6 @@
 """Strict reading of flat JSON objects."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -7,10 +8,10 @@ from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_PLAIN_STRING = r'"[ !#-\[\]-~]*+"'
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _NEXT_BARE_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})(?=\s*[,}}\]])'
-_NUMBER_THAT_SPARK_RESPELLS = r":\s*+(?:-|[0-9]++[.eE])"
 
 
 def text_fields(text: Column, names: Sequence[str]) -> Column:
@@ -18,15 +19,23 @@ def text_fields(text: Column, names: Sequence[str]) -> Column:
 
     A number stands for its digits as written. Missing fields are null, others are ignored.
     """
+    # Numbers are quoted because Spark would spell `1.50` as `1.5`.
+    quoted = F.regexp_replace(F.try_validate_utf8(text), _NEXT_BARE_NUMBER, '$1"$2"')
     # Spark stops reading after the first object. As the first of two array elements, anything
     # behind the object is a syntax error or changes the length of the array.
-    enclosed = F.concat(F.lit("["), _with_numbers_quoted(text), F.lit(",null]"))
+    enclosed = F.concat(F.lit("["), quoted, F.lit(",null]"))
     fields = ", ".join(f"`{name}`: string" for name in names)
-    objects = F.from_json(enclosed, f"array<struct<{fields}>>", _STRICT)
-    return F.when(F.array_size(objects) == 2, F.get(objects, 0))
+    parsed_once = F.array(F.from_json(enclosed, f"array<struct<{fields}>>", _STRICT))
+    checked = F.transform(parsed_once, lambda pair: F.when(F.array_size(pair) == 2, F.get(pair, 0)))
+    return F.get(checked, 0)
 
 
-def _with_numbers_quoted(text: Column) -> Column:
-    """Turn numbers into strings in the rare texts where Spark would print `1.50` as `1.5`."""
-    quoted = F.regexp_replace(text, _NEXT_BARE_NUMBER, '$1"$2"')
-    return F.when(text.rlike(_NUMBER_THAT_SPARK_RESPELLS), quoted).otherwise(text)
+def is_plain_object(text: Column, names: Sequence[str]) -> Column:
+    """Tell whether text has just these fields, in order, all ASCII strings without escapes."""
+    fields = ", ?".join(f'"{re.escape(name)}": ?{_PLAIN_STRING}' for name in names)
+    return text.rlike(rf"\A\{{{fields}\}}\z")
+
+
+def plain_field(text: Column, index: int) -> Column:
+    """Cut a value from a plain object by counting quotes, which is much cheaper than parsing."""
+    return F.substring_index(F.substring_index(text, '"', 4 * (index + 1)), '"', -1)

@@ -5,57 +5,60 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Squared distances that differ by less than this are equal but for floating-point error.
+_NEGLIGIBLE = 1e-12
+
 
 def refine_clusters(
-    rows: DataFrame,
-    point: Sequence[Column],
+    points: DataFrame,
+    axes: Sequence[str],
     first_guess: Column,
     clusters: int,
     tolerance: float = 0.02,
-    max_steps: int = 100,
 ) -> Column:
-    """Return an expression for the cluster number of a row, improved by Lloyd's steps.
+    """Return an expression for the cluster number of a point, improved by Lloyd's steps.
 
-    Each step is one aggregation and never raises the sum of squared distances. Steps end when
-    at most the share `tolerance` of the rows lies nearer to the mean of another cluster. An empty
-    cluster starts again at the point that is farthest from its own.
+    Each step is one aggregation and lowers the sum of squared distances. Steps end when at most
+    the share `tolerance` of the points lies nearer to the mean of another cluster. An empty
+    cluster starts again at a point that is far from its own mean.
     """
-    points = rows.withColumn("_point", F.array(*point))
-    mean = F.array(*(F.avg(F.get("_point", axis)) for axis in range(len(point)))).alias("mean")
-    grouping = first_guess.cast("int")
-    centres = sorted(group.mean for group in points.groupBy(grouping).agg(mean).collect())
-    for _ in range(max_steps if centres else 0):
-        distances = _squared_distances(F.array(*point), centres)
-        nearest = (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-        groups = (
-            points.select(
-                "_point",
-                grouping.alias("before"),
-                nearest.alias("after"),
-                F.array_min(distances).alias("distance"),
-            )
-            .groupBy("after")
-            .agg(
-                mean,
-                F.count("*").alias("rows"),
-                F.count_if(F.col("before") != F.col("after")).alias("moved"),
-                F.max(F.struct("distance", "_point")).alias("farthest"),
-            )
+    mean = F.array(*map(F.avg, axes)).alias("mean")
+    nearest = F.array_min("distances")
+    summary = (
+        mean,
+        F.count("*").alias("points"),
+        F.count_if(F.get("distances", "cluster") > nearest + _NEGLIGIBLE).alias("moved"),
+        F.max(F.struct(nearest, F.array(*axes))).alias("farthest"),
+    )
+    means = dict(points.groupBy(first_guess).agg(mean).collect())
+    if not means:
+        return F.lit(0)
+    centres = [means[guess] for guess in sorted(means)]
+    cluster = _index_of(first_guess, F.lit(sorted(means)))
+    while True:
+        distances = _squared_distances(axes, centres)
+        groups = sorted(
+            points.withColumns({"cluster": cluster, "distances": distances})
+            .groupBy(_index_of(nearest, F.col("distances")))
+            .agg(*summary)
             .collect()
         )
-        groups.sort(key=lambda group: group.after)
         outliers = sorted((group.farthest for group in groups), reverse=True)
-        seeds = [far for distance, far in outliers[: clusters - len(groups)] if distance > 1e-12]
-        moved, total = sum(group.moved for group in groups), sum(group.rows for group in groups)
+        seeds = [far for gap, far in outliers[: clusters - len(groups)] if gap > _NEGLIGIBLE]
+        moved, total = sum(group.moved for group in groups), sum(group.points for group in groups)
         if moved <= tolerance * total and not seeds:
-            break
-        grouping, centres = nearest, [group.mean for group in groups] + seeds
-    return grouping
+            return cluster
+        cluster = _index_of(F.array_min(distances), distances)
+        centres = [group.mean for group in groups] + seeds
+
 
+def _squared_distances(axes: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
+    sums = (
+        " + ".join(f"pow(`{axis}` - {value!r}D, 2)" for axis, value in zip(axes, centre))
+        for centre in centres
+    )
+    return F.expr(f"array({', '.join(sums)})")
 
-def _squared_distances(point: Column, centres: list[list[float]]) -> Column:
-    def to_centre(centre: Column) -> Column:
-        squares = F.zip_with(point, centre, lambda own, other: (own - other) * (own - other))
-        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
-    return F.transform(F.lit(centres), to_centre)
+def _index_of(value: Column, values: Column) -> Column:
+    return (F.array_position(values, value) - 1).cast("int")

@@ -33,13 +33,15 @@ def cluster_sources(flows: DataFrame, kinds: int = 5) -> DataFrame:
             for name, log in logs.items()
         },
     )
-    point = [
-        (logs[name] - mean) / deviation if lowest != highest else F.lit(0.0)
+    axes = {
+        f"{name}_axis": (logs[name] - mean) / deviation if lowest != highest else F.lit(0.0)
         for name, (mean, deviation, lowest, highest) in profiles.totals.items()
-    ]
+    }
     _, _, lowest, highest = profiles.totals["flows"]
     band = F.lit(0)
     if lowest != highest:
         position = (logs["flows"] - lowest) / (highest - lowest)
         band = F.least(F.floor(position * kinds), F.lit(kinds - 1))
-    return profiles.rows.withColumn("cluster_id", refine_clusters(profiles.rows, point, band, kinds))
+    points = profiles.rows.withColumns(axes)
+    cluster_id = refine_clusters(points, list(axes), band, kinds)
+    return points.withColumn("cluster_id", cluster_id).drop(*axes)

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wiretally.functions.csv_fields import is_blank, split_fields, unquote
+from wiretally.functions.csv_fields import is_blank, split_fields
 from wiretally.functions.numbers import is_decimal, parse_integer
 from wiretally.sinks import Store
 from wiretally.sources.flow_csv import FIELD_KINDS, parse_field, record_fields
@@ -24,9 +24,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     `bad_column` names the leftmost unreadable number of a line that has the right width.
     """
     unreadable = F.zip_with(
-        "header",
-        F.transform("fields", unquote),
-        lambda name, text: F.when(_is_unreadable(name, text), name),
+        "header", "fields", lambda name, text: F.when(_is_unreadable(name, text), name)
     )
     surplus = F.size("fields") - F.size("header")
     judged = record_fields(lines).withColumn(
@@ -63,7 +61,7 @@ def column_types(lines: DataFrame) -> DataFrame:
         .select(is_header.alias("is_header"), split_fields(F.col("line")).alias("fields"), names)
         .toDF("is_header", "fields", "names")
         .select("is_header", "fields", F.posexplode("names").alias("position", "column_name"))
-        .withColumn("text", F.when(~F.col("is_header"), unquote(F.get("fields", "position"))))
+        .withColumn("text", F.when(~F.col("is_header"), F.get("fields", "position")))
         .withColumn("width", _narrowest_type(F.col("text")))
     )
     text_width = _TYPES_BY_WIDTH.index("string")

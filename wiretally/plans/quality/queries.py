@@ -7,9 +7,13 @@ from wiretally.plans.quality import csv_files, records, topics
 from wiretally.schemas import FLOW_IDENTITY, FLOW_PROGRESS, SIDES
 from wiretally.sinks import Store, scratch_store
 from wiretally.sources.archive import archived_name
-from wiretally.sources.dataset import flow_records, landing_folder, recorded_messages
+from wiretally.sources.dataset import (
+    flow_records,
+    landing_folder,
+    recorded_messages,
+    recorded_packets,
+)
 from wiretally.sources.exports import read_export_lines
-from wiretally.sources.packets import decode_packets
 
 
 def flow_quality_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +51,4 @@ def message_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_packet_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per minute the packets that are missing from one of the two topics."""
-    sent, received = (
-        decode_packets(recorded_messages(spark, data_dir, side), side) for side in SIDES
-    )
-    return topics.reconcile_packet_topics(sent.unionByName(received))
+    return topics.reconcile_packet_topics(recorded_packets(spark, data_dir))

@@ -50,14 +50,9 @@ DETAIL_COLUMNS = (
 RAW_FLOW_TYPES = FLOW_TYPES | dict.fromkeys(DETAIL_COLUMNS, "double")
 RAW_FLOW_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in RAW_FLOW_TYPES.items())
 
-DAY_PARTS = ("start_year", "start_month", "start_day_of_month")
-CLEANED_COLUMNS = (
-    *FLOW_TYPES,
-    "start_timestamp_column",
-    "end_timestamp_column",
-    *DAY_PARTS,
-    "start_hour_of_day",
-)
+# Calendar columns that cleaning adds, by which tables are partitioned.
+MONTH_PARTS = ("start_year", "start_month")
+DAY_PARTS = (*MONTH_PARTS, "start_day_of_month")
 
 # IP protocol numbers.
 TCP = 6

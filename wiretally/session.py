@@ -28,6 +28,16 @@ def build_session(app_name: str, *, hive: bool = False) -> SparkSession:
     return spark
 
 
+def session_copy(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """Return a session of its own with the same SQL settings, except for those given."""
+    copy = spark.newSession()
+    inherited = copy.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(key) != value:
+            copy.conf.set(key, value)
+    return copy
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the earlier values back."""

@@ -7,8 +7,9 @@ a file or a folder called `<table>.parquet`.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wiretally.schemas import EXPORT_SCHEMA, MESSAGE_SCHEMA, RAW_FLOW_SCHEMA
+from wiretally.schemas import EXPORT_SCHEMA, MESSAGE_SCHEMA, RAW_FLOW_SCHEMA, SIDES
 from wiretally.sources.archive import restore_exports
+from wiretally.sources.packets import decode_packets
 from wiretally.workspace import scratch_folder
 
 
@@ -33,3 +34,11 @@ def topic_path(data_dir: str, side: str) -> str:
 
 def recorded_messages(spark: SparkSession, data_dir: str, side: str) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(topic_path(data_dir, side))
+
+
+def recorded_packets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the decoded messages of both topics as one batch table."""
+    sent, received = (
+        decode_packets(recorded_messages(spark, data_dir, side), side) for side in SIDES
+    )
+    return sent.unionByName(received)

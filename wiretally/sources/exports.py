@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wiretally.functions.csv_fields import is_blank, split_fields, unquote
+from wiretally.functions.csv_fields import is_blank, split_fields
 from wiretally.operators.lookup import lookup
 from wiretally.schemas import FLOW_TYPES
 
@@ -93,8 +93,7 @@ def _block_lines(text: DataFrame) -> DataFrame:
 
 def _with_layout(files: DataFrame, first_line: Column) -> DataFrame:
     header_line = F.regexp_replace(first_line, r"\A\uFEFF|\r\z", "")
-    names = F.transform(split_fields(header_line), unquote)
-    header = F.when(is_blank(header_line), F.array()).otherwise(names)
+    header = F.when(is_blank(header_line), F.array()).otherwise(split_fields(header_line))
     positions = F.transform(
         F.lit(list(FLOW_TYPES)), lambda name: (F.array_position("header", name) - 1).cast("int")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wiretally.functions.csv_fields import is_blank, split_fields, unquote
+from wiretally.functions.csv_fields import is_blank, split_fields
 from wiretally.functions.numbers import parse_decimal, parse_epoch, parse_integer
 from wiretally.schemas import EPOCH_COLUMNS, FLOW_TYPES, RAW_FLOW_TYPES
 from wiretally.sources.exports import read_export_lines
@@ -23,28 +23,23 @@ def parse_flows(lines: DataFrame, *carried: str) -> DataFrame:
     Absent columns, missing or empty fields and unreadable numbers are null; surplus fields and
     unknown columns are ignored. `carried` names columns of `lines` to keep, such as `file_name`.
     """
-    texts = record_fields(lines).select(
-        *(
-            F.get("fields", F.get("positions", index)).alias(name)
-            for index, name in enumerate(FLOW_TYPES)
-        ),
-        *carried,
-    )
-    unquoted = texts.withColumns({name: unquote(F.col(name)) for name in FLOW_TYPES})
-    return unquoted.withColumns(
-        {name: parse_field(F.col(name), FIELD_KINDS[name]) for name in FLOW_TYPES}
+    fields, positions = F.col("fields"), F.col("positions")
+    columns = (
+        parse_field(F.get(fields, F.get(positions, index)), FIELD_KINDS[name]).alias(name)
+        for index, name in enumerate(FLOW_TYPES)
     )
+    return record_fields(lines).select(*columns, *carried)
 
 
 def record_fields(lines: DataFrame) -> DataFrame:
-    """Leave out headers and blank lines, and add each line's still quoted `fields`."""
+    """Leave out headers and blank lines, and add each line's `fields`."""
     line = F.col("line")
     records = lines.where((F.col("line_no") > 1) & ~is_blank(line))
     return records.withColumn("fields", split_fields(line))
 
 
 def parse_field(text: Column, kind: str) -> Column:
-    """Read an unquoted field as one of the `FIELD_KINDS`; null if it is empty or unreadable."""
+    """Read a field as one of the `FIELD_KINDS`; null if it is empty or unreadable."""
     if kind == "string":
         return F.nullif(text, F.lit(""))
     if kind == "double":

@@ -1,27 +1,40 @@
 """Packets from the JSON messages of the two topics."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wiretally.functions.json_fields import text_fields
+from wiretally.functions.json_fields import is_plain_object, plain_field, text_fields
 from wiretally.functions.numbers import parse_decimal
 
 
 def decode_packets(messages: DataFrame, side: str) -> DataFrame:
-    """Add the packet in `value` to the messages of one side, streaming or not.
+    """Add the `side` and the packet in `value` to the messages of one topic, streaming or not.
 
     `ip`, `port`, `protocol` and `length` are the unchanged texts; `octets` is the length as a
     number where it is one. If `value` is not a JSON object they are null and `is_json` is false.
     """
-    names = (f"{side}_ip", f"{side}_port", "protocol", "length")
-    parsed = messages.withColumn("_parsed", text_fields(F.col("value").cast("string"), names))
+    unusual, fields = _decoder(side)
     # Spark would copy the parser into every later filter on a field. It cannot move filters
     # below a generator, so this keeps it to one parse per message.
-    fenced = parsed.withColumn("_packet", F.explode(F.array("_parsed")))
-    return fenced.select(
-        F.lit(side).alias("side"),
-        *messages.columns,
-        *(F.col(f"_packet.{name}").alias(name.removeprefix(f"{side}_")) for name in names),
-        parse_decimal(F.col("_packet.length")).alias("octets"),
-        F.isnotnull("_packet").alias("is_json"),
+    fenced = messages.withColumn("_unusual", unusual).withColumn(
+        "_parsed", F.explode(F.array("_unusual"))
     )
+    return fenced.withColumns(fields).drop("_unusual", "_parsed")
+
+
+@cache
+def _decoder(side: str) -> tuple[Column, dict[str, Column]]:
+    """Build the parse of unusual messages, null for the capture's own layout, and all fields."""
+    names = (f"{side}_ip", f"{side}_port", "protocol", "length")
+    text = F.col("value").cast("string")
+    unusual = F.struct(text_fields(text, names).alias("packet"))
+    is_plain = F.isnull("_parsed")
+    fields = {"side": F.lit(side)}
+    for index, name in enumerate(names):
+        field = F.when(is_plain, plain_field(text, index)).otherwise(F.col(f"_parsed.packet.{name}"))
+        fields[name.removeprefix(f"{side}_")] = field
+    fields["octets"] = parse_decimal(fields["length"])
+    fields["is_json"] = is_plain | F.isnotnull("_parsed.packet")
+    return F.when(is_plain_object(text, names), None).otherwise(unusual), fields

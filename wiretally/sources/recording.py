@@ -48,28 +48,21 @@ class RecordedFeed(Feed):
         return self.spark.readStream.schema(MESSAGE_SCHEMA).parquet(pattern)
 
     def clock(self) -> DataFrame:
-        """Time follows the messages, and leaps ahead once `finish` says that no more will come."""
-        Location(self.spark, f"{self._folder}/clock").make_folder()
-        reader = self.spark.readStream.schema("received_at timestamp")
-        return reader.csv(f"{self._folder}/clock")
-
-    def deliver(self) -> bool:
-        """Release the next slice; return False if there is none left."""
+        """Time follows the messages, and ends with the last slice so that jobs stop waiting."""
+        folder = f"{self._folder}/clock"
+        Location(self.spark, folder).make_folder()
         if self.delivered == self.slices:
-            return False
+            Location(self.spark, f"{folder}/end").write_text(_END_OF_TIME)
+        return self.spark.readStream.schema("received_at timestamp").csv(folder)
+
+    def deliver(self) -> None:
+        """Release the next slice. No job may be running, or it could see a part of the slice."""
         for side in self._paths if self.slices > 1 else ():
             waiting = Location(self.spark, f"{self._folder}/cut/side={side}/slice={self.delivered}")
             if waiting.exists():
                 released = f"{self._folder}/delivered/{side}/{self.delivered}"
                 waiting.move_to(Location(self.spark, released))
         self.delivered += 1
-        return True
-
-    def finish(self) -> None:
-        """End the recording's time, so that jobs stop waiting for further messages."""
-        hidden = Location(self.spark, f"{self._folder}/clock/.end")
-        hidden.write_text(_END_OF_TIME)
-        hidden.move_to(Location(self.spark, f"{self._folder}/clock/end"))
 
     @cached_property
     def _folder(self) -> str:

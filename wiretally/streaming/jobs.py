@@ -226,11 +226,13 @@ ALL_JOBS = (
     MESSAGE_VERDICTS,
 )
 
+KNOWN_SOURCES = "known_sources"
+
 
 def known_sources_job(history: DataFrame) -> StreamJob:
     """Return the job that looks senders up in a stored `source_history`."""
     return StreamJob(
-        "known_sources",
+        KNOWN_SOURCES,
         ["src"],
         lambda topics: hosts.sources_against_history(topics.recent("src"), history),
         CurrentRows(["start", "src_ip"]),

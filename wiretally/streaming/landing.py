@@ -8,16 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wiretally.batch import CLEANED_TABLE
-from wiretally.batch.append import add_delivery
+from wiretally.batch.append import LOADED_FILES, add_delivery
 from wiretally.files import literal_pattern
 from wiretally.plans.cleaning import clean_flows
-from wiretally.session import session_settings
+from wiretally.session import session_copy
 from wiretally.sinks import Store
 from wiretally.sources.exports import file_name_of, read_export_lines
 from wiretally.sources.flow_csv import parse_flows
 
-LOADED_FILES = "loaded_files"
-
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -37,7 +35,10 @@ def watch_landing_folder(
     the query ends once the files that were waiting are loaded.
     """
     checkpoint = f"{progress_dir}/{LOADED_FILES}/checkpoint"
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    # Spark would otherwise start a task for every single path that a micro-batch names.
+    listing = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    session = session_copy(spark, {listing: str(spark.sparkContext.defaultParallelism)})
+    reader = session.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     writer = (
         reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
         .load(folder)
@@ -45,12 +46,7 @@ def watch_landing_folder(
         .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(partial(_load_batch, store, checkpoint))
     )
-    if until_idle:
-        writer = writer.trigger(availableNow=True)
-    # Spark would otherwise start a task for every single path that a micro-batch names.
-    listing = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    with session_settings(spark, {listing: str(spark.sparkContext.defaultParallelism)}):
-        return writer.start()
+    return (writer.trigger(availableNow=True) if until_idle else writer).start()
 
 
 def _load_batch(store: Store, checkpoint: str, batch: DataFrame, batch_id: int) -> None:

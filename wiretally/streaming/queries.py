@@ -5,22 +5,24 @@ Each function runs its job until the input is used up and returns the result as
 """
 
 import logging
-from collections.abc import Sequence
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wiretally.batch.append import LOADED_FILES
 from wiretally.schemas import SIDES
 from wiretally.sinks import Store, scratch_store
 from wiretally.sinks.store import row_counts
 from wiretally.sources.archive import archived_name
 from wiretally.sources.dataset import flow_records, landing_folder, recorded_messages, topic_path
+from wiretally.sources.recording import RecordedFeed
 from wiretally.sources.topics import FolderFeed
 from wiretally.streaming import jobs
 from wiretally.streaming.hosts import source_history
-from wiretally.streaming.landing import LOADED_FILES, watch_landing_folder
-from wiretally.streaming.replay import Replay
+from wiretally.streaming.landing import watch_landing_folder
+from wiretally.streaming.replay import replay
 from wiretally.streaming.runner import StreamRunner
 from wiretally.workspace import scratch_folder, scratch_table
 
@@ -152,11 +154,10 @@ def stream_sources_against_history(
 
 
 def run_stream_jobs(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
-    """Run the five standing jobs with a stop and a restart halfway; count their final rows."""
-    replay = _replay(spark, data_dir, store, jobs.STANDING_JOBS, min_slices=2)
-    replay.play(until_slice=replay.feed.slices // 2)
-    replay.play()
-    return row_counts({job.table: replay.result(job) for job in jobs.STANDING_JOBS})
+    """Run the five standing jobs with at least one stop and restart; count their final rows."""
+    feed = RecordedFeed(spark, {side: topic_path(data_dir, side) for side in SIDES}, min_slices=2)
+    runner = replay(feed, jobs.STANDING_JOBS, store or scratch_store(spark))
+    return row_counts({job.table: runner.result(job) for job in jobs.STANDING_JOBS})
 
 
 def stream_wall_clock_windows(
@@ -170,7 +171,7 @@ def stream_wall_clock_windows(
     feed = FolderFeed(spark, scratch_folder(spark, "topics"))
     runner = StreamRunner(feed, store or scratch_store(spark), scratch_folder(spark, "progress"))
     feed.publish("src", recorded_messages(spark, data_dir, "src"))
-    runner.catch_up(jobs.WINDOW_JOBS)
+    runner.run(jobs.WINDOW_JOBS, time_limit=math.inf, until_idle=True)
     results = (
         runner.result(job).select(F.lit(job.table).alias("result_table"), "*")
         for job in jobs.WINDOW_JOBS
@@ -187,21 +188,10 @@ def stream_flow_files(spark: SparkSession, data_dir: str, store: Store | None =
     return loaded.withColumn("file_name", archived_name(F.col("file_name")))
 
 
-def _replay(
-    spark: SparkSession,
-    data_dir: str,
-    store: Store | None,
-    chosen: Sequence[jobs.StreamJob],
-    min_slices: int = 1,
-) -> Replay:
-    paths = {side: topic_path(data_dir, side) for side in SIDES}
-    return Replay(spark, paths, chosen, store or scratch_store(spark), min_slices)
-
-
 def _play(
     spark: SparkSession, data_dir: str, store: Store | None, *chosen: jobs.StreamJob
 ) -> DataFrame:
-    """Play the whole recording through the jobs and return the result of the first."""
-    replay = _replay(spark, data_dir, store, chosen)
-    replay.play()
-    return replay.result(chosen[0])
+    """Play the recording through the jobs and return the result of the first."""
+    paths = {side: topic_path(data_dir, side) for job in chosen for side in job.sides}
+    runner = replay(RecordedFeed(spark, paths), chosen, store or scratch_store(spark))
+    return runner.result(chosen[0])

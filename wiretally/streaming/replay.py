@@ -1,9 +1,9 @@
 """Running stream jobs over recorded topics."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from wiretally.functions.epochs import DAY
 from wiretally.schemas import SIDES
@@ -16,61 +16,42 @@ from wiretally.streaming.runner import StreamRunner
 from wiretally.streaming.settings import StreamSettings
 from wiretally.workspace import scratch_folder
 
-# Bytes of recording that are worth a task of their own, and that a core's heap holds as state.
+# Bytes of recording that are worth a state partition of their own.
 _BYTES_PER_TASK = 2**17
-_HEAP_BYTES_PER_CORE = 2 * 2**20
-
-
-class Replay:
-    """Plays a recording through jobs, with the same code and state that they use live."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        paths: Mapping[str, str],
-        jobs: Sequence[StreamJob],
-        store: Store,
-        min_slices: int = 1,
-    ):
-        needed = {side: paths[side] for job in jobs for side in job.sides}
-        self.feed = RecordedFeed(spark, needed, min_slices)
-        self._jobs = jobs
-        self._runner = StreamRunner(
-            self.feed, store, scratch_folder(spark, "progress"), self._fitting_settings()
-        )
-
-    def play(self, until_slice: int | None = None) -> None:
-        """Start the jobs, feed them up to a slice or to the end, and stop them.
-
-        The next call restarts them from their saved progress.
-        """
-        with self._runner.started(self._jobs, trigger={"processingTime": "0 seconds"}) as queries:
-
-            def catch_up() -> None:
-                for query in queries:
-                    query.processAllAvailable()
-
-            while self.feed.delivered != until_slice and self.feed.deliver():
-                catch_up()
-            if until_slice is None and any(job.waits_for_silence for job in self._jobs):
-                self.feed.finish()
-                catch_up()
-
-    def result(self, job: StreamJob) -> DataFrame:
-        return self._runner.result(job)
-
-    def _fitting_settings(self) -> StreamSettings:
-        feed, spark = self.feed, self.feed.spark
-        cores = spark.sparkContext.defaultParallelism
-        tasks = max(1, min(cores, math.ceil(feed.size / _BYTES_PER_TASK)))
-        busy_hosts = {}
-        if tasks > 1 and any(job.is_join for job in self._jobs):
-            sent, received = (decode_packets(feed.recorded(side), side) for side in SIDES)
-            busy_hosts = find_busy_hosts(sent.unionByName(received), tasks)
-        return StreamSettings(
-            state_partitions=tasks,
-            state_on_disk=feed.size > _HEAP_BYTES_PER_CORE * cores,
-            partition_seconds=feed.slice_seconds or DAY,
-            buckets=tasks,
-            busy_hosts=busy_hosts,
-        )
+# Bytes of heap to allow for the state that one byte of recording can become.
+_HEAP_PER_BYTE = 100
+
+
+def replay(feed: RecordedFeed, jobs: Sequence[StreamJob], store: Store) -> StreamRunner:
+    """Play a whole recording through the jobs and return the runner that has their results.
+
+    The jobs use the same code and state as when live. They stop after each slice and resume
+    from their saved progress for the next.
+    """
+    progress_dir = scratch_folder(feed.spark, "progress")
+    runner = StreamRunner(feed, store, progress_dir, _fitting_settings(feed, jobs))
+    while feed.delivered < feed.slices:
+        feed.deliver()
+        runner.run(jobs, time_limit=math.inf, until_idle=True)
+    return runner
+
+
+def _fitting_settings(feed: RecordedFeed, jobs: Sequence[StreamJob]) -> StreamSettings:
+    cores = feed.spark.sparkContext.defaultParallelism
+    tasks = max(1, min(cores, math.ceil(feed.size / _BYTES_PER_TASK)))
+    busy_hosts = {}
+    if tasks > 1 and any(job.is_join for job in jobs):
+        sent, received = (decode_packets(feed.recorded(side), side) for side in SIDES)
+        busy_hosts = find_busy_hosts(sent.unionByName(received), tasks)
+    return StreamSettings(
+        state_partitions=tasks,
+        state_on_disk=feed.size * _HEAP_PER_BYTE > _smallest_heap(feed.spark),
+        partition_seconds=feed.slice_seconds or DAY,
+        buckets=feed.slices,
+        busy_hosts=busy_hosts,
+    )
+
+
+def _smallest_heap(spark: SparkSession) -> int:
+    executors = spark._jsc.sc().statusTracker().getExecutorInfos()
+    return min((executor.totalOnHeapStorageMemory() for executor in executors), default=0)

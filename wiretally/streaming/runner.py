@@ -2,8 +2,9 @@
 
 import logging
 import time
-from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections import deque
+from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -22,11 +23,13 @@ log = logging.getLogger(__name__)
 
 DEFAULT_TIME_LIMIT = 60
 
+_POLL_SECONDS = 0.2
+_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # A mounted folder renames atomically and Hadoop checksums its files already, so the costlier
 # safeguards that Spark takes by default add nothing there.
@@ -52,69 +55,59 @@ class StreamRunner:
     progress_dir: str
     settings: StreamSettings = field(default_factory=StreamSettings)
 
-    def run(self, jobs: Sequence[StreamJob], time_limit: float = DEFAULT_TIME_LIMIT) -> None:
-        """Run live for `time_limit` seconds, which may be infinite. If one job fails, all stop."""
-        with self.started(jobs) as queries:
-            deadline = time.monotonic() + time_limit
-            while (left := deadline - time.monotonic()) > 0:
-                if any(query.awaitTermination(_poll(left, len(queries))) for query in queries):
-                    return
-
-    def catch_up(self, jobs: Sequence[StreamJob]) -> None:
-        """Process the messages that are waiting, then stop."""
-        with self.started(jobs, trigger={"availableNow": True}) as queries:
-            for query in queries:
-                query.awaitTermination()
-
-    @contextmanager
-    def started(
-        self, jobs: Sequence[StreamJob], trigger: dict | None = None
-    ) -> Iterator[list[StreamingQuery]]:
-        """Keep the jobs running for the length of a block; `trigger` overrides their intervals."""
-        with ExitStack() as running:
-            queries = []
+    def run(
+        self,
+        jobs: Sequence[StreamJob],
+        time_limit: float = DEFAULT_TIME_LIMIT,
+        until_idle: bool = False,
+    ) -> None:
+        """Run the jobs for at most `time_limit` seconds, which may be infinite.
+
+        With `until_idle` each ends as soon as it has processed the messages that were waiting
+        at its start. If one job fails, all are stopped and its error is raised.
+        """
+        with ExitStack() as stopping:
+            running = deque()
             for job in jobs:
-                own_pace = {"processingTime": f"{job.interval} seconds"}
-                queries.append(self._start(job, trigger or own_pace))
-                running.callback(_stop, queries[-1], job.table)
-            yield queries
+                running.append(self._start(job, until_idle))
+                stopping.callback(_stop, running[-1], job.table)
+            deadline = time.monotonic() + time_limit
+            while running and time.monotonic() < deadline:
+                query = running.popleft()
+                if not query.awaitTermination(_POLL_SECONDS):
+                    running.append(query)
 
     def result(self, job: StreamJob) -> DataFrame:
         """Return a job's result so far, as read back from its table."""
         return job.output.result(self.store.read(job.table))
 
-    def _start(self, job: StreamJob, trigger: dict) -> StreamingQuery:
+    def _start(self, job: StreamJob, until_idle: bool) -> StreamingQuery:
         spark = self.feed.spark
         folder = f"{self.progress_dir}/{job.table}"
         settings = self.settings.pinned(spark, folder)
-        writer = (
-            job.rows(Topics(self.feed, settings, job))
-            .writeStream.outputMode(job.output.mode)
-            .option("checkpointLocation", f"{folder}/checkpoint")
-            .trigger(**trigger)
-        )
+        writer = job.rows(Topics(self.feed, settings, job)).writeStream.outputMode(job.output.mode)
+        if until_idle:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{job.interval} seconds")
         if self.store is None:
             writer = writer.format("console").option("truncate", False)
         else:
             target = Target(self.store, job.table, folder, settings)
             writer = writer.foreachBatch(partial(job.output.write, target))
 
-        defaults = {
-            **(_STATE_ON_DISK if settings.state_on_disk else {}),
-            **(_MOUNTED_PROGRESS if Location(spark, folder).is_mounted() else {}),
-        }
-        conf = {key: spark.conf.get(key, value) for key, value in defaults.items()}
-        conf["spark.sql.streaming.noDataMicroBatches.enabled"] = str(job.waits_for_silence).lower()
+        preferred = _MOUNTED_PROGRESS if Location(spark, folder).is_mounted() else {}
+        if settings.state_on_disk:
+            # A log of changes makes each commit quicker and the next start slower.
+            preferred = {**preferred, **_STATE_ON_DISK, _CHANGELOG: str(not until_idle)}
+        conf = {key: spark.conf.get(key, value) for key, value in preferred.items()}
+        conf["spark.sql.streaming.noDataMicroBatches.enabled"] = str(job.waits_for_silence)
         conf["spark.sql.streaming.multipleWatermarkPolicy"] = "min"
         if settings.state_partitions:
             conf["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
         # A query takes a copy of the session's settings when it starts.
         with session_settings(spark, conf):
-            return writer.start()
-
-
-def _poll(seconds_left: float, queries: int) -> float:
-    return max(0.01, min(seconds_left, 1.0) / queries)
+            return writer.start(checkpointLocation=f"{folder}/checkpoint")
 
 
 def _stop(query: StreamingQuery, name: str) -> None:
