@@ -1,6 +1,8 @@
 """Comparing Spark results with DuckDB and with expected rows."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 
 import duckdb
@@ -23,9 +25,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """Return rows as tuples, with timestamps in UTC and without a zone."""
-    if isinstance(table, DataFrame):
-        table = table.toArrow()
-    return list(zip(*([_plain(value) for value in column.to_pylist()] for column in table.columns)))
+    return list(zip(*(map(_plain, column.to_pylist()) for column in _as_table(table).columns)))
 
 
 def assert_rows(actual: DataFrame | pa.Table, expected: list[tuple], ordered: bool = False) -> None:
@@ -38,13 +38,24 @@ def assert_rows(actual: DataFrame | pa.Table, expected: list[tuple], ordered: bo
     assert len(found) == len(expected)
 
 
-def assert_matches_statement(actual: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_statement(actual: DataFrame | pa.Table, name: str, data_dir: str) -> None:
     """Assert that names, types and rows are those of the SQL statement called `name`."""
-    found, expected = actual.toArrow(), run_sql(data_dir, STATEMENTS[name])
+    found, expected = _as_table(actual), run_sql(data_dir, STATEMENTS[name])
     assert _columns(found) == _columns(expected)
     assert_rows(found, rows_of(expected))
 
 
+def plan_of(rows: DataFrame) -> str:
+    """Return the text of the physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def _as_table(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(column.name, str(column.type).split("[")[0]) for column in table.schema]
 

@@ -8,16 +8,24 @@ from tests import samples
 from wiretally.session import session_settings
 from wiretally.sinks import FolderStore
 
+# Makes small data take the ways of large data: no broadcasts and no merged partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A session in a zone with daylight saving time, on which no result may depend."""
     home = tmp_path_factory.mktemp("spark")
+    # On so few rows Java's optimising compiler costs more time than it saves.
+    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     settings = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+        "spark.driver.extraJavaOptions": f"{quick_start} -Dderby.system.home={home}",
         "spark.checkpoint.dir": str(home / "shared"),
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.warehouse.dir": str(home / "warehouse"),
@@ -63,10 +71,11 @@ def store(spark, tmp_path) -> FolderStore:
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    """Make small data take the ways of large data: no broadcasts and no merged partitions."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
+        yield
+
+
+@pytest.fixture(params=[{}, AS_IF_LARGE], ids=["small", "large"])
+def either_size(spark, request) -> Iterator[None]:
+    with session_settings(spark, request.param):
         yield

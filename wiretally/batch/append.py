@@ -4,7 +4,9 @@ Each delivery has partitions of its own within the days it touches. Adding one r
 that is already stored, and adding it again after a stop replaces the first attempt.
 """
 
-from pyspark.sql import DataFrame, Row
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from wiretally.batch import CLEANED_TABLE
@@ -13,9 +15,8 @@ from wiretally.plans.reports.standing import REPORTS
 from wiretally.schemas import DAY_PARTS
 from wiretally.session import run_together
 from wiretally.sinks import Store
-from wiretally.sinks.store import gathered, partitions_of
+from wiretally.sinks.store import gathered, partitions_of, writing_partitions
 from wiretally.sources.flow_csv import parse_flows
-from wiretally.workspace import scratch_table
 
 DAILY_REPORTS = ("query4", "query7")
 
@@ -31,13 +32,25 @@ def start_growing_table(flows: DataFrame, store: Store) -> None:
     """Create the cleaned table from a history of raw flows."""
     if store.exists(REFRESHED_DAYS) or store.exists(LOADED_FILES):
         raise ValueError("The store already has deliveries, which a new start would lose")
-    history = clean_flows(flows).withColumn("file_name", F.lit(None).cast("string"))
-    store.replace(CLEANED_TABLE, _as_delivery(history, "history"), _PARTITIONS)
+    history = flows.withColumn("file_name", F.lit(None).cast("string"))
+    with writing_partitions(flows.sparkSession):
+        store.replace(CLEANED_TABLE, _as_delivery(history, "history"), _PARTITIONS)
+
+
+def add_delivery(lines: DataFrame, delivery: str, store: Store) -> list[Row]:
+    """Add the flows in CSV lines under a name that no other delivery has; return their days."""
+    seen = Observation()
+    flows = _as_delivery(parse_flows(lines, "file_name"), delivery)
+    observed = flows.observe(seen, F.collect_set(F.struct(*DAY_PARTS)).alias("days"))
+    with writing_partitions(lines.sparkSession):
+        store.replace_partitions(CLEANED_TABLE, observed, _PARTITIONS)
+    return seen.get["days"]
 
 
-def add_delivery(cleaned: DataFrame, delivery: str, store: Store) -> None:
-    """Add cleaned flows with their `file_name` under a name that no other delivery has."""
-    store.replace_partitions(CLEANED_TABLE, _as_delivery(cleaned, delivery), _PARTITIONS)
+def read_delivery(delivery: str, days: Sequence[Row], store: Store) -> DataFrame:
+    """Return the stored flows of one delivery, without looking at the rest of the table."""
+    partitions = [Row(**day.asDict(), delivery=delivery) for day in days]
+    return store.read_partitions(CLEANED_TABLE, partitions)
 
 
 def rebuild_daily_reports(store: Store, results: Store) -> None:
@@ -47,7 +60,8 @@ def rebuild_daily_reports(store: Store, results: Store) -> None:
     def rebuild(table: str) -> None:
         results.replace(table, gathered(REPORTS[table](flows), DAY_PARTS), DAY_PARTS)
 
-    run_together(store.spark, rebuild, DAILY_REPORTS)
+    with writing_partitions(store.spark):
+        run_together(store.spark, rebuild, DAILY_REPORTS)
 
 
 def refresh_daily_reports(lines: DataFrame, store: Store, results: Store) -> int:
@@ -58,28 +72,20 @@ def refresh_daily_reports(lines: DataFrame, store: Store, results: Store) -> int
     """
     number = _finished_refreshes(store) + 1
     if number > 1:
-        loaded = store.read(REFRESHED_FILES).where(F.col("refresh") < number)
+        loaded = store.read(REFRESHED_FILES).where(F.col("batch_id") < number)
         lines = lines.join(loaded, "file_name", "left_anti")
-    added = scratch_table(clean_flows(parse_flows(lines, "file_name")))
-    days = partitions_of(added, DAY_PARTS)
+    delivery = f"refresh-{number}"
+    days = add_delivery(lines, delivery, store)
     if not days:
         return 0
 
-    add_delivery(added, f"refresh-{number}", store)
-    flows = store.read_partitions(CLEANED_TABLE, days)
-
-    def replace_days(table: str) -> None:
-        results.replace_partitions(table, gathered(REPORTS[table](flows), DAY_PARTS), DAY_PARTS)
-
-    def listed(*columns: str) -> DataFrame:
-        return added.select(*columns).distinct().withColumn("refresh", F.lit(number))
-
     if all(results.is_partitioned(table, DAY_PARTS) for table in DAILY_REPORTS):
-        run_together(store.spark, replace_days, DAILY_REPORTS)
+        _replace_days(store.read_partitions(CLEANED_TABLE, days), results)
     else:
         rebuild_daily_reports(store, results)
-    store.replace_partitions(REFRESHED_FILES, listed("file_name"), ["refresh"])
-    store.replace_partitions(REFRESHED_DAYS, listed(*DAY_PARTS), ["refresh"])
+    added = read_delivery(delivery, days, store)
+    store.replace_batch(REFRESHED_FILES, added.select("file_name").distinct(), number)
+    store.replace_batch(REFRESHED_DAYS, added.select(*DAY_PARTS).distinct(), number)
     return len(days)
 
 
@@ -90,11 +96,19 @@ def refreshed_days(store: Store) -> list[Row]:
     return partitions_of(store.read(REFRESHED_DAYS), DAY_PARTS)
 
 
-def _as_delivery(cleaned: DataFrame, delivery: str) -> DataFrame:
-    return gathered(cleaned, DAY_PARTS).withColumn("delivery", F.lit(delivery))
+def _as_delivery(flows: DataFrame, delivery: str) -> DataFrame:
+    return gathered(clean_flows(flows), DAY_PARTS).withColumn("delivery", F.lit(delivery))
+
+
+def _replace_days(flows: DataFrame, results: Store) -> None:
+    def replace(table: str) -> None:
+        results.replace_partitions(table, gathered(REPORTS[table](flows), DAY_PARTS), DAY_PARTS)
+
+    with writing_partitions(flows.sparkSession):
+        run_together(flows.sparkSession, replace, DAILY_REPORTS)
 
 
 def _finished_refreshes(store: Store) -> int:
     if not store.exists(REFRESHED_DAYS):
         return 0
-    return store.read(REFRESHED_DAYS).agg(F.max("refresh")).first()[0] or 0
+    return store.read(REFRESHED_DAYS).agg(F.max("batch_id")).first()[0] or 0

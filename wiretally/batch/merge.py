@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from wiretally.batch import CLEANED_TABLE
 from wiretally.functions.epochs import utc_date
 from wiretally.functions.nulls import all_present
-from wiretally.operators.ranking import greatest_version
+from wiretally.operators.versions import greatest_version, split_repeated
 from wiretally.plans.cleaning import clean_flows
 from wiretally.schemas import DAY_PARTS, FLOW_IDENTITY, FLOW_PROGRESS, FLOW_TYPES
 from wiretally.session import run_together
 from wiretally.sinks import Store
-from wiretally.sinks.store import gathered
+from wiretally.sinks.store import gathered, writing_partitions
 from wiretally.sinks.upsert import upsert
 from wiretally.sources.flow_csv import parse_flows
 from wiretally.workspace import scratch_table
@@ -39,7 +39,8 @@ def start_merged_table(flows: DataFrame, store: Store) -> None:
         (CLEANED_TABLE, gathered(unique, DAY_PARTS), DAY_PARTS),
         (UNIDENTIFIED_TABLE, _unidentified(clean_flows(rows)), _DELIVERY_DAY),
     )
-    run_together(store.spark, lambda table: store.replace(*table), tables)
+    with writing_partitions(store.spark):
+        run_together(store.spark, lambda table: store.replace(*table), tables)
 
 
 def merge_exports(lines: DataFrame, store: Store, staging_dir: str) -> None:
@@ -54,7 +55,8 @@ def merge_exports(lines: DataFrame, store: Store, staging_dir: str) -> None:
         (CLEANED_TABLE, _identified(rows, "inserted"), DAY_PARTS, _latest_records),
         (UNIDENTIFIED_TABLE, _unidentified(rows), _DELIVERY_DAY, _each_line_once),
     )
-    run_together(store.spark, lambda merge: upsert(store, *merge, staging_dir), merges)
+    with writing_partitions(store.spark):
+        run_together(store.spark, lambda merge: upsert(store, *merge, staging_dir), merges)
 
 
 def _identified(rows: DataFrame, outcome: str) -> DataFrame:
@@ -67,14 +69,15 @@ def _unidentified(rows: DataFrame) -> DataFrame:
 
 
 def _latest_records(versions: DataFrame) -> DataFrame:
+    single, repeated = split_repeated(versions, FLOW_IDENTITY)
     in_first_load = F.bool_or(F.col("outcome") != "inserted").alias("in_first_load")
-    winners = greatest_version(versions, FLOW_IDENTITY, [*_ORIGIN, *FLOW_PROGRESS], in_first_load)
+    winners = greatest_version(repeated, FLOW_IDENTITY, [*_ORIGIN, *FLOW_PROGRESS], in_first_load)
     outcome = (
         F.when(F.isnull("file_name"), "kept")
         .when(F.col("in_first_load"), "updated")
         .otherwise("inserted")
     )
-    return winners.withColumn("outcome", outcome).drop("in_first_load")
+    return single.unionByName(winners.withColumn("outcome", outcome).drop("in_first_load"))
 
 
 def _each_line_once(versions: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from wiretally.plans.reports.standing import REPORTS
 from wiretally.schemas import MONTH_PARTS
 from wiretally.session import run_together
 from wiretally.sinks import CatalogStore, Store
-from wiretally.sinks.store import row_counts
+from wiretally.sinks.store import row_counts, writing_partitions
 from wiretally.sources.flow_csv import read_flows_csv
 
 # The name under which ad hoc SQL finds the cleaned flows.
@@ -24,7 +24,8 @@ def store_cleaned_flows(flows: DataFrame, catalog: CatalogStore, show: bool = Fa
     It is partitioned by month. A task meets only a few months, so nothing has to be shuffled.
     """
     cleaned = clean_flows(flows)
-    catalog.replace(CLEANED_TABLE, cleaned, MONTH_PARTS)
+    with writing_partitions(flows.sparkSession):
+        catalog.replace(CLEANED_TABLE, cleaned, MONTH_PARTS)
     stored = catalog.read(CLEANED_TABLE).select(*cleaned.columns)
     if show:
         stored.printSchema()
@@ -39,11 +40,17 @@ def prepare(
     return store_cleaned_flows(read_flows_csv(spark, csv_path), catalog, show)
 
 
-def publish(catalog: CatalogStore, results: Store, show: bool = False) -> DataFrame:
-    """Replace the ten result tables from the cleaned table and return their row counts."""
+def open_cleaned_flows(catalog: CatalogStore) -> DataFrame:
+    """Return the cleaned table, and offer it to SQL under the name `SQL_VIEW`."""
     flows = catalog.read(CLEANED_TABLE)
     flows.createOrReplaceTempView(SQL_VIEW)
-    run_together(catalog.spark, lambda table: results.replace(table, REPORTS[table](flows)), REPORTS)
+    return flows
+
+
+def publish(catalog: CatalogStore, results: Store, show: bool = False) -> DataFrame:
+    """Replace the ten result tables from the cleaned table and return their row counts."""
+    flows = open_cleaned_flows(catalog)
+    run_together(catalog.spark, lambda name: results.replace(name, REPORTS[name](flows)), REPORTS)
     stored = {table: results.read(table) for table in REPORTS}
     if show:
         for table, rows in stored.items():

@@ -15,7 +15,7 @@ from wiretally.session import build_session
 from wiretally.sinks import CatalogStore, FolderStore, JdbcStore, Store
 from wiretally.sources.dataset import recorded_packets
 from wiretally.sources.exports import read_export_lines
-from wiretally.sources.topics import DEFAULT_TOPICS, Feed, FolderFeed, KafkaFeed
+from wiretally.sources.topics import DEFAULT_TOPICS, FolderFeed, KafkaFeed, LiveFeed
 from wiretally.streaming import jobs
 from wiretally.streaming.hosts import source_history
 from wiretally.streaming.joins import find_busy_hosts
@@ -81,8 +81,9 @@ def _watch(spark: SparkSession, arguments: Arguments) -> None:
     query = watch_landing_folder(
         spark, arguments.csv, catalog, arguments.progress, until_idle=arguments.until_idle
     )
+    limit = arguments.time_limit
     try:
-        query.awaitTermination(arguments.time_limit if math.isfinite(arguments.time_limit) else None)
+        query.awaitTermination(limit if math.isfinite(limit) else None)
     finally:
         query.stop()
 
@@ -107,6 +108,17 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
     runner.run(chosen or jobs.STANDING_JOBS, arguments.time_limit, arguments.until_idle)
 
 
+def _send(spark: SparkSession, arguments: Arguments) -> None:
+    """Publish a Parquet table of captured packets to the two topics."""
+    _feed(spark, arguments).publish_packets(spark.read.parquet(arguments.packets))
+
+
+def _sql(spark: SparkSession, arguments: Arguments) -> None:
+    """Run a SQL query in which the view ndf holds the cleaned flows."""
+    reload.open_cleaned_flows(_catalog(spark, arguments))
+    spark.sql(arguments.statement).show(arguments.rows, truncate=False)
+
+
 def _query(spark: SparkSession, arguments: Arguments) -> None:
     """Run one query on a dataset folder and show or store its result."""
     rows = dataset_queries()[arguments.name](spark, arguments.dataset)
@@ -133,7 +145,7 @@ def _results(spark: SparkSession, arguments: Arguments) -> Store:
     return FolderStore(spark, arguments.results)
 
 
-def _feed(spark: SparkSession, arguments: Arguments) -> Feed:
+def _feed(spark: SparkSession, arguments: Arguments) -> LiveFeed:
     if arguments.folder:
         return FolderFeed(spark, arguments.folder)
     topics = {"src": arguments.src_topic, "dst": arguments.dst_topic}
@@ -170,7 +182,9 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", _refresh, _add_csv, _add_database, _add_history, _add_results)
     command("watch", _watch, _add_csv, _add_database, _add_progress, _add_limits)
     command("inspect", _inspect, _add_csv, _add_results)
-    command("stream", _stream, _add_stream, _add_database, _add_progress, _add_limits)
+    command("stream", _stream, _add_feed, _add_stream, _add_database, _add_progress, _add_limits)
+    command("send", _send, _add_packets, _add_feed)
+    command("sql", _sql, _add_statement, _add_database)
     command("query", _query, _add_query)
     commands.add_parser("list", help="List the queries that run on a dataset folder.")
     return parser
@@ -214,6 +228,26 @@ def _add_limits(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--until-idle", action="store_true", help="stop when no input is waiting")
 
 
+def _add_feed(parser: argparse.ArgumentParser) -> None:
+    feed = parser.add_mutually_exclusive_group(required=True)
+    feed.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers of the topics")
+    feed.add_argument("--folder", help="folder whose src and dst receive Parquet files of messages")
+    for side, topic in DEFAULT_TOPICS.items():
+        parser.add_argument(f"--{side}-topic", default=topic, help="(default: %(default)s)")
+    parser.add_argument(
+        "--kafka-options", type=_options_file, metavar="FILE", help="key=value lines for Kafka"
+    )
+
+
+def _add_packets(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("packets", help="table with sent_at and the fields of both topics")
+
+
+def _add_statement(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("statement", help="the text of the query")
+    parser.add_argument("--rows", type=int, default=20, help="rows to show (default: %(default)s)")
+
+
 def _add_stream(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--job",
@@ -224,14 +258,6 @@ def _add_stream(parser: argparse.ArgumentParser) -> None:
         metavar="NAME",
         help="a job to run, in place of the first five of: %(choices)s",
     )
-    feed = parser.add_mutually_exclusive_group(required=True)
-    feed.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers of the topics")
-    feed.add_argument("--folder", help="folder whose src and dst receive Parquet files of messages")
-    for side, topic in DEFAULT_TOPICS.items():
-        parser.add_argument(f"--{side}-topic", default=topic, help="(default: %(default)s)")
-    parser.add_argument(
-        "--kafka-options", type=_options_file, metavar="FILE", help="key=value lines for Kafka"
-    )
     parser.add_argument(
         "--busy-hosts-from", metavar="DATASET", help="recording that shows which hosts joins split"
     )

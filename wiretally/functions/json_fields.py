@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _PLAIN_STRING = r'"[ !#-\[\]-~]*+"'
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-_NEXT_BARE_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})(?=\s*[,}}\]])'
 
 
 def text_fields(text: Column, names: Sequence[str]) -> Column:
@@ -20,7 +18,8 @@ def text_fields(text: Column, names: Sequence[str]) -> Column:
     A number stands for its digits as written. Missing fields are null, others are ignored.
     """
     # Numbers are quoted because Spark would spell `1.50` as `1.5`.
-    quoted = F.regexp_replace(F.try_validate_utf8(text), _NEXT_BARE_NUMBER, '$1"$2"')
+    number_field = rf'("(?:{"|".join(map(re.escape, names))})"\s*:\s*)({_NUMBER})'
+    quoted = F.regexp_replace(F.try_validate_utf8(text), number_field, '$1"$2"')
     # Spark stops reading after the first object. As the first of two array elements, anything
     # behind the object is a syntax error or changes the length of the array.
     enclosed = F.concat(F.lit("["), quoted, F.lit(",null]"))
@@ -31,11 +30,9 @@ def text_fields(text: Column, names: Sequence[str]) -> Column:
 
 
 def is_plain_object(text: Column, names: Sequence[str]) -> Column:
-    """Tell whether text has just these fields, in order, all ASCII strings without escapes."""
-    fields = ", ?".join(f'"{re.escape(name)}": ?{_PLAIN_STRING}' for name in names)
-    return text.rlike(rf"\A\{{{fields}\}}\z")
-
+    """Tell whether text has just these fields, in order, all ASCII strings without escapes.
 
-def plain_field(text: Column, index: int) -> Column:
-    """Cut a value from a plain object by counting quotes, which is much cheaper than parsing."""
-    return F.substring_index(F.substring_index(text, '"', 4 * (index + 1)), '"', -1)
+    Such an object needs no parser: cut at its quotes, every fourth piece is a value.
+    """
+    fields = ", ?".join(f'"{re.escape(name)}": ?{_PLAIN_STRING}' for name in names)
+    return text.isNotNull() & text.rlike(rf"\A\{{{fields}\}}\z")

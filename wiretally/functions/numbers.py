@@ -29,8 +29,9 @@ def parse_integer(text: Column, kind: str = "int") -> Column:
 
 def parse_decimal(text: Column) -> Column:
     """Return text as a double; null unless it is a finite decimal number."""
-    number = text.try_cast("double")
-    return F.when(is_decimal(text) & is_finite(number), number)
+    # Modulo infinity a finite number is itself and an overflow is NaN, so one cast is enough.
+    number = text.try_cast("double") % float("inf")
+    return F.when(is_decimal(text), F.nanvl(number, F.lit(None)))
 
 
 def parse_epoch(text: Column) -> Column:

@@ -20,7 +20,7 @@ def refine_clusters(
 
     Each step is one aggregation and lowers the sum of squared distances. Steps end when at most
     the share `tolerance` of the points lies nearer to the mean of another cluster. An empty
-    cluster starts again at a point that is far from its own mean.
+    cluster starts again at the point that is farthest from all means.
     """
     mean = F.array(*map(F.avg, axes)).alias("mean")
     nearest = F.array_min("distances")
@@ -28,7 +28,6 @@ def refine_clusters(
         mean,
         F.count("*").alias("points"),
         F.count_if(F.get("distances", "cluster") > nearest + _NEGLIGIBLE).alias("moved"),
-        F.max(F.struct(nearest, F.array(*axes))).alias("farthest"),
     )
     means = dict(points.groupBy(first_guess).agg(mean).collect())
     if not means:
@@ -36,6 +35,9 @@ def refine_clusters(
     centres = [means[guess] for guess in sorted(means)]
     cluster = _index_of(first_guess, F.lit(sorted(means)))
     while True:
+        occupied = len(centres)
+        if occupied < clusters:
+            centres += _farthest_point(points, axes, centres)
         distances = _squared_distances(axes, centres)
         groups = sorted(
             points.withColumns({"cluster": cluster, "distances": distances})
@@ -43,13 +45,20 @@ def refine_clusters(
             .agg(*summary)
             .collect()
         )
-        outliers = sorted((group.farthest for group in groups), reverse=True)
-        seeds = [far for gap, far in outliers[: clusters - len(groups)] if gap > _NEGLIGIBLE]
         moved, total = sum(group.moved for group in groups), sum(group.points for group in groups)
-        if moved <= tolerance * total and not seeds:
+        if moved <= tolerance * total and len(groups) <= occupied:
             return cluster
         cluster = _index_of(F.array_min(distances), distances)
-        centres = [group.mean for group in groups] + seeds
+        centres = [group.mean for group in groups]
+
+
+def _farthest_point(
+    points: DataFrame, axes: Sequence[str], centres: Sequence[Sequence[float]]
+) -> list[list[float]]:
+    """Return a list of the one point farthest from all centres; empty if all lie on a centre."""
+    gaps = points.select(*axes, F.array_min(_squared_distances(axes, centres)).alias("gap"))
+    farthest = gaps.where(F.col("gap") > _NEGLIGIBLE).orderBy(F.desc("gap"), *axes).take(1)
+    return [[point[axis] for axis in axes] for point in farthest]
 
 
 def _squared_distances(axes: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:

@@ -5,11 +5,10 @@ to one task. The table is measured first. If it is within Spark's broadcast thre
 are not shuffled at all; otherwise the busy keys are salted. Null keys match each other.
 """
 
-import re
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiretally.operators.skew import HeavyBuckets, heavy_buckets
@@ -33,7 +32,7 @@ class KeyedRows:
         self._keys = list(keys)
 
     def lookup(self, table: Staged, how: str = "inner") -> DataFrame:
-        if table.size <= broadcast_limit(self._rows.sparkSession):
+        if table.fits_broadcast():
             return _null_safe_join(self._rows, F.broadcast(table.rows), self._keys, how)
 
         # The number of the reading task is the salt: it also spreads identical rows, and a
@@ -58,13 +57,6 @@ class KeyedRows:
         return heavy_buckets(self._rows, self._keys, min(2 * self._salts, _MOST_SALTED_BUCKETS))
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """Return the session's broadcast threshold in bytes; negative if broadcasts are off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
-
-
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
     twins = {key: f"_right_{key}" for key in keys}
     same_keys = [F.equal_null(key, twin) for key, twin in twins.items()]

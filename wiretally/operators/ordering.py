@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from wiretally.functions.numbers import floor_div
 from wiretally.workspace import checkpoint
 
+_MOST_COPIES_PER_TASK = 4_000_000
+
 
 def first_rows(rows: DataFrame, order: Sequence[Column], places: int) -> DataFrame:
     """Keep the first few rows and number them in `place`; each task passes on only that many."""
@@ -28,15 +30,15 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFram
     return running_total(rows, order, F.lit(1), name)
 
 
-def repeat_in_order(
-    rows: DataFrame, order: Sequence[Column], times: str, rows_per_task: int = 4_000_000
-) -> DataFrame:
+def repeat_in_order(rows: DataFrame, order: Sequence[Column], times: str) -> DataFrame:
     """Sort the rows and repeat each as often as its column `times` says.
 
     Only the short input is sorted. The copies are made in tasks of equal size, so those of
     one row may fill many tasks.
     """
     ended, total = _accumulate(rows.where(F.col(times) > 0), order, F.col(times), "_end")
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    rows_per_task = min(total // cores + 1, _MOST_COPIES_PER_TASK)
     end = F.col("_end")
     begin = end - F.col(times)
     tasks = F.sequence(floor_div(begin, rows_per_task), floor_div(end - 1, rows_per_task))

@@ -56,18 +56,3 @@ def dominant_category(
             F.sum("weight").alias("total_weight"),
         )
     )
-
-
-def greatest_version(
-    rows: DataFrame, keys: Sequence[str], by: Sequence[str], *totals: Column
-) -> DataFrame:
-    """Keep the whole row that is greatest in the columns `by` for each key; null is lowest.
-
-    `totals` are further named aggregates over all versions. Versions are reduced in every task
-    before the shuffle, so it does not matter how many a key has.
-    """
-    others = [name for name in rows.columns if name not in keys]
-    greatest = F.max_by(F.struct(*others), F.struct(*by)).alias("_greatest")
-    grouped = rows.groupBy(*keys).agg(greatest, *totals)
-    own_columns = [name if name in keys else f"_greatest.{name}" for name in rows.columns]
-    return grouped.select(*own_columns, *grouped.columns[len(keys) + 1 :])

@@ -1,25 +1,39 @@
-"""Recognising the web service of a flow from its statistics alone."""
+"""Recognising the web service of a flow from its statistics alone.
+
+The model is naive Bayes on binned statistics. It is as accurate here as a decision tree, but
+learns from any number of flows in one aggregation, where a tree needs a pass for every level.
+"""
 
 import logging
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import IndexToString
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, IndexToString
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wiretally.operators.ranking import dominant_category
-from wiretally.schemas import RAW_FLOW_TYPES
 from wiretally.sinks import Store
 
 log = logging.getLogger(__name__)
 
 PREDICTIONS = "service_predictions"
 
-# The IP protocol and all counts, sizes, durations and pauses; no addresses, ports or dates.
-FEATURES = tuple(
-    name for name in RAW_FLOW_TYPES if name.endswith(("proto", "Count", "_ps", "Duration", "_piat"))
+# What the model sees of a flow, scaled so that one unit is one bin. No addresses, ports or dates.
+FEATURES = (
+    "proto",
+    "2 * log1p(pktTotalCount)",
+    "log1p(octetTotalCount)",
+    "8 * log1p(min_ps)",
+    "4 * log1p(max_ps)",
+    "4 * log1p(avg_ps)",
+    "5 * log1p(f_avg_ps)",
+    "5 * log1p(b_avg_ps)",
+    "log1p(1000 * flowDuration)",
+    "2 * log1p(1000 * min_piat)",
+    "2 * log1p(1000 * max_piat)",
+    "2 * log1p(1000 * try_divide(flowDuration, pktTotalCount - 1D))",
+    "20 * try_divide(f_octetTotalCount, octetTotalCount)",
+    "30 * try_divide(f_pktTotalCount, pktTotalCount)",
 )
 
 
@@ -52,39 +66,34 @@ def service_label() -> Column:
     return F.when(~label.isin("", "unknown"), label)
 
 
-def train_model(flows: DataFrame, depth: int = 8, main_services: int = 40) -> PipelineModel | None:
-    """Fit a decision tree to raw flows labelled in `actual`; None if there are no flows.
+def train_model(flows: DataFrame, most_services: int = 500) -> PipelineModel | None:
+    """Fit a model to raw flows labelled in `actual`; None if there are no flows.
 
-    Labels have an endless tail of misspellings, so the tree is shaped to tell the main services
-    from each other and from the rest. Each leaf then takes the most frequent label of all its
-    flows, rare labels included.
+    Labels have an endless tail of misspellings, too rare ever to be the likeliest answer. The
+    model knows the `most_services` most frequent ones, which bounds its size to 32 KB for each.
     """
     frequent = flows.groupBy("actual").count().orderBy(F.desc("count"), "actual")
-    main = [row.actual for row in frequent.take(main_services)]
-    if not main:
+    services = [row.actual for row in frequent.take(most_services)]
+    if not services:
         return None
-    examples = _with_features(flows).withColumn(
-        "label", F.array_position(F.lit(main), F.col("actual"))
-    )
-    tree = DecisionTreeClassifier(
-        maxDepth=depth, minInstancesPerNode=5, impurity="entropy", leafCol="leaf", seed=0
-    ).fit(examples.withMetadata("label", _class_count(len(main) + 1)))
-    leaves = dominant_category(tree.transform(examples), ["leaf"], "actual", F.count("*"))
-    labels = [row.actual for row in sorted(leaves.select("leaf", "actual").collect())]
-    return PipelineModel([tree, IndexToString(inputCol="leaf", outputCol="predicted", labels=labels)])
+    # The metadata saves Spark ML a pass to count the classes.
+    classes = {"ml_attr": {"type": "nominal", "num_vals": len(services)}}
+    label = F.array_position(F.lit(services), F.col("actual")) - 1
+    known = _with_bins(flows.where(label >= 0))
+    examples = known.select("bins", label.alias("label", metadata=classes))
+
+    vectors = HashingTF(inputCol="bins", outputCol="features", numFeatures=4_096)
+    bayes = NaiveBayes(smoothing=0.01, probabilityCol="", rawPredictionCol="")
+    names = IndexToString(inputCol="prediction", outputCol="predicted", labels=services)
+    return PipelineModel([vectors, bayes.fit(vectors.transform(examples)), names])
 
 
 def predict_services(flows: DataFrame, model: PipelineModel) -> DataFrame:
     """Add the `predicted` service to raw flows; load a saved model with `PipelineModel.load`."""
-    return model.transform(_with_features(flows)).select(*flows.columns, "predicted")
-
-
-def _with_features(flows: DataFrame) -> DataFrame:
-    """Missing and infinite values become -1, below any real one, so the tree can split on them."""
-    values = ", ".join(f"if(abs(double({name})) < double('inf'), {name}, -1D)" for name in FEATURES)
-    return flows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
+    return model.transform(_with_bins(flows)).select(*flows.columns, "predicted")
 
 
-def _class_count(classes: int) -> dict:
-    """Return the column metadata that saves Spark ML a pass to count the classes."""
-    return {"ml_attr": {"type": "nominal", "num_vals": classes}}
+def _with_bins(flows: DataFrame) -> DataFrame:
+    """Add a code for the bin of each feature; a missing value has a bin of its own."""
+    codes = (f"hash({number}, floor({feature}))" for number, feature in enumerate(FEATURES))
+    return flows.withColumn("bins", F.array(*map(F.expr, codes)))

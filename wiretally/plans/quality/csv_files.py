@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from wiretally.functions.csv_fields import is_blank, split_fields
 from wiretally.functions.numbers import is_decimal, parse_integer
+from wiretally.schemas import FIELD_KINDS
 from wiretally.sinks import Store
-from wiretally.sources.flow_csv import FIELD_KINDS, parse_field, record_fields
+from wiretally.sources.flow_csv import parse_field, record_fields
+from wiretally.sources.layout import has_kind
 
 log = logging.getLogger(__name__)
 
@@ -21,13 +23,15 @@ _TYPES_BY_WIDTH = ("int", "bigint", "double", "string")
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Return the record lines with too few or too many fields, or with an unreadable number.
 
-    `bad_column` names the leftmost unreadable number of a line that has the right width.
+    `bad_column` names the leftmost unreadable number of a line that has the right width. Most
+    lines are cleared by the pattern made from their header, and never split into fields.
     """
+    doubtful = lines.where(F.regexp_instr("line", "sound_line") == 0)
     unreadable = F.zip_with(
         "header", "fields", lambda name, text: F.when(_is_unreadable(name, text), name)
     )
     surplus = F.size("fields") - F.size("header")
-    judged = record_fields(lines).withColumn(
+    judged = record_fields(doubtful).withColumn(
         "bad_column", F.when(surplus == 0, F.get(F.array_compact(unreadable), 0))
     )
     reason = (
@@ -77,8 +81,7 @@ def column_types(lines: DataFrame) -> DataFrame:
 def _is_unreadable(name: Column, text: Column) -> Column:
     verdict = F.when(text == "", False)
     for kind in sorted(set(FIELD_KINDS.values()) - {"string"}):
-        columns = [column for column, its_kind in FIELD_KINDS.items() if its_kind == kind]
-        verdict = verdict.when(name.isin(columns), parse_field(text, kind).isNull())
+        verdict = verdict.when(has_kind(name, kind), parse_field(text, kind).isNull())
     return verdict
 
 

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from wiretally.functions.addresses import HIGHEST_PORT, is_ipv4
 from wiretally.functions.epochs import utc_date
-from wiretally.functions.nulls import all_present
-from wiretally.operators.ranking import greatest_version
+from wiretally.operators.versions import greatest_version, split_repeated
 from wiretally.schemas import FLOW_IDENTITY, FLOW_PROGRESS
 
 
@@ -36,10 +35,11 @@ def flow_quality_by_day(flows: DataFrame) -> DataFrame:
 def deduplicate_flows(flows: DataFrame) -> DataFrame:
     """Keep the most advanced record of each flow, with all columns and the number of `copies`.
 
-    Records without key or start cannot be matched. They all stay, and are not shuffled.
+    Records with the same key and start measure one flow; the one with the latest end, then the
+    most packets, then the most bytes wins. Records without key or start cannot be matched and
+    all stay.
     """
-    identified = all_present(*FLOW_IDENTITY)
-    survivors = greatest_version(
-        flows.where(identified), FLOW_IDENTITY, FLOW_PROGRESS, F.count("*").alias("copies")
-    )
-    return survivors.unionByName(flows.where(~identified).withColumn("copies", F.lit(1)))
+    single, repeated = split_repeated(flows, FLOW_IDENTITY)
+    copies = F.count("*").alias("copies")
+    survivors = greatest_version(repeated, FLOW_IDENTITY, FLOW_PROGRESS, copies)
+    return single.withColumn("copies", F.lit(1)).unionByName(survivors)

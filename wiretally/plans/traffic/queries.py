@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wiretally.plans.traffic import capacity, rankings, volumes
+from wiretally.plans.traffic import capacity, packets, rankings, volumes
 from wiretally.sinks import Store, scratch_store
-from wiretally.sources.dataset import flow_records
+from wiretally.sources.dataset import flow_records, recorded_packets
 
 
 def hourly_traffic(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
@@ -67,3 +67,8 @@ def peak_concurrent_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_p95_bandwidth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each day's peak and 95th-percentile bandwidth, as links are billed."""
     return capacity.daily_p95_bandwidth(flow_records(spark, data_dir))
+
+
+def reassemble_packets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the two halves of each packet together again, to see who talked to whom."""
+    return packets.reassemble_packets(recorded_packets(spark, data_dir))

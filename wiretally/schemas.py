@@ -50,6 +50,9 @@ DETAIL_COLUMNS = (
 RAW_FLOW_TYPES = FLOW_TYPES | dict.fromkeys(DETAIL_COLUMNS, "double")
 RAW_FLOW_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in RAW_FLOW_TYPES.items())
 
+# How the CSV text of each column is read: as its type, except that epochs may have fractions.
+FIELD_KINDS = RAW_FLOW_TYPES | dict.fromkeys(EPOCH_COLUMNS, "epoch")
+
 # Calendar columns that cleaning adds, by which tables are partitioned.
 MONTH_PARTS = ("start_year", "start_month")
 DAY_PARTS = (*MONTH_PARTS, "start_day_of_month")
@@ -62,6 +65,8 @@ EXPORT_SCHEMA = "file_name string, delivered_at timestamp, content string"
 
 # Every captured packet is published twice: its sender to "src", its receiver to "dst".
 SIDES = ("src", "dst")
+# The fields of the JSON object in a message, all of them text.
+PACKET_FIELDS = {side: (f"{side}_ip", f"{side}_port", "protocol", "length") for side in SIDES}
 MESSAGE_SCHEMA = (
     "msg_partition bigint, msg_offset bigint, sent_at timestamp, received_at timestamp, "
     "value binary"

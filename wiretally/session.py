@@ -1,5 +1,6 @@
 """Spark sessions, their settings, and running independent actions side by side."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -28,6 +29,13 @@ def build_session(app_name: str, *, hive: bool = False) -> SparkSession:
     return spark
 
 
+def size_setting(spark: SparkSession, key: str) -> int:
+    """Return a setting such as `10MB` in bytes."""
+    setting = spark.conf.get(key).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
 def session_copy(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """Return a session of its own with the same SQL settings, except for those given."""
     copy = spark.newSession()

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wiretally.session import session_settings
-from wiretally.sinks.store import Store
+from wiretally.sinks.store import Store, checked_name
 
 # For catalog tables the overwrite mode can only be set on the session. A write that saw the
 # mode of another thread would replace too much or too little, so writes take turns.
@@ -17,13 +17,14 @@ _WRITING = threading.Lock()
 class CatalogStore(Store):
     """Keeps Parquet tables in a database of the catalog, by default the current one.
 
-    Tables are managed by the warehouse unless `root` names a folder for their files.
+    Their files lie under `root`, by default the folder of the database. The tables name that
+    place themselves: Spark refuses to create a managed table over the files of a stopped write.
     """
 
     def __init__(self, spark: SparkSession, database: str | None = None, root: str | None = None):
         super().__init__(spark)
-        self.database = database
-        self.root = root
+        self.database = database or spark.catalog.currentDatabase()
+        self.root = root or spark.catalog.getDatabase(self.database).locationUri
 
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self._name(table))
@@ -40,10 +41,8 @@ class CatalogStore(Store):
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         writer = rows.write.format("parquet").mode("overwrite").partitionBy(*partition_by)
-        if self.root:
-            writer = writer.option("path", f"{self.root}/{table}")
         with _WRITING, session_settings(rows.sparkSession, {_OVERWRITE_MODE: "static"}):
-            writer.saveAsTable(self._name(table))
+            writer.saveAsTable(self._name(table), path=f"{self.root}/{table}")
 
     def _overwrite_partitions(self, table: str, rows: DataFrame, by: Sequence[str]) -> None:
         in_table_order = rows.select(*self.read(table).columns)
@@ -52,4 +51,4 @@ class CatalogStore(Store):
 
     def _name(self, table: str) -> str:
         """Qualify the name, so that a temporary view called the same cannot stand in for it."""
-        return f"{self.database or self.spark.catalog.currentDatabase()}.{table}"
+        return f"{self.database}.{checked_name(table)}"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from wiretally.files import Location
-from wiretally.sinks.store import Store
+from wiretally.sinks.store import Store, checked_name, with_batch_id
 from wiretally.workspace import scratch_folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -25,7 +25,7 @@ class FolderStore(Store):
         self.root = root
 
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        return f"{self.root}/{checked_name(table)}"
 
     def exists(self, table: str) -> bool:
         return bool(self._layout(table))
@@ -46,8 +46,14 @@ class FolderStore(Store):
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         self._write(table, rows, partition_by, "static")
-        layout = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by)}
-        self._layout_file(table).write_text(json.dumps(layout))
+        self._save_layout(table, rows.schema, partition_by)
+
+    def replace_batch(self, table: str, rows: DataFrame, batch_id: int) -> None:
+        """Write straight into the partition's folder; a partitioned write would sort the rows."""
+        is_known = self.exists_partitioned(table, ["batch_id"])
+        rows.write.mode("overwrite").parquet(f"{self.path(table)}/batch_id={batch_id:d}")
+        if not is_known:
+            self._save_layout(table, with_batch_id(rows, batch_id).schema, ["batch_id"])
 
     def _overwrite_partitions(self, table: str, rows: DataFrame, by: Sequence[str]) -> None:
         self._write(table, rows, by, "dynamic")
@@ -66,6 +72,10 @@ class FolderStore(Store):
     def _layout(self, table: str) -> dict:
         return json.loads(self._layout_file(table).read_text() or "{}")
 
+    def _save_layout(self, table: str, schema: StructType, partition_by: Sequence[str]) -> None:
+        layout = {"schema": schema.jsonValue(), "partition_by": list(partition_by)}
+        self._layout_file(table).write_text(json.dumps(layout))
+
     def _layout_file(self, table: str) -> Location:
         return Location(self.spark, f"{self.path(table)}/_layout.json")
 

@@ -6,9 +6,12 @@ from contextlib import closing, contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from wiretally.sinks.store import Store, partitions_of
+from wiretally.sinks.store import Store, checked_name, partitions_of, with_batch_id
 from wiretally.workspace import cached
 
+# Connections per write. Spark would open one for every task, more than a database accepts.
+_CONNECTIONS = 8
+
 
 class JdbcStore(Store):
     """Writes through JDBC, for example to PostgreSQL.
@@ -20,7 +23,7 @@ class JdbcStore(Store):
     def __init__(self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None):
         super().__init__(spark)
         self._url = url
-        self._options = dict(options or {})
+        self._options = {"numPartitions": str(_CONNECTIONS), **(options or {})}
 
     def exists(self, table: str) -> bool:
         with self._connection() as connection:
@@ -36,15 +39,23 @@ class JdbcStore(Store):
         return self.exists(table) and set(by) <= set(self.read(table).columns)
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.jdbc(self._url, table, properties=self._options)
+        return self.spark.read.jdbc(self._url, checked_name(table), properties=self._options)
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        rows.write.jdbc(self._url, table, mode="overwrite", properties=self._options)
+        self._write(table, rows, "overwrite")
+
+    def replace_batch(self, table: str, rows: DataFrame, batch_id: int) -> None:
+        if self.exists_partitioned(table, ["batch_id"]):
+            self._delete(table, [Row(batch_id=batch_id)])
+        self._write(table, with_batch_id(rows, batch_id), "append")
 
     def _overwrite_partitions(self, table: str, rows: DataFrame, by: Sequence[str]) -> None:
         with cached(rows):
             self._delete(table, partitions_of(rows, by))
-            rows.write.jdbc(self._url, table, mode="append", properties=self._options)
+            self._write(table, rows, "append")
+
+    def _write(self, table: str, rows: DataFrame, mode: str) -> None:
+        rows.write.jdbc(self._url, checked_name(table), mode=mode, properties=self._options)
 
     def _delete(self, table: str, partitions: Sequence[Row]) -> None:
         with self._connection() as connection:
@@ -62,9 +73,15 @@ class JdbcStore(Store):
 
     @contextmanager
     def _connection(self) -> Iterator[JavaObject]:
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
+        jvm = self.spark._jvm
+        properties = jvm.java.util.Properties()
         for key, value in self._options.items():
             properties.setProperty(key, value)
-        with closing(java.sql.DriverManager.getConnection(self._url, properties)) as connection:
+        # Java finds the class for a URL by itself only if its jar was there at start-up.
+        named = self._options.get("driver")
+        if named:
+            connect = getattr(jvm, named)().connect
+        else:
+            connect = jvm.java.sql.DriverManager.getConnection
+        with closing(connect(self._url, properties)) as connection:
             yield connection

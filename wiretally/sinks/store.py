@@ -1,12 +1,23 @@
 """What jobs need from the place where their tables are kept."""
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from wiretally.session import session_settings
+
+_PARTITIONED_WRITES = {
+    # A task that meets no more partitions than this writes them without sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "20",
+    # Small tables use all cores too, as their time goes into opening files.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+}
+
 
 class Store(ABC):
     """Named tables that are written whole or by partition. Every write can safely be repeated.
@@ -37,20 +48,46 @@ class Store(ABC):
         """Return the rows of some partitions, each given as a row of its partition values."""
         return self.read(table).where(in_partitions(partitions))
 
+    def replace_batch(self, table: str, rows: DataFrame, batch_id: int) -> None:
+        """Make the rows the partition `batch_id` of a table that is partitioned by just that."""
+        self.replace_partitions(table, with_batch_id(rows, batch_id), ["batch_id"])
+
     def replace_partitions(self, table: str, rows: DataFrame, by: Sequence[str]) -> None:
         """Replace the partitions that occur in the rows and keep all others."""
-        if not self.exists(table):
-            self.replace(table, rows, by)
-        elif self.is_partitioned(table, by):
+        if self.exists_partitioned(table, by):
             self._overwrite_partitions(table, rows, by)
         else:
+            self.replace(table, rows, by)
+
+    def exists_partitioned(self, table: str, by: Sequence[str]) -> bool:
+        """Tell whether the table exists, and refuse one that is laid out in another way."""
+        if self.is_partitioned(table, by):
+            return True
+        if self.exists(table):
             raise ValueError(f"Table {table} is not partitioned by {', '.join(by)}")
+        return False
 
     @abstractmethod
     def _overwrite_partitions(self, table: str, rows: DataFrame, by: Sequence[str]) -> None:
         """Do `replace_partitions` on a table that is known to be partitioned this way."""
 
 
+def checked_name(table: str) -> str:
+    """Return a table name that is safe to put into a path or a statement, or refuse it."""
+    if not re.fullmatch(r"[A-Za-z]\w*", table, re.ASCII):
+        raise ValueError(f"A table name must be a plain word, not {table!r}")
+    return table
+
+
+def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+
+
+def writing_partitions(spark: SparkSession) -> AbstractContextManager[None]:
+    """Tune the session, for the length of a block, to writing tables with many partitions."""
+    return session_settings(spark, _PARTITIONED_WRITES)
+
+
 def gathered(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Prepare a partitioned write: few files for small partitions, many tasks for large ones."""
     return rows.hint("rebalance", *by)

@@ -35,11 +35,9 @@ def upsert(
 
     if status.read_text() == "staged":
         publish_staged()
-    if not store.exists(table):
+    if not store.exists_partitioned(table, partition_by):
         store.replace(table, gathered(resolve(changes), partition_by), partition_by)
         return
-    if not store.is_partitioned(table, partition_by):
-        raise ValueError(f"Table {table} is not partitioned by {', '.join(partition_by)}")
 
     with cached(changes):
         stored = store.read_partitions(table, partitions_of(changes, partition_by))

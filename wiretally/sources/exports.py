@@ -1,54 +1,66 @@
 """The lines of raw flow CSV files, each with the header of its own file.
 
-All readers return the same columns: `file_name`, `delivered_at`, `header` (the file's column
-names), `positions` (where the kept flow columns stand in it, -1 if absent), `line_no` (from 1,
-the header being line 1) and `line` (without its ending).
+All readers return the same columns: `file_name`, `delivered_at`, the `LAYOUT_COLUMNS` of the
+file, `line_no` (from 1, the header being line 1) and `line` (without its ending).
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wiretally.functions.csv_fields import is_blank, split_fields
 from wiretally.operators.lookup import lookup
-from wiretally.schemas import FLOW_TYPES
+from wiretally.session import session_copy, size_setting
+from wiretally.sources.layout import LAYOUT_COLUMNS, with_layout
+from wiretally.workspace import checkpoint
 
 LARGEST_WHOLE_FILE = 16 * 2**20
 
-_LINE_COLUMNS = ("file_name", "delivered_at", "header", "positions", "line_no", "line")
+_COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)\z"
+_LINE_COLUMNS = ("file_name", "delivered_at", *LAYOUT_COLUMNS, "line_no", "line")
 
 
 def read_export_lines(
     spark: SparkSession, paths: str | Sequence[str], largest_whole_file: int = LARGEST_WHOLE_FILE
 ) -> DataFrame:
-    """Read uncompressed CSV files or folders of them; modification time counts as delivery.
+    """Read CSV files or folders of them; the time of modification counts as that of delivery.
 
-    Small files are read in one piece, which needs neither a shuffle nor a second pass. Larger
-    ones are cut into blocks, so that a single huge export still uses the whole cluster.
+    Small files are read in one piece, which needs neither a shuffle nor a second pass. Large or
+    compressed ones are read line by line, so a single huge export still uses the whole cluster.
     """
+    is_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED)
+    is_small = (F.col("_metadata.file_size") <= largest_whole_file) & ~is_compressed
     files = spark.read.format("binaryFile").load(paths)
-    is_small = F.col("length") <= largest_whole_file
-    lines = archive_lines(
-        files.where(is_small).select(
-            file_name_of(F.col("_metadata.file_path")).alias("file_name"),
-            F.col("modificationTime").alias("delivered_at"),
-            F.col("content").cast("string"),
-        )
+    cores = spark.sparkContext.defaultParallelism
+    small_bytes, large_files = (
+        files.select(F.when(is_small, F.col("length")).alias("length"))
+        .coalesce(cores)
+        .agg(F.zeroifnull(F.sum("length")), F.count_if(F.isnull("length")))
+        .first()
     )
-    if files.where(~is_small).count() == 0:
-        return lines
-    large = spark.read.text(paths, lineSep="\n").where(
-        F.col("_metadata.file_size") > largest_whole_file
+
+    small = files.where(is_small).select(
+        file_name_of(F.col("_metadata.file_path")).alias("file_name"),
+        F.col("modificationTime").alias("delivered_at"),
+        F.col("content").cast("string"),
     )
-    return lines.unionByName(_block_lines(large))
+    # Spark starts a task for every few dozen files, however tiny, and each writes its own output.
+    tasks = math.ceil(small_bytes / size_setting(spark, "spark.sql.files.maxPartitionBytes"))
+    lines = archive_lines(small.coalesce(max(cores, tasks)))
+    if not large_files:
+        return lines
+
+    # Both passes must cut the files at the same places, also if executors come or go meanwhile.
+    steady = session_copy(spark, {"spark.sql.files.minPartitionNum": str(cores)})
+    return lines.unionByName(_block_lines(steady.read.text(paths, lineSep="\n").where(~is_small)))
 
 
 def archive_lines(exports: DataFrame) -> DataFrame:
     """Split a table of `file_name`, `delivered_at` and `content`, one file per row, into lines."""
     first_line = F.substring_index("content", "\n", 1)
     return (
-        _with_layout(exports, first_line)
+        with_layout(exports, first_line)
         .select("*", F.posexplode(F.split("content", "\n")).alias("index", "text"))
         .withColumns({"line_no": F.col("index").cast("bigint") + 1, "line": _chomp(F.col("text"))})
         .select(*_LINE_COLUMNS)
@@ -61,43 +73,45 @@ def file_name_of(uri: Column) -> Column:
 
 
 def _block_lines(text: DataFrame) -> DataFrame:
-    """Give each line of split files its header and number, from one summary row per block."""
+    """Give each line of split files its header and number, from one short row per block."""
     lines = text.select(
         F.col("_metadata.file_path").alias("path"),
+        F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.col("_metadata.file_modification_time").alias("delivered_at"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
         F.monotonically_increasing_id().alias("row_id"),
         "value",
     )
-    blocks = lines.groupBy("path", "block").agg(
+    blocks = lines.groupBy("file_id", "block").agg(
         F.min("row_id").alias("first_row_id"),
         F.min_by("value", "row_id").alias("first_line"),
         F.count("*").alias("lines"),
+        # With `mode` among the aggregates Spark groups by hash; without, it would sort the lines.
+        F.mode("modified_at").alias("delivered_at"),
     )
-    so_far = Window.partitionBy("path").orderBy("block")
+    so_far = Window.partitionBy("file_id").orderBy("block")
     lines_before = F.sum("lines").over(so_far) - F.col("lines")
-    starts = blocks.select(
-        "path",
-        "block",
-        file_name_of(F.col("path")).alias("file_name"),
-        F.first("first_line").over(so_far).alias("header_line"),
-        (lines_before + 1 - F.col("first_row_id")).alias("shift"),
-    )
-    layouts = _with_layout(starts, F.col("header_line")).drop("header_line")
-    return (
-        lookup(lines, layouts, ["path", "block"])
-        .withColumns({"line_no": F.col("row_id") + F.col("shift"), "line": _chomp(F.col("value"))})
-        .select(*_LINE_COLUMNS)
+    blocks = checkpoint(
+        blocks.withColumns(
+            {
+                "header_line": F.first("first_line").over(so_far),
+                "shift": lines_before + 1 - F.col("first_row_id"),
+            }
+        )
     )
 
-
-def _with_layout(files: DataFrame, first_line: Column) -> DataFrame:
-    header_line = F.regexp_replace(first_line, r"\A\uFEFF|\r\z", "")
-    header = F.when(is_blank(header_line), F.array()).otherwise(split_fields(header_line))
-    positions = F.transform(
-        F.lit(list(FLOW_TYPES)), lambda name: (F.array_position("header", name) - 1).cast("int")
-    )
-    return files.withColumn("header", header).withColumn("positions", positions)
+    layout_id = F.xxhash64("header_line").alias("layout_id")
+    starts = blocks.select("file_id", "block", "delivered_at", "shift", layout_id)
+    headers = blocks.select("header_line").distinct()
+    layouts = with_layout(headers, F.col("header_line")).select(layout_id, *LAYOUT_COLUMNS)
+    placed = lookup(lookup(lines, starts, ["file_id", "block"]), layouts, ["layout_id"])
+    return placed.withColumns(
+        {
+            "file_name": file_name_of(F.col("path")),
+            "line_no": F.col("row_id") + F.col("shift"),
+            "line": _chomp(F.col("value")),
+        }
+    ).select(*_LINE_COLUMNS)
 
 
 def _chomp(line: Column) -> Column:

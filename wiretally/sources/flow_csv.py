@@ -5,12 +5,9 @@ from pyspark.sql import functions as F
 
 from wiretally.functions.csv_fields import is_blank, split_fields
 from wiretally.functions.numbers import parse_decimal, parse_epoch, parse_integer
-from wiretally.schemas import EPOCH_COLUMNS, FLOW_TYPES, RAW_FLOW_TYPES
+from wiretally.schemas import FIELD_KINDS, FLOW_TYPES
 from wiretally.sources.exports import read_export_lines
 
-# How the text of each known column is read: as its type, except that epochs may have fractions.
-FIELD_KINDS = RAW_FLOW_TYPES | dict.fromkeys(EPOCH_COLUMNS, "epoch")
-
 
 def read_flows_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV file or a folder of them as typed flows."""

@@ -1,12 +1,12 @@
-"""Packets from the JSON messages of the two topics."""
+"""Packets as the JSON messages of the two topics."""
 
-from functools import cache
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wiretally.functions.json_fields import is_plain_object, plain_field, text_fields
+from wiretally.functions.json_fields import is_plain_object, text_fields
+from wiretally.functions.nulls import all_present
 from wiretally.functions.numbers import parse_decimal
+from wiretally.schemas import PACKET_FIELDS
 
 
 def decode_packets(messages: DataFrame, side: str) -> DataFrame:
@@ -14,27 +14,35 @@ def decode_packets(messages: DataFrame, side: str) -> DataFrame:
 
     `ip`, `port`, `protocol` and `length` are the unchanged texts; `octets` is the length as a
     number where it is one. If `value` is not a JSON object they are null and `is_json` is false.
+    Messages in the capture's own layout are cut apart, and only the others are parsed.
     """
-    unusual, fields = _decoder(side)
-    # Spark would copy the parser into every later filter on a field. It cannot move filters
-    # below a generator, so this keeps it to one parse per message.
-    fenced = messages.withColumn("_unusual", unusual).withColumn(
-        "_parsed", F.explode(F.array("_unusual"))
-    )
-    return fenced.withColumns(fields).drop("_unusual", "_parsed")
-
-
-@cache
-def _decoder(side: str) -> tuple[Column, dict[str, Column]]:
-    """Build the parse of unusual messages, null for the capture's own layout, and all fields."""
-    names = (f"{side}_ip", f"{side}_port", "protocol", "length")
-    text = F.col("value").cast("string")
-    unusual = F.struct(text_fields(text, names).alias("packet"))
-    is_plain = F.isnull("_parsed")
-    fields = {"side": F.lit(side)}
-    for index, name in enumerate(names):
-        field = F.when(is_plain, plain_field(text, index)).otherwise(F.col(f"_parsed.packet.{name}"))
-        fields[name.removeprefix(f"{side}_")] = field
+    names, text = PACKET_FIELDS[side], F.col("value").cast("string")
+    parsed = F.struct(text_fields(text, names).alias("packet"))
+    pieces = F.when(F.isnull("_parsed"), F.split(text, '"'))
+    fields = {
+        name.removeprefix(f"{side}_"): F.coalesce(
+            F.get("_pieces", 4 * position + 3), f"_parsed.packet.{name}"
+        )
+        for position, name in enumerate(names)
+    }
     fields["octets"] = parse_decimal(fields["length"])
-    fields["is_json"] = is_plain | F.isnotnull("_parsed.packet")
-    return F.when(is_plain_object(text, names), None).otherwise(unusual), fields
+    fields["is_json"] = F.isnotnull("_pieces") | F.isnotnull("_parsed.packet")
+    return (
+        messages.withColumn("_parsed", F.when(~is_plain_object(text, names), parsed))
+        # Spark would copy the decoder into every later filter on a field. It cannot move filters
+        # below a generator, so this keeps it to one decoding per message.
+        .withColumn("_pieces", F.explode(F.array(pieces)))
+        .withColumns({"side": F.lit(side), **fields})
+        .drop("_parsed", "_pieces")
+    )
+
+
+def encode_packets(captured: DataFrame, side: str) -> DataFrame:
+    """Return `sent_at` and the `value` that each captured packet has in one topic.
+
+    `captured` has `sent_at` and the fields of both sides. Packets that lack one of the fields,
+    such as those without a transport layer, are published to neither topic.
+    """
+    whole = captured.where(all_present(*PACKET_FIELDS["src"], *PACKET_FIELDS["dst"]))
+    fields = (F.col(name).cast("string").alias(name) for name in PACKET_FIELDS[side])
+    return whole.select("sent_at", F.to_json(F.struct(*fields)).cast("binary").alias("value"))

@@ -30,9 +30,13 @@ class RecordedFeed(Feed):
         self._paths = dict(paths)
         self.size = sum(Location(spark, path).size() for path in self._paths.values())
         slice_bytes = SLICE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-        self.slices = max(min_slices, math.ceil(self.size / slice_bytes))
+        wanted = max(min_slices, math.ceil(self.size / slice_bytes))
+        edges = self._slice_edges(wanted) if wanted > 1 else None
+        self.slices = wanted if edges else 1
+        self.slice_seconds = math.ceil((edges[-1] - edges[0]) / wanted) if edges else None
         self.delivered = 0
-        self.slice_seconds = self._cut() if self.slices > 1 else None
+        if edges:
+            self._cut(edges[1:-1])
 
     def recorded(self, side: str) -> DataFrame:
         """Return the whole recording of one side as a batch table."""
@@ -68,17 +72,22 @@ class RecordedFeed(Feed):
     def _folder(self) -> str:
         return scratch_folder(self.spark, "recording")
 
-    def _cut(self) -> int:
-        """Write all sides as slices with about equally many messages; return their mean span."""
+    def _arrivals(self) -> DataFrame:
+        """Return the messages of all sides with their `side` and their epoch time of `arrival`."""
         sides = (self.recorded(side).withColumn("side", F.lit(side)) for side in self._paths)
         messages = reduce(lambda first, second: first.unionByName(second), sides)
-        arrival = F.col("received_at").cast("double")
-        shares = [number / self.slices for number in range(self.slices + 1)]
-        times = messages.agg(F.percentile_approx(arrival, shares)).first()[0]
-        first, *cuts, last = times or [0.0] * len(shares)
-        cuts_passed = F.size(F.filter(F.lit(cuts), lambda cut: cut < arrival))
-        sliced = messages.withColumn("slice", cuts_passed).hint("rebalance", "side", "slice")
-        sliced.write.partitionBy("side", "slice").parquet(f"{self._folder}/cut")
+        return messages.withColumn("arrival", F.col("received_at").cast("double"))
+
+    def _slice_edges(self, slices: int) -> list[float] | None:
+        """Return the times between which about equally many messages lie; None without any."""
+        shares = [number / slices for number in range(slices + 1)]
+        return self._arrivals().agg(F.percentile_approx("arrival", shares)).first()[0]
+
+    def _cut(self, cuts: list[float]) -> None:
+        """Write the slices into folders, from which `deliver` moves them."""
+        cuts_passed = F.size(F.filter(F.lit(cuts), lambda cut: cut < F.col("arrival")))
+        sliced = self._arrivals().withColumn("slice", cuts_passed).drop("arrival")
+        writer = sliced.hint("rebalance", "side", "slice").write.partitionBy("side", "slice")
+        writer.parquet(f"{self._folder}/cut")
         for side in self._paths:
             Location(self.spark, f"{self._folder}/delivered/{side}").make_folder()
-        return math.ceil((last - first) / self.slices)

@@ -6,7 +6,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wiretally.schemas import MESSAGE_SCHEMA
+from wiretally.files import Location
+from wiretally.schemas import MESSAGE_SCHEMA, SIDES
+from wiretally.sources.packets import encode_packets
 
 # The topics that the packet capture publishes to.
 DEFAULT_TOPICS = {"src": "network-data-src", "dst": "network-data-dst"}
@@ -26,17 +28,33 @@ class Feed(ABC):
         feed then skips what was there before.
         """
 
+    @abstractmethod
     def clock(self) -> DataFrame:
         """Stream values of `received_at` that keep time moving while the topics are silent."""
+
+
+class LiveFeed(Feed):
+    """Topics that are being written to. A message is received when its micro-batch starts."""
+
+    @abstractmethod
+    def publish(self, side: str, messages: DataFrame) -> None:
+        """Add messages, given as `sent_at` and `value`, to one topic."""
+
+    def publish_packets(self, captured: DataFrame) -> None:
+        """Send the two halves of each captured packet to their topics."""
+        for side in SIDES:
+            self.publish(side, encode_packets(captured, side))
+
+    def clock(self) -> DataFrame:
         ticks = self.spark.readStream.format("rate").option("numPartitions", 1).load()
         return ticks.select(F.current_timestamp().alias("received_at"))
 
 
-class KafkaFeed(Feed):
+class KafkaFeed(LiveFeed):
     """Live topics on Kafka. Needs Spark's Kafka connector on the class path.
 
-    `options` go to the connector, credentials included. A message counts as received when its
-    micro-batch starts.
+    `options` go to the connector, credentials included. Set `maxOffsetsPerTrigger` there if a
+    backlog could make one micro-batch take longer than a job's time limit.
     """
 
     def __init__(
@@ -63,6 +81,11 @@ class KafkaFeed(Feed):
         reader = self.spark.readStream.format("kafka")
         return kafka_messages(reader.options(**self.reader_options(side, started_at)).load())
 
+    def publish(self, side: str, messages: DataFrame) -> None:
+        """Kafka stamps the messages itself, and a retried task may send some of them twice."""
+        target = {"kafka.bootstrap.servers": self._servers, "topic": self._topics[side]}
+        messages.select("value").write.format("kafka").options(**self._options, **target).save()
+
 
 def kafka_messages(records: DataFrame) -> DataFrame:
     """Turn the connector's records into messages, stamped with the time of processing."""
@@ -75,23 +98,27 @@ def kafka_messages(records: DataFrame) -> DataFrame:
     )
 
 
-class FolderFeed(Feed):
-    """Live topics as Parquet files of messages that land in `<root>/src` and `<root>/dst`.
-
-    As on Kafka, a message counts as received when its micro-batch starts.
-    """
+class FolderFeed(LiveFeed):
+    """Live topics as Parquet files of messages that land in `<root>/src` and `<root>/dst`."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark)
-        self._root = root
+        self._folders = {side: f"{root}/{side}" for side in SIDES}
 
     def messages(self, side: str, started_at: float | None = None) -> DataFrame:
-        files = self.spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{self._root}/{side}")
+        Location(self.spark, self._folders[side]).make_folder()
+        files = self.spark.readStream.schema(MESSAGE_SCHEMA).parquet(self._folders[side])
         if started_at is not None:
             landed_at = F.col("_metadata.file_modification_time")
             files = files.where(landed_at >= F.timestamp_seconds(F.lit(started_at)))
         return files.withColumn("received_at", F.current_timestamp())
 
     def publish(self, side: str, messages: DataFrame) -> None:
-        """Add messages to one topic."""
-        messages.write.mode("append").parquet(f"{self._root}/{side}")
+        """Each call adds a partition of its own, numbered by the time of the call."""
+        positioned = messages.select(
+            F.unix_micros(F.current_timestamp()).alias("msg_partition"),
+            F.monotonically_increasing_id().alias("msg_offset"),
+            "sent_at",
+            "value",
+        )
+        positioned.write.mode("append").parquet(self._folders[side])

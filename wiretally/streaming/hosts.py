@@ -46,11 +46,11 @@ def flood_candidates(
     """
     two_windows = F.window("received_at", f"{2 * seconds} seconds", f"{seconds} seconds")
     start = F.timestamp_seconds(F.unix_seconds("window.start") + seconds)
-    is_current = F.col("received_at") >= start
-    packets = F.col("packets")
+    is_current, packets = F.col("is_current"), F.col("packets")
     return (
         _addressed(received, "dst_ip")
         .select(two_windows, "dst_ip", "received_at")
+        .withColumn("is_current", F.col("received_at") >= start)
         .groupBy("window", "dst_ip")
         .agg(
             F.count_if(is_current).alias("packets"),

@@ -8,7 +8,7 @@ in exactly one cell, and the cells spread over the tasks.
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wiretally.functions.numbers import floor_div
@@ -31,20 +31,19 @@ _SIDE_NAMES = {
 
 def find_busy_hosts(packets: DataFrame, tasks: int) -> dict[str, tuple[int, int]]:
     """Size a grid for each host that would overload one of `tasks`, from recorded packets."""
-    hosts = (
+    seen = Observation()
+    busiest = (
         packets.where(F.isnotnull("ip"))
         .groupBy("ip")
         .agg(*(F.count_if(F.col("side") == side).alias(side) for side in SIDES))
-        .rollup("ip")
-        .agg(*(F.sum(side).alias(side) for side in SIDES))
+        .observe(seen, F.sum(F.col("src") + F.col("dst")).alias("messages"))
         .orderBy(F.desc(F.greatest(*SIDES)))
-        .take(_MOST_BUSY_HOSTS + 1)
+        .take(_MOST_BUSY_HOSTS)
     )
-    loads = {ip: (sent, received) for ip, sent, received in hosts}
     cells = 4 * tasks
-    cell_load = max(1.0, sum(loads.pop(None, ())) / cells)
+    cell_load = max(1.0, (seen.get["messages"] or 0) / cells)
     grids = {}
-    for ip, load in loads.items():
+    for ip, *load in busiest:
         rows, columns = (max(1.0, messages / cell_load) for messages in load)
         excess = max(1.0, math.sqrt(rows * columns / cells))
         if rows * columns > 1:
@@ -78,7 +77,8 @@ def relay_pairs_within(
     left = sent.withColumn("period", floor_div(time, length))
     right = received.withColumn("period", F.explode(periods))
     tolerance = F.expr(f"INTERVAL {seconds} SECONDS")
-    is_near = F.col("dst_time").between(F.col("src_time") - tolerance, F.col("src_time") + tolerance)
+    src_time = F.col("src_time")
+    is_near = F.col("dst_time").between(src_time - tolerance, src_time + tolerance)
     pairs = _on_grid(left, "src", busy_hosts, "period").join(
         _on_grid(right, "dst", busy_hosts, "period"),
         [*_sides_agree("ip", "cell", "period"), is_near],

@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wiretally.batch import CLEANED_TABLE
-from wiretally.batch.append import LOADED_FILES, add_delivery
+from wiretally.batch.append import LOADED_FILES, add_delivery, read_delivery
 from wiretally.files import literal_pattern
-from wiretally.plans.cleaning import clean_flows
 from wiretally.session import session_copy
 from wiretally.sinks import Store
 from wiretally.sources.exports import file_name_of, read_export_lines
-from wiretally.sources.flow_csv import parse_flows
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LOG_SCHEMA = (
+    "file_name string, rows_loaded bigint, octets bigint, first_start bigint, last_start bigint"
+)
 
 
 def watch_landing_folder(
@@ -49,33 +49,41 @@ def watch_landing_folder(
     return (writer.trigger(availableNow=True) if until_idle else writer).start()
 
 
+def loaded_files(store: Store) -> DataFrame:
+    """Return the log: each file that has been loaded, with its rows, bytes and span of starts."""
+    if not store.exists(LOADED_FILES):
+        return store.spark.createDataFrame([], _LOG_SCHEMA)
+    return store.read(LOADED_FILES).drop("batch_id")
+
+
 def _load_batch(store: Store, checkpoint: str, batch: DataFrame, batch_id: int) -> None:
     spark = batch.sparkSession
     files = _files_of_batch(spark, checkpoint, batch_id)
     paths = [literal_pattern(unquote(row.path)) for row in files.collect()]
     delivery = f"stream-{batch_id}"
-    flows = parse_flows(read_export_lines(spark, paths), "file_name")
-    add_delivery(clean_flows(flows), delivery, store)
+    days = add_delivery(read_export_lines(spark, paths), delivery, store)
 
-    stored = store.read(CLEANED_TABLE).where(F.col("delivery") == delivery)
     names = files.select(file_name_of(F.col("path")).alias("file_name"))
     loaded = (
-        stored.unionByName(names, allowMissingColumns=True)
+        read_delivery(delivery, days, store)
+        .unionByName(names, allowMissingColumns=True)
         .groupBy("file_name")
         .agg(
             F.count("delivery").alias("rows_loaded"),
             F.sum("octetTotalCount").alias("octets"),
             F.min("flowStart").alias("first_start"),
             F.max("flowStart").alias("last_start"),
-            F.lit(delivery).alias("delivery"),
         )
     )
-    store.replace_partitions(LOADED_FILES, loaded, ["delivery"])
+    store.replace_batch(LOADED_FILES, loaded, batch_id)
 
 
 def _files_of_batch(spark: SparkSession, checkpoint: str, batch_id: int) -> DataFrame:
-    """Return the `path` of a batch's files from the checkpoint; the batch itself omits empty ones."""
+    """Return the `path` of each file of a batch, from the list in the stream's checkpoint.
+
+    The batch itself has no row for an empty file, and the log has to name those too.
+    """
     entries = spark.read.schema("path string, batchId bigint").json(
-        f"{checkpoint}/sources/0/{{{batch_id},{batch_id}.compact}}"
+        f"{literal_pattern(checkpoint)}/sources/0/{{{batch_id},{batch_id}.compact}}"
     )
     return entries.where(F.col("batchId") == batch_id).select("path")

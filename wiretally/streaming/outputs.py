@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiretally.functions.epochs import period_number
-from wiretally.operators.ranking import greatest_version
+from wiretally.operators.versions import greatest_version
 from wiretally.sinks import Store
+from wiretally.sinks.store import with_batch_id
 from wiretally.sinks.upsert import upsert
 from wiretally.streaming.settings import StreamSettings
 
@@ -33,7 +34,7 @@ class Appended:
     mode = "append"
 
     def write(self, target: Target, rows: DataFrame, batch_id: int) -> None:
-        target.store.replace_partitions(target.table, _numbered(rows, batch_id), ["batch_id"])
+        target.store.replace_batch(target.table, rows, batch_id)
 
     def result(self, stored: DataFrame) -> DataFrame:
         """Return the job's result from the rows of its table."""
@@ -63,7 +64,7 @@ class CurrentRows:
 
     def write(self, target: Target, rows: DataFrame, batch_id: int) -> None:
         slot = self._slot(target.settings)
-        changes = _numbered(self._changes(rows), batch_id).withColumn("slot", slot)
+        changes = with_batch_id(self._changes(rows), batch_id).withColumn("slot", slot)
 
         def resolve(versions: DataFrame) -> DataFrame:
             return self._resolve(versions.drop("slot"), batch_id).withColumn("slot", slot)
@@ -78,7 +79,7 @@ class CurrentRows:
         return rows
 
     def _resolve(self, versions: DataFrame, batch_id: int) -> DataFrame:
-        """Reduce stored rows and changes; columns that only one of them has are null in the other."""
+        """Reduce stored rows and changes; a column that only one has is null in the other."""
         return greatest_version(versions, self.keys, ["batch_id"])
 
     def _slot(self, settings: StreamSettings) -> Column:
@@ -94,15 +95,15 @@ class DistinctCounts(CurrentRows):
     name: str
 
     def _changes(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.keys).agg(F.count_if("is_new").alias("added"))
+        added = rows.groupBy(*self.keys).agg(F.count_if("is_new").alias("added"))
+        return added.withColumn(self.name, F.lit(0).cast("bigint"))
 
     def _resolve(self, versions: DataFrame, batch_id: int) -> DataFrame:
-        is_counted = F.bool_or(F.isnotnull(self.name) & (F.col("batch_id") >= batch_id))
-        added = F.when(~is_counted, F.max("added"))
-        if self.name not in versions.columns:
-            versions = versions.withColumn(self.name, F.lit(None).cast("bigint"))
+        is_stored = F.isnull("added")
+        is_repeated_batch = F.bool_or(is_stored & (F.col("batch_id") >= batch_id))
+        added = F.when(~is_repeated_batch, F.max("added"))
         return versions.groupBy(*self.keys).agg(
-            (F.zeroifnull(F.max(self.name)) + F.zeroifnull(added)).alias(self.name),
+            (F.max(self.name) + F.zeroifnull(added)).alias(self.name),
             F.max("batch_id").alias("batch_id"),
         )
 
@@ -114,7 +115,7 @@ class Leaders(CurrentRows):
     rank: Callable[[DataFrame], DataFrame]
 
     def _resolve(self, versions: DataFrame, batch_id: int) -> DataFrame:
-        return _numbered(self.rank(versions), batch_id)
+        return with_batch_id(self.rank(versions), batch_id)
 
 
 class Alerts(CurrentRows):
@@ -126,16 +127,13 @@ class Alerts(CurrentRows):
     def result(self, stored: DataFrame) -> DataFrame:
         return super().result(stored.where("alarming")).drop("alarming")
 
+    def _changes(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("is_change", F.lit(True))
+
     def _resolve(self, versions: DataFrame, batch_id: int) -> DataFrame:
-        raised = F.bool_or(F.col("alarming") | (F.col("batch_id") != batch_id))
-        latest = greatest_version(
-            versions, self.keys, ["batch_id"], (raised | (F.count("*") > 1)).alias("raised")
-        )
-        return latest.where("raised").drop("raised")
+        raised = F.bool_or(F.col("alarming") | F.isnull("is_change")).alias("raised")
+        latest = greatest_version(versions, self.keys, ["batch_id"], raised)
+        return latest.where("raised").drop("raised", "is_change")
 
 
 Output = Appended | CurrentRows
-
-
-def _numbered(rows: DataFrame, batch_id: int) -> DataFrame:
-    return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))

@@ -11,7 +11,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wiretally.batch.append import LOADED_FILES
 from wiretally.schemas import SIDES
 from wiretally.sinks import Store, scratch_store
 from wiretally.sinks.store import row_counts
@@ -21,7 +20,7 @@ from wiretally.sources.recording import RecordedFeed
 from wiretally.sources.topics import FolderFeed
 from wiretally.streaming import jobs
 from wiretally.streaming.hosts import source_history
-from wiretally.streaming.landing import watch_landing_folder
+from wiretally.streaming.landing import loaded_files, watch_landing_folder
 from wiretally.streaming.replay import replay
 from wiretally.streaming.runner import StreamRunner
 from wiretally.workspace import scratch_folder, scratch_table
@@ -184,8 +183,7 @@ def stream_flow_files(spark: SparkSession, data_dir: str, store: Store | None =
     store = store or scratch_store(spark)
     folder, progress_dir = landing_folder(spark, data_dir), scratch_folder(spark, "progress")
     watch_landing_folder(spark, folder, store, progress_dir, until_idle=True).awaitTermination()
-    loaded = store.read(LOADED_FILES).drop("delivery")
-    return loaded.withColumn("file_name", archived_name(F.col("file_name")))
+    return loaded_files(store).withColumn("file_name", archived_name(F.col("file_name")))
 
 
 def _play(

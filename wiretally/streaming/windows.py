@@ -44,8 +44,8 @@ def packets_per_window(packets: DataFrame, seconds: int = 15) -> DataFrame:
 
 def length_stddev_by_port(sent: DataFrame, seconds: int = 15) -> DataFrame:
     """Sample standard deviation of the packet length per source port."""
-    by_port = sent.withColumnRenamed("port", "src_port")
-    return per_window(by_port, seconds, ["src_port"], F.stddev_samp("octets").alias("stddev_length"))
+    spread = F.stddev_samp("octets").alias("stddev_length")
+    return per_window(sent.withColumnRenamed("port", "src_port"), seconds, ["src_port"], spread)
 
 
 def approx_distinct_sources(sent: DataFrame, seconds: int = 10) -> DataFrame:

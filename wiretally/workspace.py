@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from wiretally.files import Location
+from wiretally.session import size_setting
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -73,6 +74,11 @@ class Staged:
     size: int
     totals: dict[str, Any] = field(default_factory=dict)
 
+    def fits_broadcast(self) -> bool:
+        """Tell whether the measured size is within the session's limit for broadcasts."""
+        limit = size_setting(self.rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+        return self.size <= limit
+
 
 def stage(rows: DataFrame, *, as_table: bool = False, **totals: Column) -> Staged:
     """Store rows and measure them in the same pass; `totals` are named aggregates."""
