@@ -1,4 +1,5 @@
 import os
+import uuid
 from collections.abc import Iterator
 
 import pytest
@@ -6,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from tests import samples
 from wiretally.session import session_settings
-from wiretally.sinks import FolderStore
+from wiretally.sinks import CatalogStore, FolderStore, JdbcStore
 
 # Makes small data take the ways of large data: no broadcasts and no merged partitions.
 AS_IF_LARGE = {
@@ -69,6 +70,22 @@ def store(spark, tmp_path) -> FolderStore:
     return FolderStore(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def catalog(spark) -> CatalogStore:
+    name = f"db{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name}")
+    return CatalogStore(spark, name)
+
+
+@pytest.fixture
+def jdbc(spark) -> JdbcStore:
+    """Tables in the memory of this process, kept by the Derby library that comes with Spark."""
+    # The credentials are made up for the tests.
+    credentials = {"user": "tester", "password": "made-up"}
+    options = {"driver": "org.apache.derby.jdbc.EmbeddedDriver", **credentials}
+    return JdbcStore(spark, f"jdbc:derby:memory:db{uuid.uuid4().hex};create=true", options)
+
+
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
     with session_settings(spark, AS_IF_LARGE):

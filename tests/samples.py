@@ -2,7 +2,7 @@
 
 import json
 import random
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -38,6 +38,14 @@ _BAD_HOSTS = [
 ]
 
 
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Return rows under a schema such as `name string, size int`."""
+    columns = dict(column.split() for column in schema.split(", "))
+    records = [dict(zip(columns, row, strict=True)) for row in rows]
+    types = pa.schema({name: _TYPES[kind] for name, kind in columns.items()})
+    return spark.createDataFrame(pa.Table.from_pylist(records, types))
+
+
 def flow_frame(spark: SparkSession, flows: Sequence[dict]) -> DataFrame:
     """Return raw flows; columns that a flow does not name are null."""
     return spark.createDataFrame(pa.Table.from_pylist(list(flows), _FLOWS))

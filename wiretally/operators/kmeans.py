@@ -29,7 +29,7 @@ def refine_clusters(
         F.count("*").alias("points"),
         F.count_if(F.get("distances", "cluster") > nearest + _NEGLIGIBLE).alias("moved"),
     )
-    means = dict(points.groupBy(first_guess).agg(mean).collect())
+    means = dict(points.withColumn("guess", first_guess).groupBy("guess").agg(mean).collect())
     if not means:
         return F.lit(0)
     centres = [means[guess] for guess in sorted(means)]

@@ -12,6 +12,10 @@ from wiretally.operators.skew import heavy_keys
 
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
+# A KLL sketch of this size takes up to 200 KB, and 99 times in 100 misses a rank by under 0.04%.
+_SKETCH_SIZE = 8_192
+_MERGING_LANES = 1_000
+
 
 def daily_source_sketches(flows: DataFrame) -> DataFrame:
     """Summarise each web service's sources per day in a sketch that can be merged later."""
@@ -39,28 +43,48 @@ def sources_per_period(sketches: DataFrame) -> DataFrame:
 def flow_quantiles(
     flows: DataFrame,
     measures: Sequence[str] = ("flowDuration", "octetTotalCount", "avg_ps", "max_piat"),
-    accuracy: int = 10_000,
 ) -> DataFrame:
     """Median and tail of each measure per application protocol.
 
-    Each figure is one of the values, off in rank by about one in `accuracy` at most.
+    Each figure is one of the values, off in rank by less than a thousandth. Every reading task
+    makes sketches of its own. They are merged in two steps, so that no task gets them all.
     """
-    ranks = list(QUANTILES.values())
+    # A sketch would skip NaN. It stands in as infinity, which sorts in the same place.
+    infinity = F.lit(float("inf"))
+    values = {name: F.col(name).cast("double") for name in measures}
     summaries = (
         F.struct(
             F.lit(name).alias("measure"),
-            F.count(name).alias("value_count"),
-            F.percentile_approx(F.col(name).cast("double"), ranks, accuracy).alias("quantiles"),
+            F.count(value).alias("value_count"),
+            F.max(value).alias("highest"),
+            F.kll_sketch_agg_double(F.nanvl(value, infinity), _SKETCH_SIZE).alias("sketch"),
         )
-        for name in measures
+        for name, value in values.items()
     )
+    quantiles = {
+        name: F.kll_sketch_get_quantile_double("sketch", F.lit(rank))
+        for name, rank in QUANTILES.items()
+    }
     return (
-        flows.groupBy("application_protocol")
+        flows.select("application_protocol", *measures)
+        .withColumn("lane", F.spark_partition_id() % _MERGING_LANES)
+        .groupBy("application_protocol", "lane")
         .agg(F.array(*summaries).alias("summaries"))
         .select("application_protocol", F.inline("summaries"))
         .where(F.col("value_count") > 0)
-        .withColumns({name: F.get("quantiles", index) for index, name in enumerate(QUANTILES)})
-        .drop("quantiles")
+        .groupBy("application_protocol", "measure")
+        .agg(
+            F.sum("value_count").alias("value_count"),
+            F.max("highest").alias("highest"),
+            F.kll_merge_agg_double("sketch").alias("sketch"),
+        )
+        .withColumns(
+            {
+                name: F.coalesce(F.nullif(quantile, infinity), "highest")
+                for name, quantile in quantiles.items()
+            }
+        )
+        .drop("highest", "sketch")
     )
 
 

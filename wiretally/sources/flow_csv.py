@@ -1,5 +1,7 @@
 """Typed flow records from the lines of CSV exports."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,12 +22,7 @@ def parse_flows(lines: DataFrame, *carried: str) -> DataFrame:
     Absent columns, missing or empty fields and unreadable numbers are null; surplus fields and
     unknown columns are ignored. `carried` names columns of `lines` to keep, such as `file_name`.
     """
-    fields, positions = F.col("fields"), F.col("positions")
-    columns = (
-        parse_field(F.get(fields, F.get(positions, index)), FIELD_KINDS[name]).alias(name)
-        for index, name in enumerate(FLOW_TYPES)
-    )
-    return record_fields(lines).select(*columns, *carried)
+    return record_fields(lines).select(*_flow_columns(), *carried)
 
 
 def record_fields(lines: DataFrame) -> DataFrame:
@@ -44,3 +41,11 @@ def parse_field(text: Column, kind: str) -> Column:
     if kind == "epoch":
         return parse_epoch(text)
     return parse_integer(text, kind)
+
+
+@cache
+def _flow_columns() -> list[Column]:
+    return [
+        parse_field(F.get("fields", F.get("positions", index)), FIELD_KINDS[name]).alias(name)
+        for index, name in enumerate(FLOW_TYPES)
+    ]

@@ -1,5 +1,7 @@
 """What the header of a CSV export says about its lines, worked out once for each file."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,14 +30,7 @@ def with_layout(files: DataFrame, first_line: Column) -> DataFrame:
     """
     header_line = F.regexp_replace(first_line, r"\A\x{FEFF}|\r\z", "")
     header = F.when(is_blank(header_line), F.array()).otherwise(split_fields(header_line))
-    positions = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in FLOW_TYPES)
-    sound_fields = F.array_join(F.transform("header", _sound_field), ",")
-    return files.withColumn("header", header).withColumns(
-        {
-            "positions": F.expr(f"array({positions})"),
-            "sound_line": F.concat(F.lit(r"\A"), sound_fields, F.lit(r"\z")),
-        }
-    )
+    return files.withColumn("header", header).withColumns(_from_header())
 
 
 def has_kind(name: Column, kind: str) -> Column:
@@ -43,6 +38,16 @@ def has_kind(name: Column, kind: str) -> Column:
     return name.isin([column for column, its_kind in FIELD_KINDS.items() if its_kind == kind])
 
 
+@cache
+def _from_header() -> dict[str, Column]:
+    positions = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in FLOW_TYPES)
+    sound_fields = F.array_join(F.transform("header", _sound_field), ",")
+    return {
+        "positions": F.expr(f"array({positions})"),
+        "sound_line": F.concat(F.lit(r"\A"), sound_fields, F.lit(r"\z")),
+    }
+
+
 def _sound_field(name: Column) -> Column:
     numbers = (F.when(has_kind(name, kind), field) for kind, field in _SOUND_NUMBERS.items())
     return F.coalesce(*numbers, F.lit(_SOUND_TEXT))

@@ -1,6 +1,8 @@
 """Packets as the JSON messages of the two topics."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiretally.functions.json_fields import is_plain_object, text_fields
@@ -16,23 +18,13 @@ def decode_packets(messages: DataFrame, side: str) -> DataFrame:
     number where it is one. If `value` is not a JSON object they are null and `is_json` is false.
     Messages in the capture's own layout are cut apart, and only the others are parsed.
     """
-    names, text = PACKET_FIELDS[side], F.col("value").cast("string")
-    parsed = F.struct(text_fields(text, names).alias("packet"))
-    pieces = F.when(F.isnull("_parsed"), F.split(text, '"'))
-    fields = {
-        name.removeprefix(f"{side}_"): F.coalesce(
-            F.get("_pieces", 4 * position + 3), f"_parsed.packet.{name}"
-        )
-        for position, name in enumerate(names)
-    }
-    fields["octets"] = parse_decimal(fields["length"])
-    fields["is_json"] = F.isnotnull("_pieces") | F.isnotnull("_parsed.packet")
+    parsed, pieces, fields = _decoder(side)
     return (
-        messages.withColumn("_parsed", F.when(~is_plain_object(text, names), parsed))
+        messages.withColumn("_parsed", parsed)
         # Spark would copy the decoder into every later filter on a field. It cannot move filters
         # below a generator, so this keeps it to one decoding per message.
         .withColumn("_pieces", F.explode(F.array(pieces)))
-        .withColumns({"side": F.lit(side), **fields})
+        .withColumns(fields)
         .drop("_parsed", "_pieces")
     )
 
@@ -46,3 +38,19 @@ def encode_packets(captured: DataFrame, side: str) -> DataFrame:
     whole = captured.where(all_present(*PACKET_FIELDS["src"], *PACKET_FIELDS["dst"]))
     fields = (F.col(name).cast("string").alias(name) for name in PACKET_FIELDS[side])
     return whole.select("sent_at", F.to_json(F.struct(*fields)).cast("binary").alias("value"))
+
+
+@cache
+def _decoder(side: str) -> tuple[Column, Column, dict[str, Column]]:
+    """Build the parse of an unusual message, the pieces of a usual one, and the final columns."""
+    names, text = PACKET_FIELDS[side], F.col("value").cast("string")
+    packet = F.struct(text_fields(text, names).alias("packet"))
+    parsed = F.when(~is_plain_object(text, names), packet)
+    pieces = F.when(F.isnull("_parsed"), F.split(text, '"'))
+    fields = {"side": F.lit(side)}
+    for position, name in enumerate(names):
+        field = F.coalesce(F.get("_pieces", 4 * position + 3), f"_parsed.packet.{name}")
+        fields[name.removeprefix(f"{side}_")] = field
+    fields["octets"] = parse_decimal(fields["length"])
+    fields["is_json"] = F.isnotnull("_pieces") | F.isnotnull("_parsed.packet")
+    return parsed, pieces, fields

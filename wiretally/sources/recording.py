@@ -4,6 +4,7 @@ import math
 from collections.abc import Mapping
 from functools import cached_property, reduce
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,8 +86,10 @@ class RecordedFeed(Feed):
 
     def _cut(self, cuts: list[float]) -> None:
         """Write the slices into folders, from which `deliver` moves them."""
-        cuts_passed = F.size(F.filter(F.lit(cuts), lambda cut: cut < F.col("arrival")))
-        sliced = self._arrivals().withColumn("slice", cuts_passed).drop("arrival")
+        starts = sorted({math.nextafter(cut, math.inf) for cut in cuts})
+        slicer = Bucketizer(splits=[-math.inf, *starts, math.inf], inputCol="arrival")
+        numbered = slicer.setOutputCol("slice").transform(self._arrivals())
+        sliced = numbered.withColumn("slice", F.col("slice").cast("int")).drop("arrival")
         writer = sliced.hint("rebalance", "side", "slice").write.partitionBy("side", "slice")
         writer.parquet(f"{self._folder}/cut")
         for side in self._paths:

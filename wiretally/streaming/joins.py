@@ -18,6 +18,8 @@ BusyHosts = Mapping[str, Sequence[int]]
 
 _MICROS = 10**6
 _MOST_BUSY_HOSTS = 1_000
+# Cells reach their tasks by hash, so it takes several for each task to even out.
+_CELLS_PER_TASK = 8
 _SIDE_NAMES = {
     "ip": "ip",
     "msg_partition": "partition",
@@ -30,24 +32,29 @@ _SIDE_NAMES = {
 
 
 def find_busy_hosts(packets: DataFrame, tasks: int) -> dict[str, tuple[int, int]]:
-    """Size a grid for each host that would overload one of `tasks`, from recorded packets."""
-    seen = Observation()
+    """Size a grid for each host that would overload one of `tasks`, from recorded packets.
+
+    A host gets cells by its share of all messages or of all pairs, whichever is larger. Hosts
+    without a grid are joined just as completely, each in one task.
+    """
+    totals = Observation()
     busiest = (
         packets.where(F.isnotnull("ip"))
         .groupBy("ip")
-        .agg(*(F.count_if(F.col("side") == side).alias(side) for side in SIDES))
-        .observe(seen, F.sum(F.col("src") + F.col("dst")).alias("messages"))
+        .agg(*(F.count_if(F.col("side") == side).cast("double").alias(side) for side in SIDES))
+        .observe(totals, F.expr("sum(src + dst) AS messages"), F.expr("sum(src * dst) AS pairs"))
         .orderBy(F.desc(F.greatest(*SIDES)))
         .take(_MOST_BUSY_HOSTS)
     )
-    cells = 4 * tasks
-    cell_load = max(1.0, (seen.get["messages"] or 0) / cells)
+    messages, pairs = totals.get["messages"], totals.get["pairs"]
     grids = {}
-    for ip, *load in busiest:
-        rows, columns = (max(1.0, messages / cell_load) for messages in load)
-        excess = max(1.0, math.sqrt(rows * columns / cells))
-        if rows * columns > 1:
-            grids[ip] = (math.ceil(rows / excess), math.ceil(columns / excess))
+    for ip, sent, received in busiest:
+        share = max((sent + received) / messages, sent * received / (pairs or 1))
+        cells = math.ceil(share * _CELLS_PER_TASK * tasks)
+        if cells > 1:
+            # This shape copies the fewest messages.
+            rows = min(cells, math.ceil(math.sqrt(cells * (sent + 1) / (received + 1))))
+            grids[ip] = (rows, math.ceil(cells / rows))
     return grids
 
 
