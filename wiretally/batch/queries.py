@@ -11,8 +11,7 @@ from wiretally.batch import CLEANED_TABLE, append, merge, reload
 from wiretally.schemas import DAY_PARTS, FLOW_IDENTITY, FLOW_PROGRESS
 from wiretally.sinks import CatalogStore, Store, scratch_store
 from wiretally.sinks.store import in_partitions
-from wiretally.sources.dataset import flow_exports, flow_records, landing_folder
-from wiretally.sources.exports import archive_lines
+from wiretally.sources.dataset import export_lines, flow_records, landing_folder
 from wiretally.workspace import scratch_folder
 
 
@@ -46,8 +45,7 @@ def merge_flow_exports(spark: SparkSession, data_dir: str, store: Store | None =
     """Store the flow history, upsert the CSV exports and show what became of each flow."""
     store = store or scratch_store(spark)
     merge.start_merged_table(flow_records(spark, data_dir), store)
-    lines = archive_lines(flow_exports(spark, data_dir))
-    merge.merge_exports(lines, store, scratch_folder(spark, "merge"))
+    merge.merge_exports(export_lines(spark, data_dir), store, scratch_folder(spark, "merge"))
     return store.read(CLEANED_TABLE).select(*FLOW_IDENTITY, *FLOW_PROGRESS, "outcome", "file_name")
 
 
@@ -62,7 +60,7 @@ def refresh_daily_reports(
     if not store.exists(append.REFRESHED_DAYS):
         append.start_growing_table(flow_records(spark, data_dir), store)
         append.rebuild_daily_reports(store, store)
-    append.refresh_daily_reports(archive_lines(flow_exports(spark, data_dir)), store, store)
+    append.refresh_daily_reports(export_lines(spark, data_dir), store, store)
     refreshed = in_partitions(append.refreshed_days(store)).eqNullSafe(True)
     return store.read("query7").select("proto", "src_ip", *DAY_PARTS, refreshed.alias("refreshed"))
 

@@ -6,9 +6,11 @@ a file or a folder called `<table>.parquet`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wiretally.schemas import EXPORT_SCHEMA, MESSAGE_SCHEMA, RAW_FLOW_SCHEMA, SIDES
 from wiretally.sources.archive import restore_exports
+from wiretally.sources.exports import archive_lines
 from wiretally.sources.packets import decode_packets
 from wiretally.workspace import scratch_folder
 
@@ -21,6 +23,12 @@ def flow_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(EXPORT_SCHEMA).parquet(f"{data_dir}/flow_exports.parquet")
 
 
+def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the lines of the archived exports, dealt out so that tasks share a large file."""
+    lines = archive_lines(flow_exports(spark, data_dir))
+    return lines.repartition("file_name", F.floor(F.col("line_no") / 1_000))
+
+
 def landing_folder(spark: SparkSession, data_dir: str) -> str:
     """Restore the archived exports to a scratch folder of CSV files and return its path."""
     folder = scratch_folder(spark, "landing")

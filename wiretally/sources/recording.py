@@ -15,6 +15,8 @@ from wiretally.workspace import scratch_folder
 
 SLICE_BYTES_PER_CORE = 16 * 2**20
 
+# Small row groups let all cores share the few files of a slice.
+_ROW_GROUP_BYTES = 2 * 2**20
 _END_OF_TIME = "9000-01-01 00:00:00Z"
 
 
@@ -91,6 +93,6 @@ class RecordedFeed(Feed):
         numbered = slicer.setOutputCol("slice").transform(self._arrivals())
         sliced = numbered.withColumn("slice", F.col("slice").cast("int")).drop("arrival")
         writer = sliced.hint("rebalance", "side", "slice").write.partitionBy("side", "slice")
-        writer.parquet(f"{self._folder}/cut")
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(f"{self._folder}/cut")
         for side in self._paths:
             Location(self.spark, f"{self._folder}/delivered/{side}").make_folder()
