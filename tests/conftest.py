@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import samples
-from wiretally.session import session_settings
+from wiretally.session import JOB_SETTINGS, session_settings
 from wiretally.sinks import CatalogStore, FolderStore, JdbcStore
 
 # Makes small data take the ways of large data: no broadcasts and no merged partitions.
@@ -23,12 +23,11 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     # On so few rows Java's optimising compiler costs more time than it saves.
     quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     settings = {
-        "spark.ui.enabled": "false",
+        **JOB_SETTINGS,
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"{quick_start} -Dderby.system.home={home}",
         "spark.checkpoint.dir": str(home / "shared"),
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",

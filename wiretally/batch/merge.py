@@ -52,8 +52,8 @@ def merge_exports(lines: DataFrame, store: Store, staging_dir: str) -> None:
     """
     rows = scratch_table(clean_flows(parse_flows(lines, *_ORIGIN)))
     merges = (
-        (CLEANED_TABLE, _identified(rows, "inserted"), DAY_PARTS, _latest_records),
-        (UNIDENTIFIED_TABLE, _unidentified(rows), _DELIVERY_DAY, _each_line_once),
+        (CLEANED_TABLE, _identified(rows, "inserted"), DAY_PARTS, _merge_flows),
+        (UNIDENTIFIED_TABLE, _unidentified(rows), _DELIVERY_DAY, _merge_lines),
     )
     with writing_partitions(store.spark):
         run_together(store.spark, lambda merge: upsert(store, *merge, staging_dir), merges)
@@ -80,5 +80,9 @@ def _latest_records(versions: DataFrame) -> DataFrame:
     return single.unionByName(winners.withColumn("outcome", outcome).drop("in_first_load"))
 
 
-def _each_line_once(versions: DataFrame) -> DataFrame:
-    return versions.dropDuplicates(list(_ORIGIN))
+def _merge_flows(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    return _latest_records(stored.unionByName(delivered))
+
+
+def _merge_lines(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    return stored.unionByName(delivered).dropDuplicates(list(_ORIGIN))

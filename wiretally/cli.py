@@ -13,21 +13,20 @@ from wiretally.plans.quality.csv_files import column_types, quarantine
 from wiretally.registry import dataset_queries
 from wiretally.session import build_session
 from wiretally.sinks import CatalogStore, FolderStore, JdbcStore, Store
-from wiretally.sources.dataset import recorded_packets
+from wiretally.sources.dataset import recorded_feed, recorded_packets
 from wiretally.sources.exports import read_export_lines
 from wiretally.sources.topics import DEFAULT_TOPICS, FolderFeed, KafkaFeed, LiveFeed
 from wiretally.streaming import jobs
 from wiretally.streaming.hosts import source_history
 from wiretally.streaming.joins import find_busy_hosts
 from wiretally.streaming.landing import watch_landing_folder
+from wiretally.streaming.replay import replay
 from wiretally.streaming.runner import DEFAULT_TIME_LIMIT, StreamRunner
 from wiretally.streaming.settings import StreamSettings
 from wiretally.workspace import scratch_table
 
 Arguments = argparse.Namespace
 
-_STREAM_JOBS = {job.table: job for job in jobs.ALL_JOBS}
-
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
@@ -96,16 +95,23 @@ def _inspect(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _stream(spark: SparkSession, arguments: Arguments) -> None:
-    """Run stream jobs on the live packet topics; without --results they print to the console."""
-    chosen = [_stream_job(spark, arguments, name) for name in arguments.jobs]
+    """Run stream jobs on the packet topics; without --results they print to the console."""
+    chosen = _stream_jobs(spark, arguments)
+    results = _results(spark, arguments) if arguments.results else None
     busy_hosts = {}
     if arguments.busy_hosts_from:
         tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
         busy_hosts = find_busy_hosts(recorded_packets(spark, arguments.busy_hosts_from), tasks)
     settings = StreamSettings(busy_hosts=busy_hosts)
-    results = _results(spark, arguments) if arguments.results else None
     runner = StreamRunner(_feed(spark, arguments), results, arguments.progress, settings)
-    runner.run(chosen or jobs.STANDING_JOBS, arguments.time_limit, arguments.until_idle)
+    runner.run(chosen, arguments.time_limit, arguments.until_idle)
+
+
+def _replay(spark: SparkSession, arguments: Arguments) -> None:
+    """Backfill the tables of stream jobs from the recorded topics of a dataset."""
+    chosen = _stream_jobs(spark, arguments)
+    feed = recorded_feed(spark, arguments.dataset, jobs.sides_of(chosen), folder=arguments.progress)
+    replay(feed, chosen, _results(spark, arguments))
 
 
 def _send(spark: SparkSession, arguments: Arguments) -> None:
@@ -130,7 +136,7 @@ def _query(spark: SparkSession, arguments: Arguments) -> None:
 
 def _uses_catalog(arguments: Arguments) -> bool:
     """Tell whether a command needs the metastore. Dataset queries must not touch its tables."""
-    if arguments.command == "stream":
+    if "jobs" in arguments:
         return jobs.KNOWN_SOURCES in arguments.jobs
     return "database" in arguments
 
@@ -152,11 +158,12 @@ def _feed(spark: SparkSession, arguments: Arguments) -> LiveFeed:
     return KafkaFeed(spark, arguments.kafka, topics, arguments.kafka_options)
 
 
-def _stream_job(spark: SparkSession, arguments: Arguments, name: str) -> jobs.StreamJob:
-    if name != jobs.KNOWN_SOURCES:
-        return _STREAM_JOBS[name]
-    flows = _catalog(spark, arguments).read(CLEANED_TABLE)
-    return jobs.known_sources_job(scratch_table(source_history(flows)))
+def _stream_jobs(spark: SparkSession, arguments: Arguments) -> Sequence[jobs.StreamJob]:
+    chosen = [job for job in jobs.ALL_JOBS if job.table in arguments.jobs]
+    if jobs.KNOWN_SOURCES in arguments.jobs:
+        flows = _catalog(spark, arguments).read(CLEANED_TABLE)
+        chosen.append(jobs.known_sources_job(scratch_table(source_history(flows))))
+    return chosen or jobs.STANDING_JOBS
 
 
 def _options_file(path: str) -> dict[str, str]:
@@ -182,7 +189,8 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", _refresh, _add_csv, _add_database, _add_history, _add_results)
     command("watch", _watch, _add_csv, _add_database, _add_progress, _add_limits)
     command("inspect", _inspect, _add_csv, _add_results)
-    command("stream", _stream, _add_feed, _add_stream, _add_database, _add_progress, _add_limits)
+    command("stream", _stream, _add_feed, _add_jobs, _add_live, _add_progress, _add_limits)
+    command("replay", _replay, _add_dataset, _add_jobs, _add_progress, _add_results)
     command("send", _send, _add_packets, _add_feed)
     command("sql", _sql, _add_statement, _add_database)
     command("query", _query, _add_query)
@@ -248,23 +256,31 @@ def _add_statement(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--rows", type=int, default=20, help="rows to show (default: %(default)s)")
 
 
-def _add_stream(parser: argparse.ArgumentParser) -> None:
+def _add_jobs(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--job",
         dest="jobs",
         action="append",
         default=[],
-        choices=[*_STREAM_JOBS, jobs.KNOWN_SOURCES],
+        choices=[*(job.table for job in jobs.ALL_JOBS), jobs.KNOWN_SOURCES],
         metavar="NAME",
         help="a job to run, in place of the first five of: %(choices)s",
     )
+    _add_database(parser)
+
+
+def _add_live(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--busy-hosts-from", metavar="DATASET", help="recording that shows which hosts joins split"
     )
     _add_results(parser, required=False)
 
 
+def _add_dataset(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("dataset", help="folder with the four Parquet tables")
+
+
 def _add_query(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("name", choices=dataset_queries(), metavar="name", help="see: list")
-    parser.add_argument("dataset", help="folder with the four Parquet tables")
+    _add_dataset(parser)
     _add_results(parser, required=False)

@@ -11,6 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wiretally.operators.combining import null_safe_join
 from wiretally.operators.skew import HeavyBuckets, heavy_buckets
 from wiretally.workspace import Staged, stage
 
@@ -33,14 +34,14 @@ class KeyedRows:
 
     def lookup(self, table: Staged, how: str = "inner") -> DataFrame:
         if table.fits_broadcast():
-            return _null_safe_join(self._rows, F.broadcast(table.rows), self._keys, how)
+            return null_safe_join(self._rows, F.broadcast(table.rows), self._keys, how)
 
         # The number of the reading task is the salt: it also spreads identical rows, and a
         # retried task sends its rows to the same place as before.
         is_busy = self._busy.hold_row()
         own_salt = F.when(is_busy, F.spark_partition_id() % self._salts).otherwise(0)
         all_salts = F.sequence(F.lit(0), F.when(is_busy, self._salts - 1).otherwise(0))
-        return _null_safe_join(
+        return null_safe_join(
             self._rows.withColumn("_salt", own_salt),
             table.rows.withColumn("_salt", F.explode(all_salts)).hint("merge"),
             [*self._keys, "_salt"],
@@ -55,9 +56,3 @@ class KeyedRows:
     def _busy(self) -> HeavyBuckets:
         """Keys with more than half the rows of an average shuffle partition."""
         return heavy_buckets(self._rows, self._keys, min(2 * self._salts, _MOST_SALTED_BUCKETS))
-
-
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
-    twins = {key: f"_right_{key}" for key in keys}
-    same_keys = [F.equal_null(key, twin) for key, twin in twins.items()]
-    return left.join(right.withColumnsRenamed(twins), same_keys, how).drop(*twins.values())

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiretally.functions.numbers import floor_div
-from wiretally.workspace import checkpoint
+from wiretally.workspace import checkpoint, stage
 
 _MOST_COPIES_PER_TASK = 4_000_000
 
@@ -57,13 +57,16 @@ def _accumulate(
     rows: DataFrame, order: Sequence[Column], amount: Column, name: str
 ) -> tuple[DataFrame, int]:
     """Sum within ranges of the order and add the ranges before; also return the grand total."""
-    ranges = checkpoint(
-        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-    )
-    sums = dict(ranges.groupBy("_range").agg(F.sum(amount)).collect())
-    in_order = (sums.get(number) or 0 for number in range(max(sums, default=0) + 1))
-    before = list(accumulate(in_order, initial=0))
+    stored = stage(rows, total=F.zeroifnull(F.sum(amount)))
+    task = F.spark_partition_id()
+    if stored.fits_broadcast():
+        ranges, before = stored.rows.coalesce(1).withColumn("_range", task), [0]
+    else:
+        ranges = checkpoint(stored.rows.repartitionByRange(*order).withColumn("_range", task))
+        sums = dict(ranges.groupBy("_range").agg(F.sum(amount)).collect())
+        in_order = (sums.get(number) or 0 for number in range(max(sums, default=0)))
+        before = list(accumulate(in_order, initial=0))
 
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     total = F.get(F.lit(before), "_range") + F.sum(amount).over(so_far)
-    return ranges.withColumn(name, total).drop("_range"), before[-1]
+    return ranges.withColumn(name, total).drop("_range"), stored.totals["total"]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiretally.functions.csv_fields import is_blank, split_fields
-from wiretally.functions.numbers import is_decimal, parse_integer
+from wiretally.functions.numbers import is_decimal
 from wiretally.schemas import FIELD_KINDS
 from wiretally.sinks import Store
 from wiretally.sources.flow_csv import parse_field, record_fields
@@ -18,6 +18,7 @@ QUARANTINE = "flow_csv_rejects"
 
 # Each type can hold the values of those before it.
 _TYPES_BY_WIDTH = ("int", "bigint", "double", "string")
+_INT, _BIGINT, _DOUBLE, _STRING = range(len(_TYPES_BY_WIDTH))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -68,12 +69,11 @@ def column_types(lines: DataFrame) -> DataFrame:
         .withColumn("text", F.when(~F.col("is_header"), F.get("fields", "position")))
         .withColumn("width", _narrowest_type(F.col("text")))
     )
-    text_width = _TYPES_BY_WIDTH.index("string")
-    widest = F.coalesce(F.max("width"), F.lit(text_width))
+    widest = F.coalesce(F.max("width"), F.lit(_STRING))
     return cells.groupBy("column_name").agg(
         F.count_if("is_header").alias("file_count"),
         F.count("width").alias("value_count"),
-        F.count_if(F.col("width") == text_width).alias("non_numeric_count"),
+        F.count_if(F.col("width") == _STRING).alias("non_numeric_count"),
         F.get(F.lit(list(_TYPES_BY_WIDTH)), widest).alias("inferred_type"),
     )
 
@@ -87,7 +87,12 @@ def _is_unreadable(name: Column, text: Column) -> Column:
 
 def _narrowest_type(text: Column) -> Column:
     """Return the index in `_TYPES_BY_WIDTH` of the first type that holds a non-empty text."""
-    fits_int = parse_integer(text, "bigint").between(-(2**31), 2**31 - 1)
-    integer_width = (~fits_int).cast("int")
-    other_width = F.when(is_decimal(text), 2).otherwise(3)
-    return F.when(text != "", F.coalesce(integer_width, other_width))
+    integer = text.try_cast("bigint")
+    width = (
+        F.when(~is_decimal(text), _STRING)
+        .when(text.contains("."), _DOUBLE)
+        .when(integer.between(-(2**31), 2**31 - 1), _INT)
+        .when(integer.isNotNull(), _BIGINT)
+        .otherwise(_DOUBLE)
+    )
+    return F.when(text != "", width)

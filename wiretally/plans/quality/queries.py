@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wiretally.operators.combining import union_all
 from wiretally.plans.quality import csv_files, records, topics
 from wiretally.schemas import FLOW_IDENTITY, FLOW_PROGRESS, SIDES
 from wiretally.sinks import Store, scratch_store
@@ -43,10 +44,10 @@ def flow_csv_rejects(spark: SparkSession, data_dir: str, store: Store | None = N
 
 def message_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure delay and disorder per topic partition, to choose how long streams wait."""
-    sent, received = (
+    messages = union_all(
         recorded_messages(spark, data_dir, side).withColumn("side", F.lit(side)) for side in SIDES
     )
-    return topics.message_delay_report(sent.unionByName(received))
+    return topics.message_delay_report(messages)
 
 
 def reconcile_packet_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,18 +12,20 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+JOB_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Noting the Python line of every column operation takes longer than building the column.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str, *, hive: bool = False) -> SparkSession:
     """Return the session of a command-line job; the cluster supplies master and resources.
 
     With `hive`, catalog tables are kept in the Hive metastore and outlive the application.
     """
-    builder = SparkSession.builder.appName(app_name).config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-        }
-    )
+    builder = SparkSession.builder.appName(app_name).config(map=JOB_SETTINGS)
     spark = (builder.enableHiveSupport() if hive else builder).getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark

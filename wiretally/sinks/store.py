@@ -4,11 +4,11 @@ import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from wiretally.operators.combining import union_all
 from wiretally.session import session_settings
 
 _PARTITIONED_WRITES = {
@@ -115,8 +115,7 @@ def in_partitions(partitions: Sequence[Row]) -> Column:
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Return `result_table` and `row_count` for each of the named tables."""
-    counts = (
+    return union_all(
         rows.agg(F.lit(name).alias("result_table"), F.count("*").alias("row_count"))
         for name, rows in tables.items()
     )
-    return reduce(lambda first, second: first.unionByName(second), counts)

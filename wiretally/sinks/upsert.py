@@ -15,19 +15,19 @@ def upsert(
     table: str,
     changes: DataFrame,
     partition_by: Sequence[str],
-    resolve: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
     staging_dir: str,
 ) -> None:
     """Rewrite the partitions that the changes fall into; the rest of the table is not read.
 
-    `resolve` is given the stored rows of those partitions together with the changes and returns
-    the rows to keep. Giving it changes that are already stored must make no difference.
+    `merge` is given the stored rows of those partitions and the changes, and returns the rows to
+    keep. Giving it changes that are already stored must make no difference.
 
     Replacing a partition is not atomic, so the new content is first written to `staging_dir`.
     If a run stops while it replaces, the next call with the same folder finishes the work.
     """
     staging = FolderStore(store.spark, staging_dir)
-    status = Location(store.spark, f"{staging_dir}/{table}.status")
+    status = Location(store.spark, f"{staging.path(table)}.status")
 
     def publish_staged() -> None:
         store.replace_partitions(table, staging.read(table), partition_by)
@@ -36,12 +36,11 @@ def upsert(
     if status.read_text() == "staged":
         publish_staged()
     if not store.exists_partitioned(table, partition_by):
-        store.replace(table, gathered(resolve(changes), partition_by), partition_by)
+        store.replace(table, gathered(merge(changes.limit(0), changes), partition_by), partition_by)
         return
 
     with cached(changes):
         stored = store.read_partitions(table, partitions_of(changes, partition_by))
-        versions = stored.unionByName(changes, allowMissingColumns=True)
-        staging.replace(table, gathered(resolve(versions), partition_by))
+        staging.replace(table, gathered(merge(stored, changes), partition_by))
     status.write_text("staged")
     publish_staged()

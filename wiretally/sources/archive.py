@@ -17,7 +17,9 @@ from wiretally.files import Location
 def restore_exports(exports: DataFrame, folder: str) -> int:
     """Write each row of `file_name`, `delivered_at` and `content` as a file; return how many.
 
-    A file appears whole or not at all, so tasks can be retried while the folder is watched.
+    A file appears whole or not at all and never replaces one that is there, so tasks can be
+    retried while the folder is watched.
+
     Characters that would leave the folder or hide the file from Spark are percent-escaped;
     `archived_name` undoes that. On mounted folders the delivery time becomes the file's time.
     """
@@ -35,12 +37,15 @@ def restore_exports(exports: DataFrame, folder: str) -> int:
                 escaped = quote(name.as_py(), safe="")
                 if escaped.startswith((".", "_")):
                     escaped = f"%{ord(escaped[0]):02X}{escaped[1:]}"
+                path = posixpath.join(root, escaped)
+                if system.get_file_info(path).type != fs.FileType.NotFound:
+                    continue
                 hidden = posixpath.join(root, f".{uuid.uuid4().hex}")
                 with system.open_output_stream(hidden, compression=None) as stream:
                     stream.write(content.as_buffer())
                 if mounted:
                     os.utime(hidden, (seconds.as_py(), seconds.as_py()))
-                system.move(hidden, posixpath.join(root, escaped))
+                system.move(hidden, path)
             yield pa.RecordBatch.from_pydict({"files": [batch.num_rows]})
 
     files = exports.select("file_name", F.col("delivered_at").cast("double"), "content")

@@ -5,13 +5,17 @@ per row. `src_packets` and `dst_packets` are recordings of the two packet topics
 a file or a folder called `<table>.parquet`.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wiretally.operators.combining import union_all
 from wiretally.schemas import EXPORT_SCHEMA, MESSAGE_SCHEMA, RAW_FLOW_SCHEMA, SIDES
 from wiretally.sources.archive import restore_exports
 from wiretally.sources.exports import archive_lines
 from wiretally.sources.packets import decode_packets
+from wiretally.sources.recording import RecordedFeed
 from wiretally.workspace import scratch_folder
 
 
@@ -36,17 +40,28 @@ def landing_folder(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def topic_path(data_dir: str, side: str) -> str:
-    return f"{data_dir}/{side}_packets.parquet"
-
-
 def recorded_messages(spark: SparkSession, data_dir: str, side: str) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(topic_path(data_dir, side))
 
 
 def recorded_packets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the decoded messages of both topics as one batch table."""
-    sent, received = (
+    return union_all(
         decode_packets(recorded_messages(spark, data_dir, side), side) for side in SIDES
     )
-    return sent.unionByName(received)
+
+
+def recorded_feed(
+    spark: SparkSession,
+    data_dir: str,
+    sides: Iterable[str] = SIDES,
+    min_slices: int = 1,
+    folder: str | None = None,
+) -> RecordedFeed:
+    """Return the recordings of some sides as a feed for stream jobs."""
+    paths = {side: topic_path(data_dir, side) for side in sides}
+    return RecordedFeed(spark, paths, min_slices, folder)
+
+
+def topic_path(data_dir: str, side: str) -> str:
+    return f"{data_dir}/{side}_packets.parquet"

@@ -1,14 +1,16 @@
 """Recorded topics as a feed, to backfill results or to try a job on known traffic."""
 
+import json
 import math
+import uuid
 from collections.abc import Mapping
-from functools import cached_property, reduce
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiretally.files import Location
+from wiretally.operators.combining import union_all
 from wiretally.schemas import MESSAGE_SCHEMA
 from wiretally.sources.topics import Feed
 from wiretally.workspace import scratch_folder
@@ -25,29 +27,45 @@ class RecordedFeed(Feed):
 
     The recording is cut into slices of time that `deliver` releases one by one, so that no
     micro-batch and no state has to hold all of it. A recording that fits one slice is read in
-    place.
+    place. Slices are kept in `folder`, and a new feed on the same folder goes on where the last
+    one stopped.
     """
 
-    def __init__(self, spark: SparkSession, paths: Mapping[str, str], min_slices: int = 1):
+    def __init__(
+        self,
+        spark: SparkSession,
+        paths: Mapping[str, str],
+        min_slices: int = 1,
+        folder: str | None = None,
+    ):
         super().__init__(spark)
         self._paths = dict(paths)
+        self.folder = folder or scratch_folder(spark, "recording")
         self.size = sum(Location(spark, path).size() for path in self._paths.values())
-        slice_bytes = SLICE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-        wanted = max(min_slices, math.ceil(self.size / slice_bytes))
-        edges = self._slice_edges(wanted) if wanted > 1 else None
-        self.slices = wanted if edges else 1
-        self.slice_seconds = math.ceil((edges[-1] - edges[0]) / wanted) if edges else None
-        self.delivered = 0
-        if edges:
-            self._cut(edges[1:-1])
+        self._position_file = Location(spark, f"{self.folder}/position.json")
+        saved = self._position_file.read_text()
+        if saved:
+            self._waiting, self._edges, self.delivered = json.loads(saved)
+        else:
+            self._waiting = f"{self.folder}/waiting-{uuid.uuid4().hex}"
+            self._edges, self.delivered = self._cut(min_slices), 0
+
+    @property
+    def slices(self) -> int:
+        return max(1, len(self._edges) - 1)
+
+    @property
+    def slice_seconds(self) -> int | None:
+        """The mean span of a slice; None if the recording is not cut."""
+        return math.ceil((self._edges[-1] - self._edges[0]) / self.slices) if self._edges else None
 
     def recorded(self, side: str) -> DataFrame:
         """Return the whole recording of one side as a batch table."""
         return self.spark.read.schema(MESSAGE_SCHEMA).parquet(self._paths[side])
 
     def messages(self, side: str, started_at: float | None = None) -> DataFrame:
-        if self.slices > 1:
-            pattern = f"{self._folder}/delivered/{side}/*"
+        if self._edges:
+            pattern = f"{self.folder}/delivered/{side}/*"
         else:
             # A file stream refuses the path of a single file, but takes a pattern for it.
             parent, _, name = self._paths[side].rpartition("/")
@@ -56,7 +74,7 @@ class RecordedFeed(Feed):
 
     def clock(self) -> DataFrame:
         """Time follows the messages, and ends with the last slice so that jobs stop waiting."""
-        folder = f"{self._folder}/clock"
+        folder = f"{self.folder}/clock"
         Location(self.spark, folder).make_folder()
         if self.delivered == self.slices:
             Location(self.spark, f"{folder}/end").write_text(_END_OF_TIME)
@@ -64,35 +82,39 @@ class RecordedFeed(Feed):
 
     def deliver(self) -> None:
         """Release the next slice. No job may be running, or it could see a part of the slice."""
-        for side in self._paths if self.slices > 1 else ():
-            waiting = Location(self.spark, f"{self._folder}/cut/side={side}/slice={self.delivered}")
+        # Saved first: a feed that takes over after a stop releases this slice once more, so jobs
+        # finish it before they get the next.
+        self._position_file.write_text(json.dumps([self._waiting, self._edges, self.delivered]))
+        for side in self._paths if self._edges else ():
+            waiting = Location(self.spark, f"{self._waiting}/side={side}/slice={self.delivered}")
             if waiting.exists():
-                released = f"{self._folder}/delivered/{side}/{self.delivered}"
+                released = f"{self.folder}/delivered/{side}/{self.delivered}"
                 waiting.move_to(Location(self.spark, released))
         self.delivered += 1
 
-    @cached_property
-    def _folder(self) -> str:
-        return scratch_folder(self.spark, "recording")
-
-    def _arrivals(self) -> DataFrame:
-        """Return the messages of all sides with their `side` and their epoch time of `arrival`."""
+    def _cut(self, min_slices: int) -> list[float]:
+        """Write slices with about equally many messages and return their edges, if it takes any."""
+        slice_bytes = SLICE_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        slices = max(min_slices, math.ceil(self.size / slice_bytes))
+        if slices == 1:
+            return []
         sides = (self.recorded(side).withColumn("side", F.lit(side)) for side in self._paths)
-        messages = reduce(lambda first, second: first.unionByName(second), sides)
-        return messages.withColumn("arrival", F.col("received_at").cast("double"))
-
-    def _slice_edges(self, slices: int) -> list[float] | None:
-        """Return the times between which about equally many messages lie; None without any."""
+        messages = union_all(sides).withColumn("arrival", F.col("received_at").cast("double"))
         shares = [number / slices for number in range(slices + 1)]
-        return self._arrivals().agg(F.percentile_approx("arrival", shares)).first()[0]
+        edges = messages.approxQuantile("arrival", shares, relativeError=0.0001)
+        if not edges:
+            return []
 
-    def _cut(self, cuts: list[float]) -> None:
-        """Write the slices into folders, from which `deliver` moves them."""
-        starts = sorted({math.nextafter(cut, math.inf) for cut in cuts})
+        starts = sorted({math.nextafter(edge, math.inf) for edge in edges[1:-1]})
         slicer = Bucketizer(splits=[-math.inf, *starts, math.inf], inputCol="arrival")
-        numbered = slicer.setOutputCol("slice").transform(self._arrivals())
-        sliced = numbered.withColumn("slice", F.col("slice").cast("int")).drop("arrival")
-        writer = sliced.hint("rebalance", "side", "slice").write.partitionBy("side", "slice")
-        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(f"{self._folder}/cut")
+        numbered = slicer.setOutputCol("slice").transform(messages)
+        (
+            numbered.withColumn("slice", F.col("slice").cast("int"))
+            .drop("arrival")
+            .hint("rebalance", "side", "slice")
+            .write.option("parquet.block.size", _ROW_GROUP_BYTES)
+            .parquet(self._waiting, partitionBy=["side", "slice"])
+        )
         for side in self._paths:
-            Location(self.spark, f"{self._folder}/delivered/{side}").make_folder()
+            Location(self.spark, f"{self.folder}/delivered/{side}").make_folder()
+        return edges

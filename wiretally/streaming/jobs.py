@@ -229,6 +229,11 @@ ALL_JOBS = (
 KNOWN_SOURCES = "known_sources"
 
 
+def sides_of(chosen: Sequence[StreamJob]) -> list[str]:
+    """Return the topics that any of the jobs reads."""
+    return [side for side in SIDES if any(side in job.sides for job in chosen)]
+
+
 def known_sources_job(history: DataFrame) -> StreamJob:
     """Return the job that looks senders up in a stored `source_history`."""
     return StreamJob(

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiretally.functions.epochs import period_number
+from wiretally.operators.combining import null_safe_join, union_all
 from wiretally.operators.versions import greatest_version
 from wiretally.sinks import Store
 from wiretally.sinks.store import with_batch_id
@@ -66,10 +67,10 @@ class CurrentRows:
         slot = self._slot(target.settings)
         changes = with_batch_id(self._changes(rows), batch_id).withColumn("slot", slot)
 
-        def resolve(versions: DataFrame) -> DataFrame:
-            return self._resolve(versions.drop("slot"), batch_id).withColumn("slot", slot)
+        def merge(stored: DataFrame, changed: DataFrame) -> DataFrame:
+            return self._merge(stored, changed, batch_id).withColumn("slot", slot)
 
-        upsert(target.store, target.table, changes, ["slot"], resolve, f"{target.folder}/staging")
+        upsert(target.store, target.table, changes, ["slot"], merge, f"{target.folder}/staging")
 
     def result(self, stored: DataFrame) -> DataFrame:
         """Return the job's result from the rows of its table."""
@@ -78,9 +79,8 @@ class CurrentRows:
     def _changes(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def _resolve(self, versions: DataFrame, batch_id: int) -> DataFrame:
-        """Reduce stored rows and changes; a column that only one has is null in the other."""
-        return greatest_version(versions, self.keys, ["batch_id"])
+    def _merge(self, stored: DataFrame, changes: DataFrame, batch_id: int) -> DataFrame:
+        return null_safe_join(stored, changes, self.keys, "left_anti").unionByName(changes)
 
     def _slot(self, settings: StreamSettings) -> Column:
         if "start" in self.keys:
@@ -95,16 +95,15 @@ class DistinctCounts(CurrentRows):
     name: str
 
     def _changes(self, rows: DataFrame) -> DataFrame:
-        added = rows.groupBy(*self.keys).agg(F.count_if("is_new").alias("added"))
-        return added.withColumn(self.name, F.lit(0).cast("bigint"))
-
-    def _resolve(self, versions: DataFrame, batch_id: int) -> DataFrame:
-        is_stored = F.isnull("added")
-        is_repeated_batch = F.bool_or(is_stored & (F.col("batch_id") >= batch_id))
-        added = F.when(~is_repeated_batch, F.max("added"))
-        return versions.groupBy(*self.keys).agg(
-            (F.max(self.name) + F.zeroifnull(added)).alias(self.name),
-            F.max("batch_id").alias("batch_id"),
+        return rows.groupBy(*self.keys).agg(F.count_if("is_new").alias(self.name))
+
+    def _merge(self, stored: DataFrame, changes: DataFrame, batch_id: int) -> DataFrame:
+        counted_before = stored.where(F.col("batch_id") >= batch_id)
+        added = null_safe_join(changes, counted_before, self.keys, "left_anti")
+        return (
+            stored.unionByName(added)
+            .groupBy(*self.keys)
+            .agg(F.sum(self.name).alias(self.name), F.max("batch_id").alias("batch_id"))
         )
 
 
@@ -114,8 +113,8 @@ class Leaders(CurrentRows):
 
     rank: Callable[[DataFrame], DataFrame]
 
-    def _resolve(self, versions: DataFrame, batch_id: int) -> DataFrame:
-        return with_batch_id(self.rank(versions), batch_id)
+    def _merge(self, stored: DataFrame, changes: DataFrame, batch_id: int) -> DataFrame:
+        return with_batch_id(self.rank(union_all([stored, changes])), batch_id)
 
 
 class Alerts(CurrentRows):
@@ -127,13 +126,10 @@ class Alerts(CurrentRows):
     def result(self, stored: DataFrame) -> DataFrame:
         return super().result(stored.where("alarming")).drop("alarming")
 
-    def _changes(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("is_change", F.lit(True))
-
-    def _resolve(self, versions: DataFrame, batch_id: int) -> DataFrame:
-        raised = F.bool_or(F.col("alarming") | F.isnull("is_change")).alias("raised")
-        latest = greatest_version(versions, self.keys, ["batch_id"], raised)
-        return latest.where("raised").drop("raised", "is_change")
+    def _merge(self, stored: DataFrame, changes: DataFrame, batch_id: int) -> DataFrame:
+        alarming = F.col("alarming")
+        disproved = null_safe_join(changes.where(~alarming), stored, self.keys, "left_semi")
+        return super()._merge(stored, changes.where(alarming).unionByName(disproved), batch_id)
 
 
 Output = Appended | CurrentRows

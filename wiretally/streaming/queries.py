@@ -1,160 +1,177 @@
 """The stream jobs on the recorded topics and the CSV exports of a dataset.
 
 Each function runs its job until the input is used up and returns the result as read back from
-`store`, by default a scratch store.
+`store`, by default a scratch store. Given a `progress_dir` of its own, a function that was stopped
+goes on from there when it is called again with the same arguments.
 """
 
 import logging
 import math
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wiretally.schemas import SIDES
+from wiretally.files import Location
+from wiretally.operators.combining import union_all
 from wiretally.sinks import Store, scratch_store
 from wiretally.sinks.store import row_counts
-from wiretally.sources.archive import archived_name
-from wiretally.sources.dataset import flow_records, landing_folder, recorded_messages, topic_path
-from wiretally.sources.recording import RecordedFeed
+from wiretally.sources.archive import archived_name, restore_exports
+from wiretally.sources.dataset import (
+    flow_exports,
+    flow_records,
+    recorded_feed,
+    recorded_messages,
+    topic_path,
+)
 from wiretally.sources.topics import FolderFeed
 from wiretally.streaming import jobs
 from wiretally.streaming.hosts import source_history
 from wiretally.streaming.landing import loaded_files, watch_landing_folder
 from wiretally.streaming.replay import replay
 from wiretally.streaming.runner import StreamRunner
+from wiretally.streaming.settings import StreamSettings
 from wiretally.workspace import scratch_folder, scratch_table
 
 log = logging.getLogger(__name__)
 
 
 def stream_packets_by_protocol(
-    spark: SparkSession, data_dir: str, store: Store | None = None
+    spark: SparkSession, data_dir: str, store: Store | None = None, progress_dir: str | None = None
 ) -> DataFrame:
     """Count the packets with a source address per protocol and 10 seconds."""
-    return _play(spark, data_dir, store, jobs.PACKETS_BY_PROTOCOL)
+    return _play(spark, data_dir, store, progress_dir, jobs.PACKETS_BY_PROTOCOL)
 
 
-def stream_tcp_bytes(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+def stream_tcp_bytes(
+    spark: SparkSession, data_dir: str, store: Store | None = None, progress_dir: str | None = None
+) -> DataFrame:
     """Total the TCP bytes per 10 seconds."""
-    return _play(spark, data_dir, store, jobs.TCP_BYTES)
+    return _play(spark, data_dir, store, progress_dir, jobs.TCP_BYTES)
 
 
 def stream_packets_per_window(
-    spark: SparkSession, data_dir: str, store: Store | None = None
+    spark: SparkSession, data_dir: str, store: Store | None = None, progress_dir: str | None = None
 ) -> DataFrame:
     """Count the packets with a known protocol per 15 seconds."""
-    return _play(spark, data_dir, store, jobs.PACKETS_PER_WINDOW)
+    return _play(spark, data_dir, store, progress_dir, jobs.PACKETS_PER_WINDOW)
 
 
 def stream_length_stddev_by_port(
-    spark: SparkSession, data_dir: str, store: Store | None = None
+    spark: SparkSession, data_dir: str, store: Store | None = None, progress_dir: str | None = None
 ) -> DataFrame:
     """Measure the spread of packet sizes per source port and 15 seconds."""
-    return _play(spark, data_dir, store, jobs.LENGTH_STDDEV_BY_PORT)
+    return _play(spark, data_dir, store, progress_dir, jobs.LENGTH_STDDEV_BY_PORT)
 
 
-def stream_relay_join(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+def stream_relay_join(
+    spark: SparkSession, data_dir: str, store: Store | None = None, progress_dir: str | None = None
+) -> DataFrame:
     """Pair every packet that a host sent with every packet that it received."""
-    return _play(spark, data_dir, store, jobs.RELAY_JOIN)
+    return _play(spark, data_dir, store, progress_dir, jobs.RELAY_JOIN)
 
 
 def stream_relay_join_within(
-    spark: SparkSession, data_dir: str, store: Store | None = None
+    spark: SparkSession, data_dir: str, store: Store | None = None, progress_dir: str | None = None
 ) -> DataFrame:
     """Pair the packets that a host sent and received within 10 seconds of each other."""
-    return _play(spark, data_dir, store, jobs.RELAY_JOIN_WITHIN)
+    return _play(spark, data_dir, store, progress_dir, jobs.RELAY_JOIN_WITHIN)
 
 
 def stream_unanswered_packets(
-    spark: SparkSession, data_dir: str, store: Store | None = None
+    spark: SparkSession, data_dir: str, store: Store | None = None, progress_dir: str | None = None
 ) -> DataFrame:
     """Find the sent packets after which their host received nothing for 10 seconds."""
-    return _play(spark, data_dir, store, jobs.UNANSWERED_PACKETS)
+    return _play(spark, data_dir, store, progress_dir, jobs.UNANSWERED_PACKETS)
 
 
 def stream_distinct_sources_by_protocol(
-    spark: SparkSession, data_dir: str, store: Store | None = None
+    spark: SparkSession, data_dir: str, store: Store | None = None, progress_dir: str | None = None
 ) -> DataFrame:
     """Count the different source addresses per protocol and 10 seconds."""
-    return _play(spark, data_dir, store, jobs.DISTINCT_SOURCES)
+    return _play(spark, data_dir, store, progress_dir, jobs.DISTINCT_SOURCES)
 
 
 def stream_distinct_protocols(
-    spark: SparkSession, data_dir: str, store: Store | None = None
+    spark: SparkSession, data_dir: str, store: Store | None = None, progress_dir: str | None = None
 ) -> DataFrame:
     """Count the different protocols per 15 seconds."""
-    return _play(spark, data_dir, store, jobs.DISTINCT_PROTOCOLS)
+    return _play(spark, data_dir, store, progress_dir, jobs.DISTINCT_PROTOCOLS)
 
 
 def stream_approx_distinct_sources(
-    spark: SparkSession, data_dir: str, store: Store | None = None
+    spark: SparkSession, data_dir: str, store: Store | None = None, progress_dir: str | None = None
 ) -> DataFrame:
     """Estimate the different sources per protocol and 10 seconds without keeping the addresses."""
-    return _play(spark, data_dir, store, jobs.APPROX_DISTINCT_SOURCES)
+    return _play(spark, data_dir, store, progress_dir, jobs.APPROX_DISTINCT_SOURCES)
 
 
-def stream_top_ports(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+def stream_top_ports(
+    spark: SparkSession, data_dir: str, store: Store | None = None, progress_dir: str | None = None
+) -> DataFrame:
     """List the five busiest destination ports of each minute."""
-    return _play(spark, data_dir, store, jobs.TOP_PORTS)
+    return _play(spark, data_dir, store, progress_dir, jobs.TOP_PORTS)
 
 
 def stream_upsert_source_totals(
-    spark: SparkSession, data_dir: str, store: Store | None = None
+    spark: SparkSession, data_dir: str, store: Store | None = None, progress_dir: str | None = None
 ) -> DataFrame:
     """Keep one current row of running totals per source address."""
-    return _play(spark, data_dir, store, jobs.SOURCE_TOTALS)
+    return _play(spark, data_dir, store, progress_dir, jobs.SOURCE_TOTALS)
 
 
 def stream_host_balance(
-    spark: SparkSession, data_dir: str, store: Store | None = None
+    spark: SparkSession, data_dir: str, store: Store | None = None, progress_dir: str | None = None
 ) -> DataFrame:
     """Total what each host sent and received per minute."""
-    return _play(spark, data_dir, store, jobs.HOST_BALANCE)
+    return _play(spark, data_dir, store, progress_dir, jobs.HOST_BALANCE)
 
 
 def stream_flood_alerts(
-    spark: SparkSession, data_dir: str, store: Store | None = None
+    spark: SparkSession, data_dir: str, store: Store | None = None, progress_dir: str | None = None
 ) -> DataFrame:
     """Alert when a host gets 20 packets in 10 seconds and five times as many as just before."""
-    return _play(spark, data_dir, store, jobs.FLOOD_ALERTS)
+    return _play(spark, data_dir, store, progress_dir, jobs.FLOOD_ALERTS)
 
 
 def stream_decode_packets(
-    spark: SparkSession, data_dir: str, store: Store | None = None
+    spark: SparkSession, data_dir: str, store: Store | None = None, progress_dir: str | None = None
 ) -> DataFrame:
     """Decode both topics into one archive, stamped with the time of ingestion."""
-    return _play(spark, data_dir, store, jobs.PACKET_ARCHIVE)
+    return _play(spark, data_dir, store, progress_dir, jobs.PACKET_ARCHIVE)
 
 
 def stream_packet_rejects(
-    spark: SparkSession, data_dir: str, store: Store | None = None
+    spark: SparkSession, data_dir: str, store: Store | None = None, progress_dir: str | None = None
 ) -> DataFrame:
     """Quarantine the bad messages of both topics and count all messages by verdict."""
-    return _play(spark, data_dir, store, jobs.MESSAGE_VERDICTS, jobs.REJECTED_MESSAGES)
+    both = (jobs.MESSAGE_VERDICTS, jobs.REJECTED_MESSAGES)
+    return _play(spark, data_dir, store, progress_dir, *both)
 
 
 def stream_event_time_windows(
-    spark: SparkSession, data_dir: str, store: Store | None = None
+    spark: SparkSession, data_dir: str, store: Store | None = None, progress_dir: str | None = None
 ) -> DataFrame:
     """Count packets and bytes by sending time, setting aside messages over 10 minutes off."""
     store = store or scratch_store(spark)
-    windows = _play(spark, data_dir, store, jobs.TRAFFIC_BY_SENDING_TIME, jobs.MISTIMED_MESSAGES)
+    both = (jobs.TRAFFIC_BY_SENDING_TIME, jobs.MISTIMED_MESSAGES)
+    windows = _play(spark, data_dir, store, progress_dir, *both)
     log.info("Messages set aside: %d", store.read(jobs.MISTIMED_MESSAGES.table).count())
     return windows
 
 
 def stream_sources_against_history(
-    spark: SparkSession, data_dir: str, store: Store | None = None
+    spark: SparkSession, data_dir: str, store: Store | None = None, progress_dir: str | None = None
 ) -> DataFrame:
     """Mark each minute's senders as known or new by the stored flow history."""
     history = scratch_table(source_history(flow_records(spark, data_dir)))
-    return _play(spark, data_dir, store, jobs.known_sources_job(history))
+    return _play(spark, data_dir, store, progress_dir, jobs.known_sources_job(history))
 
 
-def run_stream_jobs(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+def run_stream_jobs(
+    spark: SparkSession, data_dir: str, store: Store | None = None, progress_dir: str | None = None
+) -> DataFrame:
     """Run the five standing jobs with at least one stop and restart; count their final rows."""
-    feed = RecordedFeed(spark, {side: topic_path(data_dir, side) for side in SIDES}, min_slices=2)
+    feed = recorded_feed(spark, data_dir, min_slices=2, folder=progress_dir)
     runner = replay(feed, jobs.STANDING_JOBS, store or scratch_store(spark))
     return row_counts({job.table: runner.result(job) for job in jobs.STANDING_JOBS})
 
@@ -168,28 +185,36 @@ def stream_wall_clock_windows(
     four jobs are returned together, named in `result_table`; columns of other jobs are null.
     """
     feed = FolderFeed(spark, scratch_folder(spark, "topics"))
-    runner = StreamRunner(feed, store or scratch_store(spark), scratch_folder(spark, "progress"))
+    settings = StreamSettings.sized_for(spark, Location(spark, topic_path(data_dir, "src")).size())
+    progress_dir = scratch_folder(spark, "progress")
+    runner = StreamRunner(feed, store or scratch_store(spark), progress_dir, settings)
     feed.publish("src", recorded_messages(spark, data_dir, "src"))
     runner.run(jobs.WINDOW_JOBS, time_limit=math.inf, until_idle=True)
-    results = (
+    return union_all(
         runner.result(job).select(F.lit(job.table).alias("result_table"), "*")
         for job in jobs.WINDOW_JOBS
     )
-    return reduce(lambda all_rows, rows: all_rows.unionByName(rows, True), results)
 
 
-def stream_flow_files(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+def stream_flow_files(
+    spark: SparkSession, data_dir: str, store: Store | None = None, progress_dir: str | None = None
+) -> DataFrame:
     """Load each CSV export from the landing folder once; return the log of loaded files."""
     store = store or scratch_store(spark)
-    folder, progress_dir = landing_folder(spark, data_dir), scratch_folder(spark, "progress")
+    progress_dir = progress_dir or scratch_folder(spark, "progress")
+    folder = f"{progress_dir}/landing"
+    restore_exports(flow_exports(spark, data_dir), folder)
     watch_landing_folder(spark, folder, store, progress_dir, until_idle=True).awaitTermination()
     return loaded_files(store).withColumn("file_name", archived_name(F.col("file_name")))
 
 
 def _play(
-    spark: SparkSession, data_dir: str, store: Store | None, *chosen: jobs.StreamJob
+    spark: SparkSession,
+    data_dir: str,
+    store: Store | None,
+    progress_dir: str | None,
+    *chosen: jobs.StreamJob,
 ) -> DataFrame:
     """Play the recording through the jobs and return the result of the first."""
-    paths = {side: topic_path(data_dir, side) for job in chosen for side in job.sides}
-    runner = replay(RecordedFeed(spark, paths), chosen, store or scratch_store(spark))
-    return runner.result(chosen[0])
+    feed = recorded_feed(spark, data_dir, jobs.sides_of(chosen), folder=progress_dir)
+    return replay(feed, chosen, store or scratch_store(spark)).result(chosen[0])

@@ -2,10 +2,10 @@
 
 import math
 from collections.abc import Sequence
-
-from pyspark.sql import SparkSession
+from dataclasses import replace
 
 from wiretally.functions.epochs import DAY
+from wiretally.operators.combining import union_all
 from wiretally.schemas import SIDES
 from wiretally.sinks import Store
 from wiretally.sources.packets import decode_packets
@@ -14,22 +14,15 @@ from wiretally.streaming.jobs import StreamJob
 from wiretally.streaming.joins import find_busy_hosts
 from wiretally.streaming.runner import StreamRunner
 from wiretally.streaming.settings import StreamSettings
-from wiretally.workspace import scratch_folder
-
-# Bytes of recording that are worth a state partition of their own.
-_BYTES_PER_TASK = 2**17
-# Bytes of heap to allow for the state that one byte of recording can become.
-_HEAP_PER_BYTE = 100
 
 
-def replay(feed: RecordedFeed, jobs: Sequence[StreamJob], store: Store) -> StreamRunner:
+def replay(feed: RecordedFeed, jobs: Sequence[StreamJob], store: Store | None) -> StreamRunner:
     """Play a whole recording through the jobs and return the runner that has their results.
 
     The jobs use the same code and state as when live. They stop after each slice and resume
-    from their saved progress for the next.
+    for the next from their progress, which is kept in the folder of the feed.
     """
-    progress_dir = scratch_folder(feed.spark, "progress")
-    runner = StreamRunner(feed, store, progress_dir, _fitting_settings(feed, jobs))
+    runner = StreamRunner(feed, store, f"{feed.folder}/jobs", _fitting_settings(feed, jobs))
     while feed.delivered < feed.slices:
         feed.deliver()
         runner.run(jobs, time_limit=math.inf, until_idle=True)
@@ -37,21 +30,10 @@ def replay(feed: RecordedFeed, jobs: Sequence[StreamJob], store: Store) -> Strea
 
 
 def _fitting_settings(feed: RecordedFeed, jobs: Sequence[StreamJob]) -> StreamSettings:
-    cores = feed.spark.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, math.ceil(feed.size / _BYTES_PER_TASK)))
+    sized = StreamSettings.sized_for(feed.spark, feed.size)
     busy_hosts = {}
-    if tasks > 1 and any(job.is_join for job in jobs):
-        sent, received = (decode_packets(feed.recorded(side), side) for side in SIDES)
-        busy_hosts = find_busy_hosts(sent.unionByName(received), tasks)
-    return StreamSettings(
-        state_partitions=tasks,
-        state_on_disk=feed.size * _HEAP_PER_BYTE > _smallest_heap(feed.spark),
-        partition_seconds=feed.slice_seconds or DAY,
-        buckets=feed.slices,
-        busy_hosts=busy_hosts,
-    )
-
-
-def _smallest_heap(spark: SparkSession) -> int:
-    executors = spark._jsc.sc().statusTracker().getExecutorInfos()
-    return min((executor.totalOnHeapStorageMemory() for executor in executors), default=0)
+    if sized.state_partitions > 1 and any(job.is_join for job in jobs):
+        packets = union_all(decode_packets(feed.recorded(side), side) for side in SIDES)
+        busy_hosts = find_busy_hosts(packets, sized.state_partitions)
+    seconds = feed.slice_seconds or DAY
+    return replace(sized, partition_seconds=seconds, buckets=feed.slices, busy_hosts=busy_hosts)

@@ -111,7 +111,10 @@ class StreamRunner:
 
 
 def _stop(query: StreamingQuery, name: str) -> None:
+    was_busy = query.isActive and query.status["isDataAvailable"]
     query.stop()
+    if was_busy and query.lastProgress is None:
+        log.warning("%s was stopped before it finished a micro-batch; it may need more time", name)
     dropped = sum(
         operator.numRowsDroppedByWatermark
         for progress in query.recentProgress

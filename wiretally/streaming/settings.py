@@ -1,6 +1,7 @@
 """Choices that a stream job makes at its first start and must keep from then on."""
 
 import json
+import math
 import time
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -9,6 +10,11 @@ from pyspark.sql import SparkSession
 
 from wiretally.files import Location
 
+# Bytes of stored messages that are worth a state partition of their own.
+_BYTES_PER_TASK = 2**17
+# Bytes of heap to allow for the state that one byte of stored messages can become.
+_HEAP_PER_BYTE = 100
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -35,6 +41,15 @@ class StreamSettings:
     busy_hosts: Mapping[str, Sequence[int]] = field(default_factory=dict)
     started_at: float = field(default_factory=time.time)
 
+    @classmethod
+    def sized_for(cls, spark: SparkSession, input_bytes: int) -> "StreamSettings":
+        """Return settings for a known amount of input: few tasks and no disk for a small one."""
+        tasks = min(spark.sparkContext.defaultParallelism, math.ceil(input_bytes / _BYTES_PER_TASK))
+        executors = spark._jsc.sc().statusTracker().getExecutorInfos()
+        heap = min((executor.totalOnHeapStorageMemory() for executor in executors), default=0)
+        fits_heap = input_bytes * _HEAP_PER_BYTE <= heap
+        return cls(state_partitions=max(1, tasks), state_on_disk=not fits_heap)
+
     def pinned(self, spark: SparkSession, folder: str) -> "StreamSettings":
         """Return the settings saved in a job's folder, saving these if there are none yet."""
         file = Location(spark, f"{folder}/settings.json")
