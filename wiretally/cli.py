@@ -2,7 +2,6 @@
 
 import argparse
 import logging
-import math
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -21,7 +20,7 @@ from wiretally.streaming.hosts import source_history
 from wiretally.streaming.joins import find_busy_hosts
 from wiretally.streaming.landing import watch_landing_folder
 from wiretally.streaming.replay import replay
-from wiretally.streaming.runner import DEFAULT_TIME_LIMIT, StreamRunner
+from wiretally.streaming.runner import DEFAULT_TIME_LIMIT, StreamRunner, run_for
 from wiretally.streaming.settings import StreamSettings
 from wiretally.workspace import scratch_table
 
@@ -80,11 +79,7 @@ def _watch(spark: SparkSession, arguments: Arguments) -> None:
     query = watch_landing_folder(
         spark, arguments.csv, catalog, arguments.progress, until_idle=arguments.until_idle
     )
-    limit = arguments.time_limit
-    try:
-        query.awaitTermination(limit if math.isfinite(limit) else None)
-    finally:
-        query.stop()
+    run_for(spark, [query], arguments.time_limit)
 
 
 def _inspect(spark: SparkSession, arguments: Arguments) -> None:

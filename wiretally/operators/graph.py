@@ -9,6 +9,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wiretally.operators.combining import union_all
 from wiretally.operators.lookup import KeyedRows, lookup
 from wiretally.workspace import Staged, row_size, scratch_table, stage
 
@@ -94,34 +95,34 @@ def earliest_arrivals(edges: DataFrame, origin: str) -> DataFrame:
     Returns every other `vertex` that can be reached, with the earliest time `reached_at`. Each
     step extends only the vertices that the step before reached earlier than they were known.
     """
-    contacts = scratch_table(
-        edges.where((F.col("dst") != F.col("src")) & (F.col("dst") != origin)).select(
-            F.col("src").alias("vertex"), "dst", "time"
-        )
+    time, reached_at, improved = map(F.col, ("time", "reached_at", "improved"))
+    contacts = edges.where((F.col("dst") != F.col("src")) & (F.col("dst") != origin))
+    arrivals = contacts.withColumnRenamed("dst", "vertex")
+    direct = arrivals.where(F.col("src") == origin)
+    frontier = stage(direct.groupBy("vertex").agg(F.min(time).alias("reached_at")))
+    # Most edges lead to popular vertices that the origin itself has reached by then.
+    useful = (
+        KeyedRows(arrivals, ["vertex"])
+        .lookup(frontier, "left")
+        .where(reached_at.isNull() | (time < reached_at))
+        .select(F.col("src").alias("vertex"), F.col("vertex").alias("dst"), time)
     )
-    outgoing = KeyedRows(contacts, ["vertex"])
-    hops = contacts.where(F.col("vertex") == origin)
-    reached = contacts.select("vertex", F.col("time").alias("reached_at")).limit(0)
-    improved = F.col("improved")
-    while True:
-        offers = hops.select(F.col("dst").alias("vertex"), "time")
-        earliest = F.least(F.min("time"), F.min("reached_at"))
+    outgoing = KeyedRows(scratch_table(useful), ["vertex"])
+
+    reached = frontier.rows
+    earliest = F.least(F.min(time), F.min(reached_at))
+    is_earlier = ~earliest.eqNullSafe(F.min(reached_at))
+    while frontier.count:
+        hops = outgoing.lookup(frontier).where(time >= reached_at)
         best = (
-            reached.unionByName(offers, allowMissingColumns=True)
+            union_all([reached, hops.select(F.col("dst").alias("vertex"), time)])
             .groupBy("vertex")
-            .agg(
-                earliest.alias("reached_at"),
-                (~earliest.eqNullSafe(F.min("reached_at"))).alias("improved"),
-            )
-        )
-        step = stage(
-            best, count=F.count_if(improved), size=F.sum(F.when(improved, row_size(best)))
+            .agg(earliest.alias("reached_at"), is_earlier.alias("improved"))
         )
+        step = stage(best, count=F.count_if(improved), size=F.sum(F.when(improved, row_size(best))))
         reached = step.rows.drop("improved")
         frontier = Staged(step.rows.where(improved), **step.totals)
-        if frontier.count == 0:
-            return reached
-        hops = outgoing.lookup(frontier).where(F.col("time") >= F.col("reached_at"))
+    return reached
 
 
 def _undirected(edges: DataFrame) -> DataFrame:

@@ -38,11 +38,11 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     reason = (
         F.when(surplus < 0, "too_few_fields")
         .when(surplus > 0, "too_many_fields")
-        .otherwise("bad_number")
-    )
-    return judged.where((surplus != 0) | F.isnotnull("bad_column")).select(
-        "file_name", "line_no", reason.alias("reason"), "bad_column", "line"
+        .when(F.isnotnull("bad_column"), "bad_number")
     )
+    # A filter on the reason would be merged with the first one, and split every line after all.
+    if_faulty = F.explode(F.array_compact(F.array(reason)))
+    return judged.select("file_name", "line_no", if_faulty.alias("reason"), "bad_column", "line")
 
 
 def quarantine(lines: DataFrame, store: Store) -> dict[str, int]:

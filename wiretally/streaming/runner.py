@@ -8,11 +8,11 @@ from contextlib import ExitStack
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wiretally.files import Location
-from wiretally.session import session_settings
+from wiretally.session import run_together, session_settings
 from wiretally.sinks import Store
 from wiretally.sources.topics import Feed
 from wiretally.streaming.jobs import StreamJob, Topics
@@ -22,8 +22,10 @@ from wiretally.streaming.settings import StreamSettings
 log = logging.getLogger(__name__)
 
 DEFAULT_TIME_LIMIT = 60
+DEFAULT_GRACE = 30
 
-_POLL_SECONDS = 0.2
+_POLL_SECONDS = 0.01
+_IN_BATCH = "Processing new data"
 _CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -60,22 +62,21 @@ class StreamRunner:
         jobs: Sequence[StreamJob],
         time_limit: float = DEFAULT_TIME_LIMIT,
         until_idle: bool = False,
+        grace: float = DEFAULT_GRACE,
     ) -> None:
-        """Run the jobs for at most `time_limit` seconds, which may be infinite.
+        """Run the jobs for `time_limit` seconds, which may be infinite.
 
-        With `until_idle` each ends as soon as it has processed the messages that were waiting
-        at its start. If one job fails, all are stopped and its error is raised.
+        A micro-batch that is under way at the limit has `grace` more seconds. After that it is
+        cut off, and the next start repeats it. With `until_idle` each job ends as soon as it has
+        processed the messages that were waiting at its start. If one job fails, all are stopped
+        and its error is raised.
         """
         with ExitStack() as stopping:
-            running = deque()
+            queries = []
             for job in jobs:
-                running.append(self._start(job, until_idle))
-                stopping.callback(_stop, running[-1], job.table)
-            deadline = time.monotonic() + time_limit
-            while running and time.monotonic() < deadline:
-                query = running.popleft()
-                if not query.awaitTermination(_POLL_SECONDS):
-                    running.append(query)
+                queries.append(self._start(job, until_idle))
+                stopping.callback(_stop_and_report, queries[-1], job.table)
+            run_for(self.feed.spark, queries, time_limit, grace)
 
     def result(self, job: StreamJob) -> DataFrame:
         """Return a job's result so far, as read back from its table."""
@@ -110,11 +111,32 @@ class StreamRunner:
             return writer.start(checkpointLocation=f"{folder}/checkpoint")
 
 
-def _stop(query: StreamingQuery, name: str) -> None:
-    was_busy = query.isActive and query.status["isDataAvailable"]
+def run_for(
+    spark: SparkSession,
+    queries: Sequence[StreamingQuery],
+    time_limit: float,
+    grace: float = DEFAULT_GRACE,
+) -> None:
+    """Wait until the queries end or one fails; at the limit, stop each between micro-batches."""
+    deadline = time.monotonic() + time_limit
+    running = deque(queries)
+    while running and time.monotonic() < deadline:
+        query = running.popleft()
+        if not query.awaitTermination(_POLL_SECONDS):
+            running.append(query)
+    run_together(spark, partial(_stop_between_batches, deadline=deadline + grace), running)
+
+
+def _stop_between_batches(query: StreamingQuery, deadline: float) -> None:
+    while not query.awaitTermination(_POLL_SECONDS) and query.status["message"] == _IN_BATCH:
+        if time.monotonic() >= deadline:
+            log.warning("A micro-batch was cut off; if that keeps happening, allow more time")
+            break
+    query.stop()
+
+
+def _stop_and_report(query: StreamingQuery, name: str) -> None:
     query.stop()
-    if was_busy and query.lastProgress is None:
-        log.warning("%s was stopped before it finished a micro-batch; it may need more time", name)
     dropped = sum(
         operator.numRowsDroppedByWatermark
         for progress in query.recentProgress
