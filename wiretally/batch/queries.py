@@ -1,8 +1,8 @@
 """The batch jobs on a dataset.
 
 Result tables go to `store`, by default a scratch store. The first four functions replace the
-catalog table `cleaned_data` with one whose files last until the application ends; for a
-permanent table use `wiretally.batch.reload` or the command line.
+table `cleaned_data` of `catalog`. By default that is the session's current database, with files
+that last only until the application ends.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,30 +15,44 @@ from wiretally.sources.dataset import export_lines, flow_records, landing_folder
 from wiretally.workspace import scratch_folder
 
 
-def prepare_flows(spark: SparkSession, data_dir: str, show: bool = False) -> DataFrame:
+def prepare_flows(
+    spark: SparkSession, data_dir: str, catalog: CatalogStore | None = None, show: bool = False
+) -> DataFrame:
     """Load the CSV exports into the cleaned table that the reports read."""
-    return reload.prepare(spark, landing_folder(spark, data_dir), _catalog(spark), show)
+    catalog = catalog or _scratch_catalog(spark)
+    return reload.prepare(spark, landing_folder(spark, data_dir), catalog, show)
 
 
-def build_cleaned_flow_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_cleaned_flow_table(
+    spark: SparkSession, data_dir: str, catalog: CatalogStore | None = None
+) -> DataFrame:
     """Store the typed flow history as the cleaned table, partitioned by month."""
-    return reload.store_cleaned_flows(flow_records(spark, data_dir), _catalog(spark))
+    catalog = catalog or _scratch_catalog(spark)
+    return reload.store_cleaned_flows(flow_records(spark, data_dir), catalog)
 
 
 def publish_flow_reports(
-    spark: SparkSession, data_dir: str, store: Store | None = None, show: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    store: Store | None = None,
+    catalog: CatalogStore | None = None,
+    show: bool = False,
 ) -> DataFrame:
     """Store the flow history, replace all ten result tables and count their rows."""
-    catalog = _catalog(spark)
+    catalog = catalog or _scratch_catalog(spark)
     reload.store_cleaned_flows(flow_records(spark, data_dir), catalog)
     return reload.publish(catalog, store or scratch_store(spark), show)
 
 
-def run_batch_jobs(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+def run_batch_jobs(
+    spark: SparkSession,
+    data_dir: str,
+    store: Store | None = None,
+    catalog: CatalogStore | None = None,
+) -> DataFrame:
     """Go from the CSV exports to all ten result tables and count the rows of every table."""
-    return reload.prepare_and_publish(
-        spark, landing_folder(spark, data_dir), _catalog(spark), store or scratch_store(spark)
-    )
+    catalog, store = catalog or _scratch_catalog(spark), store or scratch_store(spark)
+    return reload.prepare_and_publish(spark, landing_folder(spark, data_dir), catalog, store)
 
 
 def merge_flow_exports(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
@@ -65,5 +79,5 @@ def refresh_daily_reports(
     return store.read("query7").select("proto", "src_ip", *DAY_PARTS, refreshed.alias("refreshed"))
 
 
-def _catalog(spark: SparkSession) -> CatalogStore:
+def _scratch_catalog(spark: SparkSession) -> CatalogStore:
     return CatalogStore(spark, root=scratch_folder(spark, "catalog"))

@@ -1,49 +1,41 @@
 """Delay, disorder and loss in the packet topics."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiretally.functions.epochs import MINUTE, period_start
 from wiretally.functions.numbers import floor_div
 
+_PARTITION = ("side", "msg_partition")
+_COUNTERS = ("messages", "over_10s", "over_600s", "ahead", "out_of_order")
+
 
 def message_delay_report(messages: DataFrame, block: int = 4_096) -> DataFrame:
     """Count late, early and overtaken messages per `side` and partition of its topic.
 
-    A topic has few partitions, so messages meet their predecessors in blocks of offsets, and
-    only the first and last message of each block are compared across blocks.
+    A message is out of order if it was sent before the one with the next lower offset. A topic
+    has too few partitions to give each a task, so messages meet their predecessors in blocks of
+    offsets, and blocks meet theirs in blocks of blocks.
     """
-    partition = ("side", "msg_partition")
-    in_block = Window.partitionBy(*partition, "block").orderBy("msg_offset")
     delay = (F.unix_micros("received_at") - F.unix_micros("sent_at")) / 1e6
-    counters = {
-        "messages": F.count("*"),
-        "over_10s": F.count_if(delay > 10),
-        "over_600s": F.count_if(delay > 600),
-        "ahead": F.count_if(delay < 0),
-        "out_of_order": F.count_if(F.col("sent_at") < F.col("previous_sent_at")),
-    }
-    blocks = (
-        messages.withColumn("block", floor_div(F.col("msg_offset"), block))
-        .withColumn("previous_sent_at", F.lag("sent_at").over(in_block))
-        .groupBy(*partition, "block")
-        .agg(
-            *(counter.alias(name) for name, counter in counters.items()),
-            F.max(delay).alias("max_delay_seconds"),
-            F.min_by("sent_at", "msg_offset").alias("first_sent_at"),
-            F.max_by("sent_at", "msg_offset").alias("last_sent_at"),
-        )
-    )
-    block_before = F.lag("last_sent_at").over(Window.partitionBy(*partition).orderBy("block"))
-    at_seam = F.when(F.col("first_sent_at") < block_before, 1).otherwise(0)
-    return (
-        blocks.withColumn("out_of_order", F.col("out_of_order") + at_seam)
-        .groupBy(*partition)
-        .agg(
-            *(F.sum(name).alias(name) for name in counters),
-            F.max("max_delay_seconds").alias("max_delay_seconds"),
-        )
+    runs = messages.select(
+        *_PARTITION,
+        F.col("msg_offset").alias("first_offset"),
+        F.col("sent_at").alias("first_sent_at"),
+        F.col("sent_at").alias("last_sent_at"),
+        F.lit(1).alias("messages"),
+        (delay > 10).cast("int").alias("over_10s"),
+        (delay > 600).cast("int").alias("over_600s"),
+        (delay < 0).cast("int").alias("ahead"),
+        F.lit(0).alias("out_of_order"),
+        delay.alias("max_delay_seconds"),
     )
+    for offsets in (block, block**2):
+        in_blocks = runs.withColumn("block", floor_div(F.col("first_offset"), offsets))
+        runs = _join_runs(in_blocks, [*_PARTITION, "block"])
+    return _join_runs(runs, _PARTITION).select(*_PARTITION, *_COUNTERS, "max_delay_seconds")
 
 
 def reconcile_packet_topics(packets: DataFrame) -> DataFrame:
@@ -62,3 +54,20 @@ def reconcile_packet_topics(packets: DataFrame) -> DataFrame:
         F.sum(F.col("src") - matched).alias("src_only"),
         F.sum(F.col("dst") - matched).alias("dst_only"),
     )
+
+
+def _join_runs(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Make one summary of each group's runs of messages, counting the disorder at their seams."""
+    sent_before = F.lag("last_sent_at").over(Window.partitionBy(*keys).orderBy("first_offset"))
+    at_seam = F.when(F.col("first_sent_at") < sent_before, 1).otherwise(0)
+    return (
+        runs.withColumn("out_of_order", F.col("out_of_order") + at_seam)
+        .groupBy(*keys)
+        .agg(
+            *(F.sum(name).alias(name) for name in _COUNTERS),
+            F.max("max_delay_seconds").alias("max_delay_seconds"),
+            F.min("first_offset").alias("first_offset"),
+            F.min_by("first_sent_at", "first_offset").alias("first_sent_at"),
+            F.max_by("last_sent_at", "first_offset").alias("last_sent_at"),
+        )
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from wiretally.sinks.store import Store, checked_name, partitions_of, with_batch_id
 from wiretally.workspace import cached
 
-# Connections per write. Spark would open one for every task, more than a database accepts.
+# Connections at a time. Spark would open one for every task, more than a database accepts.
 _CONNECTIONS = 8
 
 
@@ -41,6 +41,14 @@ class JdbcStore(Store):
     def read(self, table: str) -> DataFrame:
         return self.spark.read.jdbc(self._url, checked_name(table), properties=self._options)
 
+    def read_partitions(self, table: str, partitions: Sequence[Row]) -> DataFrame:
+        """Ask the database for each partition separately, over several connections."""
+        conditions = [_condition(partition) for partition in partitions] or ["1 = 0"]
+        rows = self.spark.read.jdbc(
+            self._url, checked_name(table), predicates=conditions, properties=self._options
+        )
+        return rows.coalesce(int(self._options["numPartitions"]))
+
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         self._write(table, rows, "overwrite")
 
@@ -58,18 +66,9 @@ class JdbcStore(Store):
         rows.write.jdbc(self._url, checked_name(table), mode=mode, properties=self._options)
 
     def _delete(self, table: str, partitions: Sequence[Row]) -> None:
-        with self._connection() as connection:
+        with self._connection() as connection, closing(connection.createStatement()) as statement:
             for partition in partitions:
-                tests = (
-                    f'"{name}" IS NULL' if value is None else f'"{name}" = ?'
-                    for name, value in partition.asDict().items()
-                )
-                text = f"DELETE FROM {table} WHERE {' AND '.join(tests)}"
-                with closing(connection.prepareStatement(text)) as statement:
-                    values = (value for value in partition if value is not None)
-                    for position, value in enumerate(values, start=1):
-                        statement.setObject(position, value)
-                    statement.executeUpdate()
+                statement.executeUpdate(f"DELETE FROM {table} WHERE {_condition(partition)}")
 
     @contextmanager
     def _connection(self) -> Iterator[JavaObject]:
@@ -85,3 +84,12 @@ class JdbcStore(Store):
             connect = jvm.java.sql.DriverManager.getConnection
         with closing(connect(self._url, properties)) as connection:
             yield connection
+
+
+def _condition(partition: Row) -> str:
+    def test(name: str, value: int | str | None) -> str:
+        if isinstance(value, str):
+            value = "'" + value.replace("'", "''") + "'"
+        return f'"{name}" IS NULL' if value is None else f'"{name}" = {value}'
+
+    return " AND ".join(test(name, value) for name, value in partition.asDict().items())
