@@ -79,7 +79,7 @@ def train_model(flows: DataFrame, most_services: int = 500) -> PipelineModel | N
     # The metadata saves Spark ML a pass to count the classes.
     classes = {"ml_attr": {"type": "nominal", "num_vals": len(services)}}
     label = F.array_position(F.lit(services), F.col("actual")) - 1
-    known = _with_bins(flows.where(label >= 0))
+    known = _with_bins(flows.where(F.col("actual").isin(services)))
     examples = known.select("bins", label.alias("label", metadata=classes))
 
     vectors = HashingTF(inputCol="bins", outputCol="features", numFeatures=4_096)

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -48,6 +48,11 @@ def session_copy(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return copy
 
 
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Hand rows from a `session_copy` over to `spark`; their file scans keep their settings."""
+    return spark.range(0).drop("id").limit(0).unionByName(rows, allowMissingColumns=True)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the earlier values back."""

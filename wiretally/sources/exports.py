@@ -4,14 +4,13 @@ All readers return the same columns: `file_name`, `delivered_at`, the `LAYOUT_CO
 file, `line_no` (from 1, the header being line 1) and `line` (without its ending).
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wiretally.operators.lookup import lookup
-from wiretally.session import session_copy, size_setting
+from wiretally.session import in_session, session_copy
 from wiretally.sources.layout import LAYOUT_COLUMNS, with_layout
 from wiretally.workspace import checkpoint
 
@@ -29,31 +28,28 @@ def read_export_lines(
     Small files are read in one piece, which needs neither a shuffle nor a second pass. Large or
     compressed ones are read line by line, so a single huge export still uses the whole cluster.
     """
+    scan_settings = {
+        # Parsing costs far more than opening. By default a task would get only 32 tiny files.
+        "spark.sql.files.openCostInBytes": "4k",
+        # Two passes must cut the files at the same places, also if executors come or go.
+        "spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism),
+    }
+    scanning = session_copy(spark, scan_settings)
     is_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED)
     is_small = (F.col("_metadata.file_size") <= largest_whole_file) & ~is_compressed
-    files = spark.read.format("binaryFile").load(paths)
-    cores = spark.sparkContext.defaultParallelism
-    small_bytes, large_files = (
-        files.select(F.when(is_small, F.col("length")).alias("length"))
-        .coalesce(cores)
-        .agg(F.zeroifnull(F.sum("length")), F.count_if(F.isnull("length")))
-        .first()
-    )
 
-    small = files.where(is_small).select(
-        file_name_of(F.col("_metadata.file_path")).alias("file_name"),
-        F.col("modificationTime").alias("delivered_at"),
-        F.col("content").cast("string"),
+    files = scanning.read.format("binaryFile").load(paths)
+    lines = archive_lines(
+        files.where(is_small).select(
+            file_name_of(F.col("_metadata.file_path")).alias("file_name"),
+            F.col("modificationTime").alias("delivered_at"),
+            F.col("content").cast("string"),
+        )
     )
-    # Spark starts a task for every few dozen files, however tiny, and each writes its own output.
-    tasks = math.ceil(small_bytes / size_setting(spark, "spark.sql.files.maxPartitionBytes"))
-    lines = archive_lines(small.coalesce(max(cores, tasks)))
-    if not large_files:
-        return lines
-
-    # Both passes must cut the files at the same places, also if executors come or go meanwhile.
-    steady = session_copy(spark, {"spark.sql.files.minPartitionNum": str(cores)})
-    return lines.unionByName(_block_lines(steady.read.text(paths, lineSep="\n").where(~is_small)))
+    if not files.where(~is_small).isEmpty():
+        large = scanning.read.text(paths, lineSep="\n").where(~is_small)
+        lines = lines.unionByName(_block_lines(large))
+    return in_session(spark, lines)
 
 
 def archive_lines(exports: DataFrame) -> DataFrame:
