@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tests.samples import frame
@@ -45,3 +46,15 @@ def test_settings_are_put_back_after_an_error(spark):
         assert size_setting(spark, key) == 3 * 2**20
         raise ZeroDivisionError
     assert size_setting(spark, key) == 128 * 2**20
+
+
+def test_a_session_with_settings_of_the_application_can_be_copied(spark):
+    settings = {"spark.executor.memory": "3g", "spark.sql.ansi.enabled": "false", "fs.own": "kept"}
+    original = spark.newSession()
+    SparkSession(spark.sparkContext, original._jsparkSession, settings)
+    assert original.conf.get("spark.executor.memory") == "3g"
+
+    copy = session_copy(original, {"spark.sql.shuffle.partitions": "3"})
+    assert copy.conf.get("spark.sql.ansi.enabled") == "false" and copy.conf.get("fs.own") == "kept"
+    assert copy.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert original.conf.get("spark.sql.shuffle.partitions") == "8"

@@ -3,10 +3,11 @@
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
@@ -41,10 +42,12 @@ def size_setting(spark: SparkSession, key: str) -> int:
 def session_copy(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """Return a session of its own with the same SQL settings, except for those given."""
     copy = spark.newSession()
-    inherited = copy.conf.getAll
-    for key, value in {**spark.conf.getAll, **settings}.items():
-        if inherited.get(key) != value:
+    for key, value in spark.conf.getAll.items() - copy.conf.getAll.items():
+        # Spark refuses settings of the whole application, which hold for the copy anyway.
+        with suppress(AnalysisException):
             copy.conf.set(key, value)
+    for key, value in settings.items():
+        copy.conf.set(key, value)
     return copy
 
 

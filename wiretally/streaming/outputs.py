@@ -85,7 +85,8 @@ class CurrentRows:
     def _slot(self, settings: StreamSettings) -> Column:
         if "start" in self.keys:
             return period_number(F.unix_seconds("start"), settings.partition_seconds)
-        return F.pmod(F.xxhash64(*self.keys), F.lit(settings.buckets))
+        # The hash that also deals out the state, so that a task writes to few partitions.
+        return F.pmod(F.hash(*self.keys), F.lit(settings.buckets))
 
 
 @dataclass(frozen=True)

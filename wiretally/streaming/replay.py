@@ -35,5 +35,9 @@ def _fitting_settings(feed: RecordedFeed, jobs: Sequence[StreamJob]) -> StreamSe
     if sized.state_partitions > 1 and any(job.is_join for job in jobs):
         packets = union_all(decode_packets(feed.recorded(side), side) for side in SIDES)
         busy_hosts = find_busy_hosts(packets, sized.state_partitions)
-    seconds = feed.slice_seconds or DAY
-    return replace(sized, partition_seconds=seconds, buckets=feed.slices, busy_hosts=busy_hosts)
+    return replace(
+        sized,
+        partition_seconds=feed.slice_seconds or DAY,
+        buckets=sized.state_partitions,
+        busy_hosts=busy_hosts,
+    )
