@@ -4,6 +4,7 @@ import json
 import math
 import uuid
 from collections.abc import Mapping
+from itertools import count
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
@@ -42,13 +43,15 @@ class RecordedFeed(Feed):
         self._paths = dict(paths)
         self.folder = folder or scratch_folder(spark, "recording")
         self.size = sum(Location(spark, path).size() for path in self._paths.values())
-        self._position_file = Location(spark, f"{self.folder}/position.json")
-        saved = self._position_file.read_text()
-        if saved:
-            self._waiting, self._edges, self.delivered = json.loads(saved)
+        plan = Location(spark, f"{self.folder}/slices.json")
+        if saved := plan.read_text():
+            self._waiting, self._edges = json.loads(saved)
         else:
             self._waiting = f"{self.folder}/waiting-{uuid.uuid4().hex}"
-            self._edges, self.delivered = self._cut(min_slices), 0
+            self._edges = self._cut(min_slices)
+            plan.write_text(json.dumps([self._waiting, self._edges]))
+        # The last slice that was begun is released once more, so that jobs finish it.
+        self.delivered = next(number for number in count() if not self._begun(number + 1).exists())
 
     @property
     def slices(self) -> int:
@@ -82,9 +85,7 @@ class RecordedFeed(Feed):
 
     def deliver(self) -> None:
         """Release the next slice. No job may be running, or it could see a part of the slice."""
-        # Saved first: a feed that takes over after a stop releases this slice once more, so jobs
-        # finish it before they get the next.
-        self._position_file.write_text(json.dumps([self._waiting, self._edges, self.delivered]))
+        self._begun(self.delivered).make_folder()
         for side in self._paths if self._edges else ():
             waiting = Location(self.spark, f"{self._waiting}/side={side}/slice={self.delivered}")
             if waiting.exists():
@@ -92,6 +93,9 @@ class RecordedFeed(Feed):
                 waiting.move_to(Location(self.spark, released))
         self.delivered += 1
 
+    def _begun(self, number: int) -> Location:
+        return Location(self.spark, f"{self.folder}/begun/{number}")
+
     def _cut(self, min_slices: int) -> list[float]:
         """Write slices with about equally many messages and return their edges, if it takes any."""
         slice_bytes = SLICE_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism

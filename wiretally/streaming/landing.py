@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wiretally.batch.append import LOADED_FILES, add_delivery, read_delivery
-from wiretally.files import literal_pattern
+from wiretally.files import Location, literal_pattern
 from wiretally.session import session_copy
 from wiretally.sinks import Store
 from wiretally.sources.exports import file_name_of, read_export_lines
@@ -35,6 +35,8 @@ def watch_landing_folder(
     the query ends once the files that were waiting are loaded.
     """
     checkpoint = f"{progress_dir}/{LOADED_FILES}/checkpoint"
+    if store.exists(LOADED_FILES) and not Location(spark, checkpoint).exists():
+        raise ValueError(f"Files have been loaded, but {progress_dir} has no progress for them")
     # Spark would otherwise start a task for every single path that a micro-batch names.
     listing = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
     session = session_copy(spark, {listing: str(spark.sparkContext.defaultParallelism)})

@@ -33,6 +33,7 @@ class Appended:
     """Every row is final and is added once."""
 
     mode = "append"
+    partition_by = ("batch_id",)
 
     def write(self, target: Target, rows: DataFrame, batch_id: int) -> None:
         target.store.replace_batch(target.table, rows, batch_id)
@@ -62,6 +63,7 @@ class CurrentRows:
 
     keys: Sequence[str]
     mode = "update"
+    partition_by = ("slot",)
 
     def write(self, target: Target, rows: DataFrame, batch_id: int) -> None:
         slot = self._slot(target.settings)
@@ -70,16 +72,19 @@ class CurrentRows:
         def merge(stored: DataFrame, changed: DataFrame) -> DataFrame:
             return self._merge(stored, changed, batch_id).withColumn("slot", slot)
 
-        upsert(target.store, target.table, changes, ["slot"], merge, f"{target.folder}/staging")
+        staging_dir = f"{target.folder}/staging"
+        upsert(target.store, target.table, changes, self.partition_by, merge, staging_dir)
 
     def result(self, stored: DataFrame) -> DataFrame:
         """Return the job's result from the rows of its table."""
         return stored.drop("batch_id", "slot")
 
     def _changes(self, rows: DataFrame) -> DataFrame:
+        """Return what a micro-batch contributes to the table."""
         return rows
 
     def _merge(self, stored: DataFrame, changes: DataFrame, batch_id: int) -> DataFrame:
+        """Return the new content of the partitions that the changes fall into."""
         return null_safe_join(stored, changes, self.keys, "left_anti").unionByName(changes)
 
     def _slot(self, settings: StreamSettings) -> Column:

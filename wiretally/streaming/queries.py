@@ -2,7 +2,8 @@
 
 Each function runs its job until the input is used up and returns the result as read back from
 `store`, by default a scratch store. Given a `progress_dir` of its own, a function that was stopped
-goes on from there when it is called again with the same arguments.
+goes on from there when it is called again with the same arguments. Without earlier progress, the
+jobs on packets replace their tables.
 """
 
 import logging
@@ -172,7 +173,7 @@ def run_stream_jobs(
 ) -> DataFrame:
     """Run the five standing jobs with at least one stop and restart; count their final rows."""
     feed = recorded_feed(spark, data_dir, min_slices=2, folder=progress_dir)
-    runner = replay(feed, jobs.STANDING_JOBS, store or scratch_store(spark))
+    runner = replay(feed, jobs.STANDING_JOBS, store or scratch_store(spark), replace_tables=True)
     return row_counts({job.table: runner.result(job) for job in jobs.STANDING_JOBS})
 
 
@@ -186,8 +187,8 @@ def stream_wall_clock_windows(
     """
     feed = FolderFeed(spark, scratch_folder(spark, "topics"))
     settings = StreamSettings.sized_for(spark, Location(spark, topic_path(data_dir, "src")).size())
-    progress_dir = scratch_folder(spark, "progress")
-    runner = StreamRunner(feed, store or scratch_store(spark), progress_dir, settings)
+    store, progress_dir = store or scratch_store(spark), scratch_folder(spark, "progress")
+    runner = StreamRunner(feed, store, progress_dir, settings, replace_tables=True)
     feed.publish("src", recorded_messages(spark, data_dir, "src"))
     runner.run(jobs.WINDOW_JOBS, time_limit=math.inf, until_idle=True)
     return union_all(
@@ -217,4 +218,5 @@ def _play(
 ) -> DataFrame:
     """Play the recording through the jobs and return the result of the first."""
     feed = recorded_feed(spark, data_dir, jobs.sides_of(chosen), folder=progress_dir)
-    return replay(feed, chosen, store or scratch_store(spark)).result(chosen[0])
+    runner = replay(feed, chosen, store or scratch_store(spark), replace_tables=True)
+    return runner.result(chosen[0])

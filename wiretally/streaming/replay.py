@@ -16,13 +16,16 @@ from wiretally.streaming.runner import StreamRunner
 from wiretally.streaming.settings import StreamSettings
 
 
-def replay(feed: RecordedFeed, jobs: Sequence[StreamJob], store: Store | None) -> StreamRunner:
+def replay(
+    feed: RecordedFeed, jobs: Sequence[StreamJob], store: Store | None, replace_tables: bool = False
+) -> StreamRunner:
     """Play a whole recording through the jobs and return the runner that has their results.
 
     The jobs use the same code and state as when live. They stop after each slice and resume
     for the next from their progress, which is kept in the folder of the feed.
     """
-    runner = StreamRunner(feed, store, f"{feed.folder}/jobs", _fitting_settings(feed, jobs))
+    settings = _fitting_settings(feed, jobs)
+    runner = StreamRunner(feed, store, f"{feed.folder}/jobs", settings, replace_tables)
     while feed.delivered < feed.slices:
         feed.deliver()
         runner.run(jobs, time_limit=math.inf, until_idle=True)

@@ -49,13 +49,16 @@ class StreamRunner:
     """Runs jobs side by side, from a feed into a store, or to the console if `store` is None.
 
     Each job keeps its progress in a folder of its own under `progress_dir`, which all executors
-    must share, and continues from there when it is started again.
+    must share, and continues from there when it is started again. A job without progress numbers
+    its batches from 0 and cannot add to a table of another run. It refuses such a table, or
+    empties it if `replace_tables` is set.
     """
 
     feed: Feed
     store: Store | None
     progress_dir: str
     settings: StreamSettings = field(default_factory=StreamSettings)
+    replace_tables: bool = False
 
     def run(
         self,
@@ -85,7 +88,7 @@ class StreamRunner:
     def _start(self, job: StreamJob, until_idle: bool) -> StreamingQuery:
         spark = self.feed.spark
         folder = f"{self.progress_dir}/{job.table}"
-        settings = self.settings.pinned(spark, folder)
+        settings = StreamSettings.load(spark, folder) or self._begin(job, folder)
         writer = job.rows(Topics(self.feed, settings, job)).writeStream.outputMode(job.output.mode)
         if until_idle:
             writer = writer.trigger(availableNow=True)
@@ -96,20 +99,21 @@ class StreamRunner:
         else:
             target = Target(self.store, job.table, folder, settings)
             writer = writer.foreachBatch(partial(job.output.write, target))
-
-        preferred = _MOUNTED_PROGRESS if Location(spark, folder).is_mounted() else {}
-        if settings.state_on_disk:
-            # A log of changes makes each commit quicker and the next start slower.
-            preferred = {**preferred, **_STATE_ON_DISK, _CHANGELOG: str(not until_idle)}
-        conf = {key: spark.conf.get(key, value) for key, value in preferred.items()}
-        conf["spark.sql.streaming.noDataMicroBatches.enabled"] = str(job.waits_for_silence)
-        conf["spark.sql.streaming.multipleWatermarkPolicy"] = "min"
-        if settings.state_partitions:
-            conf["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
         # A query takes a copy of the session's settings when it starts.
-        with session_settings(spark, conf):
+        with session_settings(spark, _query_settings(spark, job, settings, folder, until_idle)):
             return writer.start(checkpointLocation=f"{folder}/checkpoint")
 
+    def _begin(self, job: StreamJob, folder: str) -> StreamSettings:
+        """Prepare a job's first start, and return the settings that it keeps from now on."""
+        spark = self.feed.spark
+        if self.store and self.store.exists(job.table):
+            if not self.replace_tables:
+                raise ValueError(f"Table {job.table} exists, but {folder} has no progress for it")
+            nothing = spark.createDataFrame([], self.store.read(job.table).schema)
+            self.store.replace(job.table, nothing, job.output.partition_by)
+        self.settings.save(spark, folder)
+        return self.settings
+
 
 def run_for(
     spark: SparkSession,
@@ -127,6 +131,22 @@ def run_for(
     run_together(spark, partial(_stop_between_batches, deadline=deadline + grace), running)
 
 
+def _query_settings(
+    spark: SparkSession, job: StreamJob, settings: StreamSettings, folder: str, until_idle: bool
+) -> dict[str, str]:
+    """Return the SQL settings that a job needs, and those it prefers unless the session differs."""
+    preferred = _MOUNTED_PROGRESS if Location(spark, folder).is_mounted() else {}
+    if settings.state_on_disk:
+        # A log of changes makes each commit quicker and the next start slower.
+        preferred = {**preferred, **_STATE_ON_DISK, _CHANGELOG: str(not until_idle)}
+    conf = {key: spark.conf.get(key, value) for key, value in preferred.items()}
+    conf["spark.sql.streaming.noDataMicroBatches.enabled"] = str(job.waits_for_silence)
+    conf["spark.sql.streaming.multipleWatermarkPolicy"] = "min"
+    if settings.state_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
+    return conf
+
+
 def _stop_between_batches(query: StreamingQuery, deadline: float) -> None:
     while not query.awaitTermination(_POLL_SECONDS) and query.status["message"] == _IN_BATCH:
         if time.monotonic() >= deadline:

@@ -50,11 +50,11 @@ class StreamSettings:
         fits_heap = input_bytes * _HEAP_PER_BYTE <= heap
         return cls(state_partitions=max(1, tasks), state_on_disk=not fits_heap)
 
-    def pinned(self, spark: SparkSession, folder: str) -> "StreamSettings":
-        """Return the settings saved in a job's folder, saving these if there are none yet."""
-        file = Location(spark, f"{folder}/settings.json")
-        saved = file.read_text()
-        if saved:
-            return StreamSettings(**json.loads(saved))
-        file.write_text(json.dumps(asdict(self)))
-        return self
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "StreamSettings | None":
+        """Return the settings saved in a job's folder; None if the job has never been started."""
+        saved = Location(spark, f"{folder}/settings.json").read_text()
+        return cls(**json.loads(saved)) if saved else None
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        Location(spark, f"{folder}/settings.json").write_text(json.dumps(asdict(self)))
