@@ -32,7 +32,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    # As on a cluster, a task that fails gets another attempt.
+    session = SparkSession.builder.master("local[*, 2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
