@@ -7,15 +7,15 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-import wiretally
+_TRAFFIC_PACKAGES = ("wiretally.batch", "wiretally.plans", "wiretally.streaming")
 
 
 def dataset_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Return the public functions of all `queries` modules by name."""
-    modules = pkgutil.walk_packages(wiretally.__path__, f"{wiretally.__name__}.")
+    """Return the public functions of the `queries` modules on network traffic, by name."""
     return {
         name: function
-        for module in modules
+        for package in _TRAFFIC_PACKAGES
+        for module in pkgutil.walk_packages(import_module(package).__path__, f"{package}.")
         if module.name.endswith(".queries")
         for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
         if function.__module__ == module.name and not name.startswith("_")
