@@ -20,10 +20,10 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
-def is_run_start(*columns: np.ndarray) -> np.ndarray:
-    """Mark the rows that differ from the row before in any column, and the first row."""
-    marks = np.ones(len(columns[0]), bool)
-    marks[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+def is_run_start(values: np.ndarray) -> np.ndarray:
+    """Mark the first value and those that differ from the one before."""
+    marks = np.ones(len(values), bool)
+    marks[1:] = values[1:] != values[:-1]
     return marks
 
 

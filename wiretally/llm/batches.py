@@ -39,14 +39,17 @@ def pieces(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def map_texts(
-    docs: DataFrame, kernel: Callable[[pa.RecordBatch], Columns], schema: str
+    docs: DataFrame,
+    kernel: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+    piece_size: int = PIECE_BYTES,
 ) -> DataFrame:
     """Turn pieces of whole rows, sized by their `text`, into the columns that `kernel` returns."""
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(_lengths(batch["text"]), PIECE_BYTES):
+            for piece in pieces(_lengths(batch["text"]), piece_size):
                 yield pa.RecordBatch.from_pydict(kernel(batch[piece]), arrow_schema)
 
     return docs.mapInArrow(run, schema)
@@ -58,7 +61,10 @@ def map_column(
     result_type: str,
     piece_size: int = PIECE_BYTES,
 ) -> Column:
-    """Apply `kernel` to pieces of a column of texts or arrays; it returns one value per row."""
+    """Apply `kernel` to pieces of a column; it returns one value per row.
+
+    The column holds texts, arrays, or structs whose first field is one of these.
+    """
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -99,5 +105,7 @@ def map_groups(
 
 
 def _lengths(values: pa.Array) -> np.ndarray:
+    if pa.types.is_struct(values.type):
+        return _lengths(values.field(0))
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
     return measure(values).fill_null(0).to_numpy()

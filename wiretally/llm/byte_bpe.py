@@ -6,20 +6,19 @@ nearly linear in the bytes, even for a pre-token of megabytes, and nothing is sh
 """
 
 import base64
+import hashlib
 import os
-from array import array
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 
-from wiretally.llm.arrays import listed, offsets_of
-from wiretally.llm.batches import map_column
+from wiretally.llm.arrays import listed, offsets_of, packed
+from wiretally.llm.batches import Columns, map_column, map_texts
+from wiretally.llm.corpus import id_and_text
 from wiretally.llm.rank_queue import RankQueue
 
 # The public pattern by which the 50k byte-level vocabularies cut a text into pre-tokens.
@@ -27,16 +26,17 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
 # Larger pieces share more pre-tokens and more visits to each bucket.
-_PIECE_BYTES = 12 << 20
+_PIECE_BYTES = 9 << 20
+# White space beyond ASCII begins with one of four bytes in UTF-8.
+_STARTS_VISIBLE = bytes(byte > 32 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256))
 
 
 class ByteBpe:
     """A vocabulary in which a token's id is also its merge rank."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: Mapping[bytes, int]):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
-        self._pattern = pattern
         # Stands for the border between pre-tokens, and for the rank of a pair that cannot merge.
         self._none = max(ranks.values()) + 1
         spellings = {rank: token for token, rank in ranks.items()}
@@ -52,23 +52,23 @@ class ByteBpe:
         self._pairs, self._pair_ranks = np.array([*sorted(merges), beyond_all]).T.copy()
 
     @classmethod
-    def load(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> "ByteBpe":
+    def load(cls, path: str | None = None) -> "ByteBpe":
         """Read a rank file; by default the 50k vocabulary in the folder `TOKENIZER_DIR`."""
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_RANK_FILE)
         with open(path, "rb") as lines:
             entries = filter(None, map(bytes.split, lines))
-            return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
+            return cls({base64.b64decode(token): int(rank) for token, rank in entries})
 
     def encode_batch(self, texts: pa.Array) -> pa.Array:
-        split = regex.compile(self._pattern).findall
-        numbers = defaultdict(count().__next__)
-        sequence, text_offsets = array("i"), [0]
-        for text in texts:
-            sequence.extend(map(numbers.__getitem__, split(text.as_py() or "")))
-            text_offsets.append(len(sequence))
-        encoded = self._merge([pre_token.encode() for pre_token in numbers])
-        in_order = encoded.take(np.frombuffer(sequence, np.int32))
-        return listed(in_order.values, in_order.offsets.to_numpy()[text_offsets])
+        """Split each different chunk once, and merge each different pre-token once."""
+        chunks, text_offsets = _chunks(texts)
+        split = regex.compile(SPLIT_PATTERN).findall
+        spellings = chunks.dictionary.to_numpy(zero_copy_only=False)
+        split_chunks = pa.array(map(split, spellings), pa.list_(pa.string()))
+        pre_tokens = split_chunks.values.dictionary_encode()
+        encoded = self._merge(pre_tokens.dictionary.cast(pa.binary()).to_numpy(False))
+        encoded = _concatenate(encoded.take(pre_tokens.indices), split_chunks.offsets.to_numpy())
+        return _concatenate(encoded.take(chunks.indices), text_offsets)
 
     def decode_batch(self, ids: pa.Array) -> pa.Array:
         lengths = pc.list_value_length(ids).fill_null(0).to_numpy()
@@ -143,6 +143,49 @@ def decode(ids: Column, vocabulary: ByteBpe) -> Column:
     return map_column(ids, vocabulary.decode_batch, "binary")
 
 
+def round_trips(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
+    """Encode and decode every row; return `doc_id`, `n_tokens` and SHA-256 digests of both forms.
+
+    Ids are digested as little-endian 32-bit numbers. A null text counts as empty.
+    """
+
+    def digests(batch: pa.RecordBatch) -> Columns:
+        ids = vocabulary.encode_batch(batch["text"])
+        rows = np.split(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()[1:-1])
+        decoded = vocabulary.decode_batch(ids).to_pylist()
+        return {
+            "doc_id": batch["doc_id"],
+            "n_tokens": [len(row) for row in rows],
+            "ids_sha256": [hashlib.sha256(row).hexdigest() for row in rows],
+            "decoded_sha256": [hashlib.sha256(text).hexdigest() for text in decoded],
+        }
+
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return map_texts(id_and_text(docs), digests, schema, _PIECE_BYTES)
+
+
+def _chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Cut texts before each blank that precedes a visible character, where no pre-token spans.
+
+    Returns the chunks, and the position among them at which each text begins.
+    """
+    encoded = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    data, bounds = b"".join(encoded), offsets_of([len(text) for text in encoded])
+    codes = np.frombuffer(data, np.uint8)
+    starts_visible = np.frombuffer(data.translate(_STARTS_VISIBLE), bool)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[:-2] = (codes[:-1] == ord(" ")) & starts_visible[1:]
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    chunks = packed(codes, cuts).view(pa.large_string())
+    return chunks.dictionary_encode(), cuts.searchsorted(bounds)
+
+
+def _concatenate(lists: pa.Array, offsets: np.ndarray) -> pa.Array:
+    """Join the lists from each offset to the next into one."""
+    return listed(lists.values, lists.offsets.to_numpy()[offsets])
+
+
 def _without_overlaps(positions: np.ndarray, following: np.ndarray) -> np.ndarray:
     """Of pairs that overlap in a row, as in `aaaa`, keep the first, the third and so on."""
     overlaps = following[positions[:-1]] == positions[1:]

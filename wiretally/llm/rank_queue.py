@@ -1,9 +1,9 @@
-"""A priority queue over a fixed range of ranks, in which both operations take constant time."""
-
-from array import array
+"""A priority queue over a fixed range of ranks, which finds the lowest in constant time."""
 
 import numpy as np
 
+from wiretally.llm.arrays import is_run_start
+
 _WORD_BITS = 64
 
 
@@ -15,7 +15,7 @@ class RankQueue:
     """
 
     def __init__(self, ranks: int):
-        self._buckets: dict[int, array] = {}
+        self._buckets: dict[int, bytearray] = {}
         self._levels: list[list[int]] = []
         while ranks > 1 or not self._levels:
             ranks = -(-ranks // _WORD_BITS)
@@ -25,12 +25,17 @@ class RankQueue:
         return self._levels[-1][0] != 0
 
     def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
-        buckets = self._buckets
-        for rank, position in zip(memoryview(ranks), memoryview(positions)):
-            if rank not in buckets:
-                buckets[rank] = array("i")
+        """Add each position, a number below 2^31, to the bucket of its rank."""
+        if not len(ranks):
+            return
+        entries = np.sort(ranks.astype(np.int64) << 32 | positions)
+        ranks, positions = entries >> 32, entries.astype(np.int32)
+        starts = np.flatnonzero(is_run_start(ranks)).tolist()
+        for rank, start, stop in zip(ranks[starts].tolist(), starts, [*starts[1:], None]):
+            if rank not in self._buckets:
+                self._buckets[rank] = bytearray()
                 self._mark(rank)
-            buckets[rank].append(position)
+            self._buckets[rank] += positions[start:stop].tobytes()
 
     def pop(self) -> tuple[int, np.ndarray]:
         """Empty the bucket of the lowest rank; return that rank and its positions, ascending."""
@@ -39,7 +44,7 @@ class RankQueue:
             word = level[rank]
             rank = rank * _WORD_BITS + (word & -word).bit_length() - 1
         self._unmark(rank)
-        return rank, np.sort(np.array(self._buckets.pop(rank), np.int64))
+        return rank, np.sort(np.frombuffer(self._buckets.pop(rank), np.int32)).astype(np.int64)
 
     def _mark(self, index: int) -> None:
         for level in self._levels:
