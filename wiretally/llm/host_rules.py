@@ -15,6 +15,7 @@ from wiretally.llm import text_columns as text
 from wiretally.operators.lookup import KeyedRows
 from wiretally.workspace import scratch_table, stage
 
+_WINDOW = 3
 # The prior counts for at least one document and at most a thousand.
 _WEAKEST_PRIOR, _STRONGEST_PRIOR = 1.0, 1_000.0
 
@@ -39,7 +40,6 @@ def default_rules() -> dict[str, Column]:
         "many_symbols": 4 * F.col("n_symbols") > words,
         "repeated_lines": 2 * F.col("n_dup_lines") > F.col("n_lines"),
         "odd_word_length": ~F.col("word_chars").between(2 * words, 20 * words),
-        "shouting": 2 * F.col("n_capitals") > F.col("word_chars"),
     }
 
 
@@ -49,24 +49,23 @@ def host_of(origin: Column) -> Column:
     return F.nullif(F.regexp_extract(F.lower(F.trim(origin)), host, 1), F.lit(""))
 
 
-def text_counts(body: Column) -> Column:
-    """Return a struct of the counts that the rules look at; all are 0 for a null text."""
-    body = text.or_empty(body)
-
-    def counts(words: Column, lines: Column) -> Column:
-        values = {
-            "n_words": F.size(words),
-            "word_chars": text.count_characters(words),
-            "n_symbols": text.count_matches(body, "[#*$%&|<>]"),
-            "n_dup_lines": text.count_repeats(lines),
-            "n_repeat_words": text.count_words_in_repeated_windows(words, 3),
-            "n_lines": F.size(lines),
-            "n_capitals": text.count_matches(body, r"\p{Lu}"),
-        }
-        return F.struct(*(value.cast("long").alias(name) for name, value in values.items()))
-
-    parts = F.array(text.words_of(body), text.lines_of(body))
-    return text.bind(parts, lambda both: counts(both[0], both[1]))
+def text_counts(docs: DataFrame) -> DataFrame:
+    """Turn `doc_id`, `host` and `text` into the first two and the counts that rules look at."""
+    body, words, lines = text.or_empty("text"), F.col("words"), F.col("lines")
+    counts = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.concat_ws("", words)),
+        "n_symbols": F.col("symbols"),
+        "n_dup_lines": text.count_repeats(lines),
+        "n_repeat_words": text.count_words_in_repeated_windows(words, F.col("keys"), _WINDOW),
+        "n_lines": F.size(lines),
+    }
+    return (
+        docs.withColumns({"words": text.words_of(body), "lines": text.lines_of(body)})
+        .withColumn("symbols", F.regexp_count(body, F.lit("[#*$%&|<>]")))
+        .withColumn("keys", text.window_keys(words, _WINDOW))
+        .select("doc_id", "host", *(n.cast("long").alias(name) for name, n in counts.items()))
+    )
 
 
 def judge_documents(
@@ -87,11 +86,7 @@ def judge_documents(
     """
     rules = default_rules() if rules is None else rules
     broken = F.array(*(F.when(fails, name) for name, fails in rules.items()))
-    counted = docs.select(
-        "doc_id",
-        host_of(F.col(origin)).alias("host"),
-        F.inline(F.array(text_counts(F.col("text")))),
-    )
+    counted = text_counts(docs.select("doc_id", host_of(F.col(origin)).alias("host"), "text"))
     checked = scratch_table(counted).withColumn("failed_rules", F.array_compact(broken))
     verdicts = stage(host_verdicts(checked, max_failure_rate), as_table=True)
     kept = (F.size("failed_rules") == 0) & ~F.col("host_rejected").eqNullSafe(True)

@@ -28,27 +28,42 @@ def lines_of(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(_NOT_BLANK))
 
 
-def count_matches(text: Column, pattern: str) -> Column:
-    return F.regexp_count(text, F.lit(pattern))
+def count_repeats(items: Column) -> Column:
+    """Count the items that equal an earlier one."""
+    return bind(items, lambda all_: F.size(all_) - F.size(F.array_distinct(all_)))
 
 
-def count_characters(words: Column) -> Column:
-    return F.length(F.concat_ws("", words))
+def window_keys(words: Column, width: int) -> Column:
+    """Return for every run of `width` words a 32-bit hash above its start, in ascending order.
 
+    Give the result a column of its own: Spark then sorts it as plain numbers.
+    """
 
-def count_repeats(items: Column) -> Column:
-    """Count the items that equal an earlier one."""
-    return bind(items, lambda all_: F.size(all_) - F.size(F.array_distinct(all_)))
+    def key(first: Column, start: Column) -> Column:
+        content = F.xxhash64(first, *(words[start + shift] for shift in range(1, width)))
+        return F.shiftleft(content, 32).bitwiseOR(start.cast("long"))
+
+    runs = F.greatest(F.size(words) - (width - 1), F.lit(0))
+    return F.sort_array(F.transform(F.slice(words, 1, runs), key))
 
 
-def count_words_in_repeated_windows(words: Column, width: int) -> Column:
+def count_words_in_repeated_windows(words: Column, keys: Column, width: int) -> Column:
     """Count the words inside any run of `width` words that occurs twice or more.
 
-    Sorting the runs by their 64-bit hash puts equal ones side by side.
+    `keys` come from `window_keys`. The few runs that share a hash are then compared by words.
     """
 
-    def window(start: Column) -> Column:
-        content = F.xxhash64(*(words[start + shift] for shift in range(width)))
+    def suspects(next_keys: Column) -> Column:
+        def same_hash(at: Column) -> Column:
+            return F.shiftright(keys[at].bitwiseXOR(next_keys[at]), 32) == 0
+
+        ties = F.filter(F.sequence(F.lit(0), F.size(keys) - 2), same_hash)
+        tied_keys = F.flatten(F.transform(ties, lambda at: F.array(keys[at], next_keys[at])))
+        starts = F.transform(tied_keys, lambda key: key.bitwiseAND(0x7FFFFFFF).cast("int"))
+        return F.array_distinct(starts)
+
+    def spelled(start: Column) -> Column:
+        content = F.concat_ws(" ", *(words[start + shift] for shift in range(width)))
         return F.struct(content.alias("content"), start.alias("start"))
 
     def repeated(windows: Column) -> Column:
@@ -58,8 +73,7 @@ def count_words_in_repeated_windows(words: Column, width: int) -> Column:
 
         return F.filter(windows, equals_neighbour)["start"]
 
-    every_start = F.sequence(F.lit(0), F.size(words) - width)
-    starts = bind(F.sort_array(F.transform(every_start, window)), repeated)
+    candidates = bind(F.slice(keys, 2, F.size(keys)), suspects)
+    starts = bind(F.sort_array(F.transform(candidates, spelled)), repeated)
     covered = F.transform(starts, lambda start: F.array(*(start + i for i in range(width))))
-    count = F.size(F.array_distinct(F.flatten(covered)))
-    return F.when(F.size(words) > width, count).otherwise(0)
+    return F.when(F.size(keys) > 1, F.size(F.array_distinct(F.flatten(covered)))).otherwise(0)
