@@ -1,57 +1,45 @@
 """A quality classifier made of rules over text statistics.
 
-It is fitted on a bounded sample of labelled documents. Scoring is a plain Spark expression that
-computes only the statistics its rules mention, with no shuffle and no Python.
+It is fitted on a bounded sample of labelled documents. Scoring takes one pass with no shuffle:
+array code measures each text, and the rules run on the measures as a Spark expression.
 """
 
-from collections.abc import Callable, Collection
+import string
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wiretally.llm import text_columns as text
+from wiretally.llm.arrays import count_pairs, is_run_start
+from wiretally.llm.batches import map_column
 from wiretally.llm.corpus import labelled_texts
 from wiretally.llm.rule_ensemble import RuleEnsemble, fit_rules
-
-
-def _share(part: Column, whole: Column) -> Column:
-    return part / F.greatest(whole, F.lit(1))
-
-
-def _character_share(pattern: str) -> Callable[[Column, Column], Column]:
-    """Twenty characters are added, so that a few marks in a tiny text are no large share."""
-    return lambda body, _: text.count_matches(body, pattern) / (F.length(body) + 20)
-
-
-def _stutters(words: Column) -> Column:
-    return F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1)))
-
-
-# Each statistic is a function of the text and its words.
-STATISTICS: dict[str, Callable[[Column, Column], Column]] = {
-    "words": lambda _, words: F.size(words),
-    "word_length": lambda _, words: _share(text.count_characters(words), F.size(words)),
-    "repeated_word_share": lambda _, words: _share(text.count_repeats(words), F.size(words)),
-    "stutter_share": lambda _, words: _stutters(words) / (F.size(words) + 5),
-    "repeated_line_share": lambda body, _: text.bind(
-        text.lines_of(body), lambda lines: _share(text.count_repeats(lines), F.size(lines))
-    ),
-    "capital_share": _character_share(r"\p{Lu}"),
-    "digit_share": _character_share("[0-9]"),
-    "symbol_share": _character_share(r"[#*$%&|<>{}=~^\\]"),
-    "punctuation_share": _character_share("[.,;:]"),
-    "exclamation_share": _character_share("[!?]"),
+from wiretally.llm.text_columns import bind, or_empty
+from wiretally.llm.words import split_words
+
+_CHARACTER_CLASSES = {
+    "capital_share": string.ascii_uppercase,
+    "digit_share": string.digits,
+    "symbol_share": "#*$%&|<>{}=~^\\",
+    "punctuation_share": ".,;:",
+    "exclamation_share": "!?",
 }
+STATISTICS = (
+    "words",
+    "word_length",
+    "repeated_word_share",
+    "stutter_share",
+    "repeated_line_share",
+    *_CHARACTER_CLASSES,
+)
+# Shares are taken as if the text had these more, so that a tiny text has no extreme ones.
+_EXTRA_BYTES, _EXTRA_WORDS = 30, 5
 
 
-def text_statistics(body: Column, names: Collection[str] = STATISTICS) -> Column:
-    """Return a struct of statistics of the whole text; all are 0 for a null or empty one."""
-    body = text.or_empty(body)
-
-    def statistics(words: Column) -> Column:
-        return F.struct(*(STATISTICS[n](body, words).cast("double").alias(n) for n in names))
-
-    return text.bind(text.words_of(body), statistics)
+def text_statistics(text: Column) -> Column:
+    """Return a struct of the `STATISTICS` of a whole text; all are 0 for a null or empty one."""
+    return map_column(or_empty(text), _measure, ", ".join(f"{n} double" for n in STATISTICS))
 
 
 def train_quality_rules(
@@ -59,12 +47,13 @@ def train_quality_rules(
 ) -> RuleEnsemble:
     """Learn rules from at most `max_examples` documents that have a row in `labels`.
 
-    Only the statistics of those texts reach the application's own process. Null labels are
-    ignored and repeated ids count once. Without any example every text scores 0.5.
+    Only the statistics of those texts are collected. Null labels are ignored and repeated ids
+    count once. Without any example every text scores 0.5.
     """
     examples = (
         labelled_texts(docs, labels, label, max_examples)
-        .select("doc_id", "label", F.inline(F.array(text_statistics(F.col("text")))))
+        .select("doc_id", "label", text_statistics(F.col("text")).alias("statistics"))
+        .select("doc_id", "label", "statistics.*")
         .toArrow()
         .sort_by("doc_id")
     )
@@ -72,9 +61,37 @@ def train_quality_rules(
     return fit_rules(features, examples["label"].to_numpy())
 
 
-def quality_score(body: Column, rules: RuleEnsemble) -> Column:
+def quality_score(text: Column, rules: RuleEnsemble) -> Column:
     """Return the chance that a text is good; a null text scores like an empty one.
 
     The score depends on the text alone, so repeated rows score alike and no other column matters.
     """
-    return text.bind(text_statistics(body, sorted(rules.features())), rules.probability)
+    return bind(text_statistics(text), rules.probability)
+
+
+def _measure(texts: pa.Array) -> pa.Array:
+    words = split_words(texts)
+    rows, counts = words.rows(), words.counts()
+    encoded = texts.cast(pa.large_binary()).to_pylist()
+    histograms = np.array([np.bincount(np.frombuffer(t, np.uint8), minlength=256) for t in encoded])
+
+    def per_text(owners: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+        return np.bincount(owners, weights, len(texts))
+
+    different = per_text(count_pairs(rows, words.ids)[0])
+    stutters = per_text(rows[~(is_run_start(words.ids) | is_run_start(rows))])
+    sizes = histograms.sum(axis=1) + _EXTRA_BYTES
+    values = [
+        counts.astype(float),
+        per_text(rows, words.ends - words.starts) / np.maximum(counts, 1),
+        (counts - different) / (counts + _EXTRA_WORDS),
+        stutters / (counts + _EXTRA_WORDS),
+        np.array([_repeated_line_share(text) for text in encoded]),
+        *(histograms[:, list(c.encode())].sum(axis=1) / sizes for c in _CHARACTER_CLASSES.values()),
+    ]
+    return pa.StructArray.from_arrays(values, STATISTICS)
+
+
+def _repeated_line_share(text: bytes) -> float:
+    lines = list(filter(bytes.strip, text.split(b"\n")))
+    return (len(lines) - len(set(lines))) / max(len(lines), 1)

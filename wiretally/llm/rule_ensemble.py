@@ -51,9 +51,6 @@ class RuleEnsemble:
     intercept: float
     weights: Mapping[Rule, float]
 
-    def features(self) -> set[str]:
-        return {condition.feature for rule in self.weights for condition in rule.conditions}
-
     def probability(self, features: Column) -> Column:
         """Compile the rules into the chance of label 1, given a struct of the features."""
         votes = (F.when(rule.holds(features), w).otherwise(0.0) for rule, w in self.weights.items())
