@@ -1,18 +1,17 @@
 """Each operator with its production settings, applied to the tables of a corpus folder."""
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiretally.llm import byte_bpe, host_rules, sharding
-from wiretally.llm.batches import map_column
 from wiretally.llm.corpus import in_fold, read_table
+from wiretally.llm.decontamination import find_leaks
 from wiretally.llm.quality_classifier import quality_score, train_quality_rules
+from wiretally.llm.toxicity import toxicity, train_toxicity
 from wiretally.workspace import scratch_folder
 
 MIN_QUALITY = 0.3
+MIN_TOXICITY = 0.7
 SHARDS = 64
 
 
@@ -47,20 +46,36 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
 
 
-def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode and decode every document, and return digests of its ids and decoded bytes."""
-    vocabulary, ids = byte_bpe.ByteBpe.load(), F.col("ids")
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the toxicity of every document and list its passages; a third is held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(1, 3)
+    model = train_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    verdict = toxicity(F.col("text"), model)
+    return docs.select("doc_id", verdict.alias("verdict")).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "verdict.score",
+        (F.col("verdict.score") >= MIN_TOXICITY).cast("int").alias("predicted"),
+        "verdict.evidence",
+        "verdict.passages",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document whether items of the benchmark leak into it, and which."""
+    leaks = find_leaks(F.col("text"), read_table(spark, data_dir, "benchmark"))
     return (
         read_table(spark, data_dir, "documents")
-        .select("doc_id", byte_bpe.encode(F.col("text"), vocabulary).alias("ids"))
+        .select("doc_id", leaks.alias("leaks"))
         .select(
             "doc_id",
-            F.size(ids).cast("long").alias("n_tokens"),
-            map_column(ids, _id_digests, "string").alias("ids_sha256"),
-            F.sha2(byte_bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
+            (F.size("leaks") > 0).alias("contaminated"),
+            F.size("leaks").alias("n_items"),
+            "leaks",
         )
     )
 
 
-def _id_digests(ids: pa.Array) -> list[str]:
-    return [hashlib.sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in ids]
+def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode every document, and return digests of its ids and decoded bytes."""
+    return byte_bpe.round_trips(read_table(spark, data_dir, "documents"), byte_bpe.ByteBpe.load())
