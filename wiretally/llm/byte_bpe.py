@@ -66,7 +66,7 @@ class ByteBpe:
         spellings = chunks.dictionary.to_numpy(zero_copy_only=False)
         split_chunks = pa.array(map(split, spellings), pa.list_(pa.string()))
         pre_tokens = split_chunks.values.dictionary_encode()
-        encoded = self._merge(pre_tokens.dictionary.cast(pa.binary()).to_numpy(False))
+        encoded = self._encode_pre_tokens(pre_tokens.dictionary.cast(pa.binary()))
         encoded = _concatenate(encoded.take(pre_tokens.indices), split_chunks.offsets.to_numpy())
         return _concatenate(encoded.take(chunks.indices), text_offsets)
 
@@ -77,6 +77,13 @@ class ByteBpe:
         spellings = self._spellings.take(pc.if_else(known, tokens, None))
         return pc.binary_join(listed(spellings, offsets_of(lengths)), b"")
 
+    def _encode_pre_tokens(self, pre_tokens: pa.Array) -> pa.Array:
+        """A pre-token that is a token stays whole, even if no merges would lead to it."""
+        whole = pc.index_in(pre_tokens, self._spellings)
+        merged = self._merge(pre_tokens.to_numpy(zero_copy_only=False))
+        choices = pa.concat_arrays([merged, listed(whole.fill_null(0), np.arange(len(whole) + 1))])
+        return choices.take(np.arange(len(whole)) + len(whole) * np.array(whole.is_valid()))
+
     def _rank_of(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
         pairs = np.int64(left) << 32 | right
         found = self._pairs.searchsorted(pairs)
@@ -143,10 +150,11 @@ def decode(ids: Column, vocabulary: ByteBpe) -> Column:
     return map_column(ids, vocabulary.decode_batch, "binary")
 
 
-def round_trips(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
+def round_trips(docs: DataFrame, vocabulary: ByteBpe, with_ids: bool = False) -> DataFrame:
     """Encode and decode every row; return `doc_id`, `n_tokens` and SHA-256 digests of both forms.
 
-    Ids are digested as little-endian 32-bit numbers. A null text counts as empty.
+    Ids are digested as little-endian 32-bit numbers; `with_ids` also returns them as
+    `token_ids`. A null text counts as empty.
     """
 
     def digests(batch: pa.RecordBatch) -> Columns:
@@ -158,9 +166,11 @@ def round_trips(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
             "n_tokens": [len(row) for row in rows],
             "ids_sha256": [hashlib.sha256(row).hexdigest() for row in rows],
             "decoded_sha256": [hashlib.sha256(text).hexdigest() for text in decoded],
+            "token_ids": ids,
         }
 
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    schema += ", token_ids array<int>" if with_ids else ""
     return map_texts(id_and_text(docs), digests, schema, _PIECE_BYTES)
 
 
