@@ -1,4 +1,4 @@
-"""Running array code in tasks on pieces of bounded size, and storing the steps of a job."""
+"""Running array code in tasks on pieces of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import groupby, islice, pairwise
@@ -13,24 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
-from wiretally.session import session_settings
-from wiretally.workspace import scratch_table
-
 # Array code needs some tens of bytes for each byte of text; this keeps a worker near 100 MB.
 PIECE_BYTES = 3 << 20
-_ROWS_PER_BATCH = 1_000
 
 Columns = Mapping[str, Any]
 Record = dict[str, Any]
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Store a step in the shared folder and free the shuffle files that led to it."""
-    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with session_settings(rows.sparkSession, cleanup):
-        return scratch_table(rows)
-
-
 def pieces(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut a sequence into runs whose sizes add up to `limit`, plus at most one item."""
     piece = (np.cumsum(sizes) - sizes) // limit
@@ -82,6 +71,7 @@ def map_groups(
     kernel: Callable[[Iterator[Record]], Iterable[Record]],
     schema: str,
     order: Sequence[str] = (),
+    rows_per_batch: int = 1_000,
 ) -> DataFrame:
     """Stream each group's rows, in order, through `kernel`.
 
@@ -93,12 +83,12 @@ def map_groups(
         records = (
             record
             for batch in batches
-            for start in range(0, len(batch), _ROWS_PER_BATCH)
-            for record in batch.slice(start, _ROWS_PER_BATCH).to_pylist()
+            for start in range(0, len(batch), rows_per_batch)
+            for record in batch.slice(start, rows_per_batch).to_pylist()
         )
         groups = groupby(records, itemgetter(*keys))
         results = (result for _, group in groups for result in kernel(group))
-        while ready := list(islice(results, _ROWS_PER_BATCH)):
+        while ready := list(islice(results, rows_per_batch)):
             yield pa.RecordBatch.from_pylist(ready, arrow_schema)
 
     return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)

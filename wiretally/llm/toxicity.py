@@ -17,12 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiretally.llm.arrays import count_pairs
-from wiretally.llm.batches import Columns, Record, map_column, map_texts, settle
+from wiretally.llm.batches import Columns, Record, map_column, map_texts
 from wiretally.llm.corpus import labelled_texts
 from wiretally.llm.logistic import fit_logistic, sigmoid
 from wiretally.llm.segments import Segment, maximal_segments
+from wiretally.llm.steps import settle, settle_measured
 from wiretally.llm.words import Words, positions_in, split_terms
-from wiretally.workspace import stage
 
 # A token is also counted under its first letters, which rare forms share with known ones.
 _STEM_LETTERS = 4
@@ -177,7 +177,7 @@ def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
     sums = {name: F.zeroifnull(F.sum(name)) for name in ("toxic", "clean")}
     sightings = map_texts(examples, _count_sightings, "term string, toxic long, clean long")
     totals = (total.alias(name) for name, total in sums.items())
-    terms = stage(sightings.groupBy("term").agg(*totals), as_table=True, **sums)
+    terms = settle_measured(sightings.groupBy("term").agg(*totals), **sums)
     all_toxic, all_clean = terms.totals["toxic"] + 1, terms.totals["clean"] + 1
 
     # Loose enough for every term that could count, even with one clean text left out.
