@@ -4,9 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiretally.llm import byte_bpe, host_rules, sharding
+from wiretally.llm.class_lm import score_documents, train_class_model
 from wiretally.llm.corpus import in_fold, read_table
 from wiretally.llm.decontamination import find_leaks
+from wiretally.llm.jaccard_join import link_documents
 from wiretally.llm.quality_classifier import quality_score, train_quality_rules
+from wiretally.llm.substring_dedup import find_passages, remove_passages
 from wiretally.llm.toxicity import toxicity, train_toxicity
 from wiretally.workspace import scratch_folder
 
@@ -15,6 +18,34 @@ MIN_TOXICITY = 0.7
 SHARDS = 64
 
 
+def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return every text without the passages that an earlier document has, and what was cut."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_passages(docs, find_passages(docs))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by a class bigram model that is learnt from four fifths of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(1, 5)
+    model = train_class_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link documents that share 90% of their three-word shingles; return each one's component."""
+    docs = read_table(spark, data_dir, "documents")
+    return link_documents(docs, shingle_words=3, threshold=0.9, count_links=True)
+
+
 def host_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by its own counts and by the record of its source."""
     judged = host_rules.judge_documents(read_table(spark, data_dir, "documents"))
