@@ -33,12 +33,14 @@ STATISTICS = (
     "repeated_line_share",
     *_CHARACTER_CLASSES,
 )
-# Shares are taken as if the text had these more, so that a tiny text has no extreme ones.
-_EXTRA_BYTES, _EXTRA_WORDS = 30, 5
+# Ratios are taken as if the text had some more plain words, so a tiny one has no extreme ratios.
+_EXTRA_BYTES, _EXTRA_WORDS = 60, 10
+# Words count as repeated within stretches of this length; over a whole long text most words are.
+_STRETCH_WORDS = 100
 
 
 def text_statistics(text: Column) -> Column:
-    """Return a struct of the `STATISTICS` of a whole text; all are 0 for a null or empty one."""
+    """Return a struct of the `STATISTICS` of a whole text; a null text counts as empty."""
     return map_column(or_empty(text), _measure, ", ".join(f"{n} double" for n in STATISTICS))
 
 
@@ -78,12 +80,14 @@ def _measure(texts: pa.Array) -> pa.Array:
     def per_text(owners: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
         return np.bincount(owners, weights, len(texts))
 
-    different = per_text(count_pairs(rows, words.ids)[0])
+    stretches = np.arange(len(rows)) - (np.arange(len(rows)) - words.offsets[rows]) % _STRETCH_WORDS
+    different = per_text(rows[count_pairs(stretches, words.ids)[0]])
+    letters = per_text(rows, words.ends - words.starts)
     stutters = per_text(rows[~(is_run_start(words.ids) | is_run_start(rows))])
     sizes = histograms.sum(axis=1) + _EXTRA_BYTES
     values = [
         counts.astype(float),
-        per_text(rows, words.ends - words.starts) / np.maximum(counts, 1),
+        (letters + _EXTRA_BYTES - _EXTRA_WORDS) / (counts + _EXTRA_WORDS),
         (counts - different) / (counts + _EXTRA_WORDS),
         stutters / (counts + _EXTRA_WORDS),
         np.array([_repeated_line_share(text) for text in encoded]),
