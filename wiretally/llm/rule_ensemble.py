@@ -80,7 +80,23 @@ def fit_rules(
     costs = np.sqrt([len(rule.conditions) for rule in rules])
     targets = np.bincount(pattern_of, labels) / counts
     intercept, weights = fit_logistic(design / costs, targets, counts, lasso)
-    return RuleEnsemble(intercept, {r: float(w) for r, w in zip(rules, weights / costs) if w})
+    chosen = ((rule, weight) for rule, weight in zip(rules, (weights / costs).tolist()) if weight)
+    return RuleEnsemble(intercept, {_centred(rule, features): weight for rule, weight in chosen})
+
+
+def _centred(rule: Rule, features: Features) -> Rule:
+    """Move each threshold to the middle of the gap that the other conditions leave around it.
+
+    An early split hugs examples that later ones exclude anyway. The rule keeps its examples.
+    """
+    conditions = list(rule.conditions)
+    for at, condition in enumerate(rule.conditions):
+        others = (*conditions[:at], *conditions[at + 1 :])
+        values = features[condition.feature][Rule(others).holds(features) if others else ...]
+        low, high = values[values <= condition.threshold], values[values > condition.threshold]
+        if len(low) and len(high):
+            conditions[at] = condition._replace(threshold=float(low.max() + high.min()) / 2)
+    return Rule(tuple(conditions))
 
 
 def _propose_rules(
