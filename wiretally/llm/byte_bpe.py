@@ -25,8 +25,8 @@ from wiretally.llm.rank_queue import RankQueue
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
-# Larger pieces share more pre-tokens and more visits to each bucket.
-_PIECE_BYTES = 9 << 20
+# Larger pieces share more pre-tokens and visits to each bucket, but take 25 times their size.
+_PIECE_BYTES = 6 << 20
 # White space beyond ASCII begins with one of four bytes in UTF-8.
 _STARTS_VISIBLE = bytes(byte > 32 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256))
 
