@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.samples import frame
 from wiretally.files import Location
 from wiretally.session import session_copy, session_settings, size_setting
-from wiretally.workspace import scratch_folder, shared_root, stage
+from wiretally.workspace import release, scratch_folder, scratch_table, shared_root, stage
 
 
 def test_scratch_folders_lie_in_the_folder_that_the_session_names(spark):
@@ -32,6 +32,15 @@ def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
         Location(spark, str(tmp_path)).make_temporary_folder()
 
 
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    spark.range(1).write.parquet(f"{tmp_path}/own")
+    tables = scratch_table(spark.range(1)), spark.read.parquet(f"{tmp_path}/own")
+    files = [Location(spark, table.inputFiles()[0]) for table in tables]
+    release(*tables)
+    Location(spark, str(tmp_path)).remove_temporary_folder()
+    assert [file.exists() for file in files] == [False, True]
+
+
 def test_the_broadcast_check_counts_bytes_and_not_rows(spark):
     rows = frame(spark, [("x" * 5_000,), (None,)], "name string")
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4kb"}):

@@ -2,7 +2,8 @@
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Location:
@@ -22,9 +23,18 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def size(self) -> int:
-        """Return the bytes of the file, or of all files under the folder."""
-        return self._fs.getContentSummary(self._path).getLength()
+    def summary(self) -> dict[str, int]:
+        """Return the number of `files` at or under this place, and their `bytes`."""
+        content = self._fs.getContentSummary(self._path)
+        return {"files": content.getFileCount(), "bytes": content.getLength()}
+
+    def file_names(self) -> list[str]:
+        """List the names in a folder, except those that Spark's readers skip."""
+        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        return sorted(name for name in names if name[0] not in "._")
+
+    def set_time(self, epoch: int) -> None:
+        self._fs.setTimes(self._path, epoch * 1_000, -1)
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
@@ -36,6 +46,11 @@ class Location:
         self.make_folder()
         self._fs.deleteOnExit(self._path)
 
+    def remove_temporary_folder(self) -> None:
+        """Remove a folder early, but only one that `make_temporary_folder` has created."""
+        if self._fs.cancelDeleteOnExit(self._path):
+            self._fs.delete(self._path, True)
+
     def move_to(self, target: "Location") -> None:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"Cannot move {self._path.toString()} to {target._path.toString()}")
@@ -61,3 +76,9 @@ class Location:
 def literal_pattern(path: str) -> str:
     """Escape a path, so that Spark's readers do not take characters in it for wildcards."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def listed_paths(scan: DataFrame) -> DataFrame:
+    """Return the `path` of each file that Spark has listed for a scan, the empty ones included."""
+    paths = F.array_remove(F.split(F.lit(" ".join(scan.inputFiles())), " "), "")
+    return scan.sparkSession.range(1).select(F.explode(paths).alias("path"))

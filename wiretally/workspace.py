@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 from wiretally.files import Location
 from wiretally.session import size_setting
 
+_SCRATCH_TABLES: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+
 
 def shared_root(spark: SparkSession) -> str:
     """Return a folder that all executors can reach."""
@@ -62,7 +65,16 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, as Parquet: smaller, readable by column, and of a size Spark knows."""
     path = scratch_folder(rows.sparkSession, "table")
     rows.write.mode("append").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _SCRATCH_TABLES[stored] = Location(rows.sparkSession, path)
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free results of `scratch_table` that nothing reads any more; other rows are left alone."""
+    for table in tables:
+        if folder := _SCRATCH_TABLES.pop(table, None):
+            folder.remove_temporary_folder()
 
 
 @dataclass(frozen=True)
