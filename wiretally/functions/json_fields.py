@@ -20,13 +20,17 @@ def text_fields(text: Column, names: Sequence[str]) -> Column:
     # Numbers are quoted because Spark would spell `1.50` as `1.5`.
     number_field = rf'("(?:{"|".join(map(re.escape, names))})"\s*:\s*)({_NUMBER})'
     quoted = F.regexp_replace(F.try_validate_utf8(text), number_field, '$1"$2"')
-    # Spark stops reading after the first object. As the first of two array elements, anything
-    # behind the object is a syntax error or changes the length of the array.
-    enclosed = F.concat(F.lit("["), quoted, F.lit(",null]"))
+    # Spark ignores whatever follows the first value. So the text is put into an array, before a
+    # seal that only a complete parse reaches. The seal is the text's hash, which it cannot hold.
+    seal = F.xxhash64(text).cast("string")
+    enclosed = F.concat(F.lit("["), quoted, F.lit(f',{{"{names[0]}":"'), seal, F.lit('"}]'))
     fields = ", ".join(f"`{name}`: string" for name in names)
+
+    def unsealed(pair: Column) -> Column:
+        return F.when((F.array_size(pair) == 2) & (F.get(pair, 1)[names[0]] == seal), pair[0])
+
     parsed_once = F.array(F.from_json(enclosed, f"array<struct<{fields}>>", _STRICT))
-    checked = F.transform(parsed_once, lambda pair: F.when(F.array_size(pair) == 2, F.get(pair, 0)))
-    return F.get(checked, 0)
+    return F.get(F.transform(parsed_once, unsealed), 0)
 
 
 def is_plain_object(text: Column, names: Sequence[str]) -> Column:
