@@ -2,21 +2,21 @@
 
 The model is naive Bayes on binned statistics. It is as accurate here as a decision tree, but
 learns from any number of flows in one aggregation, where a tree needs a pass for every level.
+It is a table with a row per label and bin that occur together, so it holds any number of labels.
 """
 
-import logging
-
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wiretally.operators.lookup import KeyedRows, lookup
 from wiretally.sinks import Store
-
-log = logging.getLogger(__name__)
+from wiretally.workspace import stage
 
 PREDICTIONS = "service_predictions"
+ACCURACY = "service_accuracy"
+
+# Every label is taken to have been seen this often in each of about so many bins per feature.
+_SMOOTHING, _BINS_PER_FEATURE = 0.01, 300
 
 # What the model sees of a flow, scaled so that one unit is one bin. No addresses, ports or dates.
 FEATURES = (
@@ -38,26 +38,22 @@ FEATURES = (
 
 
 def classify_web_services(flows: DataFrame, store: Store, model_path: str) -> float | None:
-    """Train and save a model, store its predictions, and return its accuracy on held-out flows.
+    """Train and save a model, and store its predictions and its accuracy, which is returned.
 
     Every fifth second is held out, so that copies of a flow never stand on both sides. The
     prediction table has the held-out flows and those that packet inspection could not label.
     """
     labelled = flows.withColumn("actual", service_label())
     is_training = F.isnotnull("actual") & ~(F.col("flowStart") % 5).eqNullSafe(0)
-    model = train_model(labelled.where(is_training))
-    unseen = labelled.where(~is_training)
-    if model:
-        model.save(model_path)
-        predicted = predict_services(unseen, model)
-    else:
-        predicted = unseen.withColumn("predicted", F.lit(None).cast("string"))
+    train_model(labelled.where(is_training)).write.parquet(model_path)
+    model = flows.sparkSession.read.parquet(model_path)
+    predicted = predict_services(labelled.where(~is_training), model)
     store.replace(PREDICTIONS, predicted.select("flow_key", "flowStart", "actual", "predicted"))
 
     is_right = (F.col("actual") == F.col("predicted")).cast("int")
-    accuracy = store.read(PREDICTIONS).agg(F.avg(is_right)).first()[0]
-    log.info("Accuracy on held-out flows: %s", accuracy)
-    return accuracy
+    figures = F.count("actual").alias("held_out_flows"), F.avg(is_right).alias("accuracy")
+    store.replace(ACCURACY, store.read(PREDICTIONS).agg(*figures))
+    return store.read(ACCURACY).first().accuracy
 
 
 def service_label() -> Column:
@@ -66,34 +62,51 @@ def service_label() -> Column:
     return F.when(~label.isin("", "unknown"), label)
 
 
-def train_model(flows: DataFrame, most_services: int = 500) -> PipelineModel | None:
-    """Fit a model to raw flows labelled in `actual`; None if there are no flows.
+def train_model(flows: DataFrame) -> DataFrame:
+    """Fit a model to raw flows labelled in `actual`.
 
-    Labels have an endless tail of misspellings, too rare ever to be the likeliest answer. The
-    model knows the `most_services` most frequent ones, which bounds its size to 32 KB for each.
+    A flow's log probability under a `label` is that label's `base` plus the `gain` of each `bin`
+    of the flow that the label has been seen with.
+    """
+    label_flows = F.sum("count").over(Window.partitionBy("label")) / len(FEATURES)
+    unseen_bin = F.log(_SMOOTHING / (label_flows + _SMOOTHING * _BINS_PER_FEATURE))
+    return (
+        flows.select(F.col("actual").alias("label"), F.explode(_bins()).alias("bin"))
+        .groupBy("label", "bin")
+        .count()
+        .select(
+            "bin",
+            "label",
+            (F.log(label_flows) + len(FEATURES) * unseen_bin).alias("base"),
+            F.log1p(F.col("count") / _SMOOTHING).alias("gain"),
+        )
+    )
+
+
+def predict_services(flows: DataFrame, model: DataFrame) -> DataFrame:
+    """Add the `predicted` service to raw flows; load a saved model with `spark.read.parquet`.
+
+    Flows with the same bins are scored once, for the labels that share a bin with them. A flow
+    that shares none gets the label that fits unseen bins best; with an empty model it gets null.
     """
-    frequent = flows.groupBy("actual").count().orderBy(F.desc("count"), "actual")
-    services = [row.actual for row in frequent.take(most_services)]
-    if not services:
-        return None
-    # The metadata saves Spark ML a pass to count the classes.
-    classes = {"ml_attr": {"type": "nominal", "num_vals": len(services)}}
-    label = F.array_position(F.lit(services), F.col("actual")) - 1
-    known = _with_bins(flows.where(F.col("actual").isin(services)))
-    examples = known.select("bins", label.alias("label", metadata=classes))
-
-    vectors = HashingTF(inputCol="bins", outputCol="features", numFeatures=4_096)
-    bayes = NaiveBayes(smoothing=0.01, probabilityCol="", rawPredictionCol="")
-    names = IndexToString(inputCol="prediction", outputCol="predicted", labels=services)
-    return PipelineModel([vectors, bayes.fit(vectors.transform(examples)), names])
-
-
-def predict_services(flows: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add the `predicted` service to raw flows; load a saved model with `PipelineModel.load`."""
-    return model.transform(_with_bins(flows)).select(*flows.columns, "predicted")
-
-
-def _with_bins(flows: DataFrame) -> DataFrame:
-    """Add a code for the bin of each feature; a missing value has a bin of its own."""
-    codes = (f"hash({number}, floor({feature}))" for number, feature in enumerate(FEATURES))
-    return flows.withColumn("bins", F.array(*map(F.expr, codes)))
+    numbered = model.withColumn("label_id", F.xxhash64("label"))
+    shaped = flows.withColumn("shape", F.xxhash64(_bins()))
+    shapes = shaped.select("shape", _bins().alias("bin")).dropDuplicates(["shape"])
+    winners = (
+        KeyedRows(shapes.withColumn("bin", F.explode("bin")), ["bin"])
+        .lookup(stage(numbered.drop("label")))
+        .groupBy("shape", "label_id")
+        .agg(F.floor(1e6 * (F.max("base") + F.sum("gain"))).alias("score"))
+        .groupBy("shape")
+        .agg(F.max(F.struct("score", "label_id"))["label_id"].alias("label_id"))
+    )
+    names = numbered.select("label_id", "label").distinct()
+    named = lookup(lookup(shaped, winners, ["shape"], "left"), names, ["label_id"], "left")
+    (fallback,) = model.agg(F.max(F.struct("base", "label"))["label"]).first()
+    return named.select(*flows.columns, F.coalesce("label", F.lit(fallback)).alias("predicted"))
+
+
+def _bins() -> Column:
+    """Return a code for the bin of each feature; a missing value has a bin of its own."""
+    codes = (f"xxhash64({number}, floor({feature}))" for number, feature in enumerate(FEATURES))
+    return F.array(*map(F.expr, codes))
