@@ -4,6 +4,7 @@ Every step is stored in the shared folder. All joins go through `lookup`, so a h
 large share of the edges is spread over many tasks.
 """
 
+from dataclasses import replace
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wiretally.operators.combining import union_all
 from wiretally.operators.lookup import KeyedRows, lookup
-from wiretally.workspace import Staged, row_size, scratch_table, stage
+from wiretally.workspace import Staged, release, scratch_table, stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -29,7 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             ends = KeyedRows(contracted.withColumnRenamed(end, "vertex"), ["vertex"])
             contracted = ends.lookup(merges[-1]).drop("vertex").withColumnRenamed("group", end)
         between_groups = contracted.where(F.col("src") != F.col("dst"))
-        remaining = stage(_undirected(between_groups), as_table=True)
+        superseded, remaining = remaining, stage(_undirected(between_groups), as_table=True)
+        release(superseded.rows)
         if remaining.count == 0:
             break
 
@@ -93,36 +95,64 @@ def earliest_arrivals(edges: DataFrame, origin: str) -> DataFrame:
     """Follow edges whose `time` never decreases from `origin`.
 
     Returns every other `vertex` that can be reached, with the earliest time `reached_at`. Each
-    step extends only the vertices that the step before reached earlier than they were known.
+    step extends and stores only the vertices that it reached earlier than they were known.
+
+    Each step also doubles the length of one shortcut per vertex, which runs back along earliest
+    incoming edges. A shortcut is a real path, so it changes no result, but a chain of such edges
+    takes logarithmically many steps. Edges that can no longer help are dropped at steps 1, 4, 16...
     """
-    time, reached_at, improved = map(F.col, ("time", "reached_at", "improved"))
-    contacts = edges.where((F.col("dst") != F.col("src")) & (F.col("dst") != origin))
-    arrivals = contacts.withColumnRenamed("dst", "vertex")
-    direct = arrivals.where(F.col("src") == origin)
-    frontier = stage(direct.groupBy("vertex").agg(F.min(time).alias("reached_at")))
-    # Most edges lead to popular vertices that the origin itself has reached by then.
-    useful = (
-        KeyedRows(arrivals, ["vertex"])
-        .lookup(frontier, "left")
-        .where(reached_at.isNull() | (time < reached_at))
-        .select(F.col("src").alias("vertex"), F.col("vertex").alias("dst"), time)
+    paths = edges.where((F.col("dst") != F.col("src")) & (F.col("dst") != origin)).select(
+        "src", "dst", F.col("time").alias("departs"), F.col("time").alias("arrives")
     )
-    outgoing = KeyedRows(scratch_table(useful), ["vertex"])
-
-    reached = frontier.rows
-    earliest = F.least(F.min(time), F.min(reached_at))
-    is_earlier = ~earliest.eqNullSafe(F.min(reached_at))
-    while frontier.count:
-        hops = outgoing.lookup(frontier).where(time >= reached_at)
-        best = (
-            union_all([reached, hops.select(F.col("dst").alias("vertex"), time)])
-            .groupBy("vertex")
-            .agg(earliest.alias("reached_at"), is_earlier.alias("improved"))
+    direct = paths.where(F.col("src") == origin)
+    frontier = stage(direct.groupBy("dst").agg(F.min("arrives").alias("reached_at")))
+    arrivals, shortcuts, pruned, next_pruning = [frontier.rows], None, paths, 1
+    reached_at, earliest = F.col("reached_at"), F.min("reached_at").alias("reached_at")
+    for step in count(1):
+        if not frontier.count:
+            break
+        if step == next_pruning:
+            known = stage(union_all(arrivals).groupBy("dst").agg(earliest))
+            may_help = reached_at.isNull() | (F.col("arrives") < reached_at)
+            useful = KeyedRows(paths, ["dst"]).lookup(known, "left").where(may_help)
+            superseded, pruned = pruned, scratch_table(useful.drop("reached_at"))
+            release(superseded)
+            paths, arrivals, next_pruning = pruned, [known.rows], 4 * step
+        if shortcuts is None:
+            shortcuts = stage(_earliest_incoming(paths))
+            longest_path = shortcuts.count
+        if shortcuts.count and 2**step <= longest_path:
+            shortcuts = stage(_doubled(shortcuts))
+            paths = paths.unionByName(shortcuts.rows)
+
+        senders = replace(frontier, rows=frontier.rows.withColumnRenamed("dst", "src"))
+        hops = KeyedRows(paths, ["src"]).lookup(senders).where(F.col("departs") >= reached_at)
+        frontier = stage(
+            union_all([hops.select("dst", "arrives"), *arrivals])
+            .groupBy("dst")
+            .agg(F.min("arrives").alias("arrives"), earliest)
+            .where(~F.least("arrives", reached_at).eqNullSafe(reached_at))
+            .select("dst", F.col("arrives").alias("reached_at"))
         )
-        step = stage(best, count=F.count_if(improved), size=F.sum(F.when(improved, row_size(best))))
-        reached = step.rows.drop("improved")
-        frontier = Staged(step.rows.where(improved), **step.totals)
-    return reached
+        arrivals.append(frontier.rows)
+    return union_all(arrivals).groupBy(F.col("dst").alias("vertex")).agg(earliest)
+
+
+def _earliest_incoming(paths: DataFrame) -> DataFrame:
+    first = F.min(F.struct("arrives", "departs", "src")).alias("first")
+    return paths.groupBy("dst").agg(first).select("dst", "first.*")
+
+
+def _doubled(shortcuts: Staged) -> DataFrame:
+    """Put before each vertex's shortcut the one that ends where it starts, if their times fit."""
+    earlier = shortcuts.rows.select("dst", "arrives", "src", "departs")
+    earlier = replace(shortcuts, rows=earlier.toDF("src", "ready_at", "start", "starts_at"))
+    return (
+        KeyedRows(shortcuts.rows, ["src"])
+        .lookup(earlier)
+        .where((F.col("ready_at") <= F.col("departs")) & (F.col("start") != F.col("dst")))
+        .select(F.col("start").alias("src"), "dst", F.col("starts_at").alias("departs"), "arrives")
+    )
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
