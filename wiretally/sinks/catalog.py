@@ -3,7 +3,7 @@
 import threading
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from wiretally.session import session_settings
 from wiretally.sinks.store import Store, checked_name
@@ -40,9 +40,18 @@ class CatalogStore(Store):
         return self.spark.table(self._name(table))
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        writer = rows.write.format("parquet").mode("overwrite").partitionBy(*partition_by)
-        with _WRITING, session_settings(rows.sparkSession, {_OVERWRITE_MODE: "static"}):
-            writer.saveAsTable(self._name(table), path=f"{self.root}/{table}")
+        self._save(table, rows.sparkSession, rows.write.partitionBy(*partition_by))
+
+    def replace_bucketed(self, table: str, rows: DataFrame, key: str) -> None:
+        """Store the rows dealt out and sorted by a key, so that joins on it do not shuffle them."""
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+        self._save(table, rows.sparkSession, writer)
+
+    def _save(self, table: str, session: SparkSession, writer: DataFrameWriter) -> None:
+        with _WRITING, session_settings(session, {_OVERWRITE_MODE: "static"}):
+            path = f"{self.root}/{table}"
+            writer.saveAsTable(self._name(table), format="parquet", mode="overwrite", path=path)
 
     def _overwrite_partitions(self, table: str, rows: DataFrame, by: Sequence[str]) -> None:
         in_table_order = rows.select(*self.read(table).columns)

@@ -1,16 +1,19 @@
 """Tables in a relational database, for dashboards."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
+from wiretally.operators.combining import union_all
 from wiretally.sinks.store import Store, checked_name, partitions_of, with_batch_id
 from wiretally.workspace import cached
 
 # Connections at a time. Spark would open one for every task, more than a database accepts.
 _CONNECTIONS = 8
+_KEY_CHARACTERS = 16_000
 
 
 class JdbcStore(Store):
@@ -36,10 +39,27 @@ class JdbcStore(Store):
         return False
 
     def is_partitioned(self, table: str, by: Sequence[str]) -> bool:
-        return self.exists(table) and set(by) <= set(self.read(table).columns)
+        return self.exists(table) and set(by) <= set(self._select(checked_name(table)).columns)
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.jdbc(self._url, checked_name(table), properties=self._options)
+        """Read the table of a stream job over several connections, by ranges of its batches."""
+        whole = self._select(checked_name(table))
+        if "batch_id" not in whole.columns:
+            return whole
+        (last,) = self._select(f'(SELECT MAX("batch_id") AS latest FROM {table}) AS t').first()
+        connections = int(self._options["numPartitions"])
+        bounds = {"lowerBound": 0, "upperBound": (last or 0) + 1, "numPartitions": connections}
+        reader = self.spark.read
+        return reader.jdbc(self._url, table, "batch_id", properties=self._options, **bounds)
+
+    def row_counts(self, tables: Iterable[str]) -> DataFrame:
+        """Let the database count, so that no row has to leave it."""
+        return union_all(
+            self._select(f"(SELECT COUNT(*) AS n FROM {checked_name(table)}) AS t").select(
+                F.lit(table).alias("result_table"), F.col("n").cast("bigint").alias("row_count")
+            )
+            for table in tables
+        )
 
     def read_partitions(self, table: str, partitions: Sequence[Row]) -> DataFrame:
         """Ask the database for each partition separately, over several connections."""
@@ -57,18 +77,47 @@ class JdbcStore(Store):
             self._delete(table, [Row(batch_id=batch_id)])
         self._write(table, with_batch_id(rows, batch_id), "append")
 
+    def update_rows(self, table: str, rows: DataFrame, keys: Sequence[str], batch_id: int) -> None:
+        """Change the rows in place and in one transaction, from the table `<table>_changes`."""
+        changes, staged = with_batch_id(rows, batch_id), f"{table}_changes"
+        # Spark's default type for text is one that some databases cannot compare.
+        text_keys = (key for key in keys if (key, "string") in rows.dtypes)
+        texts = (f"{key} VARCHAR({_KEY_CHARACTERS})" for key in text_keys)
+        key_types = {"createTableColumnTypes": ", ".join(texts) or None}
+        self._write(staged, changes, "overwrite", **key_types)
+        if not self.exists(table):
+            self._write(table, changes.limit(0), "append", **key_types)
+        same_key = " AND ".join(f'{staged}."{key}" = {table}."{key}"' for key in keys)
+        self._execute(
+            f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staged} WHERE {same_key})",
+            f"INSERT INTO {table} SELECT * FROM {staged}",
+        )
+
     def _overwrite_partitions(self, table: str, rows: DataFrame, by: Sequence[str]) -> None:
         with cached(rows):
             self._delete(table, partitions_of(rows, by))
             self._write(table, rows, "append")
 
-    def _write(self, table: str, rows: DataFrame, mode: str) -> None:
-        rows.write.jdbc(self._url, checked_name(table), mode=mode, properties=self._options)
+    def _write(self, table: str, rows: DataFrame, mode: str, **defaults: str | None) -> None:
+        options = {key: value for key, value in defaults.items() if value} | self._options
+        rows.write.jdbc(self._url, checked_name(table), mode=mode, properties=options)
+
+    def _select(self, source: str) -> DataFrame:
+        return self.spark.read.jdbc(self._url, source, properties=self._options)
 
     def _delete(self, table: str, partitions: Sequence[Row]) -> None:
+        self._execute(*(f"DELETE FROM {table} WHERE {_condition(row)}" for row in partitions))
+
+    def _execute(self, *updates: str) -> None:
+        """Run all statements or, if one fails, none."""
         with self._connection() as connection, closing(connection.createStatement()) as statement:
-            for partition in partitions:
-                statement.executeUpdate(f"DELETE FROM {table} WHERE {_condition(partition)}")
+            connection.setAutoCommit(False)
+            try:
+                for update in updates:
+                    statement.executeUpdate(update)
+                connection.commit()
+            finally:
+                connection.rollback()
 
     @contextmanager
     def _connection(self) -> Iterator[JavaObject]:

@@ -2,15 +2,17 @@
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wiretally.operators.combining import union_all
+from wiretally.operators.versions import greatest_version
 from wiretally.session import session_settings
 
+_MERGED_AT_ONCE = 8
 _PARTITIONED_WRITES = {
     # A task that meets no more partitions than this writes them without sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "20",
@@ -59,6 +61,29 @@ class Store(ABC):
         else:
             self.replace(table, rows, by)
 
+    def update_rows(self, table: str, rows: DataFrame, keys: Sequence[str], batch_id: int) -> None:
+        """Insert or update rows by their non-null keys; batches are numbered 0, 1, 2 and so on.
+
+        Files cannot be changed, so each batch goes to a `slot` of its own, and a key's current
+        row is that with the highest `batch_id`. Every eighth batch is merged with the seven before
+        it, every eighth of those likewise, and so on, after which their slots are used again. A row
+        is thus rewritten only a logarithmic number of times, and no write reads its own target.
+        """
+        level, number = 0, batch_id + 1
+        while number % _MERGED_AT_ONCE == 0:
+            level, number = level + 1, number // _MERGED_AT_ONCE
+        changes, first_slot = with_batch_id(rows, batch_id), level * _MERGED_AT_ONCE
+        if level:
+            earlier = self.read(table).where(F.col("slot") < first_slot).drop("slot")
+            recent = earlier.where(F.col("batch_id") > batch_id - _MERGED_AT_ONCE**level)
+            changes = greatest_version(changes.unionByName(recent), keys, ["batch_id"])
+        slot = F.lit(first_slot + number % _MERGED_AT_ONCE)
+        self.replace_partitions(table, changes.withColumn("slot", slot), ["slot"])
+
+    def row_counts(self, tables: Iterable[str]) -> DataFrame:
+        """Return `result_table` and `row_count` for each of the tables."""
+        return row_counts({table: self.read(table) for table in tables})
+
     def exists_partitioned(self, table: str, by: Sequence[str]) -> bool:
         """Tell whether the table exists, and refuse one that is laid out in another way."""
         if self.is_partitioned(table, by):
