@@ -2,6 +2,7 @@
 
 import io
 import math
+import re
 from contextlib import redirect_stdout
 from datetime import UTC, datetime
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wiretally.statements import all_statements
 
-TABLES = ("flow_records", "flow_exports", "src_packets", "dst_packets")
+TABLES = ("flow_records", "flow_exports", "src_packets", "dst_packets", "captured_packets")
 STATEMENTS = all_statements()
 
 
@@ -64,7 +65,9 @@ def _as_table(rows: DataFrame | pa.Table) -> pa.Table:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(column.name, str(column.type).split("[")[0]) for column in table.schema]
+    """Time zones and the names of list elements do not count."""
+    details = r"\[.*|\w+: | not null"
+    return [(column.name, re.sub(details, "", str(column.type))) for column in table.schema]
 
 
 def _plain(value):

@@ -41,6 +41,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder with the datasets sf0.01 and sf0.1", False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -57,6 +59,7 @@ def awkward_data(tmp_path_factory) -> str:
         exports=samples.awkward_exports(),
         src=samples.awkward_messages("src"),
         dst=samples.awkward_messages("dst"),
+        captured=samples.awkward_capture(),
     )
 
 

@@ -30,6 +30,11 @@ _MESSAGES = pa.schema(
         "value": pa.binary(),
     }
 )
+_CAPTURE = pa.schema(
+    {"packet_id": pa.int64(), "sent_at": _TIME}
+    | dict.fromkeys(("src_ip", "dst_ip", "protocol"), pa.string())
+    | dict.fromkeys(("ip_version", "src_port", "dst_port", "length"), pa.int32())
+)
 
 _HOSTS = [f"10.0.{number % 3}.{number}" for number in range(12, 24)]
 _BAD_HOSTS = [
@@ -59,12 +64,13 @@ def message_frame(spark: SparkSession, messages: Sequence[dict]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(_positioned(messages), _MESSAGES))
 
 
-def write_dataset(folder: Path, flows=(), exports=(), src=(), dst=()) -> str:
+def write_dataset(folder: Path, flows=(), exports=(), src=(), dst=(), captured=()) -> str:
     tables = {
         "flow_records": (flows, _FLOWS),
         "flow_exports": (exports, _EXPORTS),
         "src_packets": (_positioned(src), _MESSAGES),
         "dst_packets": (_positioned(dst), _MESSAGES),
+        "captured_packets": (captured, _CAPTURE),
     }
     for name, (rows, schema) in tables.items():
         pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / f"{name}.parquet")
@@ -166,6 +172,7 @@ def awkward_exports() -> list[dict]:
         export("a again.csv", "\n".join(usual), delivered=-86_400),
         export("b.csv", "\r\n".join(reordered)),
         export("_hidden/../{x}*+%41:é.csv", f"flow_key,flowStart\nkey2,{start}\n", delivered=1e-6),
+        export("流量" * 40 + ".csv", f"flow_key,flowStart\nfar,{start}\n"),
         export("empty.csv", ""),
         export("header.csv", header + ",only_named\n"),
     ]
@@ -178,6 +185,7 @@ def awkward_messages(side: str) -> list[dict]:
     broken = [None, b"", b"{}", b"[]", b"null", b"5", b"plain text", b'{"protocol": "TCP", "len']
     broken += [b'{"protocol": "TCP"} x', b'[{"protocol": "TCP"}]', b'{"protocol": "\xff"}']
     broken += [b'{"length":7,"more":{"a":[1.50]},"protocol":"T\\u0043P"}']
+    broken += [b'{"protocol": "TCP"},{}]', b'{"protocol": "TCP"},null]}']
     messages = []
     for _ in range(500):
         at = pick([0, 10, 20, 30, 60, 600, 1_200, 1_790]) + pick([0, 0, 1e-6, -1e-6, 5, 10, 15])
@@ -199,6 +207,33 @@ def awkward_messages(side: str) -> list[dict]:
     return messages
 
 
+def awkward_capture() -> list[dict]:
+    """Packets with ties, nulls, pauses on the limits, and scans that just count or just do not."""
+    chance = random.Random(2)
+    pick = chance.choice
+
+    def packet(at: float, src: tuple, dst: tuple, protocol: str = "TCP") -> dict:
+        ends = dict(zip(("src_ip", "src_port", "dst_ip", "dst_port"), (*src, *dst)))
+        length = pick([None, 0, 60, 2**31 - 1])
+        return dict(ends, sent_at=moment(at), ip_version=4, protocol=protocol, length=length)
+
+    packets, ends = [], [(ip, port) for ip in ("10.0.0.1", " 10.0.0.1", "é") for port in (0, 443)]
+    for _ in range(700):
+        at = pick([0, 60, 120, 181, 241]) + pick([0, 0, 1e-6, -1e-6, 0.0015, 4.999999, 5])
+        drawn = packet(at, pick(ends), pick(ends), pick(["TCP", "tcp", 'T"\\é']))
+        drawn["ip_version"] = pick([4, 4, 6, None])
+        packets.append(drawn | {pick(["src_ip", "dst_port", "protocol", *"unchanged"]): None})
+    for step in range(130):
+        packets.append(packet(30 * step + 2, *chance.sample([("long", 1), ("lived", 2)], 2)))
+    for scanner, last in (("on-time", 60), ("too-slow", 60.000001)):
+        for port, at in enumerate([*range(19), last, 500]):
+            packets += [packet(570 + at, (scanner, source), ("target", port)) for source in (7, 8)]
+            packets += [packet(571 + at, ("target", port), (scanner, 7))] * (port % 9 == 2)
+    packets += [packet(0, ("self", 5), ("self", port)) for port in range(25)]
+    chance.shuffle(packets)
+    return [{"packet_id": 2**40 + number, **item} for number, item in enumerate(packets)]
+
+
 def _positioned(messages: Sequence[dict]) -> list[dict]:
     """Deal messages to two partitions, with gaps between the offsets."""
     return [

@@ -1,7 +1,5 @@
 """What raw CSV exports really contain, before loading turns damage into nulls."""
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +10,8 @@ from wiretally.sinks import Store
 from wiretally.sources.flow_csv import parse_field, record_fields
 from wiretally.sources.layout import has_kind
 
-log = logging.getLogger(__name__)
-
 QUARANTINE = "flow_csv_rejects"
+REJECT_COUNTS = "flow_csv_reject_counts"
 
 # Each type can hold the values of those before it.
 _TYPES_BY_WIDTH = ("int", "bigint", "double", "string")
@@ -45,12 +42,12 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return judged.select("file_name", "line_no", if_faulty.alias("reason"), "bad_column", "line")
 
 
-def quarantine(lines: DataFrame, store: Store) -> dict[str, int]:
-    """Replace the quarantine table with the rejected lines; return their number per reason."""
-    store.replace(QUARANTINE, rejected_lines(lines))
-    per_reason = dict(store.read(QUARANTINE).groupBy("reason").count().collect())
-    log.info("Rejected lines per reason: %s", per_reason)
-    return per_reason
+def quarantine(rejected: DataFrame, store: Store) -> DataFrame:
+    """Replace the tables of the `rejected_lines` and of their number per reason; return that."""
+    store.replace(QUARANTINE, rejected)
+    per_reason = store.read(QUARANTINE).groupBy("reason").agg(F.count("*").alias("lines"))
+    store.replace(REJECT_COUNTS, per_reason)
+    return store.read(REJECT_COUNTS)
 
 
 def column_types(lines: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ from wiretally.operators.combining import union_all
 from wiretally.plans.quality import csv_files, records, topics
 from wiretally.schemas import FLOW_IDENTITY, FLOW_PROGRESS, SIDES
 from wiretally.sinks import Store, scratch_store
-from wiretally.sources.archive import archived_name
+from wiretally.sources.archive import with_archived_names
 from wiretally.sources.dataset import (
+    flow_exports,
     flow_records,
     landing_folder,
     recorded_messages,
@@ -37,8 +38,8 @@ def infer_flow_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def flow_csv_rejects(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Quarantine the damaged lines of the CSV exports."""
     store = store or scratch_store(spark)
-    lines = read_export_lines(spark, landing_folder(spark, data_dir))
-    csv_files.quarantine(lines.withColumn("file_name", archived_name(F.col("file_name"))), store)
+    rejected = csv_files.rejected_lines(read_export_lines(spark, landing_folder(spark, data_dir)))
+    csv_files.quarantine(with_archived_names(rejected, flow_exports(spark, data_dir)), store)
     return store.read(csv_files.QUARANTINE)
 
 

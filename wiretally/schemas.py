@@ -63,6 +63,11 @@ UDP = 17
 
 EXPORT_SCHEMA = "file_name string, delivered_at timestamp, content string"
 
+CAPTURE_SCHEMA = (
+    "packet_id bigint, sent_at timestamp, ip_version int, src_ip string, dst_ip string, "
+    "src_port int, dst_port int, protocol string, length int"
+)
+
 # Every captured packet is published twice: its sender to "src", its receiver to "dst".
 SIDES = ("src", "dst")
 # The fields of the JSON object in a message, all of them text.

@@ -4,7 +4,7 @@ import os
 import posixpath
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote, urlsplit
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiretally.files import Location
+from wiretally.operators.lookup import lookup
+
+_PLAIN_NAME = r"\A[A-Za-z0-9][\w.-]{0,200}\.csv\z"
 
 
 def restore_exports(exports: DataFrame, folder: str) -> int:
@@ -20,8 +23,8 @@ def restore_exports(exports: DataFrame, folder: str) -> int:
     A file appears whole or not at all and never replaces one that is there, so tasks can be
     retried while the folder is watched.
 
-    Characters that would leave the folder or hide the file from Spark are percent-escaped;
-    `archived_name` undoes that. On mounted folders the delivery time becomes the file's time.
+    A name that is not short and plain is replaced by its digest; `with_archived_names` undoes
+    that. On mounted folders the delivery time becomes the file's time.
     """
     target = Location(exports.sparkSession, folder)
     target.make_folder()
@@ -34,10 +37,7 @@ def restore_exports(exports: DataFrame, folder: str) -> int:
             system, root = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
         for batch in batches:
             for name, seconds, content in zip(*batch.columns, strict=True):
-                escaped = quote(name.as_py(), safe="")
-                if escaped.startswith((".", "_")):
-                    escaped = f"%{ord(escaped[0]):02X}{escaped[1:]}"
-                path = posixpath.join(root, escaped)
+                path = posixpath.join(root, name.as_py())
                 if system.get_file_info(path).type != fs.FileType.NotFound:
                     continue
                 hidden = posixpath.join(root, f".{uuid.uuid4().hex}")
@@ -48,10 +48,22 @@ def restore_exports(exports: DataFrame, folder: str) -> int:
                 system.move(hidden, path)
             yield pa.RecordBatch.from_pydict({"files": [batch.num_rows]})
 
-    files = exports.select("file_name", F.col("delivered_at").cast("double"), "content")
+    files = exports.select(_restored_name(), F.col("delivered_at").cast("double"), "content")
+    if files.rdd.getNumPartitions() < exports.sparkSession.sparkContext.defaultParallelism:
+        files = files.hint("rebalance")
     return files.mapInArrow(write_files, "files bigint").agg(F.sum("files")).first()[0] or 0
 
 
-def archived_name(file_name: Column) -> Column:
-    """Return the name that a restored file has in the archive."""
-    return F.url_decode(file_name)
+def with_archived_names(rows: DataFrame, exports: DataFrame) -> DataFrame:
+    """Replace the `file_name` of restored files by the name they have in the archive."""
+    names = exports.select(_restored_name(), F.col("file_name").alias("archived_name"))
+    renamed = names.where(F.col("file_name") != F.col("archived_name"))
+    named = lookup(rows, renamed, ["file_name"], "left")
+    own_name = F.coalesce("archived_name", "file_name")
+    return named.withColumn("file_name", own_name).select(rows.columns)
+
+
+def _restored_name() -> Column:
+    name = F.col("file_name")
+    digest = F.concat(F.lit("-"), F.sha2(name, 256), F.lit(".csv"))
+    return F.when(name.rlike(_PLAIN_NAME), name).otherwise(digest).alias("file_name")

@@ -1,8 +1,8 @@
-"""A dataset: one folder with the recorded traffic of a network as four Parquet tables.
+"""A dataset: one folder with the recorded traffic of a network as five Parquet tables.
 
 `flow_records` is the typed flow history and `flow_exports` an archive of raw CSV files, one
-per row. `src_packets` and `dst_packets` are recordings of the two packet topics. Each table is
-a file or a folder called `<table>.parquet`.
+per row. `src_packets` and `dst_packets` are recordings of the two packet topics, and
+`captured_packets` is a raw capture. Each table is a file or a folder called `<table>.parquet`.
 """
 
 from collections.abc import Iterable
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiretally.operators.combining import union_all
-from wiretally.schemas import EXPORT_SCHEMA, MESSAGE_SCHEMA, RAW_FLOW_SCHEMA, SIDES
+from wiretally.schemas import CAPTURE_SCHEMA, EXPORT_SCHEMA, MESSAGE_SCHEMA, RAW_FLOW_SCHEMA, SIDES
 from wiretally.sources.archive import restore_exports
 from wiretally.sources.exports import archive_lines
 from wiretally.sources.packets import decode_packets
@@ -27,10 +27,17 @@ def flow_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(EXPORT_SCHEMA).parquet(f"{data_dir}/flow_exports.parquet")
 
 
+def captured_packets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(CAPTURE_SCHEMA).parquet(f"{data_dir}/captured_packets.parquet")
+
+
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return the lines of the archived exports, dealt out so that tasks share a large file."""
-    lines = archive_lines(flow_exports(spark, data_dir))
-    return lines.repartition("file_name", F.floor(F.col("line_no") / 1_000))
+    return spread_lines(flow_exports(spark, data_dir))
+
+
+def spread_lines(exports: DataFrame) -> DataFrame:
+    """Return the lines of archived exports, dealt out so that tasks share a large file."""
+    return archive_lines(exports).repartition("file_name", F.floor(F.col("line_no") / 1_000))
 
 
 def landing_folder(spark: SparkSession, data_dir: str) -> str:

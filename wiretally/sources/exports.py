@@ -5,10 +5,12 @@ file, `line_no` (from 1, the header being line 1) and `line` (without its ending
 """
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wiretally.files import literal_pattern
 from wiretally.operators.lookup import lookup
 from wiretally.session import in_session, session_copy
 from wiretally.sources.layout import LAYOUT_COLUMNS, with_layout
@@ -52,6 +54,19 @@ def read_export_lines(
     return in_session(spark, lines)
 
 
+def list_exports(spark: SparkSession, path: str) -> DataFrame:
+    """Return the `file_name` and `path` of each file with any content, without opening it."""
+    uri = F.col("_metadata.file_path")
+    files = spark.read.format("binaryFile").load(path)
+    return files.select(file_name_of(uri).alias("file_name"), uri.alias("path"))
+
+
+def read_listed_lines(files: DataFrame) -> DataFrame:
+    """Read just the files that a listing names in `path`."""
+    paths = [literal_pattern(unquote(row.path)) for row in files.select("path").collect()]
+    return read_export_lines(files.sparkSession, paths)
+
+
 def archive_lines(exports: DataFrame) -> DataFrame:
     """Split a table of `file_name`, `delivered_at` and `content`, one file per row, into lines."""
     first_line = F.substring_index("content", "\n", 1)

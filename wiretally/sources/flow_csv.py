@@ -16,11 +16,11 @@ def read_flows_csv(spark: SparkSession, path: str) -> DataFrame:
     return parse_flows(read_export_lines(spark, path))
 
 
-def parse_flows(lines: DataFrame, *carried: str) -> DataFrame:
+def parse_flows(lines: DataFrame, *carried: Column | str) -> DataFrame:
     """Return one flow per record line, binding columns by the header of the line's file.
 
     Absent columns, missing or empty fields and unreadable numbers are null; surplus fields and
-    unknown columns are ignored. `carried` names columns of `lines` to keep, such as `file_name`.
+    unknown columns are ignored. `carried` are further columns to return, such as `file_name`.
     """
     return record_fields(lines).select(*_flow_columns(), *carried)
 

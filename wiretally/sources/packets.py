@@ -29,15 +29,22 @@ def decode_packets(messages: DataFrame, side: str) -> DataFrame:
     )
 
 
+def is_publishable() -> Column:
+    """Tell whether a captured packet is IPv4 with a transport layer and both its ends known."""
+    has_ends = all_present("src_ip", "src_port", "dst_ip", "dst_port", "protocol")
+    return F.col("ip_version").eqNullSafe(4) & has_ends
+
+
 def encode_packets(captured: DataFrame, side: str) -> DataFrame:
-    """Return `sent_at` and the `value` that each captured packet has in one topic.
+    """Return `sent_at`, in milliseconds, and the `value` of each publishable packet in one topic.
 
-    `captured` has `sent_at` and the fields of both sides. Packets that lack one of the fields,
-    such as those without a transport layer, are published to neither topic.
+    All fields are JSON strings, except that an unknown length is null.
     """
-    whole = captured.where(all_present(*PACKET_FIELDS["src"], *PACKET_FIELDS["dst"]))
     fields = (F.col(name).cast("string").alias(name) for name in PACKET_FIELDS[side])
-    return whole.select("sent_at", F.to_json(F.struct(*fields)).cast("binary").alias("value"))
+    return captured.where(is_publishable()).select(
+        F.date_trunc("millisecond", "sent_at").alias("sent_at"),
+        F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).cast("binary").alias("value"),
+    )
 
 
 @cache

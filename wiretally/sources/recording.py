@@ -4,21 +4,19 @@ import json
 import math
 import uuid
 from collections.abc import Mapping
-from itertools import count
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wiretally.files import Location
-from wiretally.operators.combining import union_all
 from wiretally.schemas import MESSAGE_SCHEMA
-from wiretally.sources.topics import Feed
+from wiretally.session import run_together
+from wiretally.sources.topics import ANY_FILE_AGE, END_OF_INPUT, Feed
 from wiretally.workspace import scratch_folder
 
 SLICE_BYTES_PER_CORE = 16 * 2**20
 
-# Small row groups let all cores share the few files of a slice.
+_CORES_PER_FILE = 8
+# Small row groups let several cores share a file.
 _ROW_GROUP_BYTES = 2 * 2**20
 _END_OF_TIME = "9000-01-01 00:00:00Z"
 
@@ -26,10 +24,10 @@ _END_OF_TIME = "9000-01-01 00:00:00Z"
 class RecordedFeed(Feed):
     """Plays Parquet tables of messages, one per side, keeping their recorded `received_at`.
 
-    The recording is cut into slices of time that `deliver` releases one by one, so that no
-    micro-batch and no state has to hold all of it. A recording that fits one slice is read in
-    place. Slices are kept in `folder`, and a new feed on the same folder goes on where the last
-    one stopped.
+    The recording is cut into files by time of arrival. A running job takes them in that order,
+    one slice of a few files per micro-batch, so that no batch and no state has to hold all of it.
+    The files are kept in `folder`. A new feed on the same folder goes on where the last one
+    stopped, and refuses to if the recording has changed: its jobs are past the new messages' time.
     """
 
     def __init__(
@@ -40,85 +38,60 @@ class RecordedFeed(Feed):
         folder: str | None = None,
     ):
         super().__init__(spark)
-        self._paths = dict(paths)
         self.folder = folder or scratch_folder(spark, "recording")
-        self.size = sum(Location(spark, path).size() for path in self._paths.values())
-        plan = Location(spark, f"{self.folder}/slices.json")
-        if saved := plan.read_text():
-            self._waiting, self._edges = json.loads(saved)
-        else:
-            self._waiting = f"{self.folder}/waiting-{uuid.uuid4().hex}"
-            self._edges = self._cut(min_slices)
-            plan.write_text(json.dumps([self._waiting, self._edges]))
-        # The last slice that was begun is released once more, so that jobs finish it.
-        self.delivered = next(number for number in count() if not self._begun(number + 1).exists())
+        content = {side: Location(spark, path).summary() for side, path in paths.items()}
+        self.size = sum(summary["bytes"] for summary in content.values())
+        saved = Location(spark, f"{self.folder}/slices.json")
+        if not saved.read_text():
+            saved.write_text(json.dumps(self._cut(paths, min_slices) | {"content": content}))
+        self._plan = json.loads(saved.read_text())
+        if self._plan["content"] != content:
+            raise ValueError(f"The recording has changed since {self.folder} began to play it")
 
     @property
     def slices(self) -> int:
-        return max(1, len(self._edges) - 1)
-
-    @property
-    def slice_seconds(self) -> int | None:
-        """The mean span of a slice; None if the recording is not cut."""
-        return math.ceil((self._edges[-1] - self._edges[0]) / self.slices) if self._edges else None
-
-    def recorded(self, side: str) -> DataFrame:
-        """Return the whole recording of one side as a batch table."""
-        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(self._paths[side])
-
-    def messages(self, side: str, started_at: float | None = None) -> DataFrame:
-        if self._edges:
-            pattern = f"{self.folder}/delivered/{side}/*"
-        else:
-            # A file stream refuses the path of a single file, but takes a pattern for it.
-            parent, _, name = self._paths[side].rpartition("/")
-            pattern = f"{parent}/{{{name}}}"
-        return self.spark.readStream.schema(MESSAGE_SCHEMA).parquet(pattern)
-
-    def clock(self) -> DataFrame:
-        """Time follows the messages, and ends with the last slice so that jobs stop waiting."""
-        folder = f"{self.folder}/clock"
-        Location(self.spark, folder).make_folder()
-        if self.delivered == self.slices:
-            Location(self.spark, f"{folder}/end").write_text(_END_OF_TIME)
-        return self.spark.readStream.schema("received_at timestamp").csv(folder)
-
-    def deliver(self) -> None:
-        """Release the next slice. No job may be running, or it could see a part of the slice."""
-        self._begun(self.delivered).make_folder()
-        for side in self._paths if self._edges else ():
-            waiting = Location(self.spark, f"{self._waiting}/side={side}/slice={self.delivered}")
-            if waiting.exists():
-                released = f"{self.folder}/delivered/{side}/{self.delivered}"
-                waiting.move_to(Location(self.spark, released))
-        self.delivered += 1
-
-    def _begun(self, number: int) -> Location:
-        return Location(self.spark, f"{self.folder}/begun/{number}")
-
-    def _cut(self, min_slices: int) -> list[float]:
-        """Write slices with about equally many messages and return their edges, if it takes any."""
-        slice_bytes = SLICE_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        slices = max(min_slices, math.ceil(self.size / slice_bytes))
-        if slices == 1:
-            return []
-        sides = (self.recorded(side).withColumn("side", F.lit(side)) for side in self._paths)
-        messages = union_all(sides).withColumn("arrival", F.col("received_at").cast("double"))
-        shares = [number / slices for number in range(slices + 1)]
-        edges = messages.approxQuantile("arrival", shares, relativeError=0.0001)
-        if not edges:
-            return []
-
-        starts = sorted({math.nextafter(edge, math.inf) for edge in edges[1:-1]})
-        slicer = Bucketizer(splits=[-math.inf, *starts, math.inf], inputCol="arrival")
-        numbered = slicer.setOutputCol("slice").transform(messages)
-        (
-            numbered.withColumn("slice", F.col("slice").cast("int"))
-            .drop("arrival")
-            .hint("rebalance", "side", "slice")
-            .write.option("parquet.block.size", _ROW_GROUP_BYTES)
-            .parquet(self._waiting, partitionBy=["side", "slice"])
-        )
-        for side in self._paths:
+        return self._plan["slices"]
+
+    def messages(self, side: str, new_for: str | None = None) -> DataFrame:
+        """A recording begins after a job's first start, so all its messages are new."""
+        reader = self.spark.readStream.schema(MESSAGE_SCHEMA).options(**ANY_FILE_AGE)
+        paced = reader.option("maxFilesPerTrigger", self._plan["files_per_slice"])
+        return paced.parquet(f"{self.folder}/delivered/{side}")
+
+    def clock(self, job_folder: str) -> DataFrame:
+        """Time follows the messages, until `end_input` tells the job to stop waiting."""
+        ticks = f"{job_folder}/{END_OF_INPUT}".rpartition("/")[0]
+        Location(self.spark, ticks).make_folder()
+        return self.spark.readStream.schema("received_at timestamp").csv(ticks)
+
+    def end_input(self, job_folder: str) -> None:
+        """Tell a job that has read all slices that no message will ever follow."""
+        Location(self.spark, f"{job_folder}/{END_OF_INPUT}").write_text(_END_OF_TIME)
+
+    def deliver(self, slices: int) -> None:
+        """Release the first so many slices, as far as they are still held back."""
+        for side in self._plan["content"]:
+            waiting = f"{self._plan['waiting']}/{side}"
+            for name in Location(self.spark, waiting).file_names():
+                number = int(name.split("-")[1])
+                if slices >= self.slices or number < slices * self._plan["files_per_slice"]:
+                    file = Location(self.spark, f"{waiting}/{name}")
+                    # A file stream takes files in the order of their times.
+                    file.set_time(number + 1)
+                    file.move_to(Location(self.spark, f"{self.folder}/delivered/{side}/{name}"))
+
+    def _cut(self, paths: Mapping[str, str], min_slices: int) -> dict:
+        """Write each side as numbered files with about equally many messages."""
+        cores = self.spark.sparkContext.defaultParallelism
+        slices = max(min_slices, math.ceil(self.size / (SLICE_BYTES_PER_CORE * cores)))
+        files_per_slice = math.ceil(cores / _CORES_PER_FILE)
+        waiting = f"{self.folder}/waiting-{uuid.uuid4().hex}"
+
+        def cut_side(side: str) -> None:
+            messages = self.spark.read.schema(MESSAGE_SCHEMA).parquet(paths[side])
+            writer = messages.repartitionByRange(slices * files_per_slice, "received_at").write
+            writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(f"{waiting}/{side}")
             Location(self.spark, f"{self.folder}/delivered/{side}").make_folder()
-        return edges
+
+        run_together(self.spark, cut_side, paths)
+        return {"waiting": waiting, "slices": slices, "files_per_slice": files_per_slice}

@@ -1,5 +1,7 @@
 """Feeds: where stream jobs get the messages of the two packet topics from."""
 
+import json
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
@@ -8,11 +10,20 @@ from pyspark.sql import functions as F
 
 from wiretally.files import Location
 from wiretally.schemas import MESSAGE_SCHEMA, SIDES
-from wiretally.sources.packets import encode_packets
+from wiretally.sources.packets import encode_packets, is_publishable
 
 # The topics that the packet capture publishes to.
 DEFAULT_TOPICS = {"src": "network-data-src", "dst": "network-data-dst"}
 
+# What a live micro-batch takes at most for each core: some seconds of work. The rest waits.
+BATCH_MESSAGES_PER_CORE = 100_000
+BATCH_BYTES_PER_CORE = 2 * 2**20
+
+# By default a file stream skips files that are a week older than the newest it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+# The file in a job's folder that says that its input has ended for good.
+END_OF_INPUT = "clock/end"
+
 
 class Feed(ABC):
     """A source of streaming messages in the columns of `MESSAGE_SCHEMA`."""
@@ -21,31 +32,46 @@ class Feed(ABC):
         self.spark = spark
 
     @abstractmethod
-    def messages(self, side: str, started_at: float | None = None) -> DataFrame:
-        """Stream one topic in order of `received_at`.
+    def messages(self, side: str, new_for: str | None = None) -> DataFrame:
+        """Stream one topic in order of `received_at`, in micro-batches of bounded size.
 
-        A job that wants only new messages passes the epoch time of its first start; a live
-        feed then skips what was there before.
+        A job that wants only new messages passes its own folder. The feed then skips what the
+        topic held at that job's first start.
         """
 
     @abstractmethod
-    def clock(self) -> DataFrame:
+    def clock(self, job_folder: str) -> DataFrame:
         """Stream values of `received_at` that keep time moving while the topics are silent."""
 
 
 class LiveFeed(Feed):
     """Topics that are being written to. A message is received when its micro-batch starts."""
 
+    topics: Mapping[str, str] = DEFAULT_TOPICS
+
+    @abstractmethod
+    def stored(self, side: str) -> DataFrame:
+        """Return all that a topic holds as a batch table."""
+
     @abstractmethod
-    def publish(self, side: str, messages: DataFrame) -> None:
-        """Add messages, given as `sent_at` and `value`, to one topic."""
+    def publish(self, side: str, messages: DataFrame, name: str | None = None) -> None:
+        """Add messages, given as `sent_at` and `value`, to one topic.
+
+        A call that is repeated after a stop should have the same `name` as the first attempt.
+        """
 
-    def publish_packets(self, captured: DataFrame) -> None:
-        """Send the two halves of each captured packet to their topics."""
+    def publish_packets(self, captured: DataFrame, name: str | None = None) -> DataFrame:
+        """Send the halves of each packet to their topics; count those `published` and `skipped`."""
         for side in SIDES:
-            self.publish(side, encode_packets(captured, side))
+            self.publish(side, encode_packets(captured, side), name)
+        return captured.agg(
+            F.count_if(is_publishable()).alias("published"),
+            F.count_if(~is_publishable()).alias("skipped"),
+        )
 
-    def clock(self) -> DataFrame:
+    def clock(self, job_folder: str) -> DataFrame:
+        if Location(self.spark, f"{job_folder}/{END_OF_INPUT}").exists():
+            raise ValueError(f"{job_folder} belongs to a finished replay, which cannot go on live")
         ticks = self.spark.readStream.format("rate").option("numPartitions", 1).load()
         return ticks.select(F.current_timestamp().alias("received_at"))
 
@@ -53,8 +79,7 @@ class LiveFeed(Feed):
 class KafkaFeed(LiveFeed):
     """Live topics on Kafka. Needs Spark's Kafka connector on the class path.
 
-    `options` go to the connector, credentials included. Set `maxOffsetsPerTrigger` there if a
-    backlog could make one micro-batch take longer than a job's time limit.
+    `options` go to the connector, credentials included, and override the defaults.
     """
 
     def __init__(
@@ -66,24 +91,30 @@ class KafkaFeed(LiveFeed):
     ):
         super().__init__(spark)
         self._servers = servers
-        self._topics = topics
+        self.topics = topics
         self._options = dict(options or {})
 
-    def reader_options(self, side: str, started_at: float | None = None) -> dict[str, str]:
+    def reader_options(self, side: str, new_only: bool = False) -> dict[str, str]:
+        cores = self.spark.sparkContext.defaultParallelism
         return {
             "kafka.bootstrap.servers": self._servers,
-            "subscribe": self._topics[side],
-            "startingOffsets": "earliest" if started_at is None else "latest",
+            "subscribe": self.topics[side],
+            "startingOffsets": "latest" if new_only else "earliest",
+            "maxOffsetsPerTrigger": str(BATCH_MESSAGES_PER_CORE * cores),
             **self._options,
         }
 
-    def messages(self, side: str, started_at: float | None = None) -> DataFrame:
-        reader = self.spark.readStream.format("kafka")
-        return kafka_messages(reader.options(**self.reader_options(side, started_at)).load())
+    def messages(self, side: str, new_for: str | None = None) -> DataFrame:
+        options = self.reader_options(side, new_only=new_for is not None)
+        return kafka_messages(self.spark.readStream.format("kafka").options(**options).load())
 
-    def publish(self, side: str, messages: DataFrame) -> None:
-        """Kafka stamps the messages itself, and a retried task may send some of them twice."""
-        target = {"kafka.bootstrap.servers": self._servers, "topic": self._topics[side]}
+    def stored(self, side: str) -> DataFrame:
+        reader = self.spark.read.format("kafka")
+        return kafka_messages(reader.options(**self.reader_options(side)).load())
+
+    def publish(self, side: str, messages: DataFrame, name: str | None = None) -> None:
+        """Kafka stamps the messages itself. Its connector may send some twice after a failure."""
+        target = {"kafka.bootstrap.servers": self._servers, "topic": self.topics[side]}
         messages.select("value").write.format("kafka").options(**self._options, **target).save()
 
 
@@ -99,26 +130,61 @@ def kafka_messages(records: DataFrame) -> DataFrame:
 
 
 class FolderFeed(LiveFeed):
-    """Live topics as Parquet files of messages that land in `<root>/src` and `<root>/dst`."""
+    """Live topics as Parquet files of messages that land in `<root>/src` and `<root>/dst`.
+
+    A micro-batch takes files up to `batch_bytes`, and always at least one.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, batch_bytes: int | None = None):
         super().__init__(spark)
-        self._folders = {side: f"{root}/{side}" for side in SIDES}
-
-    def messages(self, side: str, started_at: float | None = None) -> DataFrame:
-        Location(self.spark, self._folders[side]).make_folder()
-        files = self.spark.readStream.schema(MESSAGE_SCHEMA).parquet(self._folders[side])
-        if started_at is not None:
-            landed_at = F.col("_metadata.file_modification_time")
-            files = files.where(landed_at >= F.timestamp_seconds(F.lit(started_at)))
+        self._root = root
+        cores = spark.sparkContext.defaultParallelism
+        self._batch_bytes = batch_bytes or BATCH_BYTES_PER_CORE * cores
+
+    def messages(self, side: str, new_for: str | None = None) -> DataFrame:
+        reader = self.spark.readStream.schema(MESSAGE_SCHEMA).options(**ANY_FILE_AGE)
+        files = reader.option("maxBytesPerTrigger", self._batch_bytes).parquet(self._folder(side))
+        if new_for and (earlier := self._files_at_first_start(side, new_for)):
+            files = files.where(~F.col("_metadata.file_name").isin(earlier))
         return files.withColumn("received_at", F.current_timestamp())
 
-    def publish(self, side: str, messages: DataFrame) -> None:
-        """Each call adds a partition of its own, numbered by the time of the call."""
-        positioned = messages.select(
-            F.unix_micros(F.current_timestamp()).alias("msg_partition"),
-            F.monotonically_increasing_id().alias("msg_offset"),
-            "sent_at",
-            "value",
-        )
-        positioned.write.mode("append").parquet(self._folders[side])
+    def stored(self, side: str) -> DataFrame:
+        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(self._folder(side))
+
+    def publish(self, side: str, messages: DataFrame, name: str | None = None) -> None:
+        """Add a partition, numbered by the time of the call, and do so once for each `name`.
+
+        The files are completed in an outbox and then moved, so a repeated call moves only the rest.
+        """
+        call = uuid.uuid5(uuid.NAMESPACE_URL, name) if name else uuid.uuid4()
+        outbox = f"{self._root}/outbox/{call}-{side}"
+        receipt = Location(self.spark, f"{outbox}/written")
+        if not receipt.read_text():
+            attempt = uuid.uuid4().hex
+            positioned = messages.select(
+                F.unix_micros(F.current_timestamp()).alias("msg_partition"),
+                F.monotonically_increasing_id().alias("msg_offset"),
+                "sent_at",
+                "value",
+            )
+            writer = positioned.write.option("maxRecordsPerFile", BATCH_MESSAGES_PER_CORE)
+            writer.parquet(f"{outbox}/{attempt}")
+            receipt.write_text(attempt)
+        written, topic = f"{outbox}/{receipt.read_text()}", self._folder(side)
+        for file in Location(self.spark, written).file_names():
+            published = Location(self.spark, f"{topic}/{file}")
+            Location(self.spark, f"{written}/{file}").move_to(published)
+
+    def _folder(self, side: str) -> str:
+        folder = f"{self._root}/{side}"
+        Location(self.spark, folder).make_folder()
+        return folder
+
+    def _files_at_first_start(self, side: str, job_folder: str) -> list[str]:
+        """Files are told apart by name, since one that is moved in late can have any time."""
+        note = Location(self.spark, f"{job_folder}/earlier-{side}.json")
+        if not note.read_text():
+            files = self.spark.read.format("binaryFile").load(self._folder(side))
+            names = files.select("_metadata.file_name").collect()
+            note.write_text(json.dumps([row.file_name for row in names]))
+        return json.loads(note.read_text())

@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wiretally.sinks import CatalogStore
 from wiretally.streaming.windows import per_window
 
+HISTORY_TABLE = "source_history"
+
 
 def source_totals(sent: DataFrame) -> DataFrame:
     """Running totals of each source, and the protocol of its latest message."""
@@ -71,6 +74,12 @@ def source_history(flows: DataFrame) -> DataFrame:
     )
 
 
+def store_source_history(flows: DataFrame, catalog: CatalogStore) -> DataFrame:
+    """Replace the table of the `source_history`, bucketed so that no micro-batch shuffles it."""
+    catalog.replace_bucketed(HISTORY_TABLE, source_history(flows), "src_ip")
+    return catalog.read(HISTORY_TABLE)
+
+
 def sources_against_history(sent: DataFrame, history: DataFrame, seconds: int = 60) -> DataFrame:
     """Count each sender's messages, then mark it as known or new by its `source_history`."""
     senders = _addressed(sent, "src_ip")

@@ -1,7 +1,7 @@
 """The stream jobs: which topics each reads, what it computes and how its table is kept."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +12,7 @@ from wiretally.streaming import distinct, hosts, joins, validation, windows
 from wiretally.streaming.outputs import (
     Alerts,
     Appended,
+    ChangedRows,
     CurrentRows,
     DistinctCounts,
     Leaders,
@@ -22,6 +23,7 @@ from wiretally.streaming.settings import StreamSettings
 
 # Seconds between sending and arrival up to which a message counts by its sending time.
 MAX_DELAY = 600
+STARTS = ("beginning", "new")
 
 
 @dataclass(frozen=True)
@@ -31,6 +33,7 @@ class Topics:
     feed: Feed
     settings: StreamSettings
     job: "StreamJob"
+    folder: str
 
     def packets(self, side: str) -> DataFrame:
         """Return one side without a watermark, so that nothing is ever forgotten."""
@@ -40,15 +43,19 @@ class Topics:
         """Return one side with a watermark on `received_at`, so that old state is forgotten."""
         messages = self._messages(side)
         if self.job.waits_for_silence:
-            messages = messages.unionByName(self.feed.clock(), allowMissingColumns=True)
+            clock = self.feed.clock(self.folder)
+            messages = messages.unionByName(clock, allowMissingColumns=True)
         lateness = f"{self.settings.lateness} seconds"
         return decode_packets(messages.withWatermark("received_at", lateness), side)
 
     def both(self, read: Callable[[str], DataFrame]) -> DataFrame:
         return read("src").unionByName(read("dst"))
 
+    def grids(self) -> joins.Grids:
+        return joins.Grids(self.settings.join_split, self.settings.busy_hosts)
+
     def _messages(self, side: str) -> DataFrame:
-        return self.feed.messages(side, self.settings.started_at if self.job.new_only else None)
+        return self.feed.messages(side, self.folder if side in self.job.new_only else None)
 
 
 @dataclass(frozen=True)
@@ -60,8 +67,7 @@ class StreamJob:
         sides: The topics that it reads.
         rows: Builds the streaming result.
         output: How the result is kept in the table.
-        new_only: On a live feed, skip the messages from before the job's first start.
-        is_join: The job joins the topics, so busy hosts should be named in its settings.
+        new_only: The topics of which it skips, on a live feed, what came before its first start.
         waits_for_silence: Rows are due when time has passed, even if no message comes.
         interval: Seconds between micro-batches when live; 0 for as soon as possible.
     """
@@ -70,62 +76,66 @@ class StreamJob:
     sides: Sequence[str]
     rows: Callable[[Topics], DataFrame]
     output: Output
-    new_only: bool = False
-    is_join: bool = False
+    new_only: Collection[str] = ()
     waits_for_silence: bool = False
     interval: int = 0
 
+    def starting(self, **starts: str) -> "StreamJob":
+        """Return the job with other starts for some topics, as in `src="beginning", dst="new"`."""
+        if not set(starts) <= set(SIDES) or not set(starts.values()) <= set(STARTS):
+            raise ValueError(f"Each of {SIDES} starts at one of {STARTS}, not as in {starts}")
+        chosen = dict.fromkeys(self.new_only, "new") | starts
+        return replace(self, new_only=[side for side, start in chosen.items() if start == "new"])
+
 
 PACKETS_BY_PROTOCOL = StreamJob(
     "stream_query1",
     ["src"],
     lambda topics: windows.packets_by_protocol(topics.recent("src")),
     Revisions(["start", "protocol"]),
-    new_only=True,
+    new_only=["src"],
 )
 TCP_BYTES = StreamJob(
     "stream_query2",
     ["src"],
     lambda topics: windows.protocol_bytes(topics.recent("src")),
     Revisions(["start"]),
-    new_only=True,
+    new_only=["src"],
 )
 PACKETS_PER_WINDOW = StreamJob(
     "stream_query3",
     ["src"],
     lambda topics: windows.packets_per_window(topics.recent("src")),
     Revisions(["start"]),
-    new_only=True,
+    new_only=["src"],
 )
 LENGTH_STDDEV_BY_PORT = StreamJob(
     "stream_query4",
     ["src"],
     lambda topics: windows.length_stddev_by_port(topics.recent("src")),
     Revisions(["start", "src_port"]),
-    new_only=True,
+    new_only=["src"],
 )
 RELAY_JOIN = StreamJob(
     "stream_join",
     SIDES,
-    lambda topics: joins.relay_pairs(*map(topics.packets, SIDES), topics.settings.busy_hosts),
+    lambda topics: joins.relay_pairs(*map(topics.packets, SIDES), topics.grids()),
     Appended(),
-    is_join=True,
+    new_only=["src"],
     interval=10,
 )
 RELAY_JOIN_WITHIN = StreamJob(
     "recent_relays",
     SIDES,
-    lambda topics: joins.relay_pairs_within(*map(topics.recent, SIDES), topics.settings.busy_hosts),
+    lambda topics: joins.relay_pairs_within(*map(topics.recent, SIDES), topics.grids()),
     Appended(),
-    is_join=True,
     interval=10,
 )
 UNANSWERED_PACKETS = StreamJob(
     "unanswered_packets",
     SIDES,
-    lambda topics: joins.unanswered_packets(*map(topics.recent, SIDES), topics.settings.busy_hosts),
+    lambda topics: joins.unanswered_packets(*map(topics.recent, SIDES)),
     Appended(),
-    is_join=True,
     waits_for_silence=True,
     interval=10,
 )
@@ -173,7 +183,7 @@ SOURCE_TOTALS = StreamJob(
     "source_totals",
     ["src"],
     lambda topics: hosts.source_totals(topics.packets("src")),
-    CurrentRows(["src_ip"]),
+    ChangedRows(["src_ip"]),
 )
 HOST_BALANCE = StreamJob(
     "host_balance",

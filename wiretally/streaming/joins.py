@@ -1,23 +1,24 @@
 """Joins of the packets that a host sent with those that it received.
 
-Spark does not rebalance a streaming join, so the messages of the `busy_hosts` are laid out on a
-grid: a sent message goes to one row and a received one to one column. Every pair still meets
-in exactly one cell, and the cells spread over the tasks.
+Spark does not rebalance a streaming join, and any host may turn busy. So the messages of a host
+are laid out on a grid: a sent message goes to one row and a received one to one column. Every
+pair still meets in exactly one cell, and the cells spread over the tasks.
 """
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiretally.functions.numbers import floor_div
 from wiretally.schemas import SIDES
-
-BusyHosts = Mapping[str, Sequence[int]]
+from wiretally.workspace import stage
 
 _MICROS = 10**6
 _MOST_BUSY_HOSTS = 1_000
+_WAITING_PARTS = 1_024
 # Cells reach their tasks by hash, so it takes several for each task to even out.
 _CELLS_PER_TASK = 8
 _SIDE_NAMES = {
@@ -31,25 +32,41 @@ _SIDE_NAMES = {
 }
 
 
+@dataclass(frozen=True)
+class Grids:
+    """Every host has `split` rows and columns, except the `busy_hosts`, which name their own."""
+
+    split: int = 1
+    busy_hosts: Mapping[str, Sequence[int]] = field(default_factory=dict)
+
+    def parts(self, side: str) -> Column:
+        """Return into how many parts the messages of one side are split for the row's `ip`."""
+        if not self.busy_hosts:
+            return F.lit(self.split)
+        addresses = list(self.busy_hosts)
+        parts = [self.busy_hosts[address][SIDES.index(side)] for address in addresses]
+        by_address = F.map_from_arrays(F.lit(addresses), F.lit(parts))
+        return F.when(F.col("ip").isin(addresses), by_address[F.col("ip")]).otherwise(self.split)
+
+
 def find_busy_hosts(packets: DataFrame, tasks: int) -> dict[str, tuple[int, int]]:
     """Size a grid for each host that would overload one of `tasks`, from recorded packets.
 
     A host gets cells by its share of all messages or of all pairs, whichever is larger. Hosts
-    without a grid are joined just as completely, each in one task.
+    without a grid of their own are joined just as completely.
     """
-    totals = Observation()
-    busiest = (
+    hosts = stage(
         packets.where(F.isnotnull("ip"))
         .groupBy("ip")
-        .agg(*(F.count_if(F.col("side") == side).cast("double").alias(side) for side in SIDES))
-        .observe(totals, F.expr("sum(src + dst) AS messages"), F.expr("sum(src * dst) AS pairs"))
-        .orderBy(F.desc(F.greatest(*SIDES)))
-        .take(_MOST_BUSY_HOSTS)
+        .agg(*(F.count_if(F.col("side") == side).cast("double").alias(side) for side in SIDES)),
+        messages=F.expr("greatest(sum(src + dst), 1)"),
+        pairs=F.expr("greatest(sum(src * dst), 1)"),
     )
-    messages, pairs = totals.get["messages"], totals.get["pairs"]
+    messages, pairs = hosts.totals["messages"], hosts.totals["pairs"]
+    shares = F.expr("src + dst") / messages, F.expr("src * dst") / pairs
+    by_share = hosts.rows.withColumn("share", F.greatest(*shares)).orderBy(F.desc("share"))
     grids = {}
-    for ip, sent, received in busiest:
-        share = max((sent + received) / messages, sent * received / (pairs or 1))
+    for ip, sent, received, share in by_share.take(_MOST_BUSY_HOSTS):
         cells = math.ceil(share * _CELLS_PER_TASK * tasks)
         if cells > 1:
             # This shape copies the fewest messages.
@@ -58,20 +75,20 @@ def find_busy_hosts(packets: DataFrame, tasks: int) -> dict[str, tuple[int, int]
     return grids
 
 
-def relay_pairs(sent: DataFrame, received: DataFrame, busy_hosts: BusyHosts) -> DataFrame:
+def relay_pairs(sent: DataFrame, received: DataFrame, grids: Grids) -> DataFrame:
     """Pair every packet that a host sent with every packet it received, however far apart.
 
     All messages stay in the state, and the output grows with the square of a host's traffic.
     For a job that runs without end use `relay_pairs_within`.
     """
-    pairs = _on_grid(sent, "src", busy_hosts).join(
-        _on_grid(received, "dst", busy_hosts), _sides_agree("ip", "cell")
+    pairs = _on_grid(sent, "src", grids).join(
+        _on_grid(received, "dst", grids), _sides_agree("ip", "cell")
     )
     return pairs.select(*_of_both_sides("ip", "port", "protocol", "length"), _join_timestamp())
 
 
 def relay_pairs_within(
-    sent: DataFrame, received: DataFrame, busy_hosts: BusyHosts, seconds: int = 10
+    sent: DataFrame, received: DataFrame, grids: Grids, seconds: int = 10
 ) -> DataFrame:
     """Pair the packets that a host sent and received at most `seconds` apart, either way.
 
@@ -86,8 +103,8 @@ def relay_pairs_within(
     tolerance = F.expr(f"INTERVAL {seconds} SECONDS")
     src_time = F.col("src_time")
     is_near = F.col("dst_time").between(src_time - tolerance, src_time + tolerance)
-    pairs = _on_grid(left, "src", busy_hosts, "period").join(
-        _on_grid(right, "dst", busy_hosts, "period"),
+    pairs = _on_grid(left, "src", grids, "period").join(
+        _on_grid(right, "dst", grids, "period"),
         [*_sides_agree("ip", "cell", "period"), is_near],
     )
     return pairs.select(
@@ -97,24 +114,36 @@ def relay_pairs_within(
     )
 
 
-def unanswered_packets(
-    sent: DataFrame, received: DataFrame, busy_hosts: BusyHosts, seconds: int = 10
-) -> DataFrame:
+def unanswered_packets(sent: DataFrame, received: DataFrame, seconds: int = 10) -> DataFrame:
     """Return the sent packets after which their host received nothing for `seconds`.
 
     A packet is answered by the last arrival of its own period of `seconds` or by the first of
     the next, or not at all. So it is joined with one summary row and never with all answers.
+    The sent packets of every host wait in many parts; a summary goes only to the parts in use.
     """
     two_periods = F.window("received_at", f"{2 * seconds} seconds", f"{seconds} seconds")
     time, length = F.unix_micros("received_at"), seconds * _MICROS
-    in_first = time < F.unix_micros("window.start") + length
+    waiting = sent.where(F.isnotnull("ip")).select(
+        "msg_partition",
+        "msg_offset",
+        "received_at",
+        F.col("ip").alias("src_ip"),
+        F.col("port").alias("src_port"),
+        "protocol",
+        floor_div(time, length).alias("src_period"),
+        _own_part(F.lit(_WAITING_PARTS)).alias("src_part"),
+    )
+    in_first, is_arrival = time < F.unix_micros("window.start") + length, F.isnull("part")
     arrivals = (
         received.where(F.isnotnull("ip"))
-        .select(two_periods, "ip", "received_at")
+        .select("ip", "received_at", F.lit(None).cast("int").alias("part"))
+        .union(waiting.select("src_ip", "received_at", "src_part"))
+        .select(two_periods, "*")
         .groupBy("window", "ip")
         .agg(
-            F.max(F.when(in_first, time)).alias("last_in_period"),
-            F.min(F.when(~in_first, time)).alias("first_in_next"),
+            F.max(F.when(is_arrival & in_first, time)).alias("last_in_period"),
+            F.min(F.when(is_arrival & ~in_first, time)).alias("first_in_next"),
+            F.collect_set(F.when(in_first, F.col("part"))).alias("parts"),
         )
         .select(
             F.window_time("window").alias("dst_time"),
@@ -122,19 +151,10 @@ def unanswered_packets(
             floor_div(F.unix_micros("window.start"), length).alias("dst_period"),
             "last_in_period",
             "first_in_next",
-            _parts("src", busy_hosts).alias("parts"),
+            "parts",
         )
-        .withColumn("dst_part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    )
-    waiting = sent.where(F.isnotnull("ip")).select(
-        "msg_partition",
-        "msg_offset",
-        "received_at",
-        F.col("ip").alias("src_ip"),
-        F.col("port").alias("src_port"),
-        "protocol",
-        floor_div(time, length).alias("src_period"),
-        _own_part("src", busy_hosts).alias("src_part"),
+        .withColumn("dst_part", F.explode("parts"))
+        .drop("parts")
     )
     # The equal periods imply this range. Spark needs it spelt out to know when to stop waiting.
     latest = F.col("received_at") + F.expr(f"INTERVAL {2 * seconds} SECONDS")
@@ -147,10 +167,10 @@ def unanswered_packets(
     )
 
 
-def _on_grid(packets: DataFrame, side: str, busy_hosts: BusyHosts, *extra: str) -> DataFrame:
+def _on_grid(packets: DataFrame, side: str, grids: Grids, *extra: str) -> DataFrame:
     """Copy each message to the cells of its row or column; prefix all columns with the side."""
-    rows, columns = (_parts(name, busy_hosts) for name in SIDES)
-    own = _own_part(side, busy_hosts)
+    rows, columns = map(grids.parts, SIDES)
+    own = _own_part(grids.parts(side))
     if side == "src":
         cells = F.sequence(own * columns, (own + 1) * columns - 1)
     else:
@@ -162,18 +182,8 @@ def _on_grid(packets: DataFrame, side: str, busy_hosts: BusyHosts, *extra: str)
     )
 
 
-def _parts(side: str, busy_hosts: BusyHosts) -> Column:
-    """Return into how many parts the messages of one side are split for the row's `ip`."""
-    if not busy_hosts:
-        return F.lit(1)
-    addresses = list(busy_hosts)
-    parts = [busy_hosts[address][SIDES.index(side)] for address in addresses]
-    by_address = F.map_from_arrays(F.lit(addresses), F.lit(parts))
-    return F.when(F.col("ip").isin(addresses), by_address[F.col("ip")]).otherwise(1)
-
-
-def _own_part(side: str, busy_hosts: BusyHosts) -> Column:
-    return F.pmod(F.hash("msg_partition", "msg_offset"), _parts(side, busy_hosts))
+def _own_part(parts: Column) -> Column:
+    return F.pmod(F.hash("msg_partition", "msg_offset"), parts)
 
 
 def _sides_agree(*names: str) -> list[Column]:

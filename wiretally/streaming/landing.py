@@ -1,17 +1,17 @@
 """Loading CSV exports into the cleaned table as they land in a folder."""
 
 from functools import partial
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wiretally.batch.append import LOADED_FILES, add_delivery, read_delivery
-from wiretally.files import Location, literal_pattern
+from wiretally.files import Location, listed_paths
 from wiretally.session import session_copy
 from wiretally.sinks import Store
-from wiretally.sources.exports import file_name_of, read_export_lines
+from wiretally.sources.exports import file_name_of, read_listed_lines
+from wiretally.sources.topics import ANY_FILE_AGE
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _LOG_SCHEMA = (
@@ -42,11 +42,11 @@ def watch_landing_folder(
     session = session_copy(spark, {listing: str(spark.sparkContext.defaultParallelism)})
     reader = session.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     writer = (
-        reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        reader.options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
         .load(folder)
-        .select("path")
+        .select(F.col("_metadata.file_path").alias("path"))
         .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(partial(_load_batch, store, checkpoint))
+        .foreachBatch(partial(_load_batch, store, folder))
     )
     return (writer.trigger(availableNow=True) if until_idle else writer).start()
 
@@ -58,14 +58,15 @@ def loaded_files(store: Store) -> DataFrame:
     return store.read(LOADED_FILES).drop("batch_id")
 
 
-def _load_batch(store: Store, checkpoint: str, batch: DataFrame, batch_id: int) -> None:
-    spark = batch.sparkSession
-    files = _files_of_batch(spark, checkpoint, batch_id)
-    paths = [literal_pattern(unquote(row.path)) for row in files.collect()]
+def _load_batch(store: Store, folder: str, files: DataFrame, batch_id: int) -> None:
     delivery = f"stream-{batch_id}"
-    days = add_delivery(read_export_lines(spark, paths), delivery, store)
+    days = add_delivery(read_listed_lines(files), delivery, store)
 
-    names = files.select(file_name_of(F.col("path")).alias("file_name"))
+    empty = _empty_files(files.sparkSession, folder)
+    if store.exists(LOADED_FILES):
+        logged = store.read(LOADED_FILES).where(f"batch_id < {batch_id:d} AND rows_loaded = 0")
+        empty = empty.join(logged, "file_name", "left_anti")
+    names = files.select(file_name_of(F.col("path")).alias("file_name")).union(empty)
     loaded = (
         read_delivery(delivery, days, store)
         .unionByName(names, allowMissingColumns=True)
@@ -80,12 +81,8 @@ def _load_batch(store: Store, checkpoint: str, batch: DataFrame, batch_id: int)
     store.replace_batch(LOADED_FILES, loaded, batch_id)
 
 
-def _files_of_batch(spark: SparkSession, checkpoint: str, batch_id: int) -> DataFrame:
-    """Return the `path` of each file of a batch, from the list in the stream's checkpoint.
-
-    The batch itself has no row for an empty file, and the log has to name those too.
-    """
-    entries = spark.read.schema("path string, batchId bigint").json(
-        f"{literal_pattern(checkpoint)}/sources/0/{{{batch_id},{batch_id}.compact}}"
-    )
-    return entries.where(F.col("batchId") == batch_id).select("path")
+def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Return the `file_name` of each file without a byte, for which no batch has a row."""
+    files = spark.read.format("binaryFile").load(folder)
+    listed = listed_paths(files).select(file_name_of(F.col("path")).alias("file_name"))
+    return listed.subtract(files.select(file_name_of(F.col("_metadata.file_path"))))

@@ -54,6 +54,18 @@ class Revisions(Appended):
         return greatest_version(stored, self.keys, ["batch_id"]).drop("batch_id")
 
 
+class ChangedRows(Revisions):
+    """One current row per key in a large table, at a cost per batch that follows the changes."""
+
+    partition_by = ("slot",)
+
+    def write(self, target: Target, rows: DataFrame, batch_id: int) -> None:
+        target.store.update_rows(target.table, rows, self.keys, batch_id)
+
+    def result(self, stored: DataFrame) -> DataFrame:
+        return super().result(stored.drop("slot"))
+
+
 @dataclass(frozen=True)
 class CurrentRows:
     """The table holds one row per key, updated in place.

@@ -2,11 +2,11 @@
 
 Each function runs its job until the input is used up and returns the result as read back from
 `store`, by default a scratch store. Given a `progress_dir` of its own, a function that was stopped
-goes on from there when it is called again with the same arguments. Without earlier progress, the
-jobs on packets replace their tables.
+goes on from there when it is called again with the same arguments, and raises an error if the
+recorded topics have changed since. Without earlier progress, the jobs on packets replace their
+tables.
 """
 
-import logging
 import math
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from wiretally.files import Location
 from wiretally.operators.combining import union_all
-from wiretally.sinks import Store, scratch_store
+from wiretally.sinks import CatalogStore, Store, scratch_store
 from wiretally.sinks.store import row_counts
-from wiretally.sources.archive import archived_name, restore_exports
+from wiretally.sources.archive import restore_exports, with_archived_names
 from wiretally.sources.dataset import (
     flow_exports,
     flow_records,
@@ -26,14 +26,14 @@ from wiretally.sources.dataset import (
 )
 from wiretally.sources.topics import FolderFeed
 from wiretally.streaming import jobs
-from wiretally.streaming.hosts import source_history
+from wiretally.streaming.hosts import store_source_history
 from wiretally.streaming.landing import loaded_files, watch_landing_folder
 from wiretally.streaming.replay import replay
 from wiretally.streaming.runner import StreamRunner
 from wiretally.streaming.settings import StreamSettings
-from wiretally.workspace import scratch_folder, scratch_table
+from wiretally.workspace import scratch_folder
 
-log = logging.getLogger(__name__)
+MISTIMED_COUNT = "mistimed_message_count"
 
 
 def stream_packets_by_protocol(
@@ -156,41 +156,54 @@ def stream_event_time_windows(
     store = store or scratch_store(spark)
     both = (jobs.TRAFFIC_BY_SENDING_TIME, jobs.MISTIMED_MESSAGES)
     windows = _play(spark, data_dir, store, progress_dir, *both)
-    log.info("Messages set aside: %d", store.read(jobs.MISTIMED_MESSAGES.table).count())
+    store.replace(MISTIMED_COUNT, store.row_counts([jobs.MISTIMED_MESSAGES.table]))
     return windows
 
 
 def stream_sources_against_history(
-    spark: SparkSession, data_dir: str, store: Store | None = None, progress_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store: Store | None = None,
+    progress_dir: str | None = None,
+    catalog: CatalogStore | None = None,
 ) -> DataFrame:
-    """Mark each minute's senders as known or new by the stored flow history."""
-    history = scratch_table(source_history(flow_records(spark, data_dir)))
+    """Mark each minute's senders as known or new by the stored flow history.
+
+    The history's summary replaces the table `source_history` of `catalog`.
+    """
+    history = store_source_history(flow_records(spark, data_dir), catalog or CatalogStore(spark))
     return _play(spark, data_dir, store, progress_dir, jobs.known_sources_job(history))
 
 
 def run_stream_jobs(
     spark: SparkSession, data_dir: str, store: Store | None = None, progress_dir: str | None = None
 ) -> DataFrame:
-    """Run the five standing jobs with at least one stop and restart; count their final rows."""
+    """Run the five standing jobs with a stop and a restart halfway; count their final rows."""
     feed = recorded_feed(spark, data_dir, min_slices=2, folder=progress_dir)
-    runner = replay(feed, jobs.STANDING_JOBS, store or scratch_store(spark), replace_tables=True)
+    store = store or scratch_store(spark)
+    runner = replay(feed, jobs.STANDING_JOBS, store, replace_tables=True, stops=[feed.slices // 2])
     return row_counts({job.table: runner.result(job) for job in jobs.STANDING_JOBS})
 
 
 def stream_wall_clock_windows(
-    spark: SparkSession, data_dir: str, store: Store | None = None
+    spark: SparkSession, data_dir: str, store: Store | None = None, portions: int = 3
 ) -> DataFrame:
-    """Publish the recorded source messages anew and run the four window jobs on them live.
+    """Run the four window jobs live while the recorded source messages are published in portions.
 
     Windows follow the clock at processing time, so they differ from run to run. The rows of all
     four jobs are returned together, named in `result_table`; columns of other jobs are null.
     """
     feed = FolderFeed(spark, scratch_folder(spark, "topics"))
-    settings = StreamSettings.sized_for(spark, Location(spark, topic_path(data_dir, "src")).size())
+    size = Location(spark, topic_path(data_dir, "src")).summary()["bytes"]
+    settings = StreamSettings.sized_for(spark, size)
     store, progress_dir = store or scratch_store(spark), scratch_folder(spark, "progress")
     runner = StreamRunner(feed, store, progress_dir, settings, replace_tables=True)
-    feed.publish("src", recorded_messages(spark, data_dir, "src"))
-    runner.run(jobs.WINDOW_JOBS, time_limit=math.inf, until_idle=True)
+    messages = recorded_messages(spark, data_dir, "src")
+    with runner.running(jobs.WINDOW_JOBS) as running:
+        for portion in range(portions):
+            feed.publish("src", messages.where(F.pmod("msg_offset", F.lit(portions)) == portion))
+            for query in running:
+                query.processAllAvailable()
     return union_all(
         runner.result(job).select(F.lit(job.table).alias("result_table"), "*")
         for job in jobs.WINDOW_JOBS
@@ -203,10 +216,10 @@ def stream_flow_files(
     """Load each CSV export from the landing folder once; return the log of loaded files."""
     store = store or scratch_store(spark)
     progress_dir = progress_dir or scratch_folder(spark, "progress")
-    folder = f"{progress_dir}/landing"
-    restore_exports(flow_exports(spark, data_dir), folder)
+    folder, exports = f"{progress_dir}/landing", flow_exports(spark, data_dir)
+    restore_exports(exports, folder)
     watch_landing_folder(spark, folder, store, progress_dir, until_idle=True).awaitTermination()
-    return loaded_files(store).withColumn("file_name", archived_name(F.col("file_name")))
+    return with_archived_names(loaded_files(store), exports)
 
 
 def _play(

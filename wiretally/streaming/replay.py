@@ -4,43 +4,37 @@ import math
 from collections.abc import Sequence
 from dataclasses import replace
 
-from wiretally.functions.epochs import DAY
-from wiretally.operators.combining import union_all
-from wiretally.schemas import SIDES
+from wiretally.functions.epochs import DAY, MINUTE
 from wiretally.sinks import Store
-from wiretally.sources.packets import decode_packets
 from wiretally.sources.recording import RecordedFeed
 from wiretally.streaming.jobs import StreamJob
-from wiretally.streaming.joins import find_busy_hosts
 from wiretally.streaming.runner import StreamRunner
 from wiretally.streaming.settings import StreamSettings
 
 
 def replay(
-    feed: RecordedFeed, jobs: Sequence[StreamJob], store: Store | None, replace_tables: bool = False
+    feed: RecordedFeed,
+    jobs: Sequence[StreamJob],
+    store: Store | None,
+    replace_tables: bool = False,
+    stops: Sequence[int] = (),
 ) -> StreamRunner:
     """Play a whole recording through the jobs and return the runner that has their results.
 
-    The jobs use the same code and state as when live. They stop after each slice and resume
-    for the next from their progress, which is kept in the folder of the feed.
+    The jobs use the same code and state as when live, and know nothing of the messages to come.
+    They run through all slices in one go, unless `stops` names numbers of slices after which to
+    stop and restart them. Their progress is kept in the folder of the feed.
     """
-    settings = _fitting_settings(feed, jobs)
+    sized = StreamSettings.sized_for(feed.spark, feed.size)
+    span = max(DAY // feed.slices, MINUTE)
+    settings = replace(sized, partition_seconds=span, buckets=sized.state_partitions)
     runner = StreamRunner(feed, store, f"{feed.folder}/jobs", settings, replace_tables)
-    while feed.delivered < feed.slices:
-        feed.deliver()
+    for slices in (*stops, feed.slices):
+        feed.deliver(slices)
         runner.run(jobs, time_limit=math.inf, until_idle=True)
-    return runner
-
 
-def _fitting_settings(feed: RecordedFeed, jobs: Sequence[StreamJob]) -> StreamSettings:
-    sized = StreamSettings.sized_for(feed.spark, feed.size)
-    busy_hosts = {}
-    if sized.state_partitions > 1 and any(job.is_join for job in jobs):
-        packets = union_all(decode_packets(feed.recorded(side), side) for side in SIDES)
-        busy_hosts = find_busy_hosts(packets, sized.state_partitions)
-    return replace(
-        sized,
-        partition_seconds=feed.slice_seconds or DAY,
-        buckets=sized.state_partitions,
-        busy_hosts=busy_hosts,
-    )
+    still_waiting = [job for job in jobs if job.waits_for_silence]
+    for job in still_waiting:
+        feed.end_input(runner.folder(job))
+    runner.run(still_waiting, time_limit=math.inf, until_idle=True)
+    return runner

@@ -3,8 +3,8 @@
 import logging
 import time
 from collections import deque
-from collections.abc import Sequence
-from contextlib import ExitStack
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -74,22 +74,33 @@ class StreamRunner:
         processed the messages that were waiting at its start. If one job fails, all are stopped
         and its error is raised.
         """
+        with self.running(jobs, until_idle) as queries:
+            run_for(self.feed.spark, queries, time_limit, grace)
+
+    @contextmanager
+    def running(
+        self, jobs: Sequence[StreamJob], until_idle: bool = False
+    ) -> Iterator[list[StreamingQuery]]:
+        """Start the jobs, and stop them at the end of the block."""
         with ExitStack() as stopping:
             queries = []
             for job in jobs:
                 queries.append(self._start(job, until_idle))
                 stopping.callback(_stop_and_report, queries[-1], job.table)
-            run_for(self.feed.spark, queries, time_limit, grace)
+            yield queries
+
+    def folder(self, job: StreamJob) -> str:
+        return f"{self.progress_dir}/{job.table}"
 
     def result(self, job: StreamJob) -> DataFrame:
         """Return a job's result so far, as read back from its table."""
         return job.output.result(self.store.read(job.table))
 
     def _start(self, job: StreamJob, until_idle: bool) -> StreamingQuery:
-        spark = self.feed.spark
-        folder = f"{self.progress_dir}/{job.table}"
+        spark, folder = self.feed.spark, self.folder(job)
         settings = StreamSettings.load(spark, folder) or self._begin(job, folder)
-        writer = job.rows(Topics(self.feed, settings, job)).writeStream.outputMode(job.output.mode)
+        rows = job.rows(Topics(self.feed, settings, job, folder))
+        writer = rows.writeStream.outputMode(job.output.mode)
         if until_idle:
             writer = writer.trigger(availableNow=True)
         else:
@@ -111,8 +122,9 @@ class StreamRunner:
                 raise ValueError(f"Table {job.table} exists, but {folder} has no progress for it")
             nothing = spark.createDataFrame([], self.store.read(job.table).schema)
             self.store.replace(job.table, nothing, job.output.partition_by)
-        self.settings.save(spark, folder)
-        return self.settings
+        settings = self.settings.completed(spark)
+        settings.save(spark, folder)
+        return settings
 
 
 def run_for(

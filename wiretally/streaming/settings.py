@@ -2,9 +2,8 @@
 
 import json
 import math
-import time
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, fields, replace
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +13,7 @@ from wiretally.files import Location
 _BYTES_PER_TASK = 2**17
 # Bytes of heap to allow for the state that one byte of stored messages can become.
 _HEAP_PER_BYTE = 100
+_LARGEST_DEFAULT_SPLIT = 4
 
 
 @dataclass(frozen=True)
@@ -28,9 +28,10 @@ class StreamSettings:
         partition_seconds: Span of windows in one partition of a result table. Each micro-batch
             rewrites the partitions it changes, so this should be about a micro-batch's span.
         buckets: Partitions of a result table that has no windows.
-        busy_hosts: For addresses with a large share of the traffic, into how many parts the
-            joins split their source messages and their destination messages.
-        started_at: Epoch time before which live messages are not new.
+        join_split: Into how many parts the relay joins split each side of every host. That
+            divides a busy host's load and multiplies the state. None chooses 1 to 4 by the tasks.
+        busy_hosts: For addresses known to have a large share of the traffic, a finer split of
+            their source messages and of their destination messages.
     """
 
     lateness: int = 60
@@ -38,8 +39,8 @@ class StreamSettings:
     state_on_disk: bool = True
     partition_seconds: int = 60
     buckets: int = 64
+    join_split: int | None = None
     busy_hosts: Mapping[str, Sequence[int]] = field(default_factory=dict)
-    started_at: float = field(default_factory=time.time)
 
     @classmethod
     def sized_for(cls, spark: SparkSession, input_bytes: int) -> "StreamSettings":
@@ -54,7 +55,18 @@ class StreamSettings:
     def load(cls, spark: SparkSession, folder: str) -> "StreamSettings | None":
         """Return the settings saved in a job's folder; None if the job has never been started."""
         saved = Location(spark, f"{folder}/settings.json").read_text()
-        return cls(**json.loads(saved)) if saved else None
+        if not saved:
+            return None
+        # Jobs that were started before there was a choice did not split.
+        values = {"join_split": 1} | json.loads(saved)
+        return cls(**{setting.name: values[setting.name] for setting in fields(cls)})
+
+    def completed(self, spark: SparkSession) -> "StreamSettings":
+        """Return these settings with the open choices made."""
+        tasks = self.state_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        # At this split, a host with a third of all messages loads a task like all others together.
+        split = min(math.ceil(math.sqrt(tasks / 3)), _LARGEST_DEFAULT_SPLIT)
+        return replace(self, state_partitions=tasks, join_split=self.join_split or split)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         Location(spark, f"{folder}/settings.json").write_text(json.dumps(asdict(self)))
