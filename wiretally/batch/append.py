@@ -16,6 +16,7 @@ from wiretally.schemas import DAY_PARTS
 from wiretally.session import run_together
 from wiretally.sinks import Store
 from wiretally.sinks.store import gathered, partitions_of, writing_partitions
+from wiretally.sources.exports import list_exports, read_listed_lines
 from wiretally.sources.flow_csv import parse_flows
 
 DAILY_REPORTS = ("query4", "query7")
@@ -64,6 +65,21 @@ def rebuild_daily_reports(store: Store, results: Store) -> None:
         run_together(store.spark, rebuild, DAILY_REPORTS)
 
 
+def not_yet_loaded(files: DataFrame, store: Store) -> DataFrame:
+    """Keep the rows whose `file_name` no finished refresh has added flows from."""
+    finished = _finished_refreshes(store)
+    if not finished:
+        return files
+    loaded = store.read(REFRESHED_FILES).where(F.col("batch_id") <= finished)
+    return files.join(loaded, "file_name", "left_anti")
+
+
+def refresh_from_folder(folder: str, store: Store, results: Store) -> int:
+    """Like `refresh_daily_reports`, choosing the new files by name before any is opened."""
+    new_files = not_yet_loaded(list_exports(store.spark, folder), store)
+    return refresh_daily_reports(read_listed_lines(new_files), store, results)
+
+
 def refresh_daily_reports(lines: DataFrame, store: Store, results: Store) -> int:
     """Add the CSV files that are not yet loaded and recompute the days they touch.
 
@@ -71,11 +87,8 @@ def refresh_daily_reports(lines: DataFrame, store: Store, results: Store) -> int
     refreshed days; until then the next call repeats it, with any files that came since.
     """
     number = _finished_refreshes(store) + 1
-    if number > 1:
-        loaded = store.read(REFRESHED_FILES).where(F.col("batch_id") < number)
-        lines = lines.join(loaded, "file_name", "left_anti")
     delivery = f"refresh-{number}"
-    days = add_delivery(lines, delivery, store)
+    days = add_delivery(not_yet_loaded(lines, store), delivery, store)
     if not days:
         return 0
 

@@ -1,17 +1,24 @@
 """The batch jobs on a dataset.
 
-Result tables go to `store`, by default a scratch store. The first four functions replace the
-table `cleaned_data` of `catalog`. By default that is the session's current database, with files
-that last only until the application ends.
+Result tables go to `store`, by default a scratch store. Functions that take a `catalog` replace its
+table `cleaned_data`; by default that is in the session's current database.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wiretally.batch import CLEANED_TABLE, append, merge, reload
+from wiretally.batch import CLEANED_TABLE, append, merge, other_columns, reload
 from wiretally.schemas import DAY_PARTS, FLOW_IDENTITY, FLOW_PROGRESS
 from wiretally.sinks import CatalogStore, Store, scratch_store
 from wiretally.sinks.store import in_partitions
-from wiretally.sources.dataset import export_lines, flow_records, landing_folder
+from wiretally.sources.dataset import (
+    export_lines,
+    flow_exports,
+    flow_records,
+    landing_folder,
+    spread_lines,
+)
 from wiretally.workspace import scratch_folder
 
 
@@ -19,15 +26,27 @@ def prepare_flows(
     spark: SparkSession, data_dir: str, catalog: CatalogStore | None = None, show: bool = False
 ) -> DataFrame:
     """Load the CSV exports into the cleaned table that the reports read."""
-    catalog = catalog or _scratch_catalog(spark)
+    catalog = catalog or CatalogStore(spark)
     return reload.prepare(spark, landing_folder(spark, data_dir), catalog, show)
 
 
+def load_flows_with_other_columns(
+    spark: SparkSession,
+    data_dir: str,
+    catalog: CatalogStore | None = None,
+    dropped: Collection[str] = (),
+) -> DataFrame:
+    """Load the CSV exports with all their further columns, and describe those as stored."""
+    catalog, folder = catalog or CatalogStore(spark), landing_folder(spark, data_dir)
+    cleaned = other_columns.prepare_with_other_columns(folder, catalog, dropped)
+    return other_columns.describe_other_columns(cleaned)
+
+
 def build_cleaned_flow_table(
     spark: SparkSession, data_dir: str, catalog: CatalogStore | None = None
 ) -> DataFrame:
     """Store the typed flow history as the cleaned table, partitioned by month."""
-    catalog = catalog or _scratch_catalog(spark)
+    catalog = catalog or CatalogStore(spark)
     return reload.store_cleaned_flows(flow_records(spark, data_dir), catalog)
 
 
@@ -39,7 +58,7 @@ def publish_flow_reports(
     show: bool = False,
 ) -> DataFrame:
     """Store the flow history, replace all ten result tables and count their rows."""
-    catalog = catalog or _scratch_catalog(spark)
+    catalog = catalog or CatalogStore(spark)
     reload.store_cleaned_flows(flow_records(spark, data_dir), catalog)
     return reload.publish(catalog, store or scratch_store(spark), show)
 
@@ -51,7 +70,7 @@ def run_batch_jobs(
     catalog: CatalogStore | None = None,
 ) -> DataFrame:
     """Go from the CSV exports to all ten result tables and count the rows of every table."""
-    catalog, store = catalog or _scratch_catalog(spark), store or scratch_store(spark)
+    catalog, store = catalog or CatalogStore(spark), store or scratch_store(spark)
     return reload.prepare_and_publish(spark, landing_folder(spark, data_dir), catalog, store)
 
 
@@ -74,10 +93,8 @@ def refresh_daily_reports(
     if not store.exists(append.REFRESHED_DAYS):
         append.start_growing_table(flow_records(spark, data_dir), store)
         append.rebuild_daily_reports(store, store)
-    append.refresh_daily_reports(export_lines(spark, data_dir), store, store)
+    new_exports = append.not_yet_loaded(flow_exports(spark, data_dir), store)
+    if not new_exports.isEmpty():
+        append.refresh_daily_reports(spread_lines(new_exports), store, store)
     refreshed = in_partitions(append.refreshed_days(store)).eqNullSafe(True)
     return store.read("query7").select("proto", "src_ip", *DAY_PARTS, refreshed.alias("refreshed"))
-
-
-def _scratch_catalog(spark: SparkSession) -> CatalogStore:
-    return CatalogStore(spark, root=scratch_folder(spark, "catalog"))

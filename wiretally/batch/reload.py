@@ -3,12 +3,14 @@
 Every step replaces whole tables, so a run that stopped anywhere can simply be started again.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wiretally.batch import CLEANED_TABLE
 from wiretally.plans.cleaning import clean_flows
-from wiretally.plans.reports.standing import REPORTS
-from wiretally.schemas import MONTH_PARTS
+from wiretally.plans.reports.standing import ORDERED_REPORTS, REPORTS
+from wiretally.schemas import DETAIL_COLUMNS, MONTH_PARTS
 from wiretally.session import run_together
 from wiretally.sinks import CatalogStore, Store
 from wiretally.sinks.store import row_counts, writing_partitions
@@ -18,12 +20,17 @@ from wiretally.sources.flow_csv import read_flows_csv
 SQL_VIEW = "ndf"
 
 
-def store_cleaned_flows(flows: DataFrame, catalog: CatalogStore, show: bool = False) -> DataFrame:
+def store_cleaned_flows(
+    flows: DataFrame,
+    catalog: CatalogStore,
+    show: bool = False,
+    dropped: Collection[str] = DETAIL_COLUMNS,
+) -> DataFrame:
     """Replace the cleaned table with these raw flows and return it as stored.
 
     It is partitioned by month. A task meets only a few months, so nothing has to be shuffled.
     """
-    cleaned = clean_flows(flows)
+    cleaned = clean_flows(flows, dropped)
     with writing_partitions(flows.sparkSession):
         catalog.replace(CLEANED_TABLE, cleaned, MONTH_PARTS)
     stored = catalog.read(CLEANED_TABLE).select(*cleaned.columns)
@@ -51,12 +58,13 @@ def publish(catalog: CatalogStore, results: Store, show: bool = False) -> DataFr
     """Replace the ten result tables from the cleaned table and return their row counts."""
     flows = open_cleaned_flows(catalog)
     run_together(catalog.spark, lambda name: results.replace(name, REPORTS[name](flows)), REPORTS)
-    stored = {table: results.read(table) for table in REPORTS}
     if show:
-        for table, rows in stored.items():
+        for table, report in REPORTS.items():
             print(table)
+            # A stored table has no order, and the first rows of a ranking are its answer.
+            rows = report(flows) if table in ORDERED_REPORTS else results.read(table)
             rows.show(10, truncate=False)
-    return row_counts(stored)
+    return results.row_counts(REPORTS)
 
 
 def prepare_and_publish(

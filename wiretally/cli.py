@@ -7,22 +7,22 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from wiretally.batch import CLEANED_TABLE, append, merge, reload
-from wiretally.plans.quality.csv_files import column_types, quarantine
+from wiretally.batch import CLEANED_TABLE, append, merge, other_columns, reload
+from wiretally.plans.quality.csv_files import column_types, quarantine, rejected_lines
 from wiretally.registry import dataset_queries
+from wiretally.schemas import DETAIL_COLUMNS, SIDES
 from wiretally.session import build_session
 from wiretally.sinks import CatalogStore, FolderStore, JdbcStore, Store
 from wiretally.sources.dataset import recorded_feed, recorded_packets
 from wiretally.sources.exports import read_export_lines
 from wiretally.sources.topics import DEFAULT_TOPICS, FolderFeed, KafkaFeed, LiveFeed
 from wiretally.streaming import jobs
-from wiretally.streaming.hosts import source_history
+from wiretally.streaming.hosts import store_source_history
 from wiretally.streaming.joins import find_busy_hosts
 from wiretally.streaming.landing import watch_landing_folder
 from wiretally.streaming.replay import replay
 from wiretally.streaming.runner import DEFAULT_TIME_LIMIT, StreamRunner, run_for
 from wiretally.streaming.settings import StreamSettings
-from wiretally.workspace import scratch_table
 
 Arguments = argparse.Namespace
 
@@ -41,7 +41,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _prepare(spark: SparkSession, arguments: Arguments) -> None:
     """Replace the cleaned table with the flows of CSV files."""
-    reload.prepare(spark, arguments.csv, _catalog(spark, arguments), arguments.show)
+    catalog, path, show = _catalog(spark, arguments), arguments.csv, arguments.show
+    if arguments.other_columns:
+        other_columns.prepare_with_other_columns(path, catalog, arguments.drop, show)
+    else:
+        reload.prepare(spark, path, catalog, show)
 
 
 def _publish(spark: SparkSession, arguments: Arguments) -> None:
@@ -69,7 +73,7 @@ def _refresh(spark: SparkSession, arguments: Arguments) -> None:
     if arguments.history:
         append.start_growing_table(spark.read.parquet(arguments.history), catalog)
         append.rebuild_daily_reports(catalog, results)
-    days = append.refresh_daily_reports(read_export_lines(spark, arguments.csv), catalog, results)
+    days = append.refresh_from_folder(arguments.csv, catalog, results)
     print(f"Refreshed days: {days}")
 
 
@@ -86,12 +90,13 @@ def _inspect(spark: SparkSession, arguments: Arguments) -> None:
     """Show the column types of CSV files and quarantine their damaged lines."""
     lines = read_export_lines(spark, arguments.csv)
     column_types(lines).orderBy("column_name").show(200, truncate=False)
-    quarantine(lines, _results(spark, arguments))
+    quarantine(rejected_lines(lines), _results(spark, arguments)).show()
 
 
 def _stream(spark: SparkSession, arguments: Arguments) -> None:
     """Run stream jobs on the packet topics; without --results they print to the console."""
-    chosen = _stream_jobs(spark, arguments)
+    starts = {side: start for side in SIDES if (start := getattr(arguments, f"{side}_start"))}
+    chosen = [job.starting(**starts) for job in _stream_jobs(spark, arguments)]
     results = _results(spark, arguments) if arguments.results else None
     busy_hosts = {}
     if arguments.busy_hosts_from:
@@ -111,7 +116,8 @@ def _replay(spark: SparkSession, arguments: Arguments) -> None:
 
 def _send(spark: SparkSession, arguments: Arguments) -> None:
     """Publish a Parquet table of captured packets to the two topics."""
-    _feed(spark, arguments).publish_packets(spark.read.parquet(arguments.packets))
+    captured = spark.read.parquet(arguments.packets)
+    _feed(spark, arguments).publish_packets(captured, arguments.name).show()
 
 
 def _sql(spark: SparkSession, arguments: Arguments) -> None:
@@ -156,8 +162,9 @@ def _feed(spark: SparkSession, arguments: Arguments) -> LiveFeed:
 def _stream_jobs(spark: SparkSession, arguments: Arguments) -> Sequence[jobs.StreamJob]:
     chosen = [job for job in jobs.ALL_JOBS if job.table in arguments.jobs]
     if jobs.KNOWN_SOURCES in arguments.jobs:
-        flows = _catalog(spark, arguments).read(CLEANED_TABLE)
-        chosen.append(jobs.known_sources_job(scratch_table(source_history(flows))))
+        catalog = _catalog(spark, arguments)
+        history = store_source_history(catalog.read(CLEANED_TABLE), catalog)
+        chosen.append(jobs.known_sources_job(history))
     return chosen or jobs.STANDING_JOBS
 
 
@@ -177,7 +184,7 @@ def _parser() -> argparse.ArgumentParser:
         for add_arguments in parts:
             add_arguments(subparser)
 
-    command("prepare", _prepare, _add_csv, _add_database, _add_show)
+    command("prepare", _prepare, _add_csv, _add_database, _add_show, _add_other_columns)
     command("publish", _publish, _add_database, _add_results, _add_show)
     command("batch", _batch, _add_csv, _add_database, _add_results, _add_show)
     command("merge", _merge, _add_csv, _add_database, _add_history, _add_progress)
@@ -205,6 +212,19 @@ def _add_show(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--show", action="store_true", help="print the first rows of each table")
 
 
+def _add_other_columns(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--other-columns", action="store_true", help="keep further columns, typed by inference"
+    )
+    parser.add_argument(
+        "--drop",
+        nargs="*",
+        default=DETAIL_COLUMNS,
+        metavar="COLUMN",
+        help="further columns not to keep (default: the direction statistics)",
+    )
+
+
 def _add_history(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--history", help="first start the table anew from these Parquet flows")
 
@@ -243,7 +263,8 @@ def _add_feed(parser: argparse.ArgumentParser) -> None:
 
 
 def _add_packets(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("packets", help="table with sent_at and the fields of both topics")
+    parser.add_argument("packets", help="table with sent_at, ip_version and all packet fields")
+    parser.add_argument("--name", help="with --folder, a capture of this name is sent only once")
 
 
 def _add_statement(parser: argparse.ArgumentParser) -> None:
@@ -266,13 +287,17 @@ def _add_jobs(parser: argparse.ArgumentParser) -> None:
 
 def _add_live(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
-        "--busy-hosts-from", metavar="DATASET", help="recording that shows which hosts joins split"
+        "--busy-hosts-from", metavar="DATASET", help="recording of hosts for joins to split finer"
     )
+    for side in SIDES:
+        parser.add_argument(
+            f"--{side}-start", choices=jobs.STARTS, help="where new jobs begin to read this topic"
+        )
     _add_results(parser, required=False)
 
 
 def _add_dataset(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("dataset", help="folder with the four Parquet tables")
+    parser.add_argument("dataset", help="folder with the Parquet tables")
 
 
 def _add_query(parser: argparse.ArgumentParser) -> None:

@@ -1,5 +1,7 @@
 """The cleaned form of a flow, which the reports read."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,13 +9,13 @@ from wiretally.functions.epochs import day_parts, hour_of_day, timestamp_text, u
 from wiretally.schemas import DETAIL_COLUMNS
 
 
-def clean_flows(flows: DataFrame) -> DataFrame:
+def clean_flows(flows: DataFrame, dropped: Collection[str] = DETAIL_COLUMNS) -> DataFrame:
     """Drop the direction statistics, if present, and add UTC times and calendar parts as text.
 
     No row is filtered or repaired, and all other columns pass through.
     """
     start = F.col("flowStart")
-    return flows.drop(*DETAIL_COLUMNS).withColumns(
+    return flows.drop(*dropped).withColumns(
         {
             "start_timestamp_column": timestamp_text(start),
             "end_timestamp_column": timestamp_text(F.col("flowEnd")),

@@ -138,6 +138,7 @@ REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "query9": web_services_by_bytes_rows,
     "query10": udp_sources_high_octet,
 }
+ORDERED_REPORTS = ("query5", "query9")
 
 
 def _seconds_per_packet() -> Column:
