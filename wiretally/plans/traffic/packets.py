@@ -1,30 +1,74 @@
-"""Whole packets, put together again from their halves in the two topics."""
+"""Whole packets, put together again from their halves in the two topics.
 
-from pyspark.sql import DataFrame
+No id links the two halves of a packet, so they are matched by sending time, protocol and length.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiretally.functions.nulls import all_present
-from wiretally.schemas import SIDES
+from wiretally.sinks import Store
+
+ACCOUNTS = "message_accounts"
+VERDICT_COUNTS = "message_account_counts"
 
 _SIGNATURE = ("sent_at", "protocol", "length")
+_CONTENT = (*_SIGNATURE, "side", "ip", "port")
+_ARRIVAL = ("received_at", "msg_partition", "msg_offset")
+_PEER = {"msg_partition": "partition", "msg_offset": "offset", "ip": "ip", "port": "port"}
+_LANES = 1_024
 
 
-def reassemble_packets(packets: DataFrame) -> DataFrame:
-    """Tell who sent each packet to whom, from the decoded messages of both topics.
+def account_messages(packets: DataFrame) -> DataFrame:
+    """Give every decoded message of both topics a `verdict` and, in `peer_` columns, its partner.
 
-    No id links the two halves of a packet, so they are matched by sending time, protocol and
-    length. A packet is returned once, however often it was resent, and only if its halves are
-    complete and name exactly one sender and one receiver; anything else would be a guess.
+    A message is `incomplete` if it lacks a field, and `resent` if the same came before. Among the
+    others with one signature, the nth source message is the partner of the nth destination
+    message. They are `matched` if they are the only two, else `ambiguous`; the rest `unmatched`.
+
+    Copies are first thinned out in many lanes. Messages that are settled stay in their lane, so
+    neither a flood of copies nor one of broken messages meets in one task.
     """
-    ends = {side: F.when(F.col("side") == side, F.struct("ip", "port")) for side in SIDES}
-    only_ends = (
-        F.when(F.min(end) == F.max(end), F.min(end)).alias(side) for side, end in ends.items()
+    lane, fault, side = F.col("lane"), F.col("fault"), F.col("side")
+    is_copy = F.row_number().over(Window.partitionBy(*_CONTENT, lane).orderBy(*_ARRIVAL)) > 1
+    is_incomplete = ~all_present("ip", "port", "protocol", "length")
+    alike = (*_SIGNATURE, lane, fault)
+    on_own_side = Window.partitionBy(*alike, side).orderBy(*_ARRIVAL)
+    pair = Window.partitionBy(*alike, "place").orderBy(side)
+    half = F.when(fault.isNull(), F.struct(*_PEER))
+    verdict = F.when(F.isnull("peer"), "unmatched").when(F.col("alike") > 2, "ambiguous")
+    return (
+        packets.withColumn("lane", F.pmod(F.hash("msg_partition", "msg_offset"), F.lit(_LANES)))
+        .withColumn("fault", F.when(is_incomplete, "incomplete").when(is_copy, "resent"))
+        .withColumn("lane", F.when(fault.isNotNull(), lane))
+        .repartition(*_SIGNATURE, lane)
+        .withColumn("fault", F.coalesce(fault, F.when(is_copy, "resent")))
+        .withColumn("place", F.row_number().over(on_own_side))
+        .withColumn("alike", F.count("*").over(Window.partitionBy(*alike)))
+        .withColumn("peer", F.coalesce(F.lag(half).over(pair), F.lead(half).over(pair)))
+        .select(
+            *_CONTENT,
+            "msg_partition",
+            "msg_offset",
+            F.coalesce(fault, verdict.otherwise("matched")).alias("verdict"),
+            *(F.col("peer")[name].alias(f"peer_{short}") for name, short in _PEER.items()),
+        )
     )
+
+
+def store_accounts(packets: DataFrame, store: Store) -> DataFrame:
+    """Replace the tables of the accounts and of their number per side and verdict."""
+    store.replace(ACCOUNTS, account_messages(packets))
+    accounts = store.read(ACCOUNTS)
+    counts = accounts.groupBy("side", "verdict").agg(F.count("*").alias("messages"))
+    store.replace(VERDICT_COUNTS, counts)
+    return accounts
+
+
+def reassemble_packets(accounts: DataFrame) -> DataFrame:
+    """Tell who sent each packet to whom, for the halves that are matched beyond doubt."""
     return (
-        packets.where(all_present("ip", "port", *_SIGNATURE))
-        .groupBy(*_SIGNATURE)
-        .agg(*only_ends)
-        .where(all_present(*SIDES))
-        .select("sent_at", "src.*", "dst.*", "protocol", "length")
+        accounts.where((F.col("side") == "src") & (F.col("verdict") == "matched"))
+        .select("sent_at", "ip", "port", "peer_ip", "peer_port", "protocol", "length")
         .toDF("sent_at", "src_ip", "src_port", "dst_ip", "dst_port", "protocol", "length")
     )

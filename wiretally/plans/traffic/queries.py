@@ -69,6 +69,17 @@ def daily_p95_bandwidth(spark: SparkSession, data_dir: str) -> DataFrame:
     return capacity.daily_p95_bandwidth(flow_records(spark, data_dir))
 
 
-def reassemble_packets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the two halves of each packet together again, to see who talked to whom."""
-    return packets.reassemble_packets(recorded_packets(spark, data_dir))
+def account_packet_messages(
+    spark: SparkSession, data_dir: str, store: Store | None = None
+) -> DataFrame:
+    """Account for every message of both topics, and name its other half where it has one."""
+    store = store or scratch_store(spark)
+    accounts = packets.store_accounts(recorded_packets(spark, data_dir), store)
+    return accounts.drop("sent_at", "protocol", "length", "ip", "port")
+
+
+def reassemble_packets(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Put the two halves of each packet together again; `store` gets what became of all others."""
+    store = store or scratch_store(spark)
+    accounts = packets.store_accounts(recorded_packets(spark, data_dir), store)
+    return packets.reassemble_packets(accounts)
