@@ -76,6 +76,28 @@ def peak_overlap(rows: DataFrame, keys: Sequence[str], block: int = 86_400) -> D
     )
 
 
+def overlap_levels(rows: DataFrame, keys: Sequence[str], block: int) -> DataFrame:
+    """Return the keys, a `time`, and as `level` how many intervals hold it, both ends included.
+
+    The times are those at which an interval starts or enters a block. An interval is cut into one
+    piece per block that it touches, so this suits intervals that are not much longer than that.
+    """
+    begins = F.col("block") * block
+    blocks = F.sequence(floor_div(F.col("start"), block), floor_div(F.col("end"), block))
+    edges = F.array(
+        F.struct(F.greatest("start", begins).alias("time"), F.lit(1).alias("change")),
+        F.struct((F.col("end") + 1).alias("time"), F.lit(-1).alias("change")),
+    )
+    level = F.sum("change").over(Window.partitionBy(*keys, "block").orderBy("time"))
+    return (
+        rows.withColumn("block", F.explode(blocks))
+        .select(*keys, "block", F.inline(edges))
+        .withColumn("level", level)
+        .where(F.col("change") > 0)
+        .select(*keys, "time", "level")
+    )
+
+
 def spread_over_slots(rows: DataFrame, width: int) -> DataFrame:
     """Spread each `amount` evenly from `start` to `end` inclusive; return `slot` and `amount`.
 
