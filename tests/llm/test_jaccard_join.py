@@ -49,7 +49,8 @@ def test_sketches_never_rule_out_a_linked_pair(threshold):
     scheme, draw = SketchScheme(Fraction(threshold)), np.random.default_rng(0)
     for common in [*range(1, 150), 1_000, 1_023, 1_024]:
         different = scheme.max_difference(common)
-        union, own = draw.integers(0, 2**64, common + different, np.uint64), draw.integers(different + 1)
+        union = draw.integers(0, 2**64, common + different, np.uint64)
+        own = draw.integers(different + 1)
         pair = np.sort(union[: own + common]), np.sort(union[own:])
         band = min(map(len, pair)).bit_length() - 1
         assert all(band in scheme.bands(len(shingles)) for shingles in pair)

@@ -13,7 +13,7 @@ from wiretally.llm.quality_classifier import quality_score, train_quality_rules
 from wiretally.llm.rule_ensemble import fit_rules
 
 # Ways to spoil a text on purpose; every second document gets one.
-SPOILERS = (lambda word: f"{word.upper()}!!", lambda word: f"{word}###", lambda word: f"{word} " * 9)
+SPOILERS = (lambda w: f"{w.upper()}!!", lambda w: f"{w}###", lambda w: f"{w} " * 9)
 
 
 def document(doc_id: int) -> texts.Doc:
@@ -36,7 +36,8 @@ def test_the_lasso_fit_meets_its_conditions_of_optimality():
 
 
 def test_few_rules_learn_a_conjunction_and_compile_to_the_same_scores(spark):
-    seen, unseen = (dict(zip("abcd", part)) for part in np.random.default_rng(0).random((2, 4, 900)))
+    drawn = np.random.default_rng(0).random((2, 4, 900))
+    seen, unseen = (dict(zip("abcd", part)) for part in drawn)
     truth = [(part["a"] > 0.3) & (part["b"] <= 0.6) for part in (seen, unseen)]
     rules = fit_rules(seen, truth[0].astype(int))
     expected = sigmoid(rules.intercept + sum(w * r.holds(unseen) for r, w in rules.weights.items()))

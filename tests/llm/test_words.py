@@ -25,5 +25,6 @@ def test_terms_lose_case_and_punctuation_in_any_script():
 
 
 def test_pieces_cover_all_items_and_stay_small():
-    assert list(pieces(np.array([4, 4, 4, 50, 0, 1]), 10)) == [slice(0, 3), slice(3, 4), slice(4, 6)]
+    sizes = np.array([4, 4, 4, 50, 0, 1])
+    assert list(pieces(sizes, 10)) == [slice(0, 3), slice(3, 4), slice(4, 6)]
     assert not list(pieces(np.array([], int), 10))

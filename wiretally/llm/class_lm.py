@@ -138,13 +138,14 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
         counts = np.where(token_ranks >= 0, units.counts[token_ranks], 0)
         firsts = words.offsets[:-1] + np.arange(len(batch))
         rare = np.flatnonzero(ranks[words.ids] < 0)
+        rare_words = words.vocabulary.take(words.ids[rare])
         return {
             "doc_id": batch["doc_id"],
             "n_tokens": words.counts() + 1,
             "n_known": np.add.reduceat(counts > 0, firsts, dtype=np.int64),
             "counts": np.add.reduceat(np.log10(counts + SMOOTHING), firsts),
             "factors": np.add.reduceat(factors[classes[previous], classes[current]], firsts),
-            "rare": listed(words.vocabulary.take(words.ids[rare]), rare.searchsorted(words.offsets)),
+            "rare": listed(rare_words, rare.searchsorted(words.offsets)),
         }
 
     schema = """doc_id long, n_tokens long, n_known long, counts double, factors double,

@@ -110,7 +110,8 @@ class _Benchmark:
 
         found: list[list[Record]] = [[] for _ in range(len(texts))]
         for (row, item), hits in retrieved.items():
-            if leak := self._verify(hashes[words.offsets[row] : words.offsets[row + 1]], item, hits):
+            own_words = hashes[words.offsets[row] : words.offsets[row + 1]]
+            if leak := self._verify(own_words, item, hits):
                 found[row].append(leak)
         return found
 
@@ -120,7 +121,8 @@ class _Benchmark:
         words = self._items["words"][item].values.to_numpy().view(np.uint64)
         starts, scores = zip(*hits)
         first, last = min(starts) - len(words), max(starts) + 2 * rules.entry_words + len(words)
-        runs = np.isin(window_hashes(words, width), window_hashes(text[max(first, 0) : last], width))
+        nearby = text[max(first, 0) : last]
+        runs = np.isin(window_hashes(words, width), window_hashes(nearby, width))
         shared = np.zeros(len(words), bool)
         shared[np.flatnonzero(runs)[:, None] + np.arange(width)] = True
         parts = np.split(shared, [self._items["question_words"][item].as_py()])
@@ -183,5 +185,6 @@ def _bm25_postings(items: DataFrame, rules: LeakRules) -> DataFrame:
     return (
         counts.join(spread, "term")
         .withColumn("bm25", bm25)
-        .select("item", "entry", "term", (F.col("bm25") / F.sum("bm25").over(entry)).alias("weight"))
+        .withColumn("weight", F.col("bm25") / F.sum("bm25").over(entry))
+        .select("item", "entry", "term", "weight")
     )

@@ -8,6 +8,7 @@ and the counts of class pairs are collected. Words are numbers here, the most fr
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -93,7 +94,8 @@ def cluster_words(bigrams: DataFrame, words: int, classes: int, steps: int) -> C
 
     def move(state: Clustering, turn: int) -> np.ndarray:
         assigned = state.classes.copy()
-        for moves in _visit(bigrams, state.classes, classes, lambda s: s.exchange(state.pairs, turn)):
+        exchange = partial(_Shard.exchange, pairs=state.pairs, turn=turn)
+        for moves in _visit(bigrams, state.classes, classes, exchange):
             assigned[moves[::2]] = moves[1::2]
         return assigned
 

@@ -24,6 +24,7 @@ from wiretally.llm.parity_sketch import SketchScheme, count_bits, membership_bit
 from wiretally.llm.shared_keys import Entries, shared_keys
 from wiretally.llm.steps import join_spread, settle, settle_measured
 from wiretally.operators.graph import connected_components
+from wiretally.workspace import release
 
 _SET = ["set_id", "n_shingles"]
 _GROUP = ["band", "group"]
@@ -70,6 +71,7 @@ def link_documents(
     shingles = map_texts(wanted, describe, f"{described}, shingles binary").drop("doc_id")
     members = settle(candidates.join(shingles.dropDuplicates(_SET), _SET))
     found = _compare(members, scheme, count_links, block_sets)
+    release(candidates, members)
 
     edges = found.where(F.col("doc_id") != F.col("partner")).select("doc_id", "partner")
     components = connected_components(edges.toDF("src", "dst"))
@@ -194,7 +196,9 @@ def _compare(
         F.ceil(F.count_if(is_loose) / capacity).alias("loose_blocks"),
         F.ceil(F.count_if(~is_loose) / capacity).alias("attached_blocks"),
     )
-    own_block = F.when(is_loose, F.pmod("set_id", loose)).otherwise(loose + F.pmod("set_id", attached))
+    own_block = F.when(is_loose, F.pmod("set_id", loose)).otherwise(
+        loose + F.pmod("set_id", attached)
+    )
     last_block = loose - 1 + F.when(is_loose, attached).otherwise(0)
     tiles = (
         join_spread(placed, settle_measured(blocks.where(loose > 0)), _GROUP)
@@ -206,7 +210,9 @@ def _compare(
     compare = partial(_compare_tile, scheme=scheme)
     found = map_groups(tiles, [*_GROUP, "low", "high"], compare, schema, ["block", "doc_id"])
     by_hub = placed.where(~is_loose).select(*_SET, "doc_id", "hub", F.lit(1))
-    return settle(found.union(by_hub))
+    found = settle(found.union(by_hub))
+    release(placed)
+    return found
 
 
 def _attach_to_hubs(placed: DataFrame, scheme: SketchScheme, capacity: Column) -> DataFrame:

@@ -1,6 +1,7 @@
 -- Components of documents that share 90% of their three-word shingles, from all overlapping pairs.
 WITH RECURSIVE shingles AS (
-    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER text, lead(word, 2) OVER text) AS run
+    SELECT DISTINCT doc_id,
+        concat_ws(' ', word, lead(word) OVER text, lead(word, 2) OVER text) AS run
     FROM {{lowered_words}}
     WINDOW text AS (PARTITION BY doc_id ORDER BY place)
     QUALIFY place = 1 OR lead(word, 2) OVER text IS NOT NULL

@@ -24,6 +24,7 @@ from wiretally.llm.corpus import id_and_text
 from wiretally.llm.shared_keys import Entries, shared_keys
 from wiretally.llm.steps import join_spread, settle, settle_measured
 from wiretally.llm.words import split_words, window_hashes
+from wiretally.workspace import release
 
 # The documents of one seed are sorted in this many separate lanes.
 _LANES = 4_096
@@ -65,7 +66,7 @@ def find_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Data
     texts under one id are told apart by `version`, and are not compared with each other.
     """
     texts = id_and_text(docs).dropna().withColumn("version", _version(F.col("text")))
-    seeds = settle(shared_keys(texts, partial(_seeds, rules=rules)))
+    seeds = shared_keys(texts, partial(_seeds, rules=rules))
     chains = settle(_chains(_matches(seeds), rules))
     hashes = map_column(F.col("text"), _word_hashes, "binary").alias("hashes")
     words = settle_measured(texts.select("doc_id", "version", hashes).dropDuplicates(_PAIR[:2]))
@@ -75,10 +76,14 @@ def find_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Data
         return F.substring("hashes", 2 * start + 1, 2 * (end - start))
 
     with_text = join_spread(chains, words, _PAIR[:2]).withColumn("words", excerpt(""))
-    with_both = join_spread(settle(with_text.drop("hashes")), words, _PAIR[2:])
+    with_text = settle(with_text.drop("hashes"))
+    with_both = join_spread(with_text, words, _PAIR[2:])
     task = F.struct("words", excerpt("source_").alias("source"), "start", "source_start", "anchors")
     aligned = map_column(task, partial(_align, rules=rules), f"array<struct<{_SPAN}, edits: int>>")
-    return settle(with_both.select(*_PAIR, aligned.alias("found")).select(*_PAIR, F.inline("found")))
+    found = with_both.select(*_PAIR, aligned.alias("found"))
+    passages = settle(found.select(*_PAIR, F.inline("found")))
+    release(chains, words.rows, with_text)
+    return passages
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -91,7 +96,8 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set(F.struct("start", "end", "source_id"))).alias("spans")
     )
     text = F.col("row.text")
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", _version(F.col("text")).alias("version"))
+    version = _version(F.col("text")).alias("version")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", version)
     task = F.struct(F.when(F.col("spans").isNotNull(), text).alias("text"), "spans")
     result = "text string, words long, spans array<struct<start: int, end: int, source_id: long>>"
     cut = rows.join(spans, ["doc_id", "version"], "left").select(
@@ -134,6 +140,7 @@ def _matches(seeds: DataFrame) -> DataFrame:
 
     The first document alone would not do: if it held only half a passage, it would hide all whole
     copies from each other. Documents look within their lane, the lanes' first among each other.
+    `starts` holds the position in the document above that in the source, in 32 bits each.
     """
     lane = F.pmod(F.xxhash64("owner"), F.lit(_LANES))
     holders = (
@@ -157,12 +164,13 @@ def _matches(seeds: DataFrame) -> DataFrame:
         .select("owner", "tags", F.explode(F.array_distinct("sources")).alias("source"))
         .withColumn("tag", F.explode("tags"))
     )
+    source_start = F.col("source.tag").bitwiseAND(0xFFFFFFFF)
     return matched.select(
         F.col("owner").alias("doc_id"),
         F.shiftright("tag", 32).alias("version"),
         F.col("source.owner").alias("source_id"),
         F.shiftright("source.tag", 32).alias("source_version"),
-        F.shiftleft("tag", 32).bitwiseOR(F.col("source.tag").bitwiseAND(0xFFFFFFFF)).alias("starts"),
+        F.shiftleft("tag", 32).bitwiseOR(source_start).alias("starts"),
     )
 
 

@@ -9,7 +9,8 @@ WITH split AS (
 ), placed AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
 ), windows AS (
-    SELECT doc_id, place, word || ' ' || lead(word) OVER text || ' ' || lead(word, 2) OVER text AS run
+    SELECT doc_id, place,
+        word || ' ' || lead(word) OVER text || ' ' || lead(word, 2) OVER text AS run
     FROM placed
     WINDOW text AS (PARTITION BY doc_id ORDER BY place)
 ), repeated AS (

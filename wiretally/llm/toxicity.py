@@ -169,7 +169,8 @@ def _count_sightings(batch: pa.RecordBatch) -> Columns:
     terms = pa.concat_arrays(_forms(words.vocabulary)).dictionary_encode()
     of_tokens = terms.indices.to_numpy().reshape(2, -1)[:, words.ids].ravel()
     rows, seen, _ = count_pairs(np.tile(words.rows(), 2), of_tokens)
-    clean, toxic = (np.bincount(seen[labels[rows] == v], None, len(terms.dictionary)) for v in (0, 1))
+    size = len(terms.dictionary)
+    clean, toxic = (np.bincount(seen[labels[rows] == label], minlength=size) for label in (0, 1))
     return {"term": terms.dictionary, "toxic": toxic, "clean": clean}
 
 

@@ -62,7 +62,8 @@ class InvertedIndex:
         self, queries: np.ndarray, terms: np.ndarray, opened: np.ndarray, threshold: float
     ) -> Iterator[tuple[int, int, int]]:
         """Add up block maxima for many queries at once; yield the entries each must still visit."""
-        needed = threshold - _ROUNDING - np.bincount(queries, self.term_maxima[terms] * (opened == 0))
+        unopened = np.bincount(queries, self.term_maxima[terms] * (opened == 0))
+        needed = threshold - _ROUNDING - unopened
         cells = ranges(self.block_offsets[terms], opened)
         keys = np.repeat(queries, opened) << 32 | self.blocks[cells]
         keys, key_of = np.unique(keys, return_inverse=True)
