@@ -5,6 +5,8 @@ with the tables `labels` and `benchmark`. All but the last return the columns th
 the same order and whatever their names. An empty table passes through every stage as empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from wiretally.llm.jaccard_join import drop_near_duplicates
 from wiretally.llm.queries import MIN_QUALITY, learnt_quality
 from wiretally.llm.steps import settle
 from wiretally.llm.substring_dedup import find_passages, remove_passages
+from wiretally.session import build_session
+from wiretally.workspace import release
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,5 +84,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the corpus's `documents`, storing each result in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        superseded, docs = docs, settle(stage(spark, docs, sf_dir))
+        release(superseded)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.corpus).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
