@@ -31,6 +31,8 @@ DOCS = [
     around(9, prose("own", 80), prose("own", 80)),
     around(10, PASSAGE),
     (10, text(prose("other text of the same id", 300))),
+    *(around(doc_id, ["buy", "now"] * 30) for doc_id in (11, 12)),
+    *(around(doc_id, ["la"] * 900) for doc_id in (13, 14)),
     (None, text(PASSAGE)),
     (2**62 + 1, text(prose("long", 60_000))),
     *(around(doc_id, FIFTY) for doc_id in CROWD),
@@ -71,7 +73,8 @@ def cut(spark):
 
 def test_exact_edited_interrupted_and_reordered_passages_are_cut(cut):
     by_id = {row.doc_id: row for row in cut}
-    assert [by_id[doc_id].text for doc_id in (2, 3, 4)] == [around(n)[1] for n in (2, 3, 4)]
+    for doc_id in (2, 3, 4, 12, 14):
+        assert by_id[doc_id].text == around(doc_id)[1]
     assert by_id[5].text == around(5, ["keep"] * 40)[1]
     assert by_id[2].removed_spans == [(33, 233, 1)]
     assert (by_id[6].text, by_id[6].removed_words) == ("", 200)
@@ -84,7 +87,7 @@ def test_a_partial_first_copy_does_not_hide_the_whole_ones(cut):
 
 
 def test_all_other_rows_and_columns_stay_as_they_are(cut):
-    changed = {2, 3, 4, 5, 6, 2**62 + 1, *CROWD[1:]}
+    changed = {2, 3, 4, 5, 6, 12, 14, 2**62 + 1, *CROWD[1:]}
     expected = Counter(doc for doc in DOCS if doc[0] not in changed and doc != around(10, PASSAGE))
     assert Counter((row.doc_id, row.text) for row in cut if not row.removed_words) == expected
     assert len(cut) == len(DOCS)

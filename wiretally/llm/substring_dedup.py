@@ -67,7 +67,7 @@ def find_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Data
     """
     texts = id_and_text(docs).dropna().withColumn("version", _version(F.col("text")))
     seeds = shared_keys(texts, partial(_seeds, rules=rules))
-    chains = settle(_chains(_matches(seeds), rules))
+    chains = settle(_chains(_matches(seeds, rules), rules))
     hashes = map_column(F.col("text"), _word_hashes, "binary").alias("hashes")
     words = settle_measured(texts.select("doc_id", "version", hashes).dropDuplicates(_PAIR[:2]))
 
@@ -135,11 +135,13 @@ def _seeds(batch: pa.RecordBatch, rules: PassageRules) -> Entries:
     return seeds[at], ids, versions << 32 | at - words.offsets[rows[at]]
 
 
-def _matches(seeds: DataFrame) -> DataFrame:
+def _matches(seeds: DataFrame, rules: PassageRules) -> DataFrame:
     """Match each occurrence of a seed with up to two documents of a lower id.
 
     The first document alone would not do: if it held only half a passage, it would hide all whole
     copies from each other. Documents look within their lane, the lanes' first among each other.
+    A seed that recurs takes the source's first few places in turn, so a refrain still chains.
+
     `starts` holds the position in the document above that in the source, in 32 bits each.
     """
     lane = F.pmod(F.xxhash64("owner"), F.lit(_LANES))
@@ -147,8 +149,8 @@ def _matches(seeds: DataFrame) -> DataFrame:
         seeds.withColumn("lane", lane)
         .repartition("key", "lane")
         .groupBy("key", "lane", "owner")
-        .agg(F.collect_set("tag").alias("tags"))
-        .withColumn("own", F.struct("owner", F.array_min("tags").alias("tag")))
+        .agg(F.sort_array(F.collect_set("tag")).alias("tags"))
+        .withColumn("own", F.struct("owner", F.slice("tags", 1, rules.seed_words + 1).alias("tags")))
     )
 
     def earlier(group: Column) -> Column:
@@ -162,15 +164,15 @@ def _matches(seeds: DataFrame) -> DataFrame:
         holders.withColumn("sources", earlier(F.col("lane")))
         .withColumn("sources", F.coalesce("sources", earlier(F.when(~leads_lane, F.col("lane")))))
         .select("owner", "tags", F.explode(F.array_distinct("sources")).alias("source"))
-        .withColumn("tag", F.explode("tags"))
+        .select("owner", "source", F.posexplode("tags").alias("nth", "tag"))
     )
-    source_start = F.col("source.tag").bitwiseAND(0xFFFFFFFF)
+    source_tag = F.col("source.tags")[F.col("nth") % F.size("source.tags")]
     return matched.select(
         F.col("owner").alias("doc_id"),
         F.shiftright("tag", 32).alias("version"),
         F.col("source.owner").alias("source_id"),
-        F.shiftright("source.tag", 32).alias("source_version"),
-        F.shiftleft("tag", 32).bitwiseOR(source_start).alias("starts"),
+        F.shiftright(source_tag, 32).alias("source_version"),
+        F.shiftleft("tag", 32).bitwiseOR(source_tag.bitwiseAND(0xFFFFFFFF)).alias("starts"),
     )
 
 
