@@ -31,6 +31,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
+        # RocksDB would otherwise reserve some 70 MB of disk for every state partition.
+        "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     }
     # As on a cluster, a task that fails gets another attempt.
     session = SparkSession.builder.master("local[*, 2]").config(map=settings).getOrCreate()
