@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wiretally.llm import halves
 from wiretally.llm.batches import Columns, Record, map_column, map_groups, map_texts
 from wiretally.llm.corpus import id_and_text
 from wiretally.llm.parity_sketch import SketchScheme, count_bits, membership_bits, shingle_sets
@@ -147,7 +148,7 @@ def _assign_groups(parts: DataFrame) -> DataFrame:
     a set that has it, and a set's family is the first holder of most of its shared parts.
     """
     tag = F.col("tag")
-    spare = F.shiftright(tag.bitwiseAND(0xFFFFFFFF), _BAND_BITS).cast("int")
+    spare = F.shiftright(halves.low(tag), _BAND_BITS).cast("int")
     hopeful = settle(
         parts.groupBy("owner", "tag")
         .agg(F.collect_set("key").alias("keys"))
@@ -170,7 +171,7 @@ def _assign_groups(parts: DataFrame) -> DataFrame:
         join_spread(rarest, settle_measured(groups), ["key"])
         .groupBy(
             F.col("owner").alias("set_id"),
-            F.shiftright(tag, 32).alias("n_shingles"),
+            halves.high(tag).alias("n_shingles"),
             tag.bitwiseAND((1 << _BAND_BITS) - 1).alias("band"),
             "typicality",
         )

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wiretally.llm import halves
 from wiretally.llm.arrays import is_run_start, packed
 from wiretally.llm.batches import Record, map_column
 from wiretally.llm.chaining import align_chain, chain_anchors, merge_seeds
@@ -166,13 +167,14 @@ def _matches(seeds: DataFrame, rules: PassageRules) -> DataFrame:
         .select("owner", "tags", F.explode(F.array_distinct("sources")).alias("source"))
         .select("owner", "source", F.posexplode("tags").alias("nth", "tag"))
     )
+    tag = F.col("tag")
     source_tag = F.col("source.tags")[F.col("nth") % F.size("source.tags")]
     return matched.select(
         F.col("owner").alias("doc_id"),
-        F.shiftright("tag", 32).alias("version"),
+        halves.high(tag).alias("version"),
         F.col("source.owner").alias("source_id"),
-        F.shiftright(source_tag, 32).alias("source_version"),
-        F.shiftleft("tag", 32).bitwiseOR(source_tag.bitwiseAND(0xFFFFFFFF)).alias("starts"),
+        halves.high(source_tag).alias("source_version"),
+        halves.joined(halves.low(tag), halves.low(source_tag)).alias("starts"),
     )
 
 
@@ -204,7 +206,7 @@ def _chains(matches: DataFrame, rules: PassageRules) -> DataFrame:
         values = pairs.values.to_numpy()
         return [list(regions(values[a:b])) for a, b in pairwise(pairs.offsets.to_pylist())]
 
-    span = F.shiftright(F.max("starts"), 32) - F.shiftright(F.min("starts"), 32) + rules.seed_words
+    span = halves.high(F.max("starts")) - halves.high(F.min("starts")) + rules.seed_words
     result = f"array<struct<{_SPAN}, anchors: array<array<int>>>>"
     return (
         matches.groupBy(*_PAIR)
