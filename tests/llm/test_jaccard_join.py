@@ -8,12 +8,13 @@ import pytest
 
 from tests.llm import texts
 from tests.llm.texts import edited, prose, text
+from wiretally.llm import jaccard_join
 from wiretally.llm.jaccard_join import drop_near_duplicates, link_documents
 from wiretally.llm.parity_sketch import SketchScheme
 
 
 def near_copies() -> list[texts.Doc]:
-    """Families on both sides of the thresholds and of band borders, a chain, and a crowd."""
+    """Families on both sides of the thresholds and of band borders, a chain, and crowds."""
     bodies = []
     for family, length in enumerate([1, 2, 3, 5, 9, 12, 18, 21, 34, 36, 66, 68, 130, 260, 515]):
         base = prose(family, length)
@@ -22,6 +23,7 @@ def near_copies() -> list[texts.Doc]:
     chain, crowd, line = prose("chain", 400), prose("crowd", 120), prose("line", 14)
     bodies += [chain[start : start + 100] for start in range(0, 120, 4)]
     bodies += [edited(crowd, n % 5, n) for n in range(150)]
+    bodies += [edited(prose("tight crowd", 258), n % 4, n % 70) for n in range(90)]
     bodies += [line + prose(("tail", n), n % 6) for n in range(40)]
     random.Random(0).shuffle(bodies)
     return [*enumerate(map(text, bodies)), *texts.odd_docs()]
@@ -73,6 +75,13 @@ def test_hubs_and_salted_joins_lose_no_link(spark, as_if_large):
     assert Counter(map(tuple, found.collect())) == expected
 
 
+def test_close_copies_are_counted_without_comparing_them(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_compare_tile", lambda tile, scheme: pytest.fail("Compared"))
+    docs = [(n, text(prose("page", 300), [f"visitor{n}"])) for n in range(2_000)]
+    found = link_documents(texts.documents(spark, docs), 3, 0.9, count_links=True)
+    assert found.select("component_id", "n_links").collect() == [(0, 1_999)] * 2_000
+
+
 def test_an_empty_table_keeps_its_columns(spark):
     docs = texts.documents(spark, [])
     kept = drop_near_duplicates(docs)

@@ -4,7 +4,8 @@
 2. Sets are joined on the parts of their parity sketches, per size band. A set keeps only its
    rarest parts, and most sets have so many of their own that nothing is left to compare.
 3. The remaining sets are put into groups, such that two with a kept part in common share one.
-4. Groups are cut into tiles of bounded size. Within a tile the Hamming distance of the sketches
+4. In a large group, the sets close to its most typical one need no comparison with each other.
+5. The rest is cut into tiles of bounded size. Within a tile the Hamming distance of sketches
    rules out pairs, and the others are verified on their shingles. Pairs never become rows.
 """
 
@@ -45,9 +46,8 @@ def link_documents(
     Links are followed through any number of documents. Words end at ASCII white space, with A to
     Z lowered; a text with fewer than `shingle_words` has one shingle.
 
-    `count_links` adds `n_links`, the number of other rows that a row links with directly. That
-    takes a comparison of every two different texts in a group of near copies. Without it, those
-    that link with the group's most typical member are not compared with each other.
+    `count_links` adds `n_links`, the number of other rows that a row links with directly. Sets
+    must then be twice as close to their group's most typical one to be spared comparisons.
 
     A text without words links with nothing. A row without an id links with nothing and has a null
     component. Repeated rows link like any copies. Links of different texts with one id are joined.
@@ -80,11 +80,10 @@ def link_documents(
     outcome = classes.join(partners, [*_SET, "doc_id"], "left").join(
         components.select(F.col("vertex").alias("doc_id"), "component"), "doc_id", "left"
     )
-    linked = outcome.select(
-        *_SET,
-        F.coalesce("component", "doc_id").alias("component"),
-        (F.col("copies") - 1 + F.zeroifnull("links")).alias("links"),
-    ).where(F.col("links") > 0)
+    links = (F.col("copies") - 1 + F.zeroifnull("links")).alias("links")
+    has_links = F.col("component").isNotNull() | (F.col("copies") > 1) | (F.col("links") > 0)
+    component = F.coalesce("component", "doc_id").alias("component")
+    linked = outcome.where(has_links).select(*_SET, component, links)
     result = join_spread(sets, settle_measured(linked), _SET, "left").select(
         "doc_id",
         "n_shingles",
@@ -184,59 +183,73 @@ def _compare(
 ) -> DataFrame:
     """Return rows of a set's `doc_id`, a `partner` in its component and a number of `links`."""
     capacity = F.least(F.lit(block_sets), F.ceil(_BLOCK_SHINGLES / F.pow(F.lit(2), "band")))
-    placed = members.withColumn("group", F.explode("groups"))
-    if count_links:
-        placed = placed.withColumn("hub", F.lit(None).cast("long"))
-    else:
-        placed = _attach_to_hubs(placed, scheme, capacity)
+    placed = _attach_to_hubs(members, scheme, capacity, count_links)
 
     # Sets without a hub fill the first blocks; tiles between two later blocks are not needed.
-    is_loose, block, other = F.col("hub").isNull(), F.col("block"), F.col("other")
-    loose, attached = F.col("loose_blocks"), F.col("attached_blocks")
-    blocks = placed.groupBy(*_GROUP).agg(
+    is_loose, is_home = F.col("hub").isNull(), F.col("n_shingles") < 2 * F.pow(F.lit(2), "band")
+    copies = F.when(is_loose, 0).otherwise(F.col("copies"))
+    totals = placed.groupBy(*_GROUP).agg(
         F.ceil(F.count_if(is_loose) / capacity).alias("loose_blocks"),
         F.ceil(F.count_if(~is_loose) / capacity).alias("attached_blocks"),
+        F.sum(copies).alias("attached_rows"),
+        F.sum(F.when(is_home, copies).otherwise(0)).alias("attached_at_home"),
     )
+    sized = join_spread(placed, settle_measured(totals), _GROUP)
+    loose, attached = F.col("loose_blocks"), F.col("attached_blocks")
+    block, other = F.col("block"), F.col("other")
     own_block = F.when(is_loose, F.pmod("set_id", loose)).otherwise(
         loose + F.pmod("set_id", attached)
     )
     last_block = loose - 1 + F.when(is_loose, attached).otherwise(0)
     tiles = (
-        join_spread(placed, settle_measured(blocks.where(loose > 0)), _GROUP)
+        sized.where(loose > 0)
         .withColumn("block", own_block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), last_block)))
         .withColumns({"low": F.least(block, other), "high": F.greatest(block, other)})
     )
     schema = "set_id long, n_shingles long, doc_id long, partner long, links long"
     compare = partial(_compare_tile, scheme=scheme)
-    found = map_groups(tiles, [*_GROUP, "low", "high"], compare, schema, ["block", "doc_id"])
-    by_hub = placed.where(~is_loose).select(*_SET, "doc_id", "hub", F.lit(1))
-    found = settle(found.union(by_hub))
+    compared = map_groups(tiles, [*_GROUP, "low", "high"], compare, schema, ["block", "doc_id"])
+
+    # Two guests are counted in the band where one of them is at home.
+    fellows = F.when(is_home, F.col("attached_rows") - copies).otherwise(F.col("attached_at_home"))
+    found = settle(compared.union(sized.where(~is_loose).select(*_SET, "doc_id", "hub", fellows)))
     release(placed)
     return found
 
 
-def _attach_to_hubs(placed: DataFrame, scheme: SketchScheme, capacity: Column) -> DataFrame:
-    """In groups of several blocks, name as `hub` the most typical member, if a set links to it."""
+def _attach_to_hubs(
+    members: DataFrame, scheme: SketchScheme, capacity: Column, count_links: bool
+) -> DataFrame:
+    """Return a row per set and `group`, with the `hub` of a large group if the set is close to it.
+
+    For components a link is close enough. Links can be counted without comparing if sets lie
+    within half the allowed distance of the hub, as the Jaccard distance obeys the triangle rule.
+    """
+    placed = members.withColumn("group", F.explode("groups"))
     most_typical = F.max(F.struct("typicality", "doc_id", "shingles"))
     hubs = (
         placed.groupBy(*_GROUP)
         .agg(most_typical["doc_id"].alias("hub"), most_typical["shingles"].alias("hub_shingles"))
         .where(F.count("*") > capacity)
     )
+    may_attach = F.col("hub").isNotNull()
+    if count_links:
+        scheme = SketchScheme((1 + scheme.threshold) / 2)
+        may_attach &= F.col("group") == F.array_min("groups")
 
-    def links_to_hub(pairs: pa.Array) -> list[bool]:
-        def links(pair: Record) -> bool:
+    def are_close(pairs: pa.Array) -> list[bool]:
+        def is_close(pair: Record) -> bool:
             own, hub = (np.frombuffer(shingles or b"", np.uint64) for shingles in pair.values())
             common = len(np.intersect1d(own, hub, assume_unique=True))
             return common > 0 and scheme.links(common, len(own) + len(hub))
 
-        return [links(pair) for pair in pairs.to_pylist()]
+        return [is_close(pair) for pair in pairs.to_pylist()]
 
-    own = F.when(F.col("hub").isNotNull(), F.col("shingles")).alias("own")
-    is_linked = map_column(F.struct(own, "hub_shingles"), links_to_hub, "boolean")
+    own = F.when(may_attach, F.col("shingles")).alias("own")
+    attaches = map_column(F.struct(own, "hub_shingles"), are_close, "boolean")
     joined = join_spread(placed, settle_measured(hubs), _GROUP, "left")
-    return settle(joined.withColumn("hub", F.when(is_linked, F.col("hub"))).drop("hub_shingles"))
+    return settle(joined.withColumn("hub", F.when(attaches, F.col("hub"))).drop("hub_shingles"))
 
 
 def _compare_tile(tile: Iterator[Record], scheme: SketchScheme) -> Iterator[Record]:
