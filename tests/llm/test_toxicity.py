@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import texts
-from tests.llm.texts import prose, text
+from tests.llm.texts import edited, prose, text
 from wiretally.llm.segments import maximal_segments
 from wiretally.llm.toxicity import toxicity, train_toxicity
 
@@ -46,7 +46,9 @@ def test_the_scan_finds_the_segments_of_the_recursive_definition(seed):
 def model(spark):
     docs = [(n, text(prose(n, 120) if n % 8 else insulting(n, 120))) for n in range(480)]
     known = [*((n, int(n % 8 == 0)) for n in range(480)), (-1, 0), (-2, None), (None, 1), (-5, 0)]
-    corpus = texts.documents(spark, [*docs, *texts.odd_docs()])
+    crowd = [(n, text(edited(insulting(500, 120), n % 4, n))) for n in range(500, 900)]
+    known += [(doc_id, 1) for doc_id, _ in crowd]
+    corpus = texts.documents(spark, [*docs, *crowd, *texts.odd_docs()])
     return train_toxicity(corpus, texts.labels(spark, known, "toxic"))
 
 
@@ -55,6 +57,11 @@ def test_unseen_documents_are_told_apart(spark, model):
     assert all((verdict.score >= 0.7) == n % 2 for n, verdict in judge(spark, docs, model))
 
 
+def test_the_harmless_words_of_a_much_copied_insult_stay_harmless(spark, model):
+    ((_, verdict),) = judge(spark, [(1, text(prose(500, 120)))], model)
+    assert verdict.score < 0.1
+
+
 def test_each_passage_of_a_very_long_text_is_located(spark, model):
     first, second = insulting(1, 30), ["Grobniks,", "SNARFLED", "é", "wuggers"]
     body = text(prose(1, 20_000), first, prose(2, 20_000), second, prose(3, 20_000))

@@ -13,16 +13,18 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiretally.llm.arrays import count_pairs
 from wiretally.llm.batches import Columns, Record, map_column, map_texts
 from wiretally.llm.corpus import labelled_texts
 from wiretally.llm.logistic import fit_logistic, sigmoid
+from wiretally.llm.parity_sketch import shingle_sets
 from wiretally.llm.segments import Segment, maximal_segments
 from wiretally.llm.steps import settle, settle_measured
 from wiretally.llm.words import Words, positions_in, split_terms
+from wiretally.workspace import release
 
 # A token is also counted under its first letters, which rare forms share with known ones.
 _STEM_LETTERS = 4
@@ -31,6 +33,7 @@ _PRIOR_SIGHTINGS = 2.0
 # A term has log-odds of its own if they are this high, with this log likelihood ratio against
 # chance. All other tokens share one negative score, the drift.
 _MIN_LOG_ODDS, _MIN_SUPPORT, _WEAKEST_DRIFT = 2.0, 6.0, -0.01
+_COMPARED_SHINGLES, _MIN_NOVELTY = 16, 0.6
 
 _VERDICT = """score double, evidence double,
     passages array<struct<start: long, end: long, score: double, p_value: double>>"""
@@ -103,10 +106,11 @@ def train_toxicity(
     """Learn from at most `max_examples` labelled documents; keep at most `max_terms` terms.
 
     Calibration scores each example without its own counts, so it sees what new texts will show.
-    Null labels are ignored and copies count once. Without examples every text scores 0.5.
+    Null labels, texts without words and copies, also near ones, are ignored. Without examples
+    every text scores 0.5.
     """
-    sample = labelled_texts(docs, labels, label, max_examples)
-    examples = settle(sample.select("label", "text").distinct())
+    sample = settle(labelled_texts(docs, labels, label, max_examples))
+    examples = sample.join(F.broadcast(settle(_originals(sample))), "doc_id")
     lexicon = _learn_lexicon(examples, max_terms)
 
     def held_out_segments(batch: pa.RecordBatch) -> Columns:
@@ -117,6 +121,7 @@ def train_toxicity(
 
     schema = "label int, tokens long, scores array<double>"
     scored = sorted(map_texts(examples, held_out_segments, schema).collect())
+    release(sample)
     clean = [row for row in scored if not row.label]
     excess = [score - _MIN_LOG_ODDS for row in clean for score in row.scores]
     # One imagined segment with the decay of exact log-odds keeps the fit defined.
@@ -164,6 +169,26 @@ def _forms(vocabulary: pa.Array) -> tuple[pa.Array, pa.Array]:
     return vocabulary, pc.utf8_replace_slice(vocabulary, _STEM_LETTERS, 1 << 62, "-")
 
 
+def _originals(sample: DataFrame) -> DataFrame:
+    """Return the ids of the examples that are the first to have most of their lowest shingles.
+
+    A toxic text with many near copies would otherwise make all its harmless words look toxic.
+    """
+
+    def lowest(texts: pa.Array) -> list[np.ndarray]:
+        return [own[:_COMPARED_SHINGLES].view(np.int64) for own in shingle_sets(texts, 5)]
+
+    first_holder = F.min("doc_id").over(Window.partitionBy("label", "shingle"))
+    return (
+        sample.withColumn("lowest", map_column(F.col("text"), lowest, "array<long>"))
+        .withColumn("shingle", F.explode("lowest"))
+        .select("doc_id", (F.col("doc_id") == first_holder).cast("int").alias("is_first"))
+        .groupBy("doc_id")
+        .agg(F.avg("is_first").alias("novelty"))
+        .where(F.col("novelty") >= _MIN_NOVELTY)
+    )
+
+
 def _count_sightings(batch: pa.RecordBatch) -> Columns:
     words, labels = split_terms(batch["text"]), batch["label"].to_numpy()
     terms = pa.concat_arrays(_forms(words.vocabulary)).dictionary_encode()
