@@ -146,12 +146,13 @@ def _matches(seeds: DataFrame, rules: PassageRules) -> DataFrame:
     `starts` holds the position in the document above that in the source, in 32 bits each.
     """
     lane = F.pmod(F.xxhash64("owner"), F.lit(_LANES))
+    first_tags = F.slice("tags", 1, rules.seed_words + 1).alias("tags")
     holders = (
         seeds.withColumn("lane", lane)
         .repartition("key", "lane")
         .groupBy("key", "lane", "owner")
         .agg(F.sort_array(F.collect_set("tag")).alias("tags"))
-        .withColumn("own", F.struct("owner", F.slice("tags", 1, rules.seed_words + 1).alias("tags")))
+        .withColumn("own", F.struct("owner", first_tags))
     )
 
     def earlier(group: Column) -> Column:
