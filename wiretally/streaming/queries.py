@@ -7,8 +7,6 @@ recorded topics have changed since. Without earlier progress, the jobs on packet
 tables.
 """
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
