@@ -1,8 +1,11 @@
-"""Stores that stop a job at a chosen write, to test what happens when it is started again."""
+"""Stores that stop a job and tasks that fail, to test what happens at the next attempt."""
 
 import shutil
 from pathlib import Path
 
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
 from wiretally.sinks import FolderStore
 
 
@@ -47,3 +50,14 @@ class TearingStore(FolderStore):
 def data_files(store: FolderStore, table: str) -> set[Path]:
     """Return the files of a table; a rewritten partition has files of new names."""
     return set(Path(store.path(table)).rglob("*.parquet"))
+
+
+def failing_once(rows: DataFrame) -> DataFrame:
+    """Return the rows from tasks whose first attempt fails after it has passed them all on."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("This task is meant to fail")
+
+    return rows.repartition(3).mapInArrow(pass_on, rows.schema)
