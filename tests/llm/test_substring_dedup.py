@@ -4,6 +4,7 @@ from itertools import pairwise
 
 import pytest
 
+from tests.faults import failing_once
 from tests.llm import texts
 from tests.llm.texts import edited, prose, text
 from wiretally.llm.chaining import Alignment, Anchor, align_chain, chain_anchors
@@ -67,7 +68,8 @@ def test_alignment_crosses_edits_and_stops_at_unrelated_words():
 
 @pytest.fixture(scope="module")
 def cut(spark):
-    docs = texts.documents(spark, DOCS)
+    """The result, although every task that reads the documents fails once."""
+    docs = failing_once(texts.documents(spark, DOCS))
     return remove_passages(docs, find_passages(docs)).collect()
 
 
