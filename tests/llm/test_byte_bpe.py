@@ -45,7 +45,7 @@ def test_the_queue_gives_ranks_in_order_across_bitmap_words():
     assert not queue
 
 
-TRICKY = [*"ab1é!' \n\t\x1c\x85  　中😀", "'s", "'ll", "  ", "<|endoftext|>"]
+TRICKY = [*"ab1é!' \n\t\x1c\x85\u00a0\u2003\u3000中😀", "'s", "'ll", "  ", "<|endoftext|>"]
 
 
 @given(bodies=st.lists(st.lists(st.sampled_from(TRICKY), max_size=30).map("".join), min_size=1))

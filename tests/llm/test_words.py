@@ -8,7 +8,7 @@ from wiretally.llm.batches import pieces
 from wiretally.llm.words import split_terms, split_words
 
 
-@given(st.lists(st.none() | st.text("aB É\n\t\x0b\x1c 𝔘"), min_size=1))
+@given(st.lists(st.none() | st.text("aB É\n\t\x0b\x1c\u00a0𝔘"), min_size=1))
 @settings(deadline=None)
 def test_words_and_their_places_match_a_regular_expression(bodies):
     split = split_words(pa.array([None, *bodies], pa.string())[1:])
@@ -20,7 +20,7 @@ def test_words_and_their_places_match_a_regular_expression(bodies):
 
 
 def test_terms_lose_case_and_punctuation_in_any_script():
-    split = split_terms(pa.array(["“École”, ÉCOLE! ¿Qué?x2…中文。"]))
+    split = split_terms(pa.array(["“École”, ÉCOLE!\u00a0¿Qué?x2…中文。"]))
     assert split.vocabulary.take(split.ids).to_pylist() == ["école", "école", "qué", "x2", "中文"]
 
 

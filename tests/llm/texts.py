@@ -55,7 +55,7 @@ def odd_docs() -> list[Doc]:
         (-1, None),
         (-2, ""),
         (-3, " \t\r\n\v\f"),
-        (-4, "ÉCOLE École x \x1c\x00 𝔘 中文\r\nOne\nOne"),
+        (-4, "ÉCOLE École\u00a0x \x1c\x00 𝔘 中文\r\nOne\nOne"),
         repeated,
         repeated,
         (-6, text(prose("first version", 60))),

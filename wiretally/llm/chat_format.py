@@ -28,7 +28,8 @@ def format_turns(
 
     No turn is dropped; after a violation the machine goes on from the offending role. A null role
     or text is empty, null turns come last, and ties are ordered by role and text. Repeated rows
-    are separate turns, null ids form one conversation, and other columns are ignored.
+    are separate turns, null ids form one conversation, and other columns are ignored. No text is
+    shortened, and an empty table gives no rows.
     """
     role, state = F.col("role"), F.col("state")
 

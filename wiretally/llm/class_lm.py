@@ -126,6 +126,7 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     Also returns `doc_id`, `n_tokens` (the words and the end), `n_known` (those seen in training)
     and `base_score`, the log10 probability under a unigram model. A null or empty text has only
     its end. Rows are scored each for itself, also where their ids are null or repeated.
+    Texts of any length count whole, other columns are ignored, and an empty table gives no rows.
     """
     units, classes, factors = model.units, model.clustering.classes, model.log_factors()
 

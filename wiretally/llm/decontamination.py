@@ -61,6 +61,8 @@ def find_leaks(
 
     Null and empty texts have no leaks, and neither has any text if there are no items. Null parts
     of an item are empty, repeated items count once, and those too short to tell never match.
+    Each text is searched whole and by itself, so repeated rows get the same leaks, other columns
+    do not matter, and an empty table stays empty.
     """
     tokenized = stage(
         _tokenize_items(items, question, answer, rules),

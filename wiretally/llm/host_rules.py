@@ -80,9 +80,9 @@ def judge_documents(
     its host's shrunk failure rate is at most `max_failure_rate`. Texts are read once and never
     shuffled; the verdicts are broadcast if they are small, and otherwise joined with salt.
 
-    A null or empty text fails as too short. Rows without a host are judged on their own and
-    have null host columns. Repeated rows each count, other columns are ignored, and an empty
-    table gives an empty result.
+    A null or empty text fails as too short, and a long one is counted whole. Rows without a host
+    are judged on their own and have null host columns. Repeated rows each count, other columns
+    are ignored, and an empty table gives an empty result.
     """
     rules = default_rules() if rules is None else rules
     broken = F.array(*(F.when(fails, name) for name, fails in rules.items()))

@@ -51,6 +51,7 @@ def link_documents(
 
     A text without words links with nothing. A row without an id links with nothing and has a null
     component. Repeated rows link like any copies. Links of different texts with one id are joined.
+    Texts of any length count whole, other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")

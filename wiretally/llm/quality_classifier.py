@@ -66,7 +66,8 @@ def train_quality_rules(
 def quality_score(text: Column, rules: RuleEnsemble) -> Column:
     """Return the chance that a text is good; a null text scores like an empty one.
 
-    The score depends on the text alone, so repeated rows score alike and no other column matters.
+    The score depends on the whole text, however long, and on nothing else. So repeated rows score
+    alike, other columns do not matter, and an empty table stays empty.
     """
     return bind(text_statistics(text), rules.probability)
 

@@ -64,7 +64,8 @@ def find_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Data
     and A to Z match in either case. Repeats within one document are not reported.
 
     Null and empty texts and rows without an id take no part. Repeated rows count once. Different
-    texts under one id are told apart by `version`, and are not compared with each other.
+    texts under one id are told apart by `version`, and are not compared with each other. Texts
+    of any length are searched whole, other columns are ignored, and an empty table has no passages.
     """
     texts = id_and_text(docs).dropna().withColumn("version", _version(F.col("text")))
     seeds = shared_keys(texts, partial(_seeds, rules=rules))

@@ -138,7 +138,8 @@ def toxicity(text: Column, model: ToxicityModel, max_p_value: float = 0.05) -> C
 
     A passage is reported if clean text of the same length would hold one as high with a chance
     of at most `max_p_value`; `start` and `end` count UTF-8 bytes. Null and empty texts have no
-    passages and score like any text without evidence. Nothing but the text matters.
+    passages and score like any text without evidence. Each text is scanned whole and by itself,
+    so repeated rows score alike, other columns do not matter, and an empty table stays empty.
     """
 
     def judge(texts: pa.Array) -> list[Record]:
