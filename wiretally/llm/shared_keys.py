@@ -24,20 +24,24 @@ def shared_keys(docs: DataFrame, extract: Callable[[pa.RecordBatch], Entries]) -
     """Return the `key`, `owner` and `tag` of every entry whose key has two or more owners.
 
     `extract` gives these three as 64-bit arrays for a piece of `docs`; tags are not negative.
-    A frequent key is already shared within a piece. Its entries are then dealt out by owner,
-    and only a marker goes to the key's range, so no task gets all entries of such a key.
+    Keys come back scrambled, as minima and XORs of hashes would not fill the ranges evenly.
+
+    A frequent key is already shared within a piece. Its entries are then dealt out by owner and
+    piece, and only a marker goes to the key's range, so no task gets all of them.
+    A retried task must meet the same pieces, as it does when `docs` are read from files.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = _RANGES_PER_PARTITION * partitions
 
     def deal(batch: pa.RecordBatch) -> Columns:
-        entries, shared = _sort_and_compare(np.stack([c.view(np.int64) for c in extract(batch)]))
+        keys, owners, tags = extract(batch)
+        entries, shared = _sort_and_compare(np.stack([scramble(keys).view(np.int64), owners, tags]))
         known = entries[:, shared]
         markers = known[:, is_run_start(known[0])]
         markers[2] = _MARKER
         unknown = np.hstack([entries[:, ~shared], markers])
         homes = (unknown[0].view(np.uint64) >> 32) * ranges >> 32
-        by_owner = scramble(known[1].view(np.uint64)) % partitions
+        by_owner = scramble((known[1] + owners.sum()).view(np.uint64)) % partitions
         targets = np.concatenate([homes.view(np.int64), -1 - by_owner.view(np.int64)])
         order = np.argsort(targets, kind="stable")
         firsts = np.flatnonzero(is_run_start(targets[order]))
