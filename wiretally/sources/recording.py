@@ -6,10 +6,11 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wiretally.files import Location
+from wiretally.operators.combining import union_all
 from wiretally.schemas import MESSAGE_SCHEMA
-from wiretally.session import run_together
 from wiretally.sources.topics import ANY_FILE_AGE, END_OF_INPUT, Feed
 from wiretally.workspace import scratch_folder
 
@@ -71,7 +72,7 @@ class RecordedFeed(Feed):
     def deliver(self, slices: int) -> None:
         """Release the first so many slices, as far as they are still held back."""
         for side in self._plan["content"]:
-            waiting = f"{self._plan['waiting']}/{side}"
+            waiting = f"{self._plan['waiting']}/side={side}"
             for name in Location(self.spark, waiting).file_names():
                 number = int(name.split("-")[1])
                 if slices >= self.slices or number < slices * self._plan["files_per_slice"]:
@@ -81,17 +82,21 @@ class RecordedFeed(Feed):
                     file.move_to(Location(self.spark, f"{self.folder}/delivered/{side}/{name}"))
 
     def _cut(self, paths: Mapping[str, str], min_slices: int) -> dict:
-        """Write each side as numbered files with about equally many messages."""
+        """Write numbered files, cutting all sides at the same times so that none runs ahead."""
         cores = self.spark.sparkContext.defaultParallelism
         slices = max(min_slices, math.ceil(self.size / (SLICE_BYTES_PER_CORE * cores)))
         files_per_slice = math.ceil(cores / _CORES_PER_FILE)
         waiting = f"{self.folder}/waiting-{uuid.uuid4().hex}"
-
-        def cut_side(side: str) -> None:
-            messages = self.spark.read.schema(MESSAGE_SCHEMA).parquet(paths[side])
-            writer = messages.repartitionByRange(slices * files_per_slice, "received_at").write
-            writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(f"{waiting}/{side}")
+        reader = self.spark.read.schema(MESSAGE_SCHEMA)
+        (
+            union_all(reader.parquet(paths[side]).withColumn("side", F.lit(side)) for side in paths)
+            .repartitionByRange(slices * files_per_slice, "received_at")
+            .write.option("parquet.block.size", _ROW_GROUP_BYTES)
+            .parquet(waiting, partitionBy="side")
+        )
+        for side in paths:
             Location(self.spark, f"{self.folder}/delivered/{side}").make_folder()
-
-        run_together(self.spark, cut_side, paths)
+            if not Location(self.spark, f"{waiting}/side={side}").exists():
+                # A job creates its table in its first micro-batch, and that takes a file.
+                reader.parquet(paths[side]).limit(0).write.parquet(f"{waiting}/side={side}")
         return {"waiting": waiting, "slices": slices, "files_per_slice": files_per_slice}
