@@ -96,6 +96,24 @@ def test_all_other_rows_and_columns_stay_as_they_are(cut):
     assert {row[name] for row in cut for name in texts.CLASHING} == {"extra"}
 
 
+def test_no_passage_is_left_twice_however_partial_copies_surround_it(spark):
+    draw = random.Random(0).randrange
+
+    def fragment() -> list[str]:
+        return PASSAGE[draw(150) :][: draw(30, 56)]
+
+    docs = [around(n, (FIFTY[:45], FIFTY[5:], FIFTY)[n % 3]) for n in range(9)]
+    docs += [around(n, fragment(), [f"|{n}"] * 20, fragment()) for n in range(9, 300)]
+    table = texts.documents(spark, docs)
+    rows = remove_passages(table, find_passages(table)).orderBy("doc_id").collect()
+
+    assert [row.removed_words for row in rows[:9]] == [0, 0, 0, 0, 0, 50, 0, 0, 50]
+    kept = (texts.words(row.text) for row in rows)
+    runs = ({tuple(words[at : at + 50]) for at in range(len(words) - 49)} for words in kept)
+    assert max(Counter(run for own in runs for run in own).values()) == 1
+    assert all(span.source_id < row.doc_id for row in rows for span in row.removed_spans)
+
+
 def test_an_empty_table_has_no_passages(spark):
     docs = texts.documents(spark, [])
     assert remove_passages(docs, find_passages(docs)).count() == 0

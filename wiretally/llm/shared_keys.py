@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wiretally.llm.arrays import is_run_start, packed, scramble
-from wiretally.llm.batches import Columns, map_texts
+from wiretally.llm.batches import PIECE_BYTES, Columns, map_texts
 
 Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -20,7 +20,9 @@ _RANGES_PER_PARTITION = 8
 _MARKER = -1
 
 
-def shared_keys(docs: DataFrame, extract: Callable[[pa.RecordBatch], Entries]) -> DataFrame:
+def shared_keys(
+    docs: DataFrame, extract: Callable[[pa.RecordBatch], Entries], piece_size: int = PIECE_BYTES
+) -> DataFrame:
     """Return the `key`, `owner` and `tag` of every entry whose key has two or more owners.
 
     `extract` gives these three as 64-bit arrays for a piece of `docs`; tags are not negative.
@@ -57,7 +59,7 @@ def shared_keys(docs: DataFrame, extract: Callable[[pa.RecordBatch], Entries]) -
             entries = entries[:, shared & (entries[2] != _MARKER)]
         return pa.table(list(entries), names)
 
-    dealt = map_texts(docs, deal, "range long, key binary, owner binary, tag binary")
+    dealt = map_texts(docs, deal, "range long, key binary, owner binary, tag binary", piece_size)
     return dealt.groupBy("range").applyInArrow(sift, "key long, owner long, tag long")
 
 

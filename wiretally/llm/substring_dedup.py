@@ -5,10 +5,13 @@
    matches thus grow in proportion to the copies of a passage, never with their square.
 3. The matches of each pair of documents are chained.
 4. Only the words around a chain are fetched, as 16-bit hashes, and aligned.
+5. Both documents that a seed leads to may hold only part of a passage. Where shared seeds lie
+   densely and nothing was found, steps 2 to 4 are repeated with every run of a passage's length
+   as a seed. Any document with such a seed holds a whole passage, so none can hide another.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
@@ -18,18 +21,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiretally.llm import halves
-from wiretally.llm.arrays import is_run_start, packed
+from wiretally.llm.arrays import is_run_start, offsets_of, owners_of, packed, scramble
 from wiretally.llm.batches import Record, map_column
 from wiretally.llm.chaining import align_chain, chain_anchors, merge_seeds
 from wiretally.llm.corpus import id_and_text
 from wiretally.llm.shared_keys import Entries, shared_keys
 from wiretally.llm.steps import join_spread, settle, settle_measured
 from wiretally.llm.words import split_words, window_hashes
-from wiretally.workspace import release
+from wiretally.workspace import Staged, release
 
 # The documents of one seed are sorted in this many separate lanes.
 _LANES = 4_096
-_PAIR = ["doc_id", "version", "source_id", "source_version"]
+# Every word of a stretch starts a seed, so stretches are taken in smaller pieces than texts.
+_STRETCH_BYTES = 1 << 18
+_TEXT, _SOURCE = ["doc_id", "version"], ["source_id", "source_version"]
+_PAIR = [*_TEXT, *_SOURCE]
 _SPAN = "start: int, end: int, source_start: int, source_end: int"
 
 
@@ -61,31 +67,26 @@ def find_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Data
 
     A row has `doc_id`, the words from `start` up to `end`, the same of the `source_id`, and the
     `edits` between them. A passage may come with several sources. Words end at ASCII white space,
-    and A to Z match in either case. Repeats within one document are not reported.
+    and A to Z match in either case. Repeats within one document are not reported. Outside the
+    passages, no two documents have `min_words` in a row in common.
 
     Null and empty texts and rows without an id take no part. Repeated rows count once. Different
     texts under one id are told apart by `version`, and are not compared with each other. Texts
     of any length are searched whole, other columns are ignored, and an empty table has no passages.
     """
     texts = id_and_text(docs).dropna().withColumn("version", _version(F.col("text")))
-    seeds = shared_keys(texts, partial(_seeds, rules=rules))
-    chains = settle(_chains(_matches(seeds, rules), rules))
     hashes = map_column(F.col("text"), _word_hashes, "binary").alias("hashes")
-    words = settle_measured(texts.select("doc_id", "version", hashes).dropDuplicates(_PAIR[:2]))
+    seeds = settle(shared_keys(texts, partial(_seeds, rules=rules)))
+    words = settle_measured(texts.select(*_TEXT, hashes).dropDuplicates(_TEXT))
+    passages = _chain_and_align(seeds, words, rules)
 
-    def excerpt(prefix: str) -> Column:
-        start, end = F.col(f"{prefix}start"), F.col(f"{prefix}end")
-        return F.substring("hashes", 2 * start + 1, 2 * (end - start))
-
-    with_text = join_spread(chains, words, _PAIR[:2]).withColumn("words", excerpt(""))
-    with_text = settle(with_text.drop("hashes"))
-    with_both = join_spread(with_text, words, _PAIR[2:])
-    task = F.struct("words", excerpt("source_").alias("source"), "start", "source_start", "anchors")
-    aligned = map_column(task, partial(_align, rules=rules), f"array<struct<{_SPAN}, edits: int>>")
-    found = with_both.select(*_PAIR, aligned.alias("found"))
-    passages = settle(found.select(*_PAIR, F.inline("found")))
-    release(chains, words.rows, with_text)
-    return passages
+    stretches = join_spread(settle(_open_stretches(seeds, passages, rules)), words, _TEXT)
+    stretches = settle(stretches.select(*_TEXT, "start", _excerpt("start", "end").alias("text")))
+    long_seeds = shared_keys(stretches, partial(_all_runs, width=rules.min_words), _STRETCH_BYTES)
+    long_rules = replace(rules, seed_words=rules.min_words, window=1)
+    hidden = _chain_and_align(long_seeds, words, long_rules)
+    release(seeds, words.rows, stretches)
+    return passages.union(hidden)
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -94,15 +95,12 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     Adds, or replaces, `removed_words` and `removed_spans` (word positions in the original text,
     each with a `source_id`). Rows without passages, null texts included, keep their text.
     """
-    spans = passages.groupBy("doc_id", "version").agg(
-        F.sort_array(F.collect_set(F.struct("start", "end", "source_id"))).alias("spans")
-    )
     text = F.col("row.text")
     version = _version(F.col("text")).alias("version")
     rows = docs.select(F.struct("*").alias("row"), "doc_id", version)
     task = F.struct(F.when(F.col("spans").isNotNull(), text).alias("text"), "spans")
     result = "text string, words long, spans array<struct<start: int, end: int, source_id: long>>"
-    cut = rows.join(spans, ["doc_id", "version"], "left").select(
+    cut = rows.join(_spans_by_text(passages), _TEXT, "left").select(
         "row", map_column(task, _cut, result).alias("cut")
     )
     changes = {
@@ -120,6 +118,29 @@ def _version(text: Column) -> Column:
     return F.pmod(F.xxhash64(text), F.lit(1 << 31))
 
 
+def _spans_by_text(passages: DataFrame) -> DataFrame:
+    spans = F.sort_array(F.collect_set(F.struct("start", "end", "source_id")))
+    return passages.groupBy(*_TEXT).agg(spans.alias("spans"))
+
+
+def _excerpt(start: str, end: str) -> Column:
+    return F.substring("hashes", 2 * F.col(start) + 1, 2 * (F.col(end) - F.col(start)))
+
+
+def _chain_and_align(seeds: DataFrame, words: Staged, rules: PassageRules) -> DataFrame:
+    """Return the stored passages that shared seeds lead to; `words` has each text's `hashes`."""
+    chains = settle(_chains(_matches(seeds, rules), rules))
+    with_text = join_spread(chains, words, _TEXT).withColumn("words", _excerpt("start", "end"))
+    with_text = settle(with_text.drop("hashes"))
+    source = _excerpt("source_start", "source_end").alias("source")
+    task = F.struct("words", source, "start", "source_start", "anchors")
+    aligned = map_column(task, partial(_align, rules=rules), f"array<struct<{_SPAN}, edits: int>>")
+    found = join_spread(with_text, words, _SOURCE).select(*_PAIR, aligned.alias("found"))
+    passages = settle(found.select(*_PAIR, F.inline("found")))
+    release(chains, with_text)
+    return passages
+
+
 def _seeds(batch: pa.RecordBatch, rules: PassageRules) -> Entries:
     """Return the minimizers, each tagged with the version of its text above its position."""
     words = split_words(batch["text"])
@@ -137,6 +158,48 @@ def _seeds(batch: pa.RecordBatch, rules: PassageRules) -> Entries:
     return seeds[at], ids, versions << 32 | at - words.offsets[rows[at]]
 
 
+def _open_stretches(seeds: DataFrame, passages: DataFrame, rules: PassageRules) -> DataFrame:
+    """Return `start` and `end` of the stretches, outside all passages, that may still hold one.
+
+    Every window of a repeated passage has a shared seed, so these are at most a window apart.
+    """
+    before, after = rules.window - 1, rules.seed_words + rules.window - 1
+
+    def stretches(places: np.ndarray, spans: list[Record]) -> list[tuple[int, int]]:
+        is_open = np.zeros(places[-1] + after, bool)
+        for run in np.split(places, np.flatnonzero(np.diff(places) > rules.window) + 1):
+            is_open[max(run[0] - before, 0) : run[-1] + after] = True
+        for span in spans:
+            is_open[span["start"] : span["end"]] = False
+        edges = np.flatnonzero(np.diff(is_open, prepend=False, append=False)).reshape(-1, 2)
+        return [(start, end) for start, end in edges.tolist() if end - start >= rules.min_words]
+
+    def of_texts(tasks: pa.Array) -> list[list[tuple[int, int]]]:
+        pairs = zip(tasks.field("places"), tasks.field("spans").to_pylist())
+        return [stretches(places.values.to_numpy(), spans or []) for places, spans in pairs]
+
+    tag, result = F.col("tag"), "array<struct<start: int, end: int>>"
+    return (
+        seeds.groupBy(F.col("owner").alias("doc_id"), halves.high(tag).alias("version"))
+        .agg(F.sort_array(F.collect_set(halves.low(tag).cast("int"))).alias("places"))
+        .where(F.array_max("places") - F.array_min("places") + rules.seed_words >= rules.min_span)
+        .join(_spans_by_text(passages), _TEXT, "left")
+        .select(*_TEXT, map_column(F.struct("places", "spans"), of_texts, result).alias("open"))
+        .select(*_TEXT, F.inline("open"))
+    )
+
+
+def _all_runs(stretches: pa.RecordBatch, width: int) -> Entries:
+    """Return every run of `width` words as a seed; the `text` of a stretch is its word hashes."""
+    excerpts = stretches["text"].to_pylist()
+    lengths = [len(excerpt) // 2 for excerpt in excerpts]
+    hashes = scramble(np.frombuffer(b"".join(excerpts), np.uint16).astype(np.uint64))
+    seeds, rows = window_hashes(hashes, width), owners_of(lengths)
+    at = np.flatnonzero(rows[: len(seeds)] == rows[width - 1 :])
+    ids, versions, starts = (stretches[name].to_numpy()[rows[at]] for name in (*_TEXT, "start"))
+    return seeds[at], ids, versions << 32 | starts + at - offsets_of(lengths)[rows[at]]
+
+
 def _matches(seeds: DataFrame, rules: PassageRules) -> DataFrame:
     """Match each occurrence of a seed with up to two documents of a lower id.
 
