@@ -75,6 +75,15 @@ def store(spark, tmp_path) -> FolderStore:
     return FolderStore(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def remote_folder(spark, tmp_path) -> Iterator[str]:
+    """The test's folder under an address that only this session's Hadoop settings resolve."""
+    cluster = f"cluster{uuid.uuid4().hex}"
+    mount = {f"fs.viewfs.mounttable.{cluster}.link./data": tmp_path.as_uri()}
+    with session_settings(spark, mount):
+        yield f"viewfs://{cluster}/data"
+
+
 @pytest.fixture
 def catalog(spark) -> CatalogStore:
     name = f"db{uuid.uuid4().hex}"

@@ -1,13 +1,13 @@
 """Restoring an archive of CSV exports to a landing folder, so that it can be loaded again."""
 
 import os
-import posixpath
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,34 +24,14 @@ def restore_exports(exports: DataFrame, folder: str) -> int:
     retried while the folder is watched.
 
     A name that is not short and plain is replaced by its digest; `with_archived_names` undoes
-    that. On mounted folders the delivery time becomes the file's time.
+    that. The delivery time becomes the file's time, except on object stores, which set their own.
     """
     target = Location(exports.sparkSession, folder)
     target.make_folder()
-    uri, mounted = target.uri(), target.is_mounted()
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if mounted:
-            system, root = fs.LocalFileSystem(), urlsplit(uri).path
-        else:
-            system, root = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-        for batch in batches:
-            for name, seconds, content in zip(*batch.columns, strict=True):
-                path = posixpath.join(root, name.as_py())
-                if system.get_file_info(path).type != fs.FileType.NotFound:
-                    continue
-                hidden = posixpath.join(root, f".{uuid.uuid4().hex}")
-                with system.open_output_stream(hidden, compression=None) as stream:
-                    stream.write(content.as_buffer())
-                if mounted:
-                    os.utime(hidden, (seconds.as_py(), seconds.as_py()))
-                system.move(hidden, path)
-            yield pa.RecordBatch.from_pydict({"files": [batch.num_rows]})
-
     files = exports.select(_restored_name(), F.col("delivered_at").cast("double"), "content")
-    if files.rdd.getNumPartitions() < exports.sparkSession.sparkContext.defaultParallelism:
-        files = files.hint("rebalance")
-    return files.mapInArrow(write_files, "files bigint").agg(F.sum("files")).first()[0] or 0
+    if target.is_mounted():
+        return _write_directly(files, Path(urlsplit(target.uri()).path))
+    return _write_through_hadoop(files, target.uri())
 
 
 def with_archived_names(rows: DataFrame, exports: DataFrame) -> DataFrame:
@@ -67,3 +47,54 @@ def _restored_name() -> Column:
     name = F.col("file_name")
     digest = F.concat(F.lit("-"), F.sha2(name, 256), F.lit(".csv"))
     return F.when(name.rlike(_PLAIN_NAME), name).otherwise(digest).alias("file_name")
+
+
+def _write_directly(files: DataFrame, folder: Path) -> int:
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, seconds, content in zip(*batch.columns, strict=True):
+                path = folder / name.as_py()
+                if path.exists():
+                    continue
+                hidden = folder / f".{uuid.uuid4().hex}"
+                hidden.write_bytes(content.as_buffer())
+                os.utime(hidden, (seconds.as_py(), seconds.as_py()))
+                hidden.rename(path)
+            yield pa.RecordBatch.from_pydict({"files": [batch.num_rows]})
+
+    if files.rdd.getNumPartitions() < files.sparkSession.sparkContext.defaultParallelism:
+        files = files.hint("rebalance")
+    return files.mapInArrow(write_files, "files bigint").agg(F.sum("files")).first()[0] or 0
+
+
+def _write_through_hadoop(files: DataFrame, folder: str) -> int:
+    """Let Spark's text writer, which has the session's credentials, write the files; rename them.
+
+    The writer chooses its own file names, so each file gets a hidden subfolder that describes it.
+    A last line without an ending gets one.
+    """
+    spark, hidden = files.sparkSession, f"{folder}/.{uuid.uuid4().hex}"
+
+    def put_in_place(subfolder: str) -> None:
+        seconds, size, name = subfolder.removeprefix("file=").split("_", 2)
+        target = Location(spark, f"{folder}/{name}")
+        if target.exists():
+            return
+        (part,) = Location(spark, f"{hidden}/{subfolder}").file_names()
+        written = Location(spark, f"{hidden}/{subfolder}/{part}")
+        if size == "0":
+            written.write_text("")
+        written.set_time(int(seconds))
+        written.move_to(target)
+
+    label = F.concat_ws("_", F.floor("delivered_at"), F.octet_length("content"), "file_name")
+    texts = files.dropDuplicates(["file_name"]).select(
+        label.alias("file"), F.regexp_replace("content", r"\n\z", "").alias("text")
+    )
+    staging = Location(spark, hidden)
+    staging.make_temporary_folder()
+    texts.write.mode("append").partitionBy("file").text(hidden, compression="none", lineSep="\n")
+    with ThreadPoolExecutor() as pool:
+        placed = len(list(pool.map(put_in_place, staging.file_names())))
+    staging.remove_temporary_folder()
+    return placed
