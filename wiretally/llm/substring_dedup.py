@@ -79,13 +79,10 @@ def find_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Data
     seeds = settle(shared_keys(texts, partial(_seeds, rules=rules)))
     words = settle_measured(texts.select(*_TEXT, hashes).dropDuplicates(_TEXT))
     passages = _chain_and_align(seeds, words, rules)
-
-    stretches = join_spread(settle(_open_stretches(seeds, passages, rules)), words, _TEXT)
-    stretches = settle(stretches.select(*_TEXT, "start", _excerpt("start", "end").alias("text")))
-    long_seeds = shared_keys(stretches, partial(_all_runs, width=rules.min_words), _STRETCH_BYTES)
-    long_rules = replace(rules, seed_words=rules.min_words, window=1)
-    hidden = _chain_and_align(long_seeds, words, long_rules)
-    release(seeds, words.rows, stretches)
+    open_texts = settle_measured(words.rows.join(_open_stretches(seeds, passages, rules), _TEXT))
+    release(seeds, words.rows)
+    hidden = _hidden_passages(open_texts, rules)
+    release(open_texts.rows)
     return passages.union(hidden)
 
 
@@ -159,7 +156,7 @@ def _seeds(batch: pa.RecordBatch, rules: PassageRules) -> Entries:
 
 
 def _open_stretches(seeds: DataFrame, passages: DataFrame, rules: PassageRules) -> DataFrame:
-    """Return `start` and `end` of the stretches, outside all passages, that may still hold one.
+    """Return the texts with `open` stretches: those outside all passages that may still hold one.
 
     Every window of a repeated passage has a shared seed, so these are at most a window apart.
     """
@@ -185,8 +182,18 @@ def _open_stretches(seeds: DataFrame, passages: DataFrame, rules: PassageRules)
         .where(F.array_max("places") - F.array_min("places") + rules.seed_words >= rules.min_span)
         .join(_spans_by_text(passages), _TEXT, "left")
         .select(*_TEXT, map_column(F.struct("places", "spans"), of_texts, result).alias("open"))
-        .select(*_TEXT, F.inline("open"))
+        .where(F.size("open") > 0)
+    )
+
+
+def _hidden_passages(open_texts: Staged, rules: PassageRules) -> DataFrame:
+    """Return the passages that the `open` stretches of texts with word `hashes` have in common."""
+    stretches = open_texts.rows.select("*", F.inline("open")).select(
+        *_TEXT, "start", _excerpt("start", "end").alias("text")
     )
+    seeds = shared_keys(stretches, partial(_all_runs, width=rules.min_words), _STRETCH_BYTES)
+    words = replace(open_texts, rows=open_texts.rows.drop("open"))
+    return _chain_and_align(seeds, words, replace(rules, seed_words=rules.min_words, window=1))
 
 
 def _all_runs(stretches: pa.RecordBatch, width: int) -> Entries:
