@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from collections.abc import Iterable
 from itertools import pairwise
 
 import pytest
@@ -114,6 +115,26 @@ def test_no_passage_is_left_twice_however_partial_copies_surround_it(spark):
     assert all(span.source_id < row.doc_id for row in rows for span in row.removed_spans)
 
 
+def substituted(words: list[str], places: Iterable[int], doc_id: int) -> list[str]:
+    """Spoil the words at these places with ones that are made up for the test."""
+    changes = {at: f"x{doc_id}-{at}" for at in places}
+    return [changes.get(at, word) for at, word in enumerate(words)]
+
+
+def removed_words(spark, docs: list[texts.Doc]) -> dict[int, int]:
+    table = texts.documents(spark, docs)
+    cut = remove_passages(table, find_passages(table))
+    return dict(cut.select("doc_id", "removed_words").collect())
+
+
+def test_thousands_of_separately_edited_copies_are_all_cut(spark):
+    draw, passage = random.Random(0), prose("crowded", 60)
+    docs = [around(n, substituted(passage, draw.sample(range(60), 3), n)) for n in range(1, 3_001)]
+    removed = removed_words(spark, [around(0, passage), *docs])
+    assert removed.pop(0) == 0
+    assert sum(words >= 50 for words in removed.values()) == len(docs)
+
+
 def test_an_empty_table_has_no_passages(spark):
     docs = texts.documents(spark, [])
     assert remove_passages(docs, find_passages(docs)).count() == 0

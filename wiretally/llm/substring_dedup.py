@@ -3,7 +3,8 @@
 1. Seeds are runs of a few words, thinned out to the lowest hash of each window (minimizers).
 2. A seed's occurrence is matched with the first and with a preceding document that has it. The
    matches thus grow in proportion to the copies of a passage, never with their square.
-3. The matches of each pair of documents are chained.
+3. The matches of each pair of documents are chained. One seed is enough for a chain, since among
+   many edited copies each seed of a document may lead to another source.
 4. Only the words around a chain are fetched, as 16-bit hashes, and aligned.
 5. Both documents that a seed leads to may hold only part of a passage. Where shared seeds lie
    densely and nothing was found, steps 2 to 4 are repeated with every run of a passage's length
@@ -27,13 +28,15 @@ from wiretally.llm.chaining import align_chain, chain_anchors, merge_seeds
 from wiretally.llm.corpus import id_and_text
 from wiretally.llm.shared_keys import Entries, shared_keys
 from wiretally.llm.steps import join_spread, settle, settle_measured
-from wiretally.llm.words import split_words, window_hashes
+from wiretally.llm.words import positions_in, split_words, window_hashes
 from wiretally.workspace import Staged, release
 
 # The documents of one seed are sorted in this many separate lanes.
 _LANES = 4_096
 # Every word of a stretch starts a seed, so stretches are taken in smaller pieces than texts.
 _STRETCH_BYTES = 1 << 18
+# The word pairs of so many bytes of excerpts are compared within the processor's cache.
+_EXCERPT_BYTES = 1 << 15
 _TEXT, _SOURCE = ["doc_id", "version"], ["source_id", "source_version"]
 _PAIR = [*_TEXT, *_SOURCE]
 _SPAN = "start: int, end: int, source_start: int, source_end: int"
@@ -58,7 +61,7 @@ class PassageRules:
 
     @property
     def min_span(self) -> int:
-        """Words that a chain's seeds must span; an exact passage's always do."""
+        """Words that the seeds of an exact passage are certain to span."""
         return min(self.min_words - 2 * (self.window - 1), 2 * self.seed_words)
 
 
@@ -131,7 +134,8 @@ def _chain_and_align(seeds: DataFrame, words: Staged, rules: PassageRules) -> Da
     with_text = settle(with_text.drop("hashes"))
     source = _excerpt("source_start", "source_end").alias("source")
     task = F.struct("words", source, "start", "source_start", "anchors")
-    aligned = map_column(task, partial(_align, rules=rules), f"array<struct<{_SPAN}, edits: int>>")
+    result = f"array<struct<{_SPAN}, edits: int>>"
+    aligned = map_column(task, partial(_align, rules=rules), result, _EXCERPT_BYTES)
     found = join_spread(with_text, words, _SOURCE).select(*_PAIR, aligned.alias("found"))
     passages = settle(found.select(*_PAIR, F.inline("found")))
     release(chains, with_text)
@@ -259,8 +263,6 @@ def _chains(matches: DataFrame, rules: PassageRules) -> DataFrame:
         for chain in chain_anchors(merge_seeds(pairs, rules.window), rules.seed_words):
             first, last = chain[0], chain[-1]
             tail = last.length + rules.seed_words
-            if last.start + tail - first.start < rules.min_span:
-                continue
             start, source_start = max(first.start - margin, 0), max(first.source_start - margin, 0)
             yield {
                 "start": start,
@@ -278,12 +280,10 @@ def _chains(matches: DataFrame, rules: PassageRules) -> DataFrame:
         values = pairs.values.to_numpy()
         return [list(regions(values[a:b])) for a, b in pairwise(pairs.offsets.to_pylist())]
 
-    span = halves.high(F.max("starts")) - halves.high(F.min("starts")) + rules.seed_words
     result = f"array<struct<{_SPAN}, anchors: array<array<int>>>>"
     return (
         matches.groupBy(*_PAIR)
-        .agg(F.sort_array(F.collect_list("starts")).alias("starts"), span.alias("span"))
-        .where(F.col("span") >= rules.min_span)
+        .agg(F.sort_array(F.collect_list("starts")).alias("starts"))
         .select(*_PAIR, map_column(F.col("starts"), chain_pairs, result, 1 << 18).alias("chains"))
         .select(*_PAIR, F.inline("chains"))
     )
@@ -303,7 +303,24 @@ def _align(tasks: pa.Array, rules: PassageRules) -> list[list[tuple]]:
             if end - start >= rules.min_words:
                 yield here + start, here + end, there + source_start, there + source_end, edits
 
-    return [list(passages(task)) for task in tasks.to_pylist()]
+    hopeful = _may_hold_passage(tasks, rules)
+    found = (list(passages(task)) for task in tasks.filter(hopeful).to_pylist())
+    return [next(found) if is_hopeful else [] for is_hopeful in hopeful.tolist()]
+
+
+def _may_hold_passage(tasks: pa.Array, rules: PassageRules) -> np.ndarray:
+    """Mark the excerpts that share as many word pairs as any passage does; an edit spoils two."""
+
+    def word_pairs(name: str) -> np.ndarray:
+        excerpts = tasks.field(name).to_pylist()
+        hashes = np.frombuffer(b"".join(excerpts), np.uint16).astype(np.uint32)
+        rows = owners_of([len(excerpt) // 2 for excerpt in excerpts])
+        return (rows[1:] << 32 | (hashes[:-1] << 16 | hashes[1:]))[rows[:-1] == rows[1:]]
+
+    own = word_pairs("words")
+    shared = own[positions_in(pa.array(own), pa.array(word_pairs("source"))) >= 0]
+    fewest = int(rules.min_words * (2 * rules.min_identity - 1)) - 1
+    return np.bincount(shared >> 32, minlength=len(tasks)) >= fewest
 
 
 def _cut(tasks: pa.Array) -> list[Record]:
