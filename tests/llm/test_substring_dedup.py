@@ -1,7 +1,7 @@
 import random
 from collections import Counter
 from collections.abc import Iterable
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 
@@ -135,6 +135,24 @@ def test_thousands_of_separately_edited_copies_are_all_cut(spark):
     assert sum(words >= 50 for words in removed.values()) == len(docs)
 
 
+def test_passages_are_cut_down_to_the_least_identity_and_no_further(spark):
+    draw, cases = random.Random(0), []
+    for length, percent in product((50, 60, 80, 100), (80, 85, 90, 95)):
+        edits = length * (100 - percent) // 100
+        cases += [(length, draw.sample(range(4, length - 4), edits)) for _ in range(50)]
+    cases += [(length, range(3, length - 1, step)) for length in (50, 100) for step in (5, 6, 7)]
+    too_far = [(length, range(3, length - 1, 4)) for length in (50, 100)]
+    docs = []
+    for n, (length, places) in enumerate(cases + too_far):
+        passage = prose(("pair", n), length)
+        docs += [around(2 * n, passage), around(2 * n + 1, substituted(passage, places, n))]
+
+    removed = removed_words(spark, docs)
+    whole = sum(removed.pop(2 * n + 1) == length for n, (length, _) in enumerate(cases))
+    assert whole == len(cases)
+    assert not any(removed.values())
+
+
 def test_an_empty_table_has_no_passages(spark):
     docs = texts.documents(spark, [])
     assert remove_passages(docs, find_passages(docs)).count() == 0

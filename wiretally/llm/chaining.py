@@ -5,12 +5,18 @@ Positions count words; `start` is in the text and `source_start` in the text it
 
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate
+from math import inf
 from typing import NamedTuple
 
 # What a chain pays for each word that it skips in either text; a matched word earns 1.
 _GAP_COST = 0.1
+# What an extension pays for an edit; each word passed earns 1, so one match makes up for it.
+_EDIT_COST = 2
 # Extending an alignment stops once it is this many edits behind its best score.
 _DROP_EDITS = 5
+# Keeps rounding from losing an alignment that has just the identity asked for.
+_ROUNDING = 1e-6
 
 
 class Anchor(NamedTuple):
@@ -29,6 +35,15 @@ class Alignment(NamedTuple):
     edits: int
 
 
+class _Run(NamedTuple):
+    """Equal words on a path, `shift` words later in the source, after `edits` along the path."""
+
+    start: int
+    end: int
+    shift: int
+    edits: int
+
+
 def merge_seeds(matches: Iterable[tuple[int, int]], reach: int) -> list[Anchor]:
     """Join matches, given in ascending order, that are at most `reach` apart on one diagonal."""
     anchors: list[list[int]] = []
@@ -88,62 +103,93 @@ def align_chain(
     anchors: Iterable[tuple[int, int]],
     min_identity: float,
     max_gap: int,
+    long_run: float = inf,
 ) -> Iterator[Alignment]:
-    """Extend each anchor both ways over edits, and join the pieces across short gaps.
+    """Yield the stretches around the anchors that have `min_identity` and lie in no longer one.
 
-    An edit costs as much as `min_identity` allows, so unrelated words never pay their way.
+    They begin and end with equal words. Where an edited stretch has `long_run` equal words in a
+    row, these are also yielded by themselves.
     """
-    penalty = 1 / max(1 - min_identity, 1e-9)
-    held = None
+    allowed = 1 - min_identity
+
+    def stretch(first: _Run, last: _Run) -> Alignment:
+        in_source = first.start + first.shift, last.end + last.shift
+        return Alignment(first.start, last.end, *in_source, last.edits - first.edits)
+
+    for path in _paths(text, source, anchors, max_gap):
+        # A stretch has the identity if the excess of edits is no higher at its end than before it.
+        excess = [run.edits - allowed * run.end for run in path]
+        lowest_ahead, covered = list(accumulate(excess[::-1], min))[::-1], -1
+        for run in path:
+            last = bisect_right(lowest_ahead, run.edits - allowed * run.start + _ROUNDING) - 1
+            if last > covered:
+                covered = last
+                yield stretch(run, path[last])
+                if path[last] is run:
+                    continue
+            if run.end - run.start >= long_run:
+                yield stretch(run, run)
+
+
+def _paths(
+    text: list[int], source: list[int], anchors: Iterable[tuple[int, int]], max_gap: int
+) -> Iterator[list[_Run]]:
+    """Extend each anchor both ways while matches make up for edits, and join across short gaps."""
+    path: list[_Run] = []
     for start, source_start in anchors:
-        floor = held.end if held else 0
+        floor = path[-1].end if path else 0
         if start < floor:
             continue
         behind = text[floor:start][::-1]
         source_behind = source[max(source_start - 2 * len(behind), 0) : source_start][::-1]
-        back, source_back, back_edits = _extend(behind, source_behind, 0, 0, penalty)
-        end, source_end, edits = _extend(text, source, start, source_start, penalty)
-        piece = Alignment(
-            start - back, end, source_start - source_back, source_end, back_edits + edits
-        )
-        if held:
-            gap = max(piece.start - held.end, abs(piece.source_start - held.source_end))
-            all_edits = held.edits + gap + piece.edits
-            if gap <= max_gap and all_edits * penalty <= end - held.start:
-                piece = held._replace(end=end, source_end=source_end, edits=all_edits)
-            else:
-                yield held
-        held = piece
-    if held:
-        yield held
-
-
-def _extend(
-    text: list[int], source: list[int], start: int, source_start: int, penalty: float
-) -> tuple[int, int, int]:
-    """Return where the best alignment from the two starts ends in both texts, and its edits.
-
-    For 0, 1, 2, ... edits it keeps only the furthest point on each diagonal.
+        runs = [
+            _Run(start - run.end, start - run.start, source_start - start - run.shift, -run.edits)
+            for run in _extend(behind, source_behind, 0, 0)
+        ]
+        runs += _extend(text, source, start, source_start)[::-1]
+        if not runs:
+            continue
+        if path:
+            skipped = runs[0].start - floor
+            gap = max(skipped, abs(skipped + runs[0].shift - path[-1].shift))
+            if gap <= max_gap:
+                earlier = path[-1].edits + gap - runs[0].edits
+                path += [run._replace(edits=earlier + run.edits) for run in runs]
+                continue
+            yield path
+        path = runs
+    if path:
+        yield path
+
+
+def _extend(text: list[int], source: list[int], start: int, source_start: int) -> list[_Run]:
+    """Return the runs of the best alignment from the two starts, the furthest first.
+
+    For 0, 1, 2, ... edits it keeps only the furthest point on each diagonal, and the way there.
     """
-    best_score, best = start + source_start, (start, source_start, 0)
-    front, edits = {source_start - start: start}, 0
+    best_score, best = start + source_start, None
+    front, edits = {source_start - start: (start, None)}, 0
     while front:
-        reached: dict[int, int] = {}
-        for shift, at in front.items():
-            limit = min(len(text), len(source) - shift)
-            if at > limit:
-                continue
+        reached: dict[int, tuple[int, tuple | None]] = {}
+        for shift, (first, trail) in front.items():
+            at, limit = first, min(len(text), len(source) - shift)
             while at < limit and text[at] == source[at + shift]:
                 at += 1
-            score = 2 * at + shift - 2 * penalty * edits
-            if score > best_score:
-                best_score, best = score, (at, at + shift, edits)
-            if at < limit and score > best_score - 2 * penalty * _DROP_EDITS:
+            score = 2 * at + shift - 2 * _EDIT_COST * edits
+            if at > first:
+                trail = (first, at, shift, edits), trail
+                if score >= best_score:
+                    best_score, best = score, trail
+            if at < limit and score >= best_score - 2 * _EDIT_COST * _DROP_EDITS:
                 for next_shift, next_at in ((shift, at + 1), (shift - 1, at + 1), (shift + 1, at)):
-                    if reached.get(next_shift, -1) < next_at:
-                        reached[next_shift] = next_at
+                    if next_shift not in reached or reached[next_shift][0] < next_at:
+                        reached[next_shift] = next_at, trail
         front, edits = reached, edits + 1
-    return best
+    runs = []
+    while best:
+        run, best = best
+        runs.append(_Run(*run))
+    return runs
 
 
 class _PrefixMaxima:

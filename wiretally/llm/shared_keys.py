@@ -5,6 +5,7 @@ in packed arrays, one for each range of hash values, and only the shared ones be
 """
 
 from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,10 @@ _MARKER = -1
 
 
 def shared_keys(
-    docs: DataFrame, extract: Callable[[pa.RecordBatch], Entries], piece_size: int = PIECE_BYTES
+    docs: DataFrame,
+    extract: Callable[[pa.RecordBatch], Entries],
+    piece_size: int = PIECE_BYTES,
+    dense: bool = False,
 ) -> DataFrame:
     """Return the `key`, `owner` and `tag` of every entry whose key has two or more owners.
 
@@ -31,15 +35,20 @@ def shared_keys(
     A frequent key is already shared within a piece. Its entries are then dealt out by owner and
     piece, and only a marker goes to the key's range, so no task gets all of them.
     A retried task must meet the same pieces, as it does when `docs` are read from files.
+
+    `dense` is for entries whose owners and tags differ little from one to the next. They keep
+    their order and travel as byte planes, so that little more than the keys takes up room.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = _RANGES_PER_PARTITION * partitions
+    compare = _compare_in_place if dense else _sort_and_compare
+    pack, unpack = (_to_planes, _from_planes) if dense else (packed, b"".join)
 
     def deal(batch: pa.RecordBatch) -> Columns:
         keys, owners, tags = extract(batch)
-        entries, shared = _sort_and_compare(np.stack([scramble(keys).view(np.int64), owners, tags]))
+        entries, shared = compare(np.stack([scramble(keys).view(np.int64), owners, tags]))
         known = entries[:, shared]
-        markers = known[:, is_run_start(known[0])]
+        markers = known[:, np.unique(known[0], return_index=True)[1]]
         markers[2] = _MARKER
         unknown = np.hstack([entries[:, ~shared], markers])
         homes = (unknown[0].view(np.uint64) >> 32) * ranges >> 32
@@ -48,12 +57,12 @@ def shared_keys(
         order = np.argsort(targets, kind="stable")
         firsts = np.flatnonzero(is_run_start(targets[order]))
         offsets = np.append(firsts, len(order))
-        columns = (packed(column[order], offsets) for column in np.hstack([unknown, known]))
+        columns = (pack(column[order], offsets) for column in np.hstack([unknown, known]))
         return {"range": targets[order[firsts]], **dict(zip(("key", "owner", "tag"), columns))}
 
     def sift(parts: pa.Table) -> pa.Table:
         names = ["key", "owner", "tag"]
-        entries = np.stack([np.frombuffer(b"".join(parts[n].to_pylist()), np.int64) for n in names])
+        entries = np.stack([np.frombuffer(unpack(parts[n].to_pylist()), np.int64) for n in names])
         if parts["range"][0].as_py() >= 0:
             entries, shared = _sort_and_compare(entries)
             entries = entries[:, shared & (entries[2] != _MARKER)]
@@ -66,9 +75,29 @@ def shared_keys(
 def _sort_and_compare(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sort entries by key, and mark those whose key has a marker or several owners."""
     entries = entries.take(np.argsort(entries[0]), axis=1)
-    keys, owners, tags = entries
+    return entries, _is_shared(*entries)
+
+
+def _compare_in_place(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like `_sort_and_compare`, but the entries keep their order."""
+    order, shared = np.argsort(entries[0]), np.empty(entries.shape[1], bool)
+    shared[order] = _is_shared(*entries.take(order, axis=1))
+    return entries, shared
+
+
+def _is_shared(keys: np.ndarray, owners: np.ndarray, tags: np.ndarray) -> np.ndarray:
     is_first = is_run_start(keys)
     run = np.cumsum(is_first) - 1
     shared = np.zeros(len(keys), bool)
     shared[run[(is_run_start(owners) & ~is_first) | (tags == _MARKER)]] = True
-    return entries, shared[run]
+    return shared[run]
+
+
+def _to_planes(values: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    """Pack each sequence as the first bytes of all its numbers, then the second, and so on."""
+    planes = values.view(np.uint8).reshape(-1, 8).T.copy()
+    return [planes[:, start:end].tobytes() for start, end in pairwise(offsets.tolist())]
+
+
+def _from_planes(parts: list[bytes]) -> bytes:
+    return np.hstack([np.frombuffer(part, np.uint8).reshape(8, -1) for part in parts]).T.tobytes()

@@ -6,11 +6,15 @@
 3. The matches of each pair of documents are chained. One seed is enough for a chain, since among
    many edited copies each seed of a document may lead to another source.
 4. Only the words around a chain are fetched, as 16-bit hashes, and aligned.
-5. Both documents that a seed leads to may hold only part of a passage. Where shared seeds lie
+5. Edits can spoil all of these sparse seeds. Steps 2 to 4 are therefore repeated with every run
+   of so few words that no passage can be without one. Only the inside of the verbatim copies
+   found so far is left out, as their sources have the same words.
+6. Both documents that a seed leads to may hold only part of a passage. Where shared seeds lie
    densely and nothing was found, steps 2 to 4 are repeated with every run of a passage's length
    as a seed. Any document with such a seed holds a whole passage, so none can hide another.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -18,6 +22,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +33,7 @@ from wiretally.llm.chaining import align_chain, chain_anchors, merge_seeds
 from wiretally.llm.corpus import id_and_text
 from wiretally.llm.shared_keys import Entries, shared_keys
 from wiretally.llm.steps import join_spread, settle, settle_measured
-from wiretally.llm.words import positions_in, split_words, window_hashes
+from wiretally.llm.words import split_words, window_hashes
 from wiretally.workspace import Staged, release
 
 # The documents of one seed are sorted in this many separate lanes.
@@ -36,7 +41,7 @@ _LANES = 4_096
 # Every word of a stretch starts a seed, so stretches are taken in smaller pieces than texts.
 _STRETCH_BYTES = 1 << 18
 # The word pairs of so many bytes of excerpts are compared within the processor's cache.
-_EXCERPT_BYTES = 1 << 15
+_EXCERPT_BYTES, _SLOT_BITS = 1 << 15, 21
 _TEXT, _SOURCE = ["doc_id", "version"], ["source_id", "source_version"]
 _PAIR = [*_TEXT, *_SOURCE]
 _SPAN = "start: int, end: int, source_start: int, source_end: int"
@@ -46,7 +51,8 @@ _SPAN = "start: int, end: int, source_start: int, source_end: int"
 class PassageRules:
     """A passage has `min_words`, of which `min_identity` match, and no gap above `max_gap` words.
 
-    Texts that share `seed_words + window - 1` words in a row are certain to share a seed.
+    Texts that share `seed_words + window - 1` words in a row are certain to share a sparse seed.
+    Those seeds find long copies cheaply; the length of the dense ones follows from the identity.
     """
 
     min_words: int = 50
@@ -64,14 +70,29 @@ class PassageRules:
         """Words that the seeds of an exact passage are certain to span."""
         return min(self.min_words - 2 * (self.window - 1), 2 * self.seed_words)
 
+    @property
+    def margin(self) -> int:
+        """Words that are compared on either side of a chain."""
+        return 2 * self.min_words
+
+    @property
+    def certain_run(self) -> int:
+        """Equal words in a row that every passage has, however its edits are spread."""
+
+        def longest(words: int) -> int:
+            edits = int(words * (1 - self.min_identity) + 1e-6)
+            return math.ceil((words - edits) / (edits + 1))
+
+        return max(min(map(longest, range(self.min_words, 2 * self.min_words + 1))), 1)
+
 
 def find_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """Return the passages that also occur in a document with a lower id.
 
     A row has `doc_id`, the words from `start` up to `end`, the same of the `source_id`, and the
-    `edits` between them. A passage may come with several sources. Words end at ASCII white space,
-    and A to Z match in either case. Repeats within one document are not reported. Outside the
-    passages, no two documents have `min_words` in a row in common.
+    `edits` between them. Passages may overlap and come with several sources. Words end at ASCII
+    white space, and A to Z match in either case. Repeats within one document are not reported.
+    Outside the passages, no two documents have `min_words` in a row in common.
 
     Null and empty texts and rows without an id take no part. Repeated rows count once. Different
     texts under one id are told apart by `version`, and are not compared with each other. Texts
@@ -81,12 +102,13 @@ def find_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Data
     hashes = map_column(F.col("text"), _word_hashes, "binary").alias("hashes")
     seeds = settle(shared_keys(texts, partial(_seeds, rules=rules)))
     words = settle_measured(texts.select(*_TEXT, hashes).dropDuplicates(_TEXT))
-    passages = _chain_and_align(seeds, words, rules)
+    obvious = _align_chains(_chains(_matches(seeds, rules), rules), words, rules)
+    passages = obvious.union(_edited_passages(words, obvious, rules))
     open_texts = settle_measured(words.rows.join(_open_stretches(seeds, passages, rules), _TEXT))
     release(seeds, words.rows)
     hidden = _hidden_passages(open_texts, rules)
     release(open_texts.rows)
-    return passages.union(hidden)
+    return passages.union(hidden).distinct()
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -127,18 +149,18 @@ def _excerpt(start: str, end: str) -> Column:
     return F.substring("hashes", 2 * F.col(start) + 1, 2 * (F.col(end) - F.col(start)))
 
 
-def _chain_and_align(seeds: DataFrame, words: Staged, rules: PassageRules) -> DataFrame:
-    """Return the stored passages that shared seeds lead to; `words` has each text's `hashes`."""
-    chains = settle(_chains(_matches(seeds, rules), rules))
+def _align_chains(chains: DataFrame, words: Staged, rules: PassageRules) -> DataFrame:
+    """Replace stored chains by the passages they lead to; `words` has each text's `hashes`."""
     with_text = join_spread(chains, words, _TEXT).withColumn("words", _excerpt("start", "end"))
     with_text = settle(with_text.drop("hashes"))
+    release(chains)
     source = _excerpt("source_start", "source_end").alias("source")
     task = F.struct("words", source, "start", "source_start", "anchors")
     result = f"array<struct<{_SPAN}, edits: int>>"
     aligned = map_column(task, partial(_align, rules=rules), result, _EXCERPT_BYTES)
     found = join_spread(with_text, words, _SOURCE).select(*_PAIR, aligned.alias("found"))
     passages = settle(found.select(*_PAIR, F.inline("found")))
-    release(chains, with_text)
+    release(with_text)
     return passages
 
 
@@ -159,6 +181,36 @@ def _seeds(batch: pa.RecordBatch, rules: PassageRules) -> Entries:
     return seeds[at], ids, versions << 32 | at - words.offsets[rows[at]]
 
 
+def _edited_passages(words: Staged, known: DataFrame, rules: PassageRules) -> DataFrame:
+    """Return the passages that runs of `certain_run` words lead to.
+
+    Of a `known` verbatim copy only `min_words` at either end are seeded, for the passages that
+    reach beyond it. What lies wholly inside it is found in its source.
+    """
+    dense = replace(rules, seed_words=rules.certain_run, window=1)
+
+    def runs(texts: pa.RecordBatch) -> Entries:
+        lengths = pc.binary_length(texts["text"]).to_numpy() // 2
+        firsts = offsets_of(np.maximum(lengths - dense.seed_words + 1, 0))
+        needed = np.ones(firsts[-1], bool)
+        for first, spans in zip(firsts.tolist(), texts["spans"].to_pylist()):
+            for span in spans or []:
+                start, end = span["start"] + rules.min_words, span["end"] - rules.min_words
+                needed[first + start : first + end] = False
+        return tuple(column[needed] for column in _all_runs(texts, dense.seed_words))
+
+    copies = known.where((F.col("edits") == 0) & (F.col("end") - F.col("start") > rules.margin))
+    texts = words.rows.join(_spans_by_text(copies), _TEXT, "left").select(
+        *_TEXT, F.lit(0).alias("start"), F.col("hashes").alias("text"), "spans"
+    )
+    # Sorted, so that a retried task meets the same pieces.
+    texts = texts.sortWithinPartitions(*_TEXT)
+    seeds = settle(shared_keys(texts, runs, _STRETCH_BYTES, dense=True))
+    chains = _chains(_matches(seeds, dense), dense)
+    release(seeds)
+    return _align_chains(chains, words, dense)
+
+
 def _open_stretches(seeds: DataFrame, passages: DataFrame, rules: PassageRules) -> DataFrame:
     """Return the texts with `open` stretches: those outside all passages that may still hold one.
 
@@ -197,7 +249,8 @@ def _hidden_passages(open_texts: Staged, rules: PassageRules) -> DataFrame:
     )
     seeds = shared_keys(stretches, partial(_all_runs, width=rules.min_words), _STRETCH_BYTES)
     words = replace(open_texts, rows=open_texts.rows.drop("open"))
-    return _chain_and_align(seeds, words, replace(rules, seed_words=rules.min_words, window=1))
+    exact = replace(rules, seed_words=rules.min_words, window=1)
+    return _align_chains(_chains(_matches(seeds, exact), exact), words, exact)
 
 
 def _all_runs(stretches: pa.RecordBatch, width: int) -> Entries:
@@ -255,8 +308,8 @@ def _matches(seeds: DataFrame, rules: PassageRules) -> DataFrame:
 
 
 def _chains(matches: DataFrame, rules: PassageRules) -> DataFrame:
-    """Return a row per chain: the words to fetch from both texts, and its anchors within them."""
-    margin = 2 * rules.min_words
+    """Store a row per chain: the words to fetch from both texts, and its anchors within them."""
+    margin = rules.margin
 
     def regions(starts: np.ndarray) -> Iterator[Record]:
         pairs = zip((starts >> 32).tolist(), (starts & 0xFFFFFFFF).tolist())
@@ -281,7 +334,7 @@ def _chains(matches: DataFrame, rules: PassageRules) -> DataFrame:
         return [list(regions(values[a:b])) for a, b in pairwise(pairs.offsets.to_pylist())]
 
     result = f"array<struct<{_SPAN}, anchors: array<array<int>>>>"
-    return (
+    return settle(
         matches.groupBy(*_PAIR)
         .agg(F.sort_array(F.collect_list("starts")).alias("starts"))
         .select(*_PAIR, map_column(F.col("starts"), chain_pairs, result, 1 << 18).alias("chains"))
@@ -298,7 +351,9 @@ def _align(tasks: pa.Array, rules: PassageRules) -> list[list[tuple]]:
     def passages(task: Record) -> Iterator[tuple]:
         text, source = (np.frombuffer(task[n], np.uint16).tolist() for n in ("words", "source"))
         here, there = task["start"], task["source_start"]
-        aligned = align_chain(text, source, task["anchors"], rules.min_identity, rules.max_gap)
+        aligned = align_chain(
+            text, source, task["anchors"], rules.min_identity, rules.max_gap, rules.margin
+        )
         for start, end, source_start, source_end, edits in aligned:
             if end - start >= rules.min_words:
                 yield here + start, here + end, there + source_start, there + source_end, edits
@@ -309,18 +364,24 @@ def _align(tasks: pa.Array, rules: PassageRules) -> list[list[tuple]]:
 
 
 def _may_hold_passage(tasks: pa.Array, rules: PassageRules) -> np.ndarray:
-    """Mark the excerpts that share as many word pairs as any passage does; an edit spoils two."""
+    """Mark the excerpts that share as many word pairs as any passage does; an edit spoils two.
+
+    Pairs that meet in a slot by chance only let more excerpts through.
+    """
 
-    def word_pairs(name: str) -> np.ndarray:
+    def word_pairs(name: str) -> tuple[np.ndarray, np.ndarray]:
         excerpts = tasks.field(name).to_pylist()
-        hashes = np.frombuffer(b"".join(excerpts), np.uint16).astype(np.uint32)
-        rows = owners_of([len(excerpt) // 2 for excerpt in excerpts])
-        return (rows[1:] << 32 | (hashes[:-1] << 16 | hashes[1:]))[rows[:-1] == rows[1:]]
-
-    own = word_pairs("words")
-    shared = own[positions_in(pa.array(own), pa.array(word_pairs("source"))) >= 0]
-    fewest = int(rules.min_words * (2 * rules.min_identity - 1)) - 1
-    return np.bincount(shared >> 32, minlength=len(tasks)) >= fewest
+        lengths = [len(excerpt) // 2 for excerpt in excerpts]
+        hashes = np.frombuffer(b"".join([*excerpts, bytes(2)]), np.uint16).astype(np.uint32)
+        pairs = (hashes[:-1] << 16 | hashes[1:]) ^ np.repeat(salts, lengths)
+        return pairs * np.uint32(0x9E3779B1) >> 32 - _SLOT_BITS, offsets_of(lengths)
+
+    salts = scramble(np.arange(len(tasks), dtype=np.uint64)).astype(np.uint32)
+    in_source = np.zeros(1 << _SLOT_BITS, bool)
+    in_source[word_pairs("source")[0]] = True
+    slots, offsets = word_pairs("words")
+    shared = np.diff(np.flatnonzero(in_source[slots]).searchsorted(offsets))
+    return shared >= int(rules.min_words * (2 * rules.min_identity - 1)) - 1
 
 
 def _cut(tasks: pa.Array) -> list[Record]:
