@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 import numpy as np
@@ -70,6 +71,35 @@ def test_questions_and_answers_are_found_wherever_they_stand(spark, index_words)
     )
 
 
+def is_leak(body: str, question: list[str], answer: list[str]) -> bool:
+    item = question + answer
+
+    def copied(width: int) -> list[int]:
+        starts = range(len(item) - width + 1)
+        return [at for at in starts if f" {text(item[at : at + width])} " in f" {body} "]
+
+    shared = {at + step for at in copied(4) for step in range(4)}
+    asked = sum(at < len(question) for at in shared)
+    overlap = max(asked / len(question), (len(shared) - asked) / len(answer))
+    return len(shared) >= 10 and overlap >= 0.6
+
+
+def test_leaks_equal_those_of_comparing_every_text_with_every_item(spark):
+    draw, docs = random.Random(0), []
+    pairs = [*zip(QUESTIONS, ANSWERS), (["ke", "li"] * 9, ["mo"] * 11)]
+    for question, answer in pairs:
+        apart = (answer[:4], prose("apart", 300), answer[4:8], prose("further", 300), answer[8:])
+        excerpt = (question + answer)[draw.randrange(len(question)) :][: draw.randrange(8, 30)]
+        for parts in ([answer], [answer[2:]], apart, [excerpt], [edited(question, 4, len(docs))]):
+            docs.append((len(docs), text(prose(len(docs), 20), *parts)))
+    given = [(n, text(question), text(answer)) for n, (question, answer) in enumerate(pairs)]
+    rows = leaks(spark, docs, given, answer="words")
+    found = {(doc_id, leak.item_id) for doc_id, own in rows for leak in own}
+    expected = {(d, n) for d, body in docs for n, pair in enumerate(pairs) if is_leak(body, *pair)}
+    assert len(found) == len(expected) > 3 * len(pairs)
+    assert found == expected
+
+
 def test_no_items_or_no_documents_give_no_leaks(spark):
     assert [own for _, own in leaks(spark, texts.odd_docs(), [])] == [[]] * len(texts.odd_docs())
     assert leaks(spark, [], [(1, text(QUESTIONS[1]), None)]) == []

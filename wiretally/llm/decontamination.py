@@ -1,13 +1,14 @@
 """Finding the test items of benchmarks in training documents.
 
-The items form a BM25 index that travels to the tasks. Every passage of every document is a query
-against it, all items above a threshold are retrieved, and their question and answer are then
-compared with the text. The corpus is never shuffled.
+The items form a BM25 index that travels to the tasks. Every document is a query against it, all
+items that score as much as a leak of them must are retrieved, and their question and answer are
+then compared with the text. The corpus is never shuffled.
 """
 
 import math
-from collections import defaultdict
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -21,25 +22,20 @@ from wiretally.llm.words import positions_in, split_terms, window_hashes
 from wiretally.workspace import stage
 
 _K1, _B = 1.2, 0.75
+# Keeps rounding from losing a leak that has just the least score.
+_ROUNDING = 1e-6
 _LEAKS = """array<struct<item_id: long, score: double, question_overlap: double,
     answer_overlap: double, shared_words: int>>"""
 
 
 @dataclass(frozen=True)
 class LeakRules:
-    """What is retrieved, and what then counts as a leak.
-
-    Terms are runs of `term_words` words. Long items are indexed as entries of `entry_words`
-    terms. Passages are twice as long and overlap by half, so a copied entry lies wholly in one.
-    An entry is retrieved at `min_score` of the BM25 score that its own text would get.
+    """What counts as a leak; the score at which an item is retrieved follows from it.
 
     A word of an item is shared if it is in a run of `verify_words` that the text has too. A leak
     shares `min_overlap` of the question or of the answer, and `min_shared_words` in all.
     """
 
-    term_words: int = 2
-    entry_words: int = 64
-    min_score: float = 0.3
     verify_words: int = 4
     min_overlap: float = 0.6
     min_shared_words: int = 10
@@ -86,45 +82,35 @@ class _Benchmark:
         self._rules = rules
         self._items = items.sort_by("item")
         owners = self._items["item"].to_numpy().searchsorted(postings["item"].to_numpy())
-        keys, entries = np.unique(owners << 32 | postings["entry"].to_numpy(), return_inverse=True)
-        self._item_of_entry = keys >> 32
-        terms, weights = postings["term"].to_numpy(), postings["weight"].to_numpy()
-        self._index = InvertedIndex(terms, entries, weights)
+        self._least_scores = np.ones(len(items))
+        self._least_scores[owners] = postings["least_score"].to_numpy()
+        # Weights count in units of their item's least score, so one threshold serves all items.
+        weights = postings["weight"].to_numpy() / self._least_scores[owners]
+        self._index = InvertedIndex(postings["term"].to_numpy(), owners, weights)
 
     def leaks(self, texts: pa.Array) -> list[list[Record]]:
-        rules, words = self._rules, split_terms(texts)
-        hashes, stride = words.hashes(), rules.entry_words
-        grams = window_hashes(hashes, rules.term_words).view(np.int64)
+        width, words = self._rules.verify_words, split_terms(texts)
+        grams = window_hashes(words.hashes(), width).view(np.int64)
         terms = positions_in(pa.array(grams), pa.array(self._index.terms))
         at = np.flatnonzero(terms >= 0)
         rows = words.offsets.searchsorted(at, "right") - 1
-        inside = at + rules.term_words <= words.offsets[rows + 1]
-        at, origins = at[inside], words.offsets[rows[inside]]
-
-        # A passage is known by the position of its first word. Each term lies in two.
-        later = at - (at - origins) % stride
-        passages = np.concatenate([later, np.maximum(later - stride, origins)])
-        queries, query_terms, _ = count_pairs(passages, np.tile(terms[at], 2))
-        retrieved = defaultdict(list)
-        for passage, entry, score in self._index.search(queries, query_terms, rules.min_score):
-            row = words.offsets.searchsorted(passage, "right") - 1
-            retrieved[row, self._item_of_entry[entry]].append((passage - words.offsets[row], score))
+        inside = at + width <= words.offsets[rows + 1]
+        queries, query_terms, _ = count_pairs(rows[inside], terms[at[inside]])
+        retrieved = self._index.search(queries, query_terms, 1 - _ROUNDING)
 
         found: list[list[Record]] = [[] for _ in range(len(texts))]
-        for (row, item), hits in retrieved.items():
-            own_words = hashes[words.offsets[row] : words.offsets[row + 1]]
-            if leak := self._verify(own_words, item, hits):
-                found[row].append(leak)
+        for row, hits in groupby(retrieved, itemgetter(0)):
+            text = grams[words.offsets[row] : words.offsets[row + 1] - width + 1].view(np.uint64)
+            verdicts = (self._verify(text, item, score) for _, item, score in hits)
+            found[row] = [leak for leak in verdicts if leak]
         return found
 
-    def _verify(self, text: np.ndarray, item: int, hits: list[tuple[int, float]]) -> Record | None:
-        """Compare an item with the text around the passages that retrieved it."""
+    def _verify(self, text: np.ndarray, item: int, score: float) -> Record | None:
+        """Compare an item with a whole text, which is given as the hashes of its terms."""
         rules, width = self._rules, self._rules.verify_words
         words = self._items["words"][item].values.to_numpy().view(np.uint64)
-        starts, scores = zip(*hits)
-        first, last = min(starts) - len(words), max(starts) + 2 * rules.entry_words + len(words)
-        nearby = text[max(first, 0) : last]
-        runs = np.isin(window_hashes(words, width), window_hashes(nearby, width))
+        terms = window_hashes(words, width)
+        runs = np.isin(terms, text)
         shared = np.zeros(len(words), bool)
         shared[np.flatnonzero(runs)[:, None] + np.arange(width)] = True
         parts = np.split(shared, [self._items["question_words"][item].as_py()])
@@ -133,7 +119,7 @@ class _Benchmark:
             return None
         return {
             "item_id": self._items["item_id"][item].as_py(),
-            "score": round(max(scores), 9),
+            "score": round(score * self._least_scores[item], 9),
             "question_overlap": question,
             "answer_overlap": answer,
             "shared_words": int(shared.sum()),
@@ -148,7 +134,7 @@ def _tokenize_items(
     def tokenize(batch: pa.RecordBatch) -> Columns:
         words = split_terms(batch["text"])
         hashes, counts = words.hashes(), words.counts()
-        terms = window_hashes(np.pad(hashes, (0, rules.term_words - 1)), rules.term_words)
+        terms = window_hashes(np.pad(hashes, (0, rules.verify_words - 1)), rules.verify_words)
         answer_words = split_terms(batch["answer"]).counts() if answer else counts // 3
         return {
             "item": batch["item"],
@@ -169,24 +155,38 @@ def _tokenize_items(
 
 
 def _bm25_postings(items: DataFrame, rules: LeakRules) -> DataFrame:
-    """Return the `weight` of each `term` in each `entry` of an `item`; an entry's add up to 1."""
-    length = F.size("words") - (rules.term_words - 1)
-    entries = F.ceil(length / rules.entry_words)
-    indexed = items.where(length > 0)
-    all_entries, all_terms = indexed.agg(F.sum(entries), F.sum(length)).first()
+    """Return the `weight` of each `term` of an `item`, and the `least_score` of a leak of it.
+
+    Terms are the runs that verification compares, and an item's weights add up to 1. No leak
+    scores less than the lightest of its item's runs do, taking as few as a leak can share.
+    """
+    length = F.size("words") - (rules.verify_words - 1)
+    indexed = items.where(length > 0).withColumn("fewest", _fewest_runs(rules))
+    all_items, all_terms = indexed.agg(F.count("*"), F.sum(length)).first()
     counts = (
-        indexed.select("*", F.posexplode(F.slice("terms", 1, length)).alias("at", "term"))
-        .groupBy("item", F.floor(F.col("at") * entries / length).alias("entry"), "term")
+        indexed.select("item", "fewest", F.explode(F.slice("terms", 1, length)).alias("term"))
+        .groupBy("item", "fewest", "term")
         .agg(F.count("*").alias("frequency"))
     )
-    spread = counts.groupBy("term").agg(F.count("*").alias("entries"))
-    entry, frequency = Window.partitionBy("item", "entry"), F.col("frequency")
-    rarity = F.log1p(((all_entries or 0) - F.col("entries") + 0.5) / (F.col("entries") + 0.5))
-    relative_length = F.sum(frequency).over(entry) * ((all_entries or 0) / (all_terms or 1))
+    spread = counts.groupBy("term").agg(F.count("*").alias("items"))
+    item, frequency, weight = Window.partitionBy("item"), F.col("frequency"), F.col("weight")
+    rarity = F.log1p((all_items - F.col("items") + 0.5) / (F.col("items") + 0.5))
+    relative_length = F.sum(frequency).over(item) * (all_items / (all_terms or 1))
     bm25 = rarity * frequency * (_K1 + 1) / (frequency + _K1 * (1 - _B + _B * relative_length))
+    lighter = F.sum(frequency).over(item.orderBy(weight / frequency, "term")) - frequency
+    taken = F.greatest(F.least(F.col("fewest") - lighter, frequency), F.lit(0))
     return (
         counts.join(spread, "term")
         .withColumn("bm25", bm25)
-        .withColumn("weight", F.col("bm25") / F.sum("bm25").over(entry))
-        .select("item", "entry", "term", "weight")
+        .withColumn("weight", F.col("bm25") / F.sum("bm25").over(item))
+        .withColumn("needed", weight * taken / frequency)
+        .select("item", "term", "weight", F.sum("needed").over(item).alias("least_score"))
     )
+
+
+def _fewest_runs(rules: LeakRules) -> Column:
+    """Return how many of an item's runs of `verify_words` any leak of it shares at least."""
+    size, question = F.size("words"), F.col("question_words")
+    shorter_part = F.least(*(F.nullifzero(part) for part in (question, size - question)))
+    words = F.greatest(F.floor(shorter_part * rules.min_overlap), F.lit(rules.min_shared_words))
+    return F.greatest(F.ceil(words / rules.verify_words), F.lit(1))
