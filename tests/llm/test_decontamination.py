@@ -81,7 +81,7 @@ def is_leak(body: str, question: list[str], answer: list[str]) -> bool:
     shared = {at + step for at in copied(4) for step in range(4)}
     asked = sum(at < len(question) for at in shared)
     overlap = max(asked / len(question), (len(shared) - asked) / len(answer))
-    return len(shared) >= 10 and overlap >= 0.6
+    return len(shared) >= 10 and overlap >= 0.6 or bool(copied(13))
 
 
 def test_leaks_equal_those_of_comparing_every_text_with_every_item(spark):
@@ -100,6 +100,15 @@ def test_leaks_equal_those_of_comparing_every_text_with_every_item(spark):
     assert found == expected
 
 
+def test_long_excerpts_and_whole_short_items_are_leaks(spark):
+    long, short, bland = QUESTIONS[2], ["ba", "ke", "li", "mo", "nu", "ra"], ["ti", "vo"] * 3
+    excerpts = [long[100:250], long[100:113], long[100:112], short, short[:-1], bland]
+    docs = [(n, text(["before"], excerpt, ["after"])) for n, excerpt in enumerate(excerpts)]
+    given = [(n, text(item), None) for n, item in enumerate([long, short, bland])]
+    found = [[leak.item_id for leak in own] for _, own in sorted(leaks(spark, docs, given))]
+    assert found == [[0], [0], [], [1], [], []]
+
+
 def test_no_items_or_no_documents_give_no_leaks(spark):
     assert [own for _, own in leaks(spark, texts.odd_docs(), [])] == [[]] * len(texts.odd_docs())
     assert leaks(spark, [], [(1, text(QUESTIONS[1]), None)]) == []

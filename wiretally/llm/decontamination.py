@@ -34,11 +34,20 @@ class LeakRules:
 
     A word of an item is shared if it is in a run of `verify_words` that the text has too. A leak
     shares `min_overlap` of the question or of the answer, and `min_shared_words` in all.
+
+    Whatever the item's size, `verbatim_words` of it in a row are a leak too. So is a complete
+    copy of a shorter item that has `distinct_words` different words.
     """
 
     verify_words: int = 4
     min_overlap: float = 0.6
     min_shared_words: int = 10
+    verbatim_words: int = 13
+    distinct_words: int = 5
+
+    def __post_init__(self) -> None:
+        if self.verbatim_words < self.verify_words:
+            raise ValueError("A verbatim run must hold a run of verify_words")
 
 
 def find_leaks(
@@ -109,13 +118,13 @@ class _Benchmark:
         """Compare an item with a whole text, which is given as the hashes of its terms."""
         rules, width = self._rules, self._rules.verify_words
         words = self._items["words"][item].values.to_numpy().view(np.uint64)
-        terms = window_hashes(words, width)
-        runs = np.isin(terms, text)
+        runs = np.isin(window_hashes(words, width), text)
         shared = np.zeros(len(words), bool)
         shared[np.flatnonzero(runs)[:, None] + np.arange(width)] = True
         parts = np.split(shared, [self._items["question_words"][item].as_py()])
         question, answer = (part.sum() / max(len(part), 1) for part in parts)
-        if shared.sum() < rules.min_shared_words or max(question, answer) < rules.min_overlap:
+        overlaps = max(question, answer) >= rules.min_overlap
+        if not (overlaps and shared.sum() >= rules.min_shared_words or _quotes(text, words, rules)):
             return None
         return {
             "item_id": self._items["item_id"][item].as_py(),
@@ -126,6 +135,15 @@ class _Benchmark:
         }
 
 
+def _quotes(text: np.ndarray, words: np.ndarray, rules: LeakRules) -> bool:
+    """Tell whether a text's terms hold a long run of an item, or all of a distinctive one."""
+    if len(words) < rules.verbatim_words and len(np.unique(words)) < rules.distinct_words:
+        return False
+    terms = window_hashes(words, rules.verify_words)
+    in_a_row = min(rules.verbatim_words - rules.verify_words + 1, len(terms))
+    return np.isin(window_hashes(terms, in_a_row), window_hashes(text, in_a_row)).any()
+
+
 def _tokenize_items(
     items: DataFrame, question: str, answer: str | None, rules: LeakRules
 ) -> DataFrame:
@@ -189,4 +207,5 @@ def _fewest_runs(rules: LeakRules) -> Column:
     size, question = F.size("words"), F.col("question_words")
     shorter_part = F.least(*(F.nullifzero(part) for part in (question, size - question)))
     words = F.greatest(F.floor(shorter_part * rules.min_overlap), F.lit(rules.min_shared_words))
-    return F.greatest(F.ceil(words / rules.verify_words), F.lit(1))
+    quoted = F.least(size, F.lit(rules.verbatim_words)) - (rules.verify_words - 1)
+    return F.greatest(F.least(F.ceil(words / rules.verify_words), quoted), F.lit(1))
