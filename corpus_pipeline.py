@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wiretally.llm.byte_bpe import ByteBpe, round_trips
 from wiretally.llm.corpus import read_table
-from wiretally.llm.decontamination import find_leaks
+from wiretally.llm.decontamination import with_leaks
 from wiretally.llm.jaccard_join import drop_near_duplicates
 from wiretally.llm.queries import MIN_QUALITY, learnt_quality
 from wiretally.llm.steps import settle
@@ -59,8 +59,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row whose text holds an item of the benchmark. Null and empty texts stay."""
-    leaks = find_leaks(F.col("text"), read_table(spark, sf_dir, "benchmark"))
-    return docs.where(F.size(leaks) == 0)
+    rows = docs.select("text", F.struct("*").alias("original"))
+    marked = with_leaks(rows, read_table(spark, sf_dir, "benchmark"))
+    return marked.where(F.size("leaks") == 0).select("original.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm import texts
 from tests.llm.texts import edited, prose, text
+from wiretally.llm import decontamination
 from wiretally.llm.decontamination import find_leaks
 from wiretally.llm.wand import InvertedIndex
 
@@ -109,6 +110,18 @@ def test_long_excerpts_and_whole_short_items_are_leaks(spark):
     assert found == [[0], [0], [], [1], [], []]
 
 
+def test_a_large_benchmark_is_applied_one_index_at_a_time(spark, capsys):
+    given = [(n, text(question), None) for n, question in enumerate(QUESTIONS)]
+    docs = [(n, text(QUESTIONS[n], QUESTIONS[n + 30])) for n in range(30)] + [(30, None)]
+    table = texts.documents(spark, docs)
+    marked = decontamination.with_leaks(table, items(spark, given), index_words=700)
+    marked.explain()
+    assert capsys.readouterr().out.count("run(text") == 1
+    assert marked.columns == [*table.columns, "leaks"]
+    found = {row.doc_id: [leak.item_id for leak in row.leaks] for row in marked.collect()}
+    assert found == {n: [n, n + 30] for n in range(30)} | {30: []}
+
+
 def test_no_items_or_no_documents_give_no_leaks(spark):
     assert [own for _, own in leaks(spark, texts.odd_docs(), [])] == [[]] * len(texts.odd_docs())
     assert leaks(spark, [], [(1, text(QUESTIONS[1]), None)]) == []

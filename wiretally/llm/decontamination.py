@@ -6,7 +6,9 @@ then compared with the text. The corpus is never shuffled.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -17,9 +19,10 @@ from pyspark.sql import functions as F
 
 from wiretally.llm.arrays import count_pairs, listed
 from wiretally.llm.batches import Columns, Record, map_column, map_texts
+from wiretally.llm.steps import settle
 from wiretally.llm.wand import InvertedIndex
 from wiretally.llm.words import positions_in, split_terms, window_hashes
-from wiretally.workspace import stage
+from wiretally.workspace import release, stage
 
 _K1, _B = 1.2, 0.75
 # Keeps rounding from losing a leak that has just the least score.
@@ -50,6 +53,31 @@ class LeakRules:
             raise ValueError("A verbatim run must hold a run of verify_words")
 
 
+def with_leaks(
+    docs: DataFrame,
+    items: DataFrame,
+    question: str = "text",
+    answer: str | None = None,
+    rules: LeakRules = LeakRules(),
+    index_words: int = 1_000_000,
+) -> DataFrame:
+    """Add, or replace, `leaks`: what `find_leaks` gives for `text`, for a benchmark of any size.
+
+    One index of about `index_words` words is loaded and applied at a time. If there are several,
+    the rows are stored between the passes, so no process ever needs two of them.
+    """
+    first, *others = _index_loaders(items, question, answer, rules, index_words)
+    marked = docs.withColumn("leaks", F.sort_array(first(F.col("text"))))
+    stored: list[DataFrame] = []
+    for search in others:
+        superseded, stored = stored, [settle(marked)]
+        release(*superseded)
+        marked = stored[0].withColumn(
+            "leaks", F.sort_array(F.concat("leaks", search(F.col("text"))))
+        )
+    return marked
+
+
 def find_leaks(
     text: Column,
     items: DataFrame,
@@ -62,13 +90,22 @@ def find_leaks(
 
     `question` and `answer` name columns of `items`. Without `answer`, the last third of an item
     stands for it. Case and punctuation do not matter. Items of more than `index_words` words in
-    all are split into several indexes of about that size, with the same results.
+    all are split into several indexes of about that size, with the same results. A column holds
+    all of them at once; `with_leaks` is for benchmarks too large for that.
 
     Null and empty texts have no leaks, and neither has any text if there are no items. Null parts
     of an item are empty, repeated items count once, and those too short to tell never match.
     Each text is searched whole and by itself, so repeated rows get the same leaks, other columns
     do not matter, and an empty table stays empty.
     """
+    searches = _index_loaders(items, question, answer, rules, index_words)
+    return F.sort_array(F.concat(*(search(text) for search in searches)))
+
+
+def _index_loaders(
+    items: DataFrame, question: str, answer: str | None, rules: LeakRules, index_words: int
+) -> list[Callable[[Column], Column]]:
+    """Return for each index a function that loads it and gives its leaks in a column of texts."""
     tokenized = stage(
         _tokenize_items(items, question, answer, rules),
         as_table=True,
@@ -76,12 +113,15 @@ def find_leaks(
     )
     postings = _bm25_postings(tokenized.rows, rules)
     indexes = max(math.ceil(tokenized.totals["words"] / index_words), 1)
-    found = []
-    for number in range(indexes):
+    if indexes > 1:
+        postings = settle(postings)
+
+    def search(number: int, text: Column) -> Column:
         own = F.pmod("item", F.lit(indexes)) == number
         tables = (rows.where(own).toArrow() for rows in (tokenized.rows.drop("terms"), postings))
-        found.append(map_column(text, _Benchmark(*tables, rules).leaks, _LEAKS))
-    return F.sort_array(F.concat(*found))
+        return map_column(text, _Benchmark(*tables, rules).leaks, _LEAKS)
+
+    return [partial(search, number) for number in range(indexes)]
 
 
 class _Benchmark:

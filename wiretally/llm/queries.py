@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wiretally.llm import byte_bpe, host_rules, sharding
 from wiretally.llm.class_lm import score_documents, train_class_model
 from wiretally.llm.corpus import in_fold, read_table
-from wiretally.llm.decontamination import find_leaks
+from wiretally.llm.decontamination import with_leaks
 from wiretally.llm.jaccard_join import link_documents
 from wiretally.llm.quality_classifier import quality_score, train_quality_rules
 from wiretally.llm.substring_dedup import find_passages, remove_passages
@@ -94,16 +94,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document whether items of the benchmark leak into it, and which."""
-    leaks = find_leaks(F.col("text"), read_table(spark, data_dir, "benchmark"))
-    return (
-        read_table(spark, data_dir, "documents")
-        .select("doc_id", leaks.alias("leaks"))
-        .select(
-            "doc_id",
-            (F.size("leaks") > 0).alias("contaminated"),
-            F.size("leaks").alias("n_items"),
-            "leaks",
-        )
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return with_leaks(docs, read_table(spark, data_dir, "benchmark")).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").alias("n_items"),
+        "leaks",
     )
 
 
