@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wiretally.files import Location
 from wiretally.operators.combining import union_all
 from wiretally.schemas import MESSAGE_SCHEMA
+from wiretally.session import session_settings
 from wiretally.sources.topics import ANY_FILE_AGE, END_OF_INPUT, Feed
 from wiretally.workspace import scratch_folder
 
@@ -19,6 +20,8 @@ SLICE_BYTES_PER_CORE = 16 * 2**20
 _CORES_PER_FILE = 8
 # Small row groups let several cores share a file.
 _ROW_GROUP_BYTES = 2 * 2**20
+# From Spark's usual 100 times per file, even a short recording is cut differently in each run.
+_EVEN_CUTS = {"spark.sql.execution.rangeExchange.sampleSizePerPartition": "2000"}
 _END_OF_TIME = "9000-01-01 00:00:00Z"
 
 
@@ -88,12 +91,14 @@ class RecordedFeed(Feed):
         files_per_slice = math.ceil(cores / _CORES_PER_FILE)
         waiting = f"{self.folder}/waiting-{uuid.uuid4().hex}"
         reader = self.spark.read.schema(MESSAGE_SCHEMA)
-        (
-            union_all(reader.parquet(paths[side]).withColumn("side", F.lit(side)) for side in paths)
-            .repartitionByRange(slices * files_per_slice, "received_at")
-            .write.option("parquet.block.size", _ROW_GROUP_BYTES)
-            .parquet(waiting, partitionBy="side")
-        )
+        sides = (reader.parquet(paths[side]).withColumn("side", F.lit(side)) for side in paths)
+        with session_settings(self.spark, _EVEN_CUTS):
+            (
+                union_all(sides)
+                .repartitionByRange(slices * files_per_slice, "received_at")
+                .write.option("parquet.block.size", _ROW_GROUP_BYTES)
+                .parquet(waiting, partitionBy="side")
+            )
         for side in paths:
             Location(self.spark, f"{self.folder}/delivered/{side}").make_folder()
             if not Location(self.spark, f"{waiting}/side={side}").exists():
