@@ -27,6 +27,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"{quick_start} -Dderby.system.home={home}",
+        "spark.local.dir": str(home / "local"),
         "spark.checkpoint.dir": str(home / "shared"),
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         "spark.sql.shuffle.partitions": "8",

@@ -3,11 +3,14 @@ from collections import Counter
 from collections.abc import Iterable
 from itertools import pairwise, product
 
+import numpy as np
 import pytest
 
+from tests.disk import peak_disk
 from tests.faults import failing_once
 from tests.llm import texts
 from tests.llm.texts import edited, prose, text
+from wiretally.llm import chaining, substring_dedup
 from wiretally.llm.chaining import Alignment, Anchor, align_chain, chain_anchors
 from wiretally.llm.substring_dedup import find_passages, remove_passages
 
@@ -67,6 +70,26 @@ def test_alignment_crosses_edits_and_stops_at_unrelated_words():
     assert list(align_chain(copy, source, [(27, 35)], 0.8, 16)) == [Alignment(2, 81, 10, 90, 4)]
 
 
+def test_probes_and_early_stops_lose_no_alignment(monkeypatch):
+    draw, pairs = random.Random(0), []
+    for _ in range(3_000):
+        source, odds = [int(200 ** draw.random()) for _ in range(90)], draw.random()
+        spoilt = ([word] if draw.random() > odds else [-1] * draw.randrange(3) for word in source)
+        pairs.append(([word for part in spoilt for word in part] + [-1] * 24, source))
+
+    def alignments() -> list[list[Alignment]]:
+        return [list(align_chain(*pair, [(0, 0)], 0, 16)) for pair in pairs]
+
+    with_early_stops = alignments()
+    monkeypatch.setattr(chaining, "_NEAR_END", -1)
+    assert with_early_stops == alignments()
+    probes = (np.array([own[: chaining.PROBE_WORDS] for own in side]) for side in zip(*pairs))
+    ruled_out = ~chaining.may_extend(*probes)
+    reaches = np.array([max((own.end for own in found), default=0) for found in with_early_stops])
+    assert ruled_out.sum() > 300
+    assert reaches[ruled_out].max() <= chaining.SHORT_REACH
+
+
 @pytest.fixture(scope="module")
 def cut(spark):
     """The result, although every task that reads the documents fails once."""
@@ -153,6 +176,17 @@ def test_passages_are_cut_down_to_the_least_identity_and_no_further(spark):
     assert not any(removed.values())
 
 
+def test_disk_stays_within_a_few_bytes_for_each_word(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(substring_dedup, "_LEAST_PASS_BYTES", 1)
+    docs = [(n, text(texts.stock_phrases(n, 1_000))) for n in range(2, 602)]
+    docs += [around(0, PASSAGE), around(1, substituted(PASSAGE, range(3, 199, 5), 1))]
+    texts.documents(spark, docs).write.parquet(f"{tmp_path}/docs")
+    table = spark.read.parquet(f"{tmp_path}/docs")
+    passages, disk = peak_disk(spark, lambda: find_passages(table).collect())
+    assert [(row.doc_id, row.start, row.end) for row in passages] == [(1, 33, 233)]
+    assert disk < 15 * 600 * 1_000
+
+
 def test_an_empty_table_has_no_passages(spark):
     docs = texts.documents(spark, [])
     assert remove_passages(docs, find_passages(docs)).count() == 0

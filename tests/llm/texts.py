@@ -22,6 +22,14 @@ def prose(seed: object, length: int) -> list[str]:
     return [_spell(int(20_000 ** draw.random())) for _ in range(length)]
 
 
+def stock_phrases(seed: object, length: int) -> list[str]:
+    """Return prose in which four of every ten words are a phrase that other texts use too."""
+    draw, words = random.Random(str(seed)), prose((seed, "own"), length)
+    for at in range(0, length - 3, 10):
+        words[at : at + 4] = prose(("phrase", draw.randrange(5_000)), 4)
+    return words
+
+
 def _spell(number: int) -> str:
     syllables = ("ba", "ke", "li", "mo", "nu", "ra", "sé", "ti", "vo", "zu")
     return "".join(syllables[int(digit)] for digit in str(number))

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -41,6 +42,20 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def xxhash64(values: np.ndarray) -> np.ndarray:
+    """Hash signed 64-bit numbers as the column function of this name does."""
+
+    def rotated(numbers: np.ndarray, bits: int) -> np.ndarray:
+        return numbers << bits | numbers >> 64 - bits
+
+    first, second, third = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9
+    state = rotated(values.view(np.uint64) * second, 31) * first ^ 0x27D4EB2F165667F7
+    state = rotated(state, 27) * first + 0x85EBCA77C2B2AE63
+    state = (state ^ state >> 33) * second
+    state = (state ^ state >> 29) * third
+    return (state ^ state >> 32).view(np.int64)
+
+
 def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Return the bytes of each sequence as one binary value; `np.frombuffer` reads it back."""
     byte_offsets = offsets.astype(np.int64) * values.itemsize
@@ -48,6 +63,35 @@ def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def unpacked(sequences: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """Return the values of `packed` sequences end to end, and the length of each sequence."""
+    values = np.frombuffer(b"".join(sequences.to_numpy(zero_copy_only=False)), dtype)
+    return values, pc.binary_length(sequences).to_numpy() // values.itemsize
+
+
 def listed(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     """Return each sequence as one list value."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def order_by(*columns: np.ndarray) -> np.ndarray:
+    """Return the order that sorts rows of 64-bit integers; equal rows come in any order.
+
+    The columns are merged into one number, which sorts several times faster than by `np.lexsort`.
+    """
+
+    def bits(values: np.ndarray) -> int:
+        return int(values.max()).bit_length()
+
+    def ranks(values: np.ndarray) -> np.ndarray:
+        return np.unique(values, return_inverse=True)[1].view(np.uint64)
+
+    merged = np.zeros(len(columns[0]), np.uint64)
+    for column in columns if len(merged) else ():
+        values = (column - column.min()).view(np.uint64)
+        if bits(merged) + bits(values) > 64:
+            merged = ranks(merged)
+        if bits(merged) + bits(values) > 64:
+            values = ranks(values)
+        merged = merged << bits(values) | values
+    return np.argsort(merged)

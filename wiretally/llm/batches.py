@@ -27,6 +27,13 @@ def pieces(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise(cuts))
 
 
+def text_pieces(batches: Iterable[pa.RecordBatch], piece_size: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches into pieces of whole rows, sized by their `text`."""
+    for batch in batches:
+        for piece in pieces(_lengths(batch["text"]), piece_size):
+            yield batch[piece]
+
+
 def map_texts(
     docs: DataFrame,
     kernel: Callable[[pa.RecordBatch], Columns],
@@ -37,9 +44,8 @@ def map_texts(
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in pieces(_lengths(batch["text"]), piece_size):
-                yield pa.RecordBatch.from_pydict(kernel(batch[piece]), arrow_schema)
+        for piece in text_pieces(batches, piece_size):
+            yield pa.RecordBatch.from_pydict(kernel(piece), arrow_schema)
 
     return docs.mapInArrow(run, schema)
 

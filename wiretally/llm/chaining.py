@@ -5,19 +5,29 @@ Positions count words; `start` is in the text and `source_start` in the text it
 
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from math import inf
 from typing import NamedTuple
 
+import numpy as np
+
+from wiretally.llm.arrays import is_run_start, order_by
+
 # What a chain pays for each word that it skips in either text; a matched word earns 1.
 _GAP_COST = 0.1
 # What an extension pays for an edit; each word passed earns 1, so one match makes up for it.
 _EDIT_COST = 2
 # Extending an alignment stops once it is this many edits behind its best score.
 _DROP_EDITS = 5
+# With no more words left than this, an extension first works out what it can still gain.
+_NEAR_END = 512
 # Keeps rounding from losing an alignment that has just the identity asked for.
 _ROUNDING = 1e-6
 
+# An extension that `may_extend` rules out from so many words covers no more than `SHORT_REACH`.
+PROBE_WORDS = 24
+SHORT_REACH = PROBE_WORDS - _EDIT_COST * _DROP_EDITS // (_EDIT_COST - 1) - 2
+
 
 class Anchor(NamedTuple):
     """Seeds on one diagonal; the last of them starts `length` words after the first."""
@@ -44,18 +54,52 @@ class _Run(NamedTuple):
     edits: int
 
 
-def merge_seeds(matches: Iterable[tuple[int, int]], reach: int) -> list[Anchor]:
-    """Join matches, given in ascending order, that are at most `reach` apart on one diagonal."""
-    anchors: list[list[int]] = []
-    latest: dict[int, list[int]] = {}
-    for start, source_start in matches:
-        anchor = latest.get(start - source_start)
-        if anchor and start - anchor[0] - anchor[2] <= reach:
-            anchor[2] = start - anchor[0]
-        else:
-            latest[start - source_start] = [start, source_start, 0]
-            anchors.append(latest[start - source_start])
-    return [Anchor(*anchor) for anchor in anchors]
+def chain_matches(
+    pair: Sequence[np.ndarray],
+    starts: np.ndarray,
+    source_starts: np.ndarray,
+    reach: int,
+    seed_words: int,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Chain the matches of many pairs of texts, which the columns of `pair` tell apart.
+
+    Matches at most `reach` apart on one diagonal make an anchor. Returns the first match and the
+    length of each anchor, one chain after another, and the offsets of the chains among them.
+    """
+    diagonals = starts - source_starts
+    order = order_by(*pair, diagonals, starts)
+    is_new_pair = np.any([is_run_start(column[order]) for column in pair], axis=0)
+    is_far = np.diff(starts[order], prepend=0) > reach
+    is_first = is_new_pair | is_run_start(diagonals[order]) | is_far
+    at, pairs = order[is_first], np.cumsum(is_new_pair[is_first])
+    lengths = starts[order[np.roll(is_first, -1)]] - starts[at]
+    order = order_by(pairs, starts[at], source_starts[at])
+    at, lengths = at[order], lengths[order]
+
+    anchors = np.column_stack([starts[at], source_starts[at], lengths])
+    begins_chain = _out_of_reach(pairs, starts[at], lengths, seed_words)
+    edges = np.append(np.flatnonzero(begins_chain), len(at))
+    several, order = np.flatnonzero(np.diff(edges) > 1), np.arange(len(at))
+    for first, end in zip(edges[several].tolist(), edges[several + 1].tolist()):
+        numbers = {Anchor(*row): n for n, row in enumerate(anchors[first:end].tolist(), first)}
+        for chain in chain_anchors(list(numbers), seed_words):
+            begins_chain[first] = True
+            order[first : first + len(chain)] = [numbers[anchor] for anchor in chain]
+            first += len(chain)
+    return at[order], lengths[order], np.append(np.flatnonzero(begins_chain), len(at))
+
+
+def _out_of_reach(
+    pairs: np.ndarray, starts: np.ndarray, lengths: np.ndarray, seed_words: int
+) -> np.ndarray:
+    """Mark the sorted anchors before which no chain of their pair can pay for the gap in the text.
+
+    Each anchor carries a chain over its own words and over the gap that its score pays for.
+    """
+    carried = lengths + np.ceil((lengths + seed_words) / _GAP_COST).astype(np.int64)
+    apart = pairs * (starts.max(initial=0) + carried.sum())
+    ahead = apart + starts - (np.cumsum(carried) - carried)
+    return ahead == np.maximum.accumulate(ahead)
 
 
 def chain_anchors(anchors: Sequence[Anchor], seed_words: int) -> list[list[Anchor]]:
@@ -131,6 +175,25 @@ def align_chain(
                 yield stretch(run, run)
 
 
+def may_extend(texts: np.ndarray, sources: np.ndarray) -> np.ndarray:
+    """Mark the rows of `PROBE_WORDS` words that an extension could get through in either text.
+
+    It scores as `_extend` does, which gives up one edit after it has fallen too far behind.
+    """
+    gap, change = 2 * _EDIT_COST - 1, 2 * _EDIT_COST
+    sources = sources.T.copy()
+    scores = np.repeat(-gap * np.arange(PROBE_WORDS + 1, dtype=np.int8)[:, None], len(texts), 1)
+    at_end = scores[-1].copy()
+    for word in texts.T.copy():
+        across = scores[:-1] + (sources == word).view(np.int8) * change + (2 - change)
+        scores -= gap
+        np.maximum(scores[1:], across, out=scores[1:])
+        for before, cell in pairwise(scores):
+            np.maximum(cell, before - gap, out=cell)
+        np.maximum(at_end, scores[-1], out=at_end)
+    return np.maximum(at_end, scores.max(axis=0)) >= -change * _DROP_EDITS - gap
+
+
 def _paths(
     text: list[int], source: list[int], anchors: Iterable[tuple[int, int]], max_gap: int
 ) -> Iterator[list[_Run]]:
@@ -169,21 +232,29 @@ def _extend(text: list[int], source: list[int], start: int, source_start: int) -
     """
     best_score, best = start + source_start, None
     front, edits = {source_start - start: (start, None)}, 0
+    words, source_words, hope = len(text), len(source), None
     while front:
         reached: dict[int, tuple[int, tuple | None]] = {}
+        leading = -inf
         for shift, (first, trail) in front.items():
-            at, limit = first, min(len(text), len(source) - shift)
+            at, limit = first, words if words + shift < source_words else source_words - shift
             while at < limit and text[at] == source[at + shift]:
                 at += 1
             score = 2 * at + shift - 2 * _EDIT_COST * edits
             if at > first:
                 trail = (first, at, shift, edits), trail
                 if score >= best_score:
-                    best_score, best = score, trail
+                    best_score, best, hope = score, trail, None
             if at < limit and score >= best_score - 2 * _EDIT_COST * _DROP_EDITS:
+                if score > leading:
+                    leading = score
                 for next_shift, next_at in ((shift, at + 1), (shift - 1, at + 1), (shift + 1, at)):
                     if next_shift not in reached or reached[next_shift][0] < next_at:
                         reached[next_shift] = next_at, trail
+        if reached and leading < best_score:
+            hope = _most_gain(text, source, reached) if hope is None else hope
+            if leading + hope < best_score:
+                break
         front, edits = reached, edits + 1
     runs = []
     while best:
@@ -192,6 +263,19 @@ def _extend(text: list[int], source: list[int], start: int, source_start: int) -
     return runs
 
 
+def _most_gain(text: list[int], source: list[int], front: dict[int, tuple]) -> float:
+    """Return a bound on what an extension can add to its score beyond this front.
+
+    The first word of a run only makes up for the edit before it, so gains take shared word pairs.
+    """
+    start = min([at for at, _ in front.values()])
+    source_start = min([at + shift for shift, (at, _) in front.items()])
+    if len(text) - start + len(source) - source_start > _NEAR_END:
+        return inf
+    in_source = set(pairwise(source[source_start:]))
+    return 2 * sum(map(in_source.__contains__, pairwise(text[start:])))
+
+
 class _PrefixMaxima:
     """A Fenwick tree over positions 1 to `size`."""
 

@@ -8,14 +8,19 @@
 4. Only the words around a chain are fetched, as 16-bit hashes, and aligned.
 5. Edits can spoil all of these sparse seeds. Steps 2 to 4 are therefore repeated with every run
    of so few words that no passage can be without one. Only the inside of the verbatim copies
-   found so far is left out, as their sources have the same words.
+   found so far is left out, as their sources have the same words. Most of these short seeds
+   match by chance, which a probe of the words beside them shows before any are fetched.
 6. Both documents that a seed leads to may hold only part of a passage. Where shared seeds lie
    densely and nothing was found, steps 2 to 4 are repeated with every run of a passage's length
    as a seed. Any document with such a seed holds a whole passage, so none can hide another.
+
+Seeds and the words around chains take many times the room of the texts. Both are worked off in
+passes, each of which frees its disk before the next begins. No result depends on their number.
 """
 
 import math
-from collections.abc import Iterator
+import struct
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
@@ -26,25 +31,42 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wiretally.llm import halves
-from wiretally.llm.arrays import is_run_start, offsets_of, owners_of, packed, scramble
-from wiretally.llm.batches import Record, map_column
-from wiretally.llm.chaining import align_chain, chain_anchors, merge_seeds
+from wiretally.llm.arrays import (
+    is_run_start,
+    offsets_of,
+    order_by,
+    packed,
+    ranges,
+    scramble,
+    unpacked,
+)
+from wiretally.llm.batches import Columns, Record, map_column, pieces
+from wiretally.llm.chaining import SHORT_REACH, align_chain, chain_matches
 from wiretally.llm.corpus import id_and_text
-from wiretally.llm.shared_keys import Entries, shared_keys
+from wiretally.llm.probes import probe_runs
+from wiretally.llm.records import Bounds
+from wiretally.llm.seed_matches import Matches, Seeds, match_seeds
+from wiretally.llm.shared_keys import Entries
 from wiretally.llm.steps import join_spread, settle, settle_measured
 from wiretally.llm.words import split_words, window_hashes
+from wiretally.operators.combining import union_all
 from wiretally.workspace import Staged, release
 
-# The documents of one seed are sorted in this many separate lanes.
-_LANES = 4_096
-# Every word of a stretch starts a seed, so stretches are taken in smaller pieces than texts.
-_STRETCH_BYTES = 1 << 18
+# A pass shuffles so many bytes for each word of the corpus, but small corpora need no passes.
+_PASS_BYTES_PER_WORD, _LEAST_PASS_BYTES = 4, 128 << 20
+# A worker holds the texts of about so many words at a time.
+_HELD_WORDS = 1 << 20
 # The word pairs of so many bytes of excerpts are compared within the processor's cache.
-_EXCERPT_BYTES, _SLOT_BITS = 1 << 15, 21
-_TEXT, _SOURCE = ["doc_id", "version"], ["source_id", "source_version"]
-_PAIR = [*_TEXT, *_SOURCE]
+_EXCERPT_BYTES, _SLOT_BITS = 1 << 15, 20
+_TEXT = ["doc_id", "version"]
+_PAIR = [*_TEXT, "source_id", "source_version"]
+# A `variant` numbers the versions of an id from 0, and so takes next to no room.
+_VARIANT, _SOURCE_VARIANT = ["doc_id", "variant"], ["source_id", "source_variant"]
 _SPAN = "start: int, end: int, source_start: int, source_end: int"
+_STRETCHES = "array<struct<start: int, end: int>>"
+_ANCHOR = "3i"
+_CHAIN_FIELDS = [*_VARIANT, *_SOURCE_VARIANT, "start", "source_start", "end", "source_end"]
+_CHAIN = ", ".join([*(f"{name} long" for name in _CHAIN_FIELDS), "anchors binary"])
 
 
 @dataclass(frozen=True)
@@ -65,11 +87,6 @@ class PassageRules:
         if self.seed_words + self.window - 1 > self.min_words:
             raise ValueError("A passage of min_words must hold a whole window of seeds")
 
-    @property
-    def min_span(self) -> int:
-        """Words that the seeds of an exact passage are certain to span."""
-        return min(self.min_words - 2 * (self.window - 1), 2 * self.seed_words)
-
     @property
     def margin(self) -> int:
         """Words that are compared on either side of a chain."""
@@ -86,6 +103,24 @@ class PassageRules:
         return max(min(map(longest, range(self.min_words, 2 * self.min_words + 1))), 1)
 
 
+@dataclass(frozen=True)
+class _Extent:
+    """The measures of a corpus. A seed's tag is its position, plus `stride` for each variant."""
+
+    words: int
+    ids: Bounds
+    stride: int
+    variants: int
+
+    @property
+    def pass_bytes(self) -> int:
+        return max(_PASS_BYTES_PER_WORD * self.words, _LEAST_PASS_BYTES)
+
+    def seeds(self, rows: DataFrame, extract: Callable[..., Entries], count: int) -> Seeds:
+        tags = 0, self.stride * self.variants
+        return Seeds(rows, partial(extract, stride=self.stride), count, self.ids, tags)
+
+
 def find_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """Return the passages that also occur in a document with a lower id.
 
@@ -98,15 +133,14 @@ def find_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Data
     texts under one id are told apart by `version`, and are not compared with each other. Texts
     of any length are searched whole, other columns are ignored, and an empty table has no passages.
     """
-    texts = id_and_text(docs).dropna().withColumn("version", _version(F.col("text")))
-    hashes = map_column(F.col("text"), _word_hashes, "binary").alias("hashes")
-    seeds = settle(shared_keys(texts, partial(_seeds, rules=rules)))
-    words = settle_measured(texts.select(*_TEXT, hashes).dropDuplicates(_TEXT))
-    obvious = _align_chains(_chains(_matches(seeds, rules), rules), words, rules)
-    passages = obvious.union(_edited_passages(words, obvious, rules))
-    open_texts = settle_measured(words.rows.join(_open_stretches(seeds, passages, rules), _TEXT))
-    release(seeds, words.rows)
-    hidden = _hidden_passages(open_texts, rules)
+    hashed, extent = _hash_texts(docs, rules)
+    obvious, seeded = _obvious_passages(hashed, extent, rules)
+    words = _with_dense_stretches(hashed, obvious, rules)
+    release(hashed.rows)
+    passages = obvious.union(_passages_from_runs(words, extent, rules.certain_run, rules))
+    open_texts = _with_open_stretches(words, seeded, passages, rules)
+    release(seeded, words.rows)
+    hidden = _passages_from_runs(open_texts, extent, rules.min_words, rules)
     release(open_texts.rows)
     return passages.union(hidden).distinct()
 
@@ -145,29 +179,43 @@ def _spans_by_text(passages: DataFrame) -> DataFrame:
     return passages.groupBy(*_TEXT).agg(spans.alias("spans"))
 
 
-def _excerpt(start: str, end: str) -> Column:
-    return F.substring("hashes", 2 * F.col(start) + 1, 2 * (F.col(end) - F.col(start)))
-
-
-def _align_chains(chains: DataFrame, words: Staged, rules: PassageRules) -> DataFrame:
-    """Replace stored chains by the passages they lead to; `words` has each text's `hashes`."""
-    with_text = join_spread(chains, words, _TEXT).withColumn("words", _excerpt("start", "end"))
-    with_text = settle(with_text.drop("hashes"))
-    release(chains)
-    source = _excerpt("source_start", "source_end").alias("source")
-    task = F.struct("words", source, "start", "source_start", "anchors")
-    result = f"array<struct<{_SPAN}, edits: int>>"
-    aligned = map_column(task, partial(_align, rules=rules), result, _EXCERPT_BYTES)
-    found = join_spread(with_text, words, _SOURCE).select(*_PAIR, aligned.alias("found"))
-    passages = settle(found.select(*_PAIR, F.inline("found")))
-    release(with_text)
-    return passages
+def _length() -> Column:
+    return F.shiftright(F.length("hashes"), 1)
+
+
+def _excerpt(start: str, end: str, margin: int) -> Column:
+    first = F.greatest(F.col(start) - margin, F.lit(0))
+    return F.substring("hashes", 2 * first + 1, 2 * (F.col(end) + margin - first))
+
+
+def _hash_texts(docs: DataFrame, rules: PassageRules) -> tuple[Staged, _Extent]:
+    """Store each text's word `hashes`, and the `keys` and `places` of its sparse seeds."""
+    result = "hashes binary, keys binary, places binary"
+    parts = map_column(F.col("text"), partial(_hashes_and_seeds, rules=rules), result)
+    variant = F.row_number().over(Window.partitionBy("doc_id").orderBy("version")) - 1
+    hashed = settle_measured(
+        id_and_text(docs)
+        .dropna()
+        .select("doc_id", _version(F.col("text")).alias("version"), parts.alias("parts"))
+        .repartition("doc_id")
+        .dropDuplicates(_TEXT)
+        .select("doc_id", variant.cast("long").alias("variant"), "version", "parts.*"),
+        words=F.sum(_length()),
+        seeds=F.sum(F.shiftright(F.length("keys"), 3)),
+        longest=F.max(_length()),
+        least_id=F.min("doc_id"),
+        greatest_id=F.max("doc_id"),
+        last_variant=F.max("variant"),
+    )
+    totals = {name: total or 0 for name, total in hashed.totals.items()}
+    ids = totals["least_id"], totals["greatest_id"]
+    return hashed, _Extent(totals["words"], ids, totals["longest"] + 1, totals["last_variant"] + 1)
 
 
-def _seeds(batch: pa.RecordBatch, rules: PassageRules) -> Entries:
-    """Return the minimizers, each tagged with the version of its text above its position."""
-    words = split_words(batch["text"])
-    seeds = window_hashes(words.hashes(), rules.seed_words)
+def _hashes_and_seeds(texts: pa.Array, rules: PassageRules) -> pa.Array:
+    words = split_words(texts)
+    hashes = words.hashes()
+    seeds = window_hashes(hashes, rules.seed_words)
     ranked = seeds >> 32 << 32 | np.arange(len(seeds), dtype=np.uint64)
     windows = max(len(seeds) - rules.window + 1, 0)
     lowest = ranked[:windows].copy()
@@ -177,190 +225,243 @@ def _seeds(batch: pa.RecordBatch, rules: PassageRules) -> Entries:
     in_one_text = rows[:windows] == rows[len(rows) - windows :]
     at = (lowest[in_one_text] & 0xFFFFFFFF).view(np.int64)
     at = at[is_run_start(at)]
-    ids, versions = (batch[name].to_numpy()[rows[at]] for name in ("doc_id", "version"))
-    return seeds[at], ids, versions << 32 | at - words.offsets[rows[at]]
+    places, offsets = at - words.offsets[rows[at]], at.searchsorted(words.offsets)
+    parts = {
+        "hashes": packed(hashes.astype(np.uint16), words.offsets),
+        "keys": packed(seeds[at], offsets),
+        "places": packed(places.astype(np.int32), offsets),
+    }
+    return pa.StructArray.from_arrays([part.cast(pa.binary()) for part in parts.values()], parts)
+
+
+def _obvious_passages(
+    hashed: Staged, extent: _Extent, rules: PassageRules
+) -> tuple[DataFrame, DataFrame]:
+    """Return the passages that the sparse seeds lead to, and where shared ones lie densely."""
+    rows = hashed.rows.select(*_VARIANT, F.col("keys").alias("text"), "places")
+    seeds = extent.seeds(rows, _stored_seeds, hashed.totals["seeds"] or 0)
+    matches = match_seeds(seeds, rules.seed_words + 1, extent.pass_bytes, with_firsts=True)
+    seeded = settle(_seeded_stretches(matches, extent.stride, rules))
+    return _align_chains(_chains(matches, extent.stride, rules), hashed, extent, rules), seeded
 
 
-def _edited_passages(words: Staged, known: DataFrame, rules: PassageRules) -> DataFrame:
-    """Return the passages that runs of `certain_run` words lead to.
+def _stored_seeds(texts: pa.RecordBatch, stride: int) -> Entries:
+    keys, counts = unpacked(texts["text"], np.uint64)
+    ids, variants = (np.repeat(texts[name].to_numpy(), counts) for name in _VARIANT)
+    return keys, ids, variants * stride + unpacked(texts["places"], np.int32)[0]
+
+
+def _seeded_stretches(matches: Matches, stride: int, rules: PassageRules) -> DataFrame:
+    """Return the stretches that may hold a verbatim passage: each window has a shared seed."""
+    before, after = rules.window - 1, rules.seed_words + rules.window - 1
+
+    def stretches(owners: np.ndarray, tags: np.ndarray, *_: np.ndarray) -> Columns:
+        order = order_by(owners, tags)
+        owners, (variants, places) = owners[order], np.divmod(tags[order], stride)
+        is_far = np.diff(places, prepend=0) > before + after
+        is_first = is_run_start(owners) | is_run_start(variants) | is_far
+        start, end = np.maximum(places[is_first] - before, 0), places[np.roll(is_first, -1)] + after
+        found = dict(doc_id=owners[is_first], variant=variants[is_first], start=start, end=end)
+        return {name: column[end - start >= rules.min_words] for name, column in found.items()}
+
+    return matches.map_owners(stretches, "doc_id long, variant long, start long, end long")
+
+
+def _with_dense_stretches(hashed: Staged, known: DataFrame, rules: PassageRules) -> Staged:
+    """Store all texts with the stretches in which runs of `certain_run` words are seeds.
 
     Of a `known` verbatim copy only `min_words` at either end are seeded, for the passages that
     reach beyond it. What lies wholly inside it is found in its source.
     """
-    dense = replace(rules, seed_words=rules.certain_run, window=1)
-
-    def runs(texts: pa.RecordBatch) -> Entries:
-        lengths = pc.binary_length(texts["text"]).to_numpy() // 2
-        firsts = offsets_of(np.maximum(lengths - dense.seed_words + 1, 0))
-        needed = np.ones(firsts[-1], bool)
-        for first, spans in zip(firsts.tolist(), texts["spans"].to_pylist()):
-            for span in spans or []:
-                start, end = span["start"] + rules.min_words, span["end"] - rules.min_words
-                needed[first + start : first + end] = False
-        return tuple(column[needed] for column in _all_runs(texts, dense.seed_words))
-
-    copies = known.where((F.col("edits") == 0) & (F.col("end") - F.col("start") > rules.margin))
-    texts = words.rows.join(_spans_by_text(copies), _TEXT, "left").select(
-        *_TEXT, F.lit(0).alias("start"), F.col("hashes").alias("text"), "spans"
-    )
-    # Sorted, so that a retried task meets the same pieces.
-    texts = texts.sortWithinPartitions(*_TEXT)
-    seeds = settle(shared_keys(texts, runs, _STRETCH_BYTES, dense=True))
-    chains = _chains(_matches(seeds, dense), dense)
-    release(seeds)
-    return _align_chains(chains, words, dense)
+    start, end = F.col("start"), F.col("end")
+    copies = known.where((F.col("edits") == 0) & (end - start > rules.margin))
+    insides = copies.withColumns({"start": start + rules.min_words, "end": end - rules.min_words})
+    runs = _length() - rules.certain_run + 1
+    whole = F.array(F.struct(F.lit(0).alias("start"), runs.alias("end")))
+    return _store_stretches(hashed.rows.withColumn("stretches", whole), insides, 1)
+
+
+def _with_open_stretches(
+    words: Staged, seeded: DataFrame, passages: DataFrame, rules: PassageRules
+) -> Staged:
+    """Store the texts with stretches outside all passages in which another may still begin."""
+    stretches = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("stretches")
+    texts = words.rows.drop("stretches").join(seeded.groupBy(*_VARIANT).agg(stretches), _VARIANT)
+    within = F.transform("stretches", lambda own: own.withField("end", F.least(own.end, _length())))
+    return _store_stretches(texts.withColumn("stretches", within), passages, rules.min_words)
 
 
-def _open_stretches(seeds: DataFrame, passages: DataFrame, rules: PassageRules) -> DataFrame:
-    """Return the texts with `open` stretches: those outside all passages that may still hold one.
+def _store_stretches(texts: DataFrame, passages: DataFrame, clear: int) -> Staged:
+    """Narrow `stretches` to the places from which `clear` words of them lie outside the passages.
 
-    Every window of a repeated passage has a shared seed, so these are at most a window apart.
+    Texts without such a place go. The total `seeds` counts the places.
     """
-    before, after = rules.window - 1, rules.seed_words + rules.window - 1
 
-    def stretches(places: np.ndarray, spans: list[Record]) -> list[tuple[int, int]]:
-        is_open = np.zeros(places[-1] + after, bool)
-        for run in np.split(places, np.flatnonzero(np.diff(places) > rules.window) + 1):
-            is_open[max(run[0] - before, 0) : run[-1] + after] = True
-        for span in spans:
-            is_open[span["start"] : span["end"]] = False
-        edges = np.flatnonzero(np.diff(is_open, prepend=False, append=False)).reshape(-1, 2)
-        return [(start, end) for start, end in edges.tolist() if end - start >= rules.min_words]
+    def narrowed(stretches: list[Record], spans: list[Record]) -> Iterator[tuple[int, int]]:
+        ahead, covered = spans[::-1], 0
+        for stretch in stretches:
+            start = max(stretch["start"], covered)
+            while ahead and ahead[-1]["start"] < stretch["end"]:
+                span = ahead.pop()
+                yield start, span["start"] - clear + 1
+                start = covered = max(start, span["end"])
+            yield start, stretch["end"] - clear + 1
 
     def of_texts(tasks: pa.Array) -> list[list[tuple[int, int]]]:
-        pairs = zip(tasks.field("places"), tasks.field("spans").to_pylist())
-        return [stretches(places.values.to_numpy(), spans or []) for places, spans in pairs]
-
-    tag, result = F.col("tag"), "array<struct<start: int, end: int>>"
-    return (
-        seeds.groupBy(F.col("owner").alias("doc_id"), halves.high(tag).alias("version"))
-        .agg(F.sort_array(F.collect_set(halves.low(tag).cast("int"))).alias("places"))
-        .where(F.array_max("places") - F.array_min("places") + rules.seed_words >= rules.min_span)
-        .join(_spans_by_text(passages), _TEXT, "left")
-        .select(*_TEXT, map_column(F.struct("places", "spans"), of_texts, result).alias("open"))
-        .where(F.size("open") > 0)
+        found = (narrowed(task["stretches"], task["spans"] or []) for task in tasks.to_pylist())
+        return [[(start, end) for start, end in own if start < end] for own in found]
+
+    stretches = map_column(F.struct("stretches", "spans"), of_texts, _STRETCHES)
+    places = F.aggregate("stretches", F.lit(0), lambda total, own: total + own.end - own.start)
+    return settle_measured(
+        texts.join(_spans_by_text(passages), _TEXT, "left")
+        .select(*_VARIANT, "version", "hashes", stretches.alias("stretches"))
+        .where(F.size("stretches") > 0),
+        seeds=F.sum(places),
     )
 
 
-def _hidden_passages(open_texts: Staged, rules: PassageRules) -> DataFrame:
-    """Return the passages that the `open` stretches of texts with word `hashes` have in common."""
-    stretches = open_texts.rows.select("*", F.inline("open")).select(
-        *_TEXT, "start", _excerpt("start", "end").alias("text")
-    )
-    seeds = shared_keys(stretches, partial(_all_runs, width=rules.min_words), _STRETCH_BYTES)
-    words = replace(open_texts, rows=open_texts.rows.drop("open"))
-    exact = replace(rules, seed_words=rules.min_words, window=1)
-    return _align_chains(_chains(_matches(seeds, exact), exact), words, exact)
+def _passages_from_runs(
+    texts: Staged, extent: _Extent, width: int, rules: PassageRules
+) -> DataFrame:
+    """Return the passages found with a seed of `width` words at every place of the `stretches`."""
+    rules = replace(rules, seed_words=width, window=1)
+    rows = texts.rows.select(*_VARIANT, F.col("hashes").alias("text"), "stretches")
+    seeds = extent.seeds(rows, partial(_all_runs, width=width), texts.totals["seeds"] or 0)
+    matches = match_seeds(seeds, width + 1, extent.pass_bytes)
+    chains = _chains(matches, extent.stride, rules)
+    return _align_chains(_without_chance_chains(chains, texts, extent, rules), texts, extent, rules)
 
 
-def _all_runs(stretches: pa.RecordBatch, width: int) -> Entries:
-    """Return every run of `width` words as a seed; the `text` of a stretch is its word hashes."""
-    excerpts = stretches["text"].to_pylist()
-    lengths = [len(excerpt) // 2 for excerpt in excerpts]
-    hashes = scramble(np.frombuffer(b"".join(excerpts), np.uint16).astype(np.uint64))
-    seeds, rows = window_hashes(hashes, width), owners_of(lengths)
-    at = np.flatnonzero(rows[: len(seeds)] == rows[width - 1 :])
-    ids, versions, starts = (stretches[name].to_numpy()[rows[at]] for name in (*_TEXT, "start"))
-    return seeds[at], ids, versions << 32 | starts + at - offsets_of(lengths)[rows[at]]
+def _all_runs(texts: pa.RecordBatch, width: int, stride: int) -> Entries:
+    """Return the runs of `width` words that begin in the `stretches`; `text` is word hashes."""
+    hashes, lengths = unpacked(texts["text"], np.uint16)
+    rows = pc.list_parent_indices(texts["stretches"]).to_numpy()
+    starts, ends = (edge.to_numpy() for edge in texts["stretches"].flatten().flatten())
+    ids, variants = (texts[name].to_numpy()[rows] for name in _VARIANT)
+    origins, counts = offsets_of(lengths)[rows], ends - starts
+    at = ranges(origins + starts, counts)
+    keys = window_hashes(scramble(hashes.astype(np.uint64)), width)[at]
+    return keys, np.repeat(ids, counts), at + np.repeat(variants * stride - origins, counts)
 
 
-def _matches(seeds: DataFrame, rules: PassageRules) -> DataFrame:
-    """Match each occurrence of a seed with up to two documents of a lower id.
+def _chains(matches: Matches, stride: int, rules: PassageRules) -> Staged:
+    """Replace stored matches by their chains."""
 
-    The first document alone would not do: if it held only half a passage, it would hide all whole
-    copies from each other. Documents look within their lane, the lanes' first among each other.
-    A seed that recurs takes the source's first few places in turn, so a refrain still chains.
+    def chain(*columns: np.ndarray) -> Columns:
+        ids, tags, source_ids, source_tags = (own[columns[0] != columns[2]] for own in columns)
+        (variants, source_variants), places = np.divmod([tags, source_tags], stride)
+        pair = np.array([ids, variants, source_ids, source_variants])
+        at, lengths, offsets = chain_matches(pair, *places, rules.window, rules.seed_words)
+        return _chain_rows(pair[:, at], places[:, at], lengths, offsets, rules.seed_words)
 
-    `starts` holds the position in the document above that in the source, in 32 bits each.
-    """
-    lane = F.pmod(F.xxhash64("owner"), F.lit(_LANES))
-    first_tags = F.slice("tags", 1, rules.seed_words + 1).alias("tags")
-    holders = (
-        seeds.withColumn("lane", lane)
-        .repartition("key", "lane")
-        .groupBy("key", "lane", "owner")
-        .agg(F.sort_array(F.collect_set("tag")).alias("tags"))
-        .withColumn("own", F.struct("owner", first_tags))
-    )
+    chains = _store_chains(matches.map_owners(chain, _CHAIN), rules)
+    release(*matches.tables)
+    return chains
 
-    def earlier(group: Column) -> Column:
-        order = Window.partitionBy("key", group).orderBy("owner")
-        so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        previous = F.lag("own").over(order)
-        return F.when(previous.isNotNull(), F.array(previous, F.first("own").over(so_far)))
-
-    leads_lane = F.col("sources").isNull()
-    matched = (
-        holders.withColumn("sources", earlier(F.col("lane")))
-        .withColumn("sources", F.coalesce("sources", earlier(F.when(~leads_lane, F.col("lane")))))
-        .select("owner", "tags", F.explode(F.array_distinct("sources")).alias("source"))
-        .select("owner", "source", F.posexplode("tags").alias("nth", "tag"))
-    )
-    tag = F.col("tag")
-    source_tag = F.col("source.tags")[F.col("nth") % F.size("source.tags")]
-    return matched.select(
-        F.col("owner").alias("doc_id"),
-        halves.high(tag).alias("version"),
-        F.col("source.owner").alias("source_id"),
-        halves.high(source_tag).alias("source_version"),
-        halves.joined(halves.low(tag), halves.low(source_tag)).alias("starts"),
-    )
 
+def _chain_rows(
+    pair: np.ndarray, places: np.ndarray, lengths: np.ndarray, offsets: np.ndarray, seed_words: int
+) -> Columns:
+    """Return a row per chain of anchors, with the words that it spans in both texts.
 
-def _chains(matches: DataFrame, rules: PassageRules) -> DataFrame:
-    """Store a row per chain: the words to fetch from both texts, and its anchors within them."""
-    margin = rules.margin
-
-    def regions(starts: np.ndarray) -> Iterator[Record]:
-        pairs = zip((starts >> 32).tolist(), (starts & 0xFFFFFFFF).tolist())
-        for chain in chain_anchors(merge_seeds(pairs, rules.window), rules.seed_words):
-            first, last = chain[0], chain[-1]
-            tail = last.length + rules.seed_words
-            start, source_start = max(first.start - margin, 0), max(first.source_start - margin, 0)
-            yield {
-                "start": start,
-                "end": last.start + tail + margin,
-                "source_start": source_start,
-                "source_end": last.source_start + tail + margin,
-                "anchors": [
-                    (anchor.start + step - start, anchor.source_start + step - source_start)
-                    for anchor in chain
-                    for step in (*range(0, anchor.length, rules.min_words // 2 + 1), anchor.length)
-                ],
-            }
-
-    def chain_pairs(pairs: pa.Array) -> list[list[Record]]:
-        values = pairs.values.to_numpy()
-        return [list(regions(values[a:b])) for a, b in pairwise(pairs.offsets.to_pylist())]
-
-    result = f"array<struct<{_SPAN}, anchors: array<array<int>>>>"
-    return settle(
-        matches.groupBy(*_PAIR)
-        .agg(F.sort_array(F.collect_list("starts")).alias("starts"))
-        .select(*_PAIR, map_column(F.col("starts"), chain_pairs, result, 1 << 18).alias("chains"))
-        .select(*_PAIR, F.inline("chains"))
+    `anchors` packs each one's distance from both starts of the chain, and its length.
+    """
+    first, last = offsets[:-1], offsets[1:] - 1
+    starts, ends = places[:, first], places[:, last] + lengths[last] + seed_words
+    within = places - np.repeat(starts, np.diff(offsets), axis=1)
+    anchors = packed(np.column_stack([*within, lengths]).astype(np.int32), 3 * offsets)
+    values = *pair[:, first], *starts, *ends
+    return {**dict(zip(_CHAIN_FIELDS, values)), "anchors": anchors.cast(pa.binary())}
+
+
+def _store_chains(chains: DataFrame, rules: PassageRules) -> Staged:
+    """Store chains with the totals of the `words` to fetch for them and of the `short` ones."""
+    words = F.sum(F.col("end") - F.col("start") + 2 * rules.margin)
+    return settle_measured(chains, words=words, short=F.count_if(_is_short(rules)))
+
+
+def _is_short(rules: PassageRules) -> Column:
+    """Tell whether a chain is a single anchor that needs a long extension to become a passage."""
+    longest = F.col("end") - F.col("start") + 2 * SHORT_REACH
+    return (F.length("anchors") == struct.calcsize(_ANCHOR)) & (longest < rules.min_words)
+
+
+def _without_chance_chains(
+    chains: Staged, texts: Staged, extent: _Extent, rules: PassageRules
+) -> Staged:
+    """Drop the stored chains that are one run of equal words and cannot extend to a passage."""
+    if not chains.totals["short"]:
+        return chains
+
+    def as_chains(*fields: np.ndarray) -> Columns:
+        pair, places, (words,) = np.split(np.array(fields), [4, 6])
+        offsets = np.arange(len(words) + 1)
+        return _chain_rows(pair, places, words - rules.seed_words, offsets, rules.seed_words)
+
+    partitions = int(texts.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hopeful = probe_runs(
+        chains.rows.where(_is_short(rules)).withColumn("words", F.col("end") - F.col("start")),
+        count=chains.totals["short"],
+        bounds=[extent.ids, (0, extent.variants)] * 2 + [(0, extent.stride)] * 3,
+        texts=texts.rows,
+        groups=max(math.ceil(extent.words / _HELD_WORDS), partitions),
+        room=extent.pass_bytes,
+        kernel=as_chains,
+        schema=_CHAIN,
     )
-
-
-def _word_hashes(texts: pa.Array) -> pa.Array:
-    words = split_words(texts)
-    return packed(words.vocabulary_hashes().astype(np.uint16)[words.ids], words.offsets)
+    kept = _store_chains(union_all([chains.rows.where(~_is_short(rules)), *hopeful]), rules)
+    release(chains.rows, *hopeful)
+    return kept
+
+
+def _align_chains(chains: Staged, texts: Staged, extent: _Extent, rules: PassageRules) -> DataFrame:
+    """Replace stored chains by the passages they lead to, for a share of the texts at a time."""
+    size = chains.size + 2 * (chains.totals["words"] or 0)
+    passes = max(math.ceil(size / extent.pass_bytes), 1)
+    words = texts.rows.select(*_VARIANT, "version", "hashes")
+    sources = replace(texts, rows=words.withColumnRenamed("version", "source_version"))
+    source = _excerpt("source_start", "source_end", rules.margin).alias("source")
+    task = F.struct("words", source, "start", "source_start", "anchors")
+    aligned = map_column(task, partial(_align, rules=rules), f"array<struct<{_SPAN}, edits: int>>")
+
+    def one_pass(share: int) -> DataFrame:
+        is_due = F.pmod(F.xxhash64(*_VARIANT), F.lit(passes)) == share
+        due = chains.rows.where(is_due).join(words.where(is_due).hint("merge"), _VARIANT)
+        excerpt = _excerpt("start", "end", rules.margin)
+        with_text = settle(due.withColumn("words", excerpt).drop("hashes"))
+        found = join_spread(with_text, sources, _SOURCE_VARIANT).withColumn("found", aligned)
+        passages = settle(found.select(*_PAIR, F.inline("found")))
+        release(with_text)
+        return passages
+
+    passages = union_all([one_pass(share) for share in range(passes)])
+    release(chains.rows)
+    return passages
 
 
 def _align(tasks: pa.Array, rules: PassageRules) -> list[list[tuple]]:
-    def passages(task: Record) -> Iterator[tuple]:
-        text, source = (np.frombuffer(task[n], np.uint16).tolist() for n in ("words", "source"))
-        here, there = task["start"], task["source_start"]
-        aligned = align_chain(
-            text, source, task["anchors"], rules.min_identity, rules.max_gap, rules.margin
-        )
+    def passages(
+        words: bytes, source_words: bytes, here: int, there: int, anchors: bytes
+    ) -> Iterator[tuple]:
+        text, source = (memoryview(own).cast("H").tolist() for own in (words, source_words))
+        ahead, source_ahead = min(here, rules.margin), min(there, rules.margin)
+        here, there = here - ahead, there - source_ahead
+        points = [
+            (ahead + start + step, source_ahead + source_start + step)
+            for start, source_start, length in struct.iter_unpack(_ANCHOR, anchors)
+            for step in (*range(0, length, rules.min_words // 2 + 1), length)
+        ]
+        aligned = align_chain(text, source, points, rules.min_identity, rules.max_gap, rules.margin)
         for start, end, source_start, source_end, edits in aligned:
             if end - start >= rules.min_words:
                 yield here + start, here + end, there + source_start, there + source_end, edits
 
-    hopeful = _may_hold_passage(tasks, rules)
-    found = (list(passages(task)) for task in tasks.filter(hopeful).to_pylist())
-    return [next(found) if is_hopeful else [] for is_hopeful in hopeful.tolist()]
+    parts = pieces(pc.binary_length(tasks.field("words")).to_numpy(), _EXCERPT_BYTES)
+    hopeful = np.concatenate([_may_hold_passage(tasks[part], rules) for part in parts])
+    columns = (own.to_numpy(zero_copy_only=False) for own in tasks.filter(hopeful).flatten())
+    found = map(passages, *(column.tolist() for column in columns))
+    return [list(next(found)) if is_hopeful else [] for is_hopeful in hopeful.tolist()]
 
 
 def _may_hold_passage(tasks: pa.Array, rules: PassageRules) -> np.ndarray:
@@ -370,17 +471,18 @@ def _may_hold_passage(tasks: pa.Array, rules: PassageRules) -> np.ndarray:
     """
 
     def word_pairs(name: str) -> tuple[np.ndarray, np.ndarray]:
-        excerpts = tasks.field(name).to_pylist()
-        lengths = [len(excerpt) // 2 for excerpt in excerpts]
-        hashes = np.frombuffer(b"".join([*excerpts, bytes(2)]), np.uint16).astype(np.uint32)
-        pairs = (hashes[:-1] << 16 | hashes[1:]) ^ np.repeat(salts, lengths)
-        return pairs * np.uint32(0x9E3779B1) >> 32 - _SLOT_BITS, offsets_of(lengths)
+        hashes, lengths = unpacked(tasks.field(name), np.uint16)
+        pairs = hashes.astype(np.uint32) << 16
+        pairs[:-1] |= hashes[1:]
+        pairs ^= np.repeat(salts, lengths)
+        slots = pairs * np.uint32(0x9E3779B1) >> 32 - _SLOT_BITS
+        return slots.astype(np.intp), offsets_of(lengths)
 
     salts = scramble(np.arange(len(tasks), dtype=np.uint64)).astype(np.uint32)
     in_source = np.zeros(1 << _SLOT_BITS, bool)
     in_source[word_pairs("source")[0]] = True
     slots, offsets = word_pairs("words")
-    shared = np.diff(np.flatnonzero(in_source[slots]).searchsorted(offsets))
+    shared = np.diff(np.flatnonzero(in_source.take(slots)).searchsorted(offsets))
     return shared >= int(rules.min_words * (2 * rules.min_identity - 1)) - 1
 
 

@@ -38,9 +38,9 @@ class KeyedRows:
 
         # The number of the reading task is the salt: it also spreads identical rows, and a
         # retried task sends its rows to the same place as before.
-        is_busy = self._busy.hold_row()
-        own_salt = F.when(is_busy, F.spark_partition_id() % self._salts).otherwise(0)
-        all_salts = F.sequence(F.lit(0), F.when(is_busy, self._salts - 1).otherwise(0))
+        salts = F.when(self._busy.hold_row(), self._salts).otherwise(1)
+        own_salt = F.spark_partition_id() % salts
+        all_salts = F.sequence(F.lit(0), salts - 1)
         return null_safe_join(
             self._rows.withColumn("_salt", own_salt),
             table.rows.withColumn("_salt", F.explode(all_salts)).hint("merge"),
