@@ -5,18 +5,26 @@ learns from any number of flows in one aggregation, where a tree needs a pass fo
 It is a table with a row per label and bin that occur together, so it holds any number of labels.
 """
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiretally.operators.lookup import KeyedRows, lookup
 from wiretally.sinks import Store
-from wiretally.workspace import stage
+from wiretally.workspace import Staged, release, scratch_table, stage
 
 PREDICTIONS = "service_predictions"
 ACCURACY = "service_accuracy"
 
 # Every label is taken to have been seen this often in each of about so many bins per feature.
 _SMOOTHING, _BINS_PER_FEATURE = 0.01, 300
+# Tasks are handed about so many rows of the model at a time, of 32 bytes each.
+_MODEL_ROWS_PER_PASS = 500_000
+# The scores of so many flows for so many labels are added up within the processor's cache.
+_TILE = 192
 
 # What the model sees of a flow, scaled so that one unit is one bin. No addresses, ports or dates.
 FEATURES = (
@@ -91,21 +99,71 @@ def predict_services(flows: DataFrame, model: DataFrame) -> DataFrame:
     """
     numbered = model.withColumn("label_id", F.xxhash64("label"))
     shaped = flows.withColumn("shape", F.xxhash64(_bins()))
-    shapes = shaped.select("shape", _bins().alias("bin")).dropDuplicates(["shape"])
-    winners = (
-        KeyedRows(shapes.withColumn("bin", F.explode("bin")), ["bin"])
-        .lookup(stage(numbered.drop("label")))
-        .groupBy("shape", "label_id")
-        .agg(F.floor(1e6 * (F.max("base") + F.sum("gain"))).alias("score"))
-        .groupBy("shape")
-        .agg(F.max(F.struct("score", "label_id"))["label_id"].alias("label_id"))
-    )
+    shapes = shaped.select("shape", _bins().alias("bins")).dropDuplicates(["shape"])
+    winners = _best_labels(shapes, numbered.drop("label"))
     names = numbered.select("label_id", "label").distinct()
-    named = lookup(lookup(shaped, winners, ["shape"], "left"), names, ["label_id"], "left")
+    decided = KeyedRows(shaped, ["shape"]).lookup(winners, "left")
+    named = lookup(decided, names, ["label_id"], "left")
     (fallback,) = model.agg(F.max(F.struct("base", "label"))["label"]).first()
     return named.select(*flows.columns, F.coalesce("label", F.lit(fallback)).alias("predicted"))
 
 
+def _best_labels(shapes: DataFrame, model: DataFrame) -> Staged:
+    """Store the `label_id` that scores highest for the `bins` of each `shape`.
+
+    Nearly every label shares some bin with a flow, so a row per shape and label would outgrow the
+    flows by far. Scores stay within the tasks, which get a bounded share of the labels per pass.
+    """
+    stored = stage(model, as_table=True)
+    passes = max(math.ceil(stored.count / _MODEL_ROWS_PER_PASS), 1)
+
+    def improved(rows: DataFrame, share: int) -> DataFrame:
+        part = stored.rows.where(F.pmod("label_id", F.lit(passes)) == share).toArrow()
+
+        def best_of_part(bins: pa.Array) -> pa.Array:
+            return _best_scores(bins.flatten().to_numpy().reshape(-1, len(FEATURES)), part)
+
+        best = F.arrow_udf(best_of_part, "score double, label_id long")("bins")
+        return rows.withColumn("best", F.greatest("best", best) if share else best)
+
+    for share in range(passes - 1):
+        superseded, shapes = shapes, scratch_table(improved(shapes, share))
+        release(superseded)
+    winners = stage(improved(shapes, passes - 1).select("shape", "best.label_id"), as_table=True)
+    release(shapes, stored.rows)
+    return winners
+
+
+def _best_scores(bins: np.ndarray, model: pa.Table) -> pa.Array:
+    """Return the highest `score` and its `label_id` for each row of bins; the higher id wins ties.
+
+    Only labels that share a bin with the row compete. Without any, the id is null.
+    """
+    codes, places = np.unique(bins, return_inverse=True)
+    places = places.reshape(bins.shape)
+    model = model.filter(np.isin(model["bin"], codes)).sort_by([("label_id", "descending")])
+    labels, bases, gains = (model[name].to_numpy() for name in ("label_id", "base", "gain"))
+    _, firsts, numbers = np.unique(~labels, return_index=True, return_inverse=True)
+    model_places = codes.searchsorted(model["bin"].to_numpy())
+    best, winners = np.full(len(bins), -np.inf), np.zeros(len(bins), np.int64)
+    for first in range(0, len(firsts), _TILE):
+        tile = firsts[first : first + _TILE]
+        cells = slice(*numbers.searchsorted([first, first + _TILE]))
+        table = np.zeros((len(codes), len(tile)))
+        table[model_places[cells], numbers[cells] - first] = gains[cells]
+        for start in range(0, len(bins), _TILE):
+            rows = slice(start, start + _TILE)
+            gained = table[places[rows, 0]]
+            for feature in places[rows, 1:].T:
+                gained += table[feature]
+            scores = np.where(gained > 0, np.floor(1e6 * (bases[tile] + gained)), -np.inf)
+            highest, leaders = scores.max(axis=1), labels[tile][scores.argmax(axis=1)]
+            winners[rows] = np.where(highest > best[rows], leaders, winners[rows])
+            best[rows] = np.maximum(highest, best[rows])
+    columns = pa.array(best), pa.array(winners, mask=np.isneginf(best))
+    return pa.StructArray.from_arrays(columns, ["score", "label_id"])
+
+
 def _bins() -> Column:
     """Return a code for the bin of each feature; a missing value has a bin of its own."""
     codes = (f"xxhash64({number}, floor({feature}))" for number, feature in enumerate(FEATURES))
