@@ -43,16 +43,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document that consists only of such passages goes. Null texts and ids stay as they are.
     """
-    rows = docs.select("doc_id", "text", F.struct("*").alias("original"))
+    # The rows are shuffled, so they carry each text only once.
+    rows = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("rest"))
     is_whole = F.col("removed_words") == 0
-    shortened = F.col("original").withField("text", F.col("text"))
+    whole = shortened = F.col("rest").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         shortened = shortened.withField("n_chars", length)
     return (
         remove_passages(rows, find_passages(docs))
         .where(is_whole | F.col("text").rlike(r"\S"))
-        .select(F.when(is_whole, F.col("original")).otherwise(shortened).alias("row"))
+        .select(F.when(is_whole, whole).otherwise(shortened).alias("row"))
         .select("row.*")
     )
 

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tests.disk import peak_disk
 from tests.llm import texts
 from tests.llm.texts import edited, prose, text
+from wiretally.llm import substring_dedup
 from wiretally.llm.steps import settle
 
 CLEAN = [(n, text(prose(n, 60 + 5 * n))) for n in range(60)]
@@ -56,5 +58,16 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, write_corpus)
     assert all(len(row.token_ids) == row.n_tokens for row in encoded)
 
 
+def test_cutting_passages_takes_disk_of_a_few_times_the_corpus(spark, write_corpus, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_LEAST_PASS_BYTES", 1)
+    long_texts = [(n, text(texts.stock_phrases(n, 10_000))) for n in range(60)]
+    corpus = write_corpus([*long_texts, (60, long_texts[0][1])])
+    docs = spark.read.parquet(f"{corpus}/documents.parquet")
+    stage = corpus_pipeline.cut_repeated_passages
+    rows, disk = peak_disk(spark, lambda: stage(spark, docs, corpus).collect())
+    assert sorted((row.doc_id, row.text) for row in rows) == long_texts
+    assert disk < 15 * 60 * 10_000
+
+
 def test_an_empty_corpus_passes_through(spark, write_corpus):
     assert corpus_pipeline.run(spark, write_corpus([])).count() == 0
