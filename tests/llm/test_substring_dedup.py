@@ -1,9 +1,12 @@
 import random
+import struct
 from collections import Counter
 from collections.abc import Iterable
 from itertools import pairwise, product
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.disk import peak_disk
@@ -90,6 +93,21 @@ def test_probes_and_early_stops_lose_no_alignment(monkeypatch):
     assert reaches[ruled_out].max() <= chaining.SHORT_REACH
 
 
+def test_a_batch_of_chains_is_not_extended_one_by_one(monkeypatch):
+    tasks, anchor = [], struct.pack("3i", 0, 0, 0)
+    for number in range(1_000):
+        source = np.arange(number, number + 100, dtype=np.uint16)
+        words = source.copy()
+        words[[*range(10), 30, 60, *range(90, 100)]] = 60_000
+        excerpts = dict(words=words.tobytes(), source=source.tobytes())
+        tasks.append(dict(**excerpts, start=40, source_start=40, anchors=anchor))
+    monkeypatch.setattr(chaining, "_extend", extend := Mock(wraps=chaining._extend))
+
+    found = substring_dedup._align(pa.array(tasks), substring_dedup.PassageRules())
+    assert extend.call_count == 0
+    assert found.to_pylist() == [[Alignment(10, 90, 10, 90, 2)._asdict()]] * len(tasks)
+
+
 @pytest.fixture(scope="module")
 def cut(spark):
     """The result, although every task that reads the documents fails once."""

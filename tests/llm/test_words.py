@@ -1,11 +1,15 @@
+import random
+
 import numpy as np
 import pyarrow as pa
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm import texts
 from wiretally.llm.batches import pieces
-from wiretally.llm.words import split_terms, split_words
+from wiretally.llm.words import hash_words, split_terms, split_words, word_starts
+from wiretally.llm.xxh3 import hash_slices
 
 
 @given(st.lists(st.none() | st.text("aB É\n\t\x0b\x1c\u00a0𝔘"), min_size=1))
@@ -19,6 +23,23 @@ def test_words_and_their_places_match_a_regular_expression(bodies):
         assert [body.encode()[a:b].decode() for a, b in places] == texts.raw_words(body)
 
 
+@given(st.lists(st.none() | st.text("aB É\n\t\x0b\x1c\x00\u00a0𝔘"), min_size=1))
+@settings(deadline=None)
+def test_hashes_and_starts_are_the_same_without_a_vocabulary(bodies):
+    column = pa.array([None, *bodies], pa.string())[1:]
+    split, (hashes, offsets) = split_words(column), hash_words(column)
+    assert (hashes.tolist(), offsets.tolist()) == (split.hashes().tolist(), split.offsets.tolist())
+    starts = [start for body in bodies for start in word_starts((body or "").encode())]
+    assert starts == split.starts.tolist()
+
+
+def test_slices_of_any_length_hash_as_in_the_xxhash_library():
+    data = random.Random(0).randbytes(500)
+    slices = [(start, min(start + length, 500)) for start in range(500) for length in range(40)]
+    expected = [xxhash.xxh3_64_intdigest(data[start:end]) for start, end in slices]
+    assert hash_slices(data, *np.array(slices).T).tolist() == expected
+
+
 def test_terms_lose_case_and_punctuation_in_any_script():
     split = split_terms(pa.array(["“École”, ÉCOLE!\u00a0¿Qué?x2…中文。"]))
     assert split.vocabulary.take(split.ids).to_pylist() == ["école", "école", "qué", "x2", "中文"]

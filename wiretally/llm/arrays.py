@@ -1,5 +1,7 @@
 """NumPy helpers for many short sequences that lie end to end in one array."""
 
+from itertools import islice
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -74,6 +76,14 @@ def listed(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def as_tuples(lists: pa.Array) -> list[list[tuple]]:
+    """Return lists of structs of numbers many times sooner than `to_pylist`; null is empty."""
+    fields = lists.flatten().flatten()
+    rows = zip(*(own.to_pylist() if own.null_count else own.to_numpy().tolist() for own in fields))
+    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
+    return [list(islice(rows, length)) for length in lengths.tolist()]
+
+
 def order_by(*columns: np.ndarray) -> np.ndarray:
     """Return the order that sorts rows of 64-bit integers; equal rows come in any order.
 

@@ -16,17 +16,17 @@ from wiretally.llm.arrays import is_run_start, order_by
 # What a chain pays for each word that it skips in either text; a matched word earns 1.
 _GAP_COST = 0.1
 # What an extension pays for an edit; each word passed earns 1, so one match makes up for it.
-_EDIT_COST = 2
+EDIT_COST = 2
 # Extending an alignment stops once it is this many edits behind its best score.
-_DROP_EDITS = 5
+DROP_EDITS = 5
 # With no more words left than this, an extension first works out what it can still gain.
 _NEAR_END = 512
 # Keeps rounding from losing an alignment that has just the identity asked for.
-_ROUNDING = 1e-6
+ROUNDING = 1e-6
 
 # An extension that `may_extend` rules out from so many words covers no more than `SHORT_REACH`.
 PROBE_WORDS = 24
-SHORT_REACH = PROBE_WORDS - _EDIT_COST * _DROP_EDITS // (_EDIT_COST - 1) - 2
+SHORT_REACH = PROBE_WORDS - EDIT_COST * DROP_EDITS // (EDIT_COST - 1) - 2
 
 
 class Anchor(NamedTuple):
@@ -165,7 +165,7 @@ def align_chain(
         excess = [run.edits - allowed * run.end for run in path]
         lowest_ahead, covered = list(accumulate(excess[::-1], min))[::-1], -1
         for run in path:
-            last = bisect_right(lowest_ahead, run.edits - allowed * run.start + _ROUNDING) - 1
+            last = bisect_right(lowest_ahead, run.edits - allowed * run.start + ROUNDING) - 1
             if last > covered:
                 covered = last
                 yield stretch(run, path[last])
@@ -180,7 +180,7 @@ def may_extend(texts: np.ndarray, sources: np.ndarray) -> np.ndarray:
 
     It scores as `_extend` does, which gives up one edit after it has fallen too far behind.
     """
-    gap, change = 2 * _EDIT_COST - 1, 2 * _EDIT_COST
+    gap, change = 2 * EDIT_COST - 1, 2 * EDIT_COST
     sources = sources.T.copy()
     scores = np.repeat(-gap * np.arange(PROBE_WORDS + 1, dtype=np.int8)[:, None], len(texts), 1)
     at_end = scores[-1].copy()
@@ -191,7 +191,7 @@ def may_extend(texts: np.ndarray, sources: np.ndarray) -> np.ndarray:
         for before, cell in pairwise(scores):
             np.maximum(cell, before - gap, out=cell)
         np.maximum(at_end, scores[-1], out=at_end)
-    return np.maximum(at_end, scores.max(axis=0)) >= -change * _DROP_EDITS - gap
+    return np.maximum(at_end, scores.max(axis=0)) >= -change * DROP_EDITS - gap
 
 
 def _paths(
@@ -240,12 +240,12 @@ def _extend(text: list[int], source: list[int], start: int, source_start: int) -
             at, limit = first, words if words + shift < source_words else source_words - shift
             while at < limit and text[at] == source[at + shift]:
                 at += 1
-            score = 2 * at + shift - 2 * _EDIT_COST * edits
+            score = 2 * at + shift - 2 * EDIT_COST * edits
             if at > first:
                 trail = (first, at, shift, edits), trail
                 if score >= best_score:
                     best_score, best, hope = score, trail, None
-            if at < limit and score >= best_score - 2 * _EDIT_COST * _DROP_EDITS:
+            if at < limit and score >= best_score - 2 * EDIT_COST * DROP_EDITS:
                 if score > leading:
                     leading = score
                 for next_shift, next_at in ((shift, at + 1), (shift - 1, at + 1), (shift + 1, at)):

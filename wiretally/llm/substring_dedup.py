@@ -23,7 +23,6 @@ import struct
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,23 +31,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiretally.llm.arrays import (
+    as_tuples,
     is_run_start,
+    listed,
     offsets_of,
     order_by,
+    owners_of,
     packed,
     ranges,
     scramble,
     unpacked,
 )
 from wiretally.llm.batches import Columns, Record, map_column, pieces
-from wiretally.llm.chaining import SHORT_REACH, align_chain, chain_matches
+from wiretally.llm.bulk_alignment import Sequences, align_chains
+from wiretally.llm.chaining import SHORT_REACH, Alignment, chain_matches
 from wiretally.llm.corpus import id_and_text
 from wiretally.llm.probes import probe_runs
 from wiretally.llm.records import Bounds
 from wiretally.llm.seed_matches import Matches, Seeds, match_seeds
 from wiretally.llm.shared_keys import Entries
 from wiretally.llm.steps import join_spread, settle, settle_measured
-from wiretally.llm.words import split_words, window_hashes
+from wiretally.llm.words import hash_words, window_hashes, word_starts
 from wiretally.operators.combining import union_all
 from wiretally.workspace import Staged, release
 
@@ -56,6 +59,8 @@ from wiretally.workspace import Staged, release
 _PASS_BYTES_PER_WORD, _LEAST_PASS_BYTES = 4, 128 << 20
 # A worker holds the texts of about so many words at a time.
 _HELD_WORDS = 1 << 20
+# So many bytes of text are hashed within the processor's cache.
+_HASHED_BYTES = 1 << 20
 # The word pairs of so many bytes of excerpts are compared within the processor's cache.
 _EXCERPT_BYTES, _SLOT_BITS = 1 << 15, 20
 _TEXT = ["doc_id", "version"]
@@ -191,7 +196,8 @@ def _excerpt(start: str, end: str, margin: int) -> Column:
 def _hash_texts(docs: DataFrame, rules: PassageRules) -> tuple[Staged, _Extent]:
     """Store each text's word `hashes`, and the `keys` and `places` of its sparse seeds."""
     result = "hashes binary, keys binary, places binary"
-    parts = map_column(F.col("text"), partial(_hashes_and_seeds, rules=rules), result)
+    kernel = partial(_hashes_and_seeds, rules=rules)
+    parts = map_column(F.col("text"), kernel, result, _HASHED_BYTES)
     variant = F.row_number().over(Window.partitionBy("doc_id").orderBy("version")) - 1
     hashed = settle_measured(
         id_and_text(docs)
@@ -213,21 +219,20 @@ def _hash_texts(docs: DataFrame, rules: PassageRules) -> tuple[Staged, _Extent]:
 
 
 def _hashes_and_seeds(texts: pa.Array, rules: PassageRules) -> pa.Array:
-    words = split_words(texts)
-    hashes = words.hashes()
+    hashes, word_offsets = hash_words(texts)
     seeds = window_hashes(hashes, rules.seed_words)
     ranked = seeds >> 32 << 32 | np.arange(len(seeds), dtype=np.uint64)
     windows = max(len(seeds) - rules.window + 1, 0)
     lowest = ranked[:windows].copy()
     for shift in range(1, rules.window):
         np.minimum(lowest, ranked[shift : shift + windows], out=lowest)
-    rows = words.rows()
+    rows = owners_of(np.diff(word_offsets))
     in_one_text = rows[:windows] == rows[len(rows) - windows :]
     at = (lowest[in_one_text] & 0xFFFFFFFF).view(np.int64)
     at = at[is_run_start(at)]
-    places, offsets = at - words.offsets[rows[at]], at.searchsorted(words.offsets)
+    places, offsets = at - word_offsets[rows[at]], at.searchsorted(word_offsets)
     parts = {
-        "hashes": packed(hashes.astype(np.uint16), words.offsets),
+        "hashes": packed(hashes.astype(np.uint16), word_offsets),
         "keys": packed(seeds[at], offsets),
         "places": packed(places.astype(np.int32), offsets),
     }
@@ -297,18 +302,18 @@ def _store_stretches(texts: DataFrame, passages: DataFrame, clear: int) -> Stage
     Texts without such a place go. The total `seeds` counts the places.
     """
 
-    def narrowed(stretches: list[Record], spans: list[Record]) -> Iterator[tuple[int, int]]:
+    def narrowed(stretches: list[tuple], spans: list[tuple]) -> Iterator[tuple[int, int]]:
         ahead, covered = spans[::-1], 0
-        for stretch in stretches:
-            start = max(stretch["start"], covered)
-            while ahead and ahead[-1]["start"] < stretch["end"]:
-                span = ahead.pop()
-                yield start, span["start"] - clear + 1
-                start = covered = max(start, span["end"])
-            yield start, stretch["end"] - clear + 1
+        for start, end in stretches:
+            start = max(start, covered)
+            while ahead and ahead[-1][0] < end:
+                span_start, span_end, _ = ahead.pop()
+                yield start, span_start - clear + 1
+                start = covered = max(start, span_end)
+            yield start, end - clear + 1
 
     def of_texts(tasks: pa.Array) -> list[list[tuple[int, int]]]:
-        found = (narrowed(task["stretches"], task["spans"] or []) for task in tasks.to_pylist())
+        found = map(narrowed, as_tuples(tasks.field("stretches")), as_tuples(tasks.field("spans")))
         return [[(start, end) for start, end in own if start < end] for own in found]
 
     stretches = map_column(F.struct("stretches", "spans"), of_texts, _STRETCHES)
@@ -440,28 +445,38 @@ def _align_chains(chains: Staged, texts: Staged, extent: _Extent, rules: Passage
     return passages
 
 
-def _align(tasks: pa.Array, rules: PassageRules) -> list[list[tuple]]:
-    def passages(
-        words: bytes, source_words: bytes, here: int, there: int, anchors: bytes
-    ) -> Iterator[tuple]:
-        text, source = (memoryview(own).cast("H").tolist() for own in (words, source_words))
-        ahead, source_ahead = min(here, rules.margin), min(there, rules.margin)
-        here, there = here - ahead, there - source_ahead
-        points = [
-            (ahead + start + step, source_ahead + source_start + step)
-            for start, source_start, length in struct.iter_unpack(_ANCHOR, anchors)
-            for step in (*range(0, length, rules.min_words // 2 + 1), length)
-        ]
-        aligned = align_chain(text, source, points, rules.min_identity, rules.max_gap, rules.margin)
-        for start, end, source_start, source_end, edits in aligned:
-            if end - start >= rules.min_words:
-                yield here + start, here + end, there + source_start, there + source_end, edits
-
-    parts = pieces(pc.binary_length(tasks.field("words")).to_numpy(), _EXCERPT_BYTES)
-    hopeful = np.concatenate([_may_hold_passage(tasks[part], rules) for part in parts])
-    columns = (own.to_numpy(zero_copy_only=False) for own in tasks.filter(hopeful).flatten())
-    found = map(passages, *(column.tolist() for column in columns))
-    return [list(next(found)) if is_hopeful else [] for is_hopeful in hopeful.tolist()]
+def _align(tasks: pa.Array, rules: PassageRules) -> pa.Array:
+    def excerpts(name: str) -> Sequences:
+        hashes, lengths = unpacked(chains.field(name), np.uint16)
+        return Sequences(hashes, offsets_of(lengths))
+
+    # Counting shared word pairs pays only for chains that are shorter than a passage.
+    sizes = pc.binary_length(tasks.field("words")).to_numpy()
+    hopeful = sizes // 2 >= rules.min_words + 2 * rules.margin
+    short = np.flatnonzero(~hopeful)
+    for part in pieces(sizes[short], _EXCERPT_BYTES):
+        hopeful[short[part]] = _may_hold_passage(tasks.take(short[part]), rules)
+    chains = tasks.filter(hopeful)
+    starts = np.column_stack([chains.field(name).to_numpy() for name in ("start", "source_start")])
+    ahead = np.minimum(starts, rules.margin)
+    points = _anchor_points(chains.field("anchors"), ahead, rules.min_words // 2 + 1)
+    limits = rules.min_identity, rules.max_gap, rules.margin
+    found = align_chains(excerpts("words"), excerpts("source"), points, *limits)
+    rows, *edges, edits = found[found[:, 2] - found[:, 1] >= rules.min_words].T
+    edges = np.repeat((starts - ahead)[rows].T, 2, axis=0) + edges
+    passages = pa.StructArray.from_arrays([*edges, edits], Alignment._fields)
+    return listed(passages, np.flatnonzero(hopeful)[rows].searchsorted(np.arange(len(tasks) + 1)))
+
+
+def _anchor_points(anchors: pa.Array, ahead: np.ndarray, step: int) -> Sequences:
+    """Return the places of every `step`-th and the last word of each anchor in both excerpts."""
+    values, sizes = unpacked(anchors, np.int32)
+    values, sizes = values.reshape(-1, 3), sizes // 3
+    starts, lengths = values[:, :2] + np.repeat(ahead, sizes, axis=0), values[:, 2]
+    counts = (lengths + step - 1) // step + 1
+    along = np.minimum(step * ranges(np.zeros_like(counts), counts), np.repeat(lengths, counts))
+    points = np.repeat(starts, counts, axis=0) + along[:, None]
+    return Sequences(points, offsets_of(counts)[offsets_of(sizes)])
 
 
 def _may_hold_passage(tasks: pa.Array, rules: PassageRules) -> np.ndarray:
@@ -488,20 +503,19 @@ def _may_hold_passage(tasks: pa.Array, rules: PassageRules) -> np.ndarray:
 
 def _cut(tasks: pa.Array) -> list[Record]:
     """Cut each text's spans, merged where they touch, together with the blanks after them."""
-    words, results = split_words(tasks.field("text")), []
-    for task, (first, last) in zip(tasks.to_pylist(), pairwise(words.offsets.tolist())):
+    texts, results = tasks.field("text").cast(pa.large_binary()).to_numpy(zero_copy_only=False), []
+    for text, found in zip(texts, as_tuples(tasks.field("spans"))):
         spans: list[Record] = []
-        for span in task["spans"] or []:
-            if spans and span["start"] <= spans[-1]["end"]:
-                spans[-1]["end"] = max(spans[-1]["end"], span["end"])
+        for start, end, source_id in found:
+            if spans and start <= spans[-1]["end"]:
+                spans[-1]["end"] = max(spans[-1]["end"], end)
             else:
-                spans.append(span)
-        text = None
+                spans.append({"start": start, "end": end, "source_id": source_id})
+        kept = None
         if spans:
-            data = task["text"].encode()
-            starts = np.append(words.starts[first:last], len(data))
+            starts = np.append(word_starts(text), len(text))
             edges = [0, *(starts[span[edge]] for span in spans for edge in ("start", "end")), None]
-            text = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
+            kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
         removed = sum(span["end"] - span["start"] for span in spans)
-        results.append({"text": text, "words": removed, "spans": spans})
+        results.append({"text": kept, "words": removed, "spans": spans})
     return results

@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 import xxhash
 
 from wiretally.llm.arrays import offsets_of, owners_of, packed, scramble
+from wiretally.llm.xxh3 import hash_slices
 
 _BLANKS = b" \t\n\v\f\r"
 _IS_WORD_BYTE = bytes(byte not in _BLANKS for byte in range(256))
@@ -51,6 +52,19 @@ def split_words(texts: pa.Array) -> Words:
     return _cut(data, bounds, np.frombuffer(data.translate(_IS_WORD_BYTE), bool))
 
 
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return the hashes and offsets of `split_words` without building a vocabulary."""
+    data, bounds = _joined(texts)
+    starts, ends = _edges(np.frombuffer(data.translate(_IS_WORD_BYTE), bool))
+    return hash_slices(data, starts, ends), np.searchsorted(starts, bounds)
+
+
+def word_starts(text: bytes) -> np.ndarray:
+    """Return the byte at which each word of one text begins."""
+    inside = np.frombuffer((b" " + text).translate(_IS_WORD_BYTE), bool)
+    return np.flatnonzero(inside[1:] > inside[:-1])
+
+
 def split_terms(texts: pa.Array) -> Words:
     """Split at white space and punctuation, and lower-case all scripts."""
     data, bounds = _joined(texts)
@@ -85,9 +99,13 @@ def _joined(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     return b" ".join([*encoded, b""]).lower(), offsets_of([len(text) + 1 for text in encoded])
 
 
-def _cut(data: bytes, bounds: np.ndarray, inside: np.ndarray) -> Words:
+def _edges(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     edges = np.flatnonzero(np.diff(inside, prepend=False))
-    starts, ends = edges[::2], edges[1::2]
+    return edges[::2], edges[1::2]
+
+
+def _cut(data: bytes, bounds: np.ndarray, inside: np.ndarray) -> Words:
+    starts, ends = _edges(inside)
     spellings = packed(np.frombuffer(data, np.uint8)[inside], offsets_of(ends - starts))
     encoded = spellings.view(pa.large_string()).dictionary_encode()
     offsets = np.searchsorted(starts, bounds)
