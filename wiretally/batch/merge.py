@@ -18,7 +18,7 @@ from wiretally.sinks import Store
 from wiretally.sinks.store import gathered, writing_partitions
 from wiretally.sinks.upsert import upsert
 from wiretally.sources.flow_csv import parse_flows
-from wiretally.workspace import scratch_table
+from wiretally.workspace import release, scratch_table
 
 UNIDENTIFIED_TABLE = "unidentified_flows"
 
@@ -34,13 +34,15 @@ def start_merged_table(flows: DataFrame, store: Store) -> None:
     """
     no_origin = (F.lit(None).cast(kind).alias(name) for name, kind in _ORIGIN.items())
     rows = flows.select(*FLOW_TYPES, *no_origin)
-    unique = clean_flows(_latest_records(_identified(rows, "kept")))
+    single, rest = split_repeated(rows, FLOW_IDENTITY, keyless_in_rest=True)
+    unique = clean_flows(_latest_records(_identified(single, "kept"), _identified(rest, "kept")))
     tables = (
         (CLEANED_TABLE, gathered(unique, DAY_PARTS), DAY_PARTS),
-        (UNIDENTIFIED_TABLE, _unidentified(clean_flows(rows)), _DELIVERY_DAY),
+        (UNIDENTIFIED_TABLE, _unidentified(clean_flows(rest)), _DELIVERY_DAY),
     )
     with writing_partitions(store.spark):
         run_together(store.spark, lambda table: store.replace(*table), tables)
+    release(rest)
 
 
 def merge_exports(lines: DataFrame, store: Store, staging_dir: str) -> None:
@@ -68,8 +70,7 @@ def _unidentified(rows: DataFrame) -> DataFrame:
     return rows.where(~all_present(*FLOW_IDENTITY)).withColumn("delivery_day", day)
 
 
-def _latest_records(versions: DataFrame) -> DataFrame:
-    single, repeated = split_repeated(versions, FLOW_IDENTITY)
+def _latest_records(single: DataFrame, repeated: DataFrame) -> DataFrame:
     in_first_load = F.bool_or(F.col("outcome") != "inserted").alias("in_first_load")
     winners = greatest_version(repeated, FLOW_IDENTITY, [*_ORIGIN, *FLOW_PROGRESS], in_first_load)
     outcome = (
@@ -81,7 +82,7 @@ def _latest_records(versions: DataFrame) -> DataFrame:
 
 
 def _merge_flows(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    return _latest_records(stored.unionByName(delivered))
+    return _latest_records(*split_repeated(stored.unionByName(delivered), FLOW_IDENTITY))
 
 
 def _merge_lines(stored: DataFrame, delivered: DataFrame) -> DataFrame:

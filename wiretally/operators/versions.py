@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiretally.functions.nulls import all_present
-from wiretally.workspace import stage
+from wiretally.workspace import scratch_table, stage
 
 
 def greatest_version(
@@ -24,20 +24,30 @@ def greatest_version(
     return grouped.select(*own_columns, *grouped.columns[len(keys) + 1 :])
 
 
-def split_repeated(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def split_repeated(
+    rows: DataFrame, keys: Sequence[str], keyless_in_rest: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Return the rows that surely have no other version, and all the rest.
 
     A row with a null in its key has none. For the others only a hash of the key is shuffled, so
     where repeats are rare, most rows never move. Where too many keys repeat for their hashes to
     be broadcast, every row with a whole key belongs to the rest.
+
+    `keyless_in_rest` is for setting aside the rows with a null in their key: the scan that picks
+    out the repeats takes them along. Unless it holds all rows, the rest is then a scratch table.
     """
     has_key = all_present(*keys)
     hashed = rows.withColumn("_hash", F.when(has_key, F.xxhash64(*keys)))
     counts = hashed.where(has_key).groupBy("_hash").count()
     repeats = stage(counts.where(F.col("count") > 1).select("_hash"))
     if not repeats.fits_broadcast():
-        return rows.where(~has_key), rows.where(has_key)
-    return (
-        hashed.join(F.broadcast(repeats.rows), "_hash", "left_anti").drop("_hash"),
-        hashed.join(F.broadcast(repeats.rows), "_hash", "left_semi").drop("_hash"),
-    )
+        in_rest = F.lit(True) if keyless_in_rest else has_key
+        return rows.where(~in_rest), rows.where(in_rest)
+
+    hashes = F.broadcast(repeats.rows)
+    single = hashed.join(hashes, "_hash", "left_anti").drop("_hash")
+    if not keyless_in_rest:
+        return single, hashed.join(hashes, "_hash", "left_semi").drop("_hash")
+    marked = hashed.join(hashes.withColumn("_repeats", F.lit(True)), "_hash", "left")
+    rest = marked.where(F.col("_repeats") | ~has_key).drop("_hash", "_repeats")
+    return single.where(has_key), scratch_table(rest)
