account_packet_messages: pair messages with one sort less

Symptom: The tasks that pair messages took the most time and memory of the query, up to 101 MB each.
Evidence: The plan sorted every message four times, once only to count the messages of its signature.
Fix: Count each side in the window that already numbers it, and take the other side's count from the partner.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 361 -> 366 s, shuffle 0.71 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.45 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 503 -> 386 MB; at 6 GB of input CPU 1013 -> 979 s, shuffle 4.25 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 2.76 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 940 -> 705 MB; with hot keys, at 1 GB of input CPU 360 -> 352 s, shuffle 0.71 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.45 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 503 -> 386 MB.

@@ -40,9 +40,11 @@ def account_messages(packets: DataFrame) -> DataFrame:
     is_incomplete = ~all_present("ip", "port", "protocol", "length")
     alike = (*_SIGNATURE, lane, fault)
     on_own_side = Window.partitionBy(*alike, side).orderBy(*_ARRIVAL)
+    whole_side = on_own_side.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     pair = Window.partitionBy(*alike, "place").orderBy(side)
-    half = F.when(fault.isNull(), F.struct(*_PEER))
-    verdict = F.when(F.isnull("peer"), "unmatched").when(F.col("alike") > 2, "ambiguous")
+    half = F.when(fault.isNull(), F.struct(*_PEER, "places"))
+    has_rivals = F.greatest("places", "peer.places") > 1
+    verdict = F.when(F.isnull("peer"), "unmatched").when(has_rivals, "ambiguous")
 
     partitions = int(packets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     complete = packets.where(~is_incomplete)
@@ -57,7 +59,7 @@ def account_messages(packets: DataFrame) -> DataFrame:
         .repartition(*_SIGNATURE, lane)
         .withColumn("fault", F.coalesce(fault, F.when(is_copy, "resent")))
         .withColumn("place", F.row_number().over(on_own_side))
-        .withColumn("alike", F.count("*").over(Window.partitionBy(*alike)))
+        .withColumn("places", F.count("*").over(whole_side))
         .withColumn("peer", F.coalesce(F.lag(half).over(pair), F.lead(half).over(pair)))
         .select(
             *_CONTENT,
